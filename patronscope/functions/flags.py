@@ -1,10 +1,14 @@
 """Flags and ratios that are never null, as a model needs them."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import ColumnOrName, as_column
 
+_YES_IN_ANY_CASE = ["".join(letters) for letters in product("yY", "eE", "sS")]
+
 
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
@@ -18,7 +22,7 @@ def presence_flag(column: ColumnOrName) -> Column:
 
 def yes_flag(column: ColumnOrName) -> Column:
     """1 for ``yes`` in any case. Padded and abbreviated answers do not count."""
-    return flag(as_column(column).rlike(r"\A(?i:yes)\z"))
+    return flag(as_column(column).isin(_YES_IN_ANY_CASE))
 
 
 def match_flag(first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -82,7 +82,11 @@ def to_timestamp(column: ColumnOrName) -> Column:
 
 def season_start_year(column: ColumnOrName) -> Column:
     """The first four characters of a season label such as ``2013-2014``, as an integer."""
-    return to_integer(F.substring(as_column(column), 1, 4), "int")
+    start = F.substring(as_column(column), 1, 4)
+    year = start.try_cast("int")
+    # Nearly every label starts with four digits, and those need no pattern.
+    is_four_digits = start.between("1000", "9999") & (year >= 1000)
+    return F.when(is_four_digits | start.rlike(_INTEGER), year)
 
 
 PARSERS: dict[str, Callable[[ColumnOrName], Column]] = {

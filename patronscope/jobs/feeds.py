@@ -1,6 +1,6 @@
 """The six CSV feeds as job inputs, from files or from delivered file bodies."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ Feeds = Mapping[str, DataFrame]
 
 
 def feeds_from_paths(
-    spark: SparkSession, paths: Mapping[str, str], single_line: tuple[str, ...] = ()
+    spark: SparkSession, paths: Mapping[str, str], single_line: Collection[str] = ()
 ) -> Feeds:
     """The feeds from one CSV file or folder each. Columns beyond the known ones are inferred.
 

@@ -97,9 +97,11 @@ def store_accounts(accounts: DataFrame, store: Store) -> None:
 
 
 def merge_account_files(files: DataFrame, store: Store) -> DataFrame:
-    """Commit :func:`upsert_accounts` and return the table as stored."""
+    """Commit :func:`upsert_accounts` for the files not merged yet; return the table as stored."""
+    files = files_of(files, "accounts")
     with store.commit():
-        upsert_accounts(files, store)
+        new = _note_new(store, files.select("file_id"), ["file_id"])
+        upsert_accounts(_only(files, new), store)
     return store.read(ACCOUNTS)
 
 

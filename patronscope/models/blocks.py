@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 
 from patronscope.functions.expressions import quote
 from patronscope.models.matrix import FEATURES, LABEL, FeatureMatrix
@@ -24,7 +25,7 @@ Block = dict[str, np.ndarray]
 Sums = list[np.ndarray]
 
 _FEWEST_ROWS_PER_TASK = 4_000
-_MOST_CELLS_PER_TASK = 16_000_000
+_MOST_ROWS_PER_DEALT_TASK = 1_000_000
 _TREE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
 
@@ -60,7 +61,7 @@ class Blocks:
             f"xxhash64({quote(matrix.key)}) AS hash",
         )
         self._cached = (
-            examples.repartition(self._task_count(rows.count(), len(matrix.names)))
+            _spread(examples)
             .mapInArrow(_pack_blocks, "block binary")
             .rdd.map(lambda row: prepare(pickle.loads(row.block)))
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,12 +94,15 @@ class Blocks:
         while self._superseded:
             self._superseded.pop().unpersist()
 
-    def _task_count(self, n_rows: int, n_features: int) -> int:
-        if n_rows == 0:
-            raise ValueError("cannot fit a model without rows")
-        cores = self._spark.sparkContext.defaultParallelism
-        worth_starting = min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-        return max(worth_starting, math.ceil(n_rows * n_features / _MOST_CELLS_PER_TASK))
+
+def _spread(examples: DataFrame) -> DataFrame:
+    """Deal a small matrix out evenly to the tasks worth starting; a large one stays as it is."""
+    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+    if n_rows == 0:
+        raise ValueError("cannot fit a model without rows")
+    if n_rows > cores * _MOST_ROWS_PER_DEALT_TASK:
+        return examples
+    return examples.repartition(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)))
 
 
 def _add(left: Sums, right: Sums) -> Sums:

@@ -29,6 +29,10 @@ from patronscope.workspace import materialize
 MAPS_TABLE = "frequency_maps"
 _COLUMNS_PROPERTY = "encoded_columns"
 
+_NARROW_TABLE = 24
+_JOINS_PER_METHOD = 9
+_MORE_THAN_ALL_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class FrequencyMaps:
@@ -85,8 +89,10 @@ class FrequencyMaps:
         shared = F.broadcast(self._entries(self._small_columns))
         codes = []
         for index, name in enumerate(self.columns):
+            if index % _JOINS_PER_METHOD == 0:
+                df = _end_generated_method(df)
             key, code = f"_key{index}", f"_code{index}"
-            wanted = self._key_sql(text_literal(name), quote(name))
+            wanted = self._key_sql(text_literal(f"{len(name)}:{name}"), quote(name))
             if name in self._small_columns:
                 df = df.join(shared.toDF(key, code), F.expr(f"{key} = {wanted}"), "left")
             else:
@@ -94,7 +100,7 @@ class FrequencyMaps:
                 df = df.withColumn(key, F.expr(wanted))
                 df = salted_join(df, entries, [key], _common_keys(entries, key, code))
             codes.append(f"coalesce({code}, 0D) AS {quote(name + '_freq')}")
-        return df.selectExpr(*map(quote, kept), *codes)
+        return _end_generated_method(df.selectExpr(*map(quote, kept), *codes))
 
     @cached_property
     def _small_columns(self) -> list[str]:
@@ -110,12 +116,22 @@ class FrequencyMaps:
 
     def _entries(self, columns: Sequence[str]) -> DataFrame:
         chosen = self.table.where(F.col("column_name").isin(*columns))
-        return chosen.selectExpr(self._key_sql("column_name", "value"), "frequency")
+        prefix = "concat(length(column_name), ':', column_name)"
+        return chosen.selectExpr(self._key_sql(prefix, "value"), "frequency")
 
-    def _key_sql(self, column_name: str, value: str) -> str:
+    def _key_sql(self, column_prefix: str, value: str) -> str:
         # One text key: with the name as a second key, Spark would broadcast each column anew.
-        scope = f"CAST({quote(self.within)} AS STRING)" if self.within else "''"
-        return f"concat({column_name}, chr(0), {scope}, ':', CAST({value} AS STRING))"
+        scope = [quote(self.within), "':'"] if self.within else []
+        return f"concat({', '.join([column_prefix, *scope, f'CAST({value} AS STRING)'])})"
+
+
+def _end_generated_method(df: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but with new generated code for the steps that follow.
+
+    Spark fuses a chain of joins into one Java method. On a wide table that soon passes the 8,000
+    bytes up to which the JVM compiles a method, and then runs several times slower.
+    """
+    return df.coalesce(_MORE_THAN_ALL_PARTITIONS) if len(df.columns) > _NARROW_TABLE else df
 
 
 def _common_keys(entries: DataFrame, key: str, frequency: str) -> DataFrame:

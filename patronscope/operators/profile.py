@@ -38,8 +38,9 @@ def null_report(tables: Mapping[str, DataFrame], name_column: str = "table_name"
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest keys, numbered by ``position``."""
     first = df.orderBy(quote(key)).limit(n)
-    rows = first.selectExpr(f"sort_array(collect_list(struct({quote(key)}, struct(*) AS row))) AS r")
-    return rows.selectExpr("posexplode(r.row)").selectExpr("pos + 1 AS position", "col.*")
+    in_order = f"sort_array(collect_list(struct({quote(key)}, struct(*) AS row))).row"
+    numbered = first.selectExpr(f"{in_order} AS rows").selectExpr("posexplode(rows)")
+    return numbered.selectExpr("pos + 1 AS position", "col.*")
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from patronscope.sources.schemas import ACCOUNT_ID
 PAST_YEARS = tuple(range(TARGET_YEAR - 4, TARGET_YEAR))
 
 # In these aggregates {year} is the target year and {earlier} the rows known before it.
+_EARLIER = f"({YEAR} < {{year}}) IS NOT FALSE"
 _FROM_SEASONS = {
     "total_seats": "sum(seats) FILTER (WHERE {earlier})",
     "num_seasons": "count(season) FILTER (WHERE {earlier})",
@@ -43,7 +44,7 @@ def histories_as_of(
     histories = accounts.select(ACCOUNT_ID)
     for rows, aggregates in ((seasons, _FROM_SEASONS), (tickets, _FROM_TICKETS)):
         measures = {
-            f"{name}_{year}": F.expr(sql.format(year=year, earlier=f"({YEAR} < {year}) IS NOT FALSE"))
+            f"{name}_{year}": F.expr(sql.format(year=year, earlier=_EARLIER.format(year=year)))
             for year in years
             for name, sql in aggregates.items()
         }

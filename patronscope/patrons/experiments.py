@@ -26,6 +26,7 @@ from patronscope.patrons.subscriptions import subscribers_of
 from patronscope.patrons.tickets import TICKET_MEASURES
 from patronscope.sources.schemas import ACCOUNT_ID, LABEL
 from patronscope.sources.tables import PatronTables
+from patronscope.workspace import materialize
 
 # Features by the input they come from. All others are postal.
 FEATURE_GROUPS = {
@@ -67,7 +68,8 @@ def search_penalty(
 ) -> DataFrame:
     """Cross-validate each ``c``. The best has the highest mean accuracy, then the smallest c."""
     learners = {str(n): LogisticRegression(c) for n, c in enumerate(candidates, start=1)}
-    results = compare_models(cross_validate(matrix, learners)).selectExpr(
+    scores = materialize(compare_models(cross_validate(matrix, learners)), "candidate-scores")
+    results = scores.selectExpr(
         f"CAST({MODEL} AS INT) AS candidate",
         f"element_at(array({', '.join(f'{c!r}D' for c in candidates)}), candidate) AS c",
         "n_rows",

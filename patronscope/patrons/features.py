@@ -4,7 +4,7 @@ Histories are reduced to one row per account before they are joined, and all tho
 account id, so the accounts are shuffled once and the orders once.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from patronscope.operators.profile import null_report
 from patronscope.patrons.accounts import clean_base, labelled_accounts, with_subscriptions
 from patronscope.patrons.concerts import CONCERT_MEASURES, summarize_purchases
 from patronscope.patrons.postal import add_places, place_lookup
-from patronscope.patrons.seasons import TARGET_YEAR
+from patronscope.patrons.seasons import TARGET_YEAR, history_before
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.tables import PatronTables
 from patronscope.workspace import materialize
@@ -47,6 +47,11 @@ def fit_account_maps(tables: PatronTables) -> FrequencyMaps:
     return FrequencyMaps.fit(described, category_columns(described, ACCOUNT_ID))
 
 
+def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR) -> PatronTables:
+    """The inputs without the subscriptions of the target season and later."""
+    return replace(tables, subscriptions=history_before(tables.subscriptions, target_year))
+
+
 @dataclass(frozen=True)
 class FeatureBuild:
     """The table after each stage of a build, and the maps that encoded the last one."""
@@ -74,7 +79,7 @@ def build_features(
 
     Categories are encoded with ``maps``, or with maps fitted on these accounts. Orders from the
     target season on are ignored, but subscriptions are not, so early renewals reveal the label;
-    pass the subscriptions through ``history_before`` to prevent that.
+    :func:`without_early_renewals` prevents that.
     """
     base = with_subscriptions(labelled_accounts(tables) if accounts is None else accounts, tables)
     cleaned = clean_base(base)

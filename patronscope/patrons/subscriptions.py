@@ -10,7 +10,6 @@ from patronscope.operators.measures import Measures
 from patronscope.patrons.seasons import TARGET_YEAR, YEAR, account_years, history_before
 from patronscope.sources.schemas import ACCOUNT_ID
 
-# The subscription summary in a form that can be kept current; see subscription_facts.
 SUBSCRIPTION_MEASURES = Measures(
     sums=["no_seats"],
     maxima=["last_season"],
@@ -45,15 +44,7 @@ def subscription_facts(subscriptions: DataFrame) -> DataFrame:
 
 def summarize_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Seats, number of seasons and the greatest season label of every account, in any season."""
-    # Reducing to seasons first leaves few rows for the maximum of a text, which needs a sort.
-    seasons = subscriptions.groupBy(ACCOUNT_ID, "season").agg(F.sum("no_seats").alias("seats"))
-    return summarize(
-        seasons,
-        ACCOUNT_ID,
-        total_seats=total("seats"),
-        num_seasons=F.count("season"),
-        last_season=F.max("season"),
-    )
+    return SUBSCRIPTION_MEASURES.summarize(subscription_facts(subscriptions), ACCOUNT_ID)
 
 
 def subscribers_of(subscriptions: DataFrame, year: int) -> DataFrame:
@@ -63,7 +54,8 @@ def subscribers_of(subscriptions: DataFrame, year: int) -> DataFrame:
 
 def first_subscription_years(subscriptions: DataFrame) -> DataFrame:
     """The ``first_subscription_year`` of every account with a dated subscription."""
-    return summarize(account_years(subscriptions), ACCOUNT_ID, first_subscription_year=F.min("year"))
+    years = account_years(subscriptions)
+    return summarize(years, ACCOUNT_ID, first_subscription_year=F.min("year"))
 
 
 def profile_subscriptions(subscriptions: DataFrame, target_year: int = TARGET_YEAR) -> DataFrame:

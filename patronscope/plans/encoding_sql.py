@@ -2,7 +2,9 @@
 
 from patronscope.plans.fragments_sql import DONATION_DATE, counted, encoded, flag, zero_filled
 
-_ACCOUNT_TEXTS = "shipping_zip_code billing_zip_code shipping_city billing_city relationship".split()
+_ACCOUNT_TEXTS = (
+    "shipping_zip_code billing_zip_code shipping_city billing_city relationship"
+).split()
 _ACCOUNT_NUMBERS = "amount_donated_2013 amount_donated_lifetime no_donations_lifetime".split()
 _TICKET_TEXTS = "price_level marketing_source season location multiple_tickets".split()
 _SUBSCRIPTION_TEXTS = (

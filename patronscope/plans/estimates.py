@@ -39,10 +39,10 @@ def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the heavy-tailed donation and purchase measures."""
     tickets = read_table(spark, data_dir, "tickets")
-    donations = read_table(spark, data_dir, "accounts")
+    accounts = read_table(spark, data_dir, "accounts")
     buyers = summarize(tickets, ACCOUNT_ID, orders_per_account=row_count())
     return (
-        sketches.estimate_percentiles(donations, choose_columns(donations, types=NUMERIC), _PERCENTS)
+        sketches.estimate_percentiles(accounts, choose_columns(accounts, types=NUMERIC), _PERCENTS)
         .unionByName(sketches.estimate_percentiles(tickets, ["no_seats"], _PERCENTS))
         .unionByName(sketches.estimate_percentiles(buyers, ["orders_per_account"], _PERCENTS))
     )

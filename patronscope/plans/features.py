@@ -12,7 +12,12 @@ from patronscope.patrons.accounts import (
     with_subscriptions,
 )
 from patronscope.patrons.concerts import summarize_concerts
-from patronscope.patrons.features import add_purchases, build_features, fit_account_maps
+from patronscope.patrons.features import (
+    add_purchases,
+    build_features,
+    fit_account_maps,
+    without_early_renewals,
+)
 from patronscope.patrons.postal import add_places, place_lookup
 from patronscope.patrons.subscriptions import summarize_subscriptions
 from patronscope.patrons.tickets import summarize_tickets
@@ -76,6 +81,11 @@ def model_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(PatronTables.read(spark, data_dir)).features
 
 
+def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows without the early renewals, which give the label away."""
+    return build_features(without_early_renewals(PatronTables.read(spark, data_dir))).features
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with their features as one vector."""
     return FeatureMatrix.assemble(model_ready_features(spark, data_dir), ACCOUNT_ID).rows

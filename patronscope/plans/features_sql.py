@@ -167,6 +167,11 @@ WITH complete AS MATERIALIZED ({UNENCODED_FEATURES})
 {encoded("complete", ["account_id", "label", *zero_filled(_NUMBERS)], _CATEGORIES)}
 """
 
+LEAK_FREE_FEATURES = f"""
+WITH earlier AS {past("subscriptions")}
+FROM (WITH subscriptions AS (FROM earlier) FROM ({MODEL_READY_FEATURES}))
+"""
+
 FEATURE_MATRIX = f"""
 SELECT account_id, label, [{", ".join(FEATURE_COLUMNS)}]::DOUBLE[] AS features
 FROM ({MODEL_READY_FEATURES})

@@ -16,7 +16,8 @@ def number(column: str) -> str:
     """The text as a finite decimal number."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({column}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({column}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    fits = f"regexp_full_match({column}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {fits} THEN {value} END"
 
 
 def flag(condition: str) -> str:

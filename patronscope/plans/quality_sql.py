@@ -58,8 +58,8 @@ _KNOWN_CODES = f"(SELECT {zip_code('zipcode')} AS zip FROM zipcodes)"
 # Per link: the left table, the right table, when rows match and when the left key is null.
 _LINKS = {
     **{
-        f"{table}_accounts": (table, "accounts", "l.account_id = r.account_id", "account_id IS NULL")
-        for table in ("train", "subscriptions", "tickets")
+        f"{name}_accounts": (name, "accounts", "l.account_id = r.account_id", "account_id IS NULL")
+        for name in ("train", "subscriptions", "tickets")
     },
     "tickets_concerts": (
         "tickets",
@@ -112,8 +112,10 @@ LABEL_LEAKAGE_AUDIT = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, label, count(*) AS n_accounts,
                count(*) FILTER (leaking > 0) AS n_leaking_accounts,
                count(*) FILTER (leaking > 0 AND others = 0) AS n_only_leaking,
-               sum(leaking)::BIGINT AS n_leaking_rows, n_leaking_accounts / n_accounts AS leaking_share
-        FROM (SELECT label, count(*) FILTER (leaks) AS leaking, count(*) FILTER (NOT leaks) AS others
+               sum(leaking)::BIGINT AS n_leaking_rows,
+               n_leaking_accounts / n_accounts AS leaking_share
+        FROM (SELECT label, count(*) FILTER (leaks) AS leaking,
+                     count(*) FILTER (NOT leaks) AS others
               FROM train
               LEFT JOIN (SELECT account_id, coalesce({year()} >= 2014, false) AS leaks FROM {table})
                   USING (account_id)

@@ -9,7 +9,7 @@ from patronscope.operators.aggregate import flag_measures, keep_first, row_count
 from patronscope.patrons.accounts import FREE_TEXT, labelled_accounts
 from patronscope.patrons.concerts import CONCERT_KEY
 from patronscope.patrons.postal import place_lookup
-from patronscope.patrons.seasons import history_before, with_year
+from patronscope.patrons.seasons import YEAR, history_before, with_year
 from patronscope.plans.features import zip_enrichment
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.tables import PatronTables, read_table
@@ -56,7 +56,8 @@ def past_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric attributes of the known labelled accounts, laid out for training."""
-    joined = numeric_attributes(spark, data_dir).join(read_table(spark, data_dir, "train"), ACCOUNT_ID)
+    train = read_table(spark, data_dir, "train")
+    joined = numeric_attributes(spark, data_dir).join(train, ACCOUNT_ID)
     return columns.model_layout(joined, ACCOUNT_ID)
 
 
@@ -153,7 +154,8 @@ def account_states(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = {"shipping_": "shipping_zip", "billing_": "billing_zip"}
     codes = (parsing.clean_zip(f"{code}_code").alias(code) for code in roles.values())
     states = place_lookup(tables.zipcodes).select("zipcode", "state")
-    return joins.role_lookup_join(tables.accounts.select(ACCOUNT_ID, *codes), states, "zipcode", roles)
+    accounts = tables.accounts.select(ACCOUNT_ID, *codes)
+    return joins.role_lookup_join(accounts, states, "zipcode", roles)
 
 
 def order_concert_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +209,6 @@ def seat_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's first dated subscription: its season and package, ties by name."""
-    held = with_year(identified_subscriptions(spark, data_dir).select(ACCOUNT_ID, "season", "package"))
-    order = ["season_start_year", "season", F.asc_nulls_last("package")]
-    return keep_first(missing.drop_missing(held, ["season_start_year"]), [ACCOUNT_ID], order)
+    held = identified_subscriptions(spark, data_dir).select(ACCOUNT_ID, "season", "package")
+    dated = missing.drop_missing(with_year(held), [YEAR])
+    return keep_first(dated, [ACCOUNT_ID], [YEAR, "season", F.asc_nulls_last("package")])

@@ -77,7 +77,8 @@ class Store:
         if not (keys and newer):
             return self._scan(table, entry["parts"]).drop(_PART)
         changes = keep_first(self._scan(table, newer), keys, [F.desc(_PART)])
-        kept = left_join(self._scan(table, [oldest]), changes, keys, null_safe=True, how="left_anti")
+        base = self._scan(table, [oldest])
+        kept = left_join(base, changes, keys, null_safe=True, how="left_anti")
         return kept.unionByName(changes).drop(_PART)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

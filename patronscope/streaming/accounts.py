@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patronscope.jobs.scoring import SCORE_COLUMNS
-from patronscope.models.saving import load_model
-from patronscope.operators.encoding import FrequencyMaps, encode_table
+from patronscope.jobs.scoring import SCORE_COLUMNS, Scorer
+from patronscope.operators.encoding import encode_table
 from patronscope.operators.sizing import broadcast_if_small
 from patronscope.patrons.accounts import FREE_TEXT, clean_base
 from patronscope.patrons.concerts import summarize_purchases
@@ -55,12 +54,12 @@ def append_scores(
     once, before the stream starts. A batch picks its own rows out of those summaries, so they
     are scanned but not shuffled.
     """
-    model, maps = load_model(saved), FrequencyMaps.load(saved)
+    model, maps, year = Scorer.load(saved)
     places, subscriptions, purchases = run_together(
         store.spark,
         lambda: materialize(place_lookup(tables.zipcodes), "places"),
         lambda: materialize(summarize_subscriptions(tables.subscriptions), "subscriptions"),
-        lambda: materialize(summarize_purchases(tables.tickets, tables.concerts), "purchases"),
+        lambda: materialize(summarize_purchases(tables.tickets, tables.concerts, year), "orders"),
     )
 
     def score(batch: DataFrame) -> None:

@@ -27,10 +27,13 @@ def stream_into(
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if number > store.properties.get(_LAST_BATCH_PROPERTY, -1):
-            with store.commit():
-                write(batch)
-                store.properties[_LAST_BATCH_PROPERTY] = number
+        if number <= store.properties.get(_LAST_BATCH_PROPERTY, -1):
+            # A stateful stream advances its state only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.commit():
+            write(batch)
+            store.properties[_LAST_BATCH_PROPERTY] = number
 
     writer = triggered(stream, f"{store.folder}/checkpoint", every)
     return writer.outputMode("update").foreachBatch(write_once).start()

@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows, regardless of their order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -33,6 +35,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The two are the same multiset of rows, numbers being equal to nine digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -53,8 +62,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float, list))]
-    numbers = [f"{value + 0.0:.7e}" for value in row if isinstance(value, (int, float))]
-    return exact, numbers, [value is None for value in row]
+    numbers = [value + 0.0 for value in row if isinstance(value, (int, float))]
+    return exact, [f"{n:.7e}" for n in numbers], [value is None for value in row], numbers
 
 
 def _close(got, wanted) -> bool:
