@@ -13,6 +13,7 @@ from patronscope.jobs.feeds import Feeds, feeds_from_deliveries, feeds_from_path
 from patronscope.jobs.reporting import log
 from patronscope.jobs.scoring import train_model, write_scores
 from patronscope.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.seasons import TARGET_YEAR
 from patronscope.session import open_session
 from patronscope.sources.schemas import FEEDS
@@ -69,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--learner", choices=LEARNERS, default="logistic")
     train.add_argument("--model", required=True, metavar="FOLDER")
 
-    score = command("score", _score, tables)
+    score = command("score", _score, tables, season)
     score.add_argument("--model", required=True, metavar="FOLDER")
     score.add_argument("--output", required=True, metavar="FOLDER")
     return parser
@@ -111,10 +112,11 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit a classifier on all labelled accounts and save it."""
-    saved = Store(spark, options.model)
-    train_model(_tables(spark, options), LEARNERS[options.learner], saved, options.target_year)
+    builder = FeatureBuilder(_tables(spark, options), options.target_year)
+    train_model(builder, LEARNERS[options.learner], Store(spark, options.model))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the unlabelled accounts with a saved model and write the scores as CSV."""
-    write_scores(_tables(spark, options), Store(spark, options.model), options.output)
+    builder = FeatureBuilder(_tables(spark, options), options.target_year)
+    write_scores(builder, Store(spark, options.model), options.output)

@@ -1,17 +1,17 @@
 """Lenient parsing of raw text: a value that does not fit becomes null and never fails a job.
 
 Spark's casts accept too much (``4F``, ``NaN``, ``y``, a bare year as a date), so each one is
-guarded by a pattern. No result depends on the session's time zone or ANSI mode.
+guarded by a pattern. No result depends on the session's time zone or ANSI mode. Functions take a
+column name; those ending in ``_sql`` take and return SQL, for use inside larger expressions.
 """
 
-import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patronscope.functions.expressions import ColumnOrName, as_column
+from patronscope.functions.expressions import quote, text_literal
 
 # Texts that stand for a missing value in a CSV field.
 MISSING_TOKENS = (
@@ -44,91 +44,91 @@ _ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z
 _US_DATE = r"\A(\d\d)/(\d\d)/(\d{4})\z"
 
 
-def null_if_missing(column: ColumnOrName) -> Column:
-    """The text, unless it is exactly one of the missing tokens."""
-    text = as_column(column)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE {text_literal(pattern)}"
 
 
-def clean_zip(column: ColumnOrName) -> Column:
-    """The first five consecutive digits, of any script, found anywhere in the value."""
-    return F.regexp_substr(as_column(column).cast("string"), F.lit(_ZIP))
+def _cast_if_matches(pattern: str, type_name: str, text: str) -> str:
+    return f"IF({_matches(text, pattern)}, try_cast({text} AS {type_name}), NULL)"
 
 
-def to_integer(column: ColumnOrName, type_name: str = "bigint") -> Column:
-    """ASCII digits, with an optional sign and outer spaces, that fit ``type_name``."""
-    text = as_column(column)
-    return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
+def _number(text: str) -> str:
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"IF({_matches(text, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)"
 
 
-def to_number(column: ColumnOrName) -> Column:
-    """A finite decimal number, with an optional sign, point, exponent and outer spaces."""
-    text = as_column(column)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+def _timestamp(text: str) -> str:
+    iso = f"regexp_replace({text}, {text_literal(_US_DATE)}, '$3-$1-$2')"
+    return _cast_if_matches(_ISO_TIMESTAMP, "timestamp_ntz", iso)
 
 
-def to_boolean(column: ColumnOrName) -> Column:
-    """``true`` or ``false`` in any case."""
-    text = as_column(column)
-    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
+def _text(text: str) -> str:
+    return f"IF({text} IN ({', '.join(map(text_literal, MISSING_TOKENS))}), NULL, {text})"
 
 
-def to_timestamp(column: ColumnOrName) -> Column:
-    """A zoneless ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` or ``MM/dd/yyyy``."""
-    iso = F.regexp_replace(as_column(column), _US_DATE, "$3-$1-$2")
-    return F.when(iso.rlike(_ISO_TIMESTAMP), iso.try_cast("timestamp_ntz"))
+_PARSERS: dict[str, Callable[[str], str]] = {
+    "string": _text,
+    "int": partial(_cast_if_matches, _INTEGER, "int"),
+    "bigint": partial(_cast_if_matches, _INTEGER, "bigint"),
+    "double": _number,
+    "boolean": partial(_cast_if_matches, _BOOLEAN, "boolean"),
+    "timestamp_ntz": _timestamp,
+}
 
 
-def season_start_year(column: ColumnOrName) -> Column:
-    """The first four characters of a season label such as ``2013-2014``, as an integer."""
-    start = F.substring(as_column(column), 1, 4)
-    year = start.try_cast("int")
-    # Nearly every label starts with four digits, and those need no pattern.
-    is_four_digits = start.between("1000", "9999") & (year >= 1000)
-    return F.when(is_four_digits | start.rlike(_INTEGER), year)
+def parse_sql(text: str, type_name: str) -> str:
+    """A text as a value of the named Spark type, or null for a missing token or a misfit.
 
+    Numbers are finite and in ASCII, with optional sign and outer spaces; integers have no point
+    or exponent. Booleans are ``true`` or ``false`` in any case. Timestamps have no zone and are
+    ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` or ``MM/dd/yyyy``.
+    """
+    if type_name not in _PARSERS:
+        raise ValueError(f"cannot parse text as {type_name}; choose from {', '.join(_PARSERS)}")
+    return _PARSERS[type_name](text)
 
-PARSERS: dict[str, Callable[[ColumnOrName], Column]] = {
-    "string": as_column,
-    "int": partial(to_integer, type_name="int"),
-    "bigint": to_integer,
-    "double": to_number,
-    "boolean": to_boolean,
-    "timestamp_ntz": to_timestamp,
-}
 
+def parse_as(column: str, type_name: str) -> Column:
+    """:func:`parse_sql` of a text column."""
+    return F.expr(parse_sql(quote(column), type_name))
 
-def parse_as(column: ColumnOrName, type_name: str) -> Column:
-    """The text as a value of the named Spark type."""
-    if type_name not in PARSERS:
-        raise ValueError(f"cannot parse text as {type_name}; choose from {', '.join(PARSERS)}")
-    return PARSERS[type_name](column)
 
+def to_number(column: str) -> Column:
+    """A text column as a finite decimal number."""
+    return parse_as(column, "double")
 
-_IS_INTEGER, _IS_DECIMAL, _IS_BOOLEAN, _IS_TEXT = 1, 2, 4, 8
 
+def clean_zip(column: str) -> Column:
+    """The first five consecutive digits, of any script, found anywhere in the value."""
+    return F.expr(f"regexp_substr(CAST({quote(column)} AS STRING), {text_literal(_ZIP)})")
 
-def value_kind(column: ColumnOrName) -> Column:
-    """One bit for the narrowest kind of value the text is; null for null."""
-    text = as_column(column)
-    return (
-        F.when(to_integer(text).isNotNull(), _IS_INTEGER)
-        .when(to_number(text).isNotNull(), _IS_DECIMAL)
-        .when(to_boolean(text).isNotNull(), _IS_BOOLEAN)
-        .when(text.isNotNull(), _IS_TEXT)
-    )
+
+def season_start_year(column: str) -> Column:
+    """The first four characters of a season label such as ``2013-2014``, as an integer."""
+    start = f"substring({quote(column)}, 1, 4)"
+    year = f"try_cast({start} AS INT)"
+    # Nearly every label starts with four digits, and those need no pattern.
+    is_four_digits = f"{start} >= '1000' AND {start} <= '9999' AND {year} >= 1000"
+    return F.expr(f"IF({is_four_digits} OR {_matches(start, _INTEGER)}, {year}, NULL)")
 
 
-def inferred_type(kinds: ColumnOrName) -> Column:
-    """Aggregate of :func:`value_kind`: the name of the narrowest type that fits every value.
+# The types that can be inferred, narrowest first, each with the bit that stands for it.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "string": 8}
+
+
+def inferred_type(column: str) -> Column:
+    """Aggregate: the name of the narrowest type that fits every value of a text column.
 
     A column without any value is ``double``.
     """
-    seen = F.coalesce(F.bit_or(as_column(kinds)), F.lit(_IS_DECIMAL))
+    narrowest = " ".join(
+        f"WHEN {parse_sql(quote(column), name)} IS NOT NULL THEN {bit}"
+        for name, bit in _TYPE_BITS.items()
+    )
+    seen = F.expr(f"coalesce(bit_or(CASE {narrowest} END), {_TYPE_BITS['double']})")
     return (
-        F.when(seen == _IS_INTEGER, "bigint")
-        .when(seen <= (_IS_INTEGER | _IS_DECIMAL), "double")
-        .when(seen == _IS_BOOLEAN, "boolean")
+        F.when(seen == _TYPE_BITS["bigint"], "bigint")
+        .when(seen <= _TYPE_BITS["bigint"] + _TYPE_BITS["double"], "double")
+        .when(seen == _TYPE_BITS["boolean"], "boolean")
         .otherwise("string")
     )

@@ -21,7 +21,7 @@ def explore(tables: PatronTables, reports: Store) -> DataFrame:
     """
     summary = materialize(summarize_subscriptions(tables.subscriptions), "subscription-summary")
     accounts = labelled_accounts(tables)
-    merged = summary_join(accounts, summary, ACCOUNT_ID, unique_keys=tables.unique_ids)
+    merged = summary_join(accounts, summary, ACCOUNT_ID, tables.hot_ids)
     merged = materialize(merged, "account-base")
     histories = fill_history(merged)
     stages = {"subscription_summary": summary, "account_base": merged, "histories": histories}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from patronscope.jobs.feeds import Feeds, load_feeds
 from patronscope.jobs.reporting import log, report
 from patronscope.operators.profile import null_report
-from patronscope.patrons.features import build_features
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.seasons import TARGET_YEAR
 from patronscope.sources.csv_files import read_csv, write_csv
 from patronscope.sources.schemas import SOURCE_ORDER
@@ -24,7 +24,7 @@ def build_feature_file(
     """
     tables, rejected = load_feeds(feeds)
     spark = tables.train.sparkSession
-    build = build_features(tables, target_year=target_year)
+    build = FeatureBuilder(tables, target_year).build()
     inputs = {name: table.drop(SOURCE_ORDER) for name, table in tables.by_name().items()}
     path, store = f"{output_folder}/features", Store(spark, f"{output_folder}/build")
 

@@ -1,7 +1,5 @@
 """Training a model to keep, and scoring other accounts with the saved copy."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,54 +9,36 @@ from patronscope.models.saving import Model, load_model, save_model
 from patronscope.operators.aggregate import top_per_group
 from patronscope.operators.encoding import FrequencyMaps
 from patronscope.patrons.accounts import unlabelled_accounts
-from patronscope.patrons.features import build_features
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.postal import add_billing_state
-from patronscope.patrons.seasons import TARGET_YEAR
 from patronscope.sources.csv_files import read_csv, write_csv
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables
 
 SCORE_COLUMNS = (ACCOUNT_ID, PROBABILITY, PREDICTION)
-_YEAR_PROPERTY = "target_year"
-
-
-class Scorer(NamedTuple):
-    """A model with all that is needed to give other accounts the features it was trained on."""
-
-    model: Model
-    maps: FrequencyMaps
-    target_year: int
-
-    @classmethod
-    def load(cls, saved: Store) -> "Scorer":
-        """What :func:`train_model` last saved."""
-        return cls(load_model(saved), FrequencyMaps.load(saved), saved.properties[_YEAR_PROPERTY])
 
 
-def train_model(
-    tables: PatronTables, learner: Learner, saved: Store, target_year: int = TARGET_YEAR
-) -> Model:
+def train_model(builder: FeatureBuilder, learner: Learner, saved: Store) -> Model:
     """Fit on all labelled accounts; save model, feature order and frequency maps in one commit."""
-    build = build_features(tables, target_year=target_year)
+    build = builder.build()
     model = learner.fit(FeatureMatrix.assemble(build.features, ACCOUNT_ID).materialized())
     with saved.commit():
         build.maps.save(saved)
         save_model(saved, model)
-        saved.properties[_YEAR_PROPERTY] = target_year
     return model
 
 
-def score_unlabelled(tables: PatronTables, saved: Store) -> DataFrame:
+def score_unlabelled(builder: FeatureBuilder, saved: Store) -> DataFrame:
     """The saved model's probability and prediction for every account that is not in ``train``."""
-    model, maps, target_year = Scorer.load(saved)
-    build = build_features(tables, unlabelled_accounts(tables), maps, target_year)
+    model = load_model(saved)
+    build = builder.build(unlabelled_accounts(builder.tables), FrequencyMaps.load(saved))
     return model.predict(build.features).select(*SCORE_COLUMNS)
 
 
-def write_scores(tables: PatronTables, saved: Store, folder: str) -> DataFrame:
+def write_scores(builder: FeatureBuilder, saved: Store, folder: str) -> DataFrame:
     """Write :func:`score_unlabelled` as CSV in place of earlier output and return it as written."""
-    scores = score_unlabelled(tables, saved)
+    scores = score_unlabelled(builder, saved)
     write_csv(scores, folder)
     return read_csv(saved.spark, folder, dict(scores.dtypes))
 

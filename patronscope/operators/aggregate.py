@@ -85,7 +85,15 @@ def value_counts(
     return cells.groupBy(*map(quote, by), "column_name", "value").agg(F.expr("count(1) AS n_rows"))
 
 
+def with_shares(counts: DataFrame, n_columns: int, name: str) -> DataFrame:
+    """Add each value's share of all rows to the :func:`value_counts` of ``n_columns`` columns.
+
+    The total is read off the counts, for which Spark reuses their shuffle.
+    """
+    all_rows = counts.selectExpr(f"sum(n_rows) DIV {max(n_columns, 1)}").scalar()
+    return counts.withColumn(name, F.col("n_rows") / all_rows)
+
+
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`value_counts` with each value's ``share`` of all rows."""
-    all_rows = df.agg(row_count()).scalar()
-    return value_counts(df, columns).withColumn("share", F.col("n_rows") / all_rows)
+    return with_shares(value_counts(df, columns), len(columns), "share")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote, text_literal
 from patronscope.functions.flags import safe_ratio
-from patronscope.operators.aggregate import row_count, value_counts
+from patronscope.operators.aggregate import value_counts, with_shares
 from patronscope.operators.columns import (
     TEXT,
     booleans_to_int,
@@ -49,8 +49,7 @@ class FrequencyMaps:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "FrequencyMaps":
         """Count the values of all ``columns`` in one pass and keep the maps in a scratch folder."""
-        counts = value_counts(df, columns, null_as=UNKNOWN)
-        table = counts.withColumn("frequency", F.col("n_rows") / df.agg(row_count()).scalar())
+        table = with_shares(value_counts(df, columns, null_as=UNKNOWN), len(columns), "frequency")
         return cls(materialize(table, MAPS_TABLE), tuple(columns))
 
     @classmethod

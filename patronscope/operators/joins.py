@@ -146,20 +146,19 @@ def role_lookup_join(
 
 
 def spine_join(
-    spine: DataFrame, attributes: DataFrame, key: str, *, unique_keys: bool = False
+    spine: DataFrame, attributes: DataFrame, key: str, hot_keys: DataFrame | None = None
 ) -> DataFrame:
     """Add attributes to every row of the spine. Missing keys match and repeated keys multiply.
 
-    ``unique_keys`` vouches that no key is missing or repeated, which saves the search for hot
-    keys and leaves the result partitioned for further joins on the same key.
+    Where keys can repeat, pass the :func:`find_hot_keys` of the two tables.
     """
-    if unique_keys:
-        return left_join(spine, attributes, [key])
-    return fan_out_join(spine, attributes, [key], null_safe=True)
+    return salted_join(spine, attributes, [key], hot_keys, null_safe=True)
 
 
 def summary_join(
-    spine: DataFrame, summary: DataFrame, key: str, *, unique_keys: bool = False
+    spine: DataFrame, summary: DataFrame, key: str, hot_keys: DataFrame | None = None
 ) -> DataFrame:
-    """Attach a summary with one row per key. ``unique_keys`` vouches that the spine has too."""
-    return salted_join(spine, summary, [key], None if unique_keys else find_hot_keys(spine, [key]))
+    """Attach a summary with one row per key to a spine in which ``hot_keys`` repeat a lot."""
+    if hot_keys is not None:
+        hot_keys = hot_keys.withColumn("_split_left", F.lit(True))
+    return salted_join(spine, summary, [key], hot_keys)

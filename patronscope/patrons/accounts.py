@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.flags import flag, presence_flag, safe_ratio, threshold_flag
-from patronscope.operators.joins import spine_join, summary_join
+from patronscope.operators.joins import left_join, spine_join, summary_join
 from patronscope.operators.missing import fill_sentinel, fill_zero
 from patronscope.patrons.postal import clean_zip_codes
 from patronscope.patrons.seasons import TARGET_YEAR
@@ -24,7 +24,10 @@ FREE_TEXT = (
 
 def labelled_accounts(tables: PatronTables) -> DataFrame:
     """Every row of ``train`` with its account's attributes, or nulls if there is no account."""
-    return spine_join(tables.train, tables.accounts, ACCOUNT_ID, unique_keys=tables.unique_ids)
+    if tables.unique_ids:
+        # Plain equality leaves the rows partitioned for the further joins on the id.
+        return left_join(tables.train, tables.accounts, [ACCOUNT_ID])
+    return spine_join(tables.train, tables.accounts, ACCOUNT_ID, tables.hot_ids)
 
 
 def unlabelled_accounts(tables: PatronTables) -> DataFrame:
@@ -35,7 +38,7 @@ def unlabelled_accounts(tables: PatronTables) -> DataFrame:
 def with_subscriptions(accounts: DataFrame, tables: PatronTables) -> DataFrame:
     """Add the subscription summary, which is null for an account that never subscribed."""
     summary = summarize_subscriptions(tables.subscriptions)
-    return summary_join(accounts, summary, ACCOUNT_ID, unique_keys=tables.unique_ids)
+    return summary_join(accounts, summary, ACCOUNT_ID, tables.hot_ids)
 
 
 def fill_history(base: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """From the six inputs to one numeric, gap-free row per account.
 
-Histories are reduced to one row per account before they are joined, and all those joins use the
-account id, so the accounts are shuffled once and the orders once.
+A build has two independent halves that run side by side: the orders are reduced to one row per
+account, and the accounts are cleaned and their categories counted. Only those two narrow tables
+are stored, and the wide one is put together from them as it is read.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -20,33 +22,23 @@ from patronscope.patrons.postal import add_places, place_lookup
 from patronscope.patrons.seasons import TARGET_YEAR, history_before
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.tables import PatronTables
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, run_together
 
 
-def add_purchases(accounts: DataFrame, summary: DataFrame, unique_ids: bool = True) -> DataFrame:
+def add_purchases(
+    accounts: DataFrame, summary: DataFrame, hot_ids: DataFrame | None = None
+) -> DataFrame:
     """Add a summary of tickets, concerts or both, with 0 for accounts that have no orders.
 
     ``has_ticket_history`` follows the ticket measures if the summary has them.
     """
-    joined = summary_join(accounts, summary, ACCOUNT_ID, unique_keys=unique_ids)
+    joined = summary_join(accounts, summary, ACCOUNT_ID, hot_ids)
     if "total_ticket_orders" in summary.columns:
         joined = joined.withColumn("has_ticket_history", presence_flag("total_ticket_orders"))
     concerts_last = sorted(joined.columns, key=lambda name: name in CONCERT_MEASURES.outputs)
     return fill_zero(select_columns(joined, concerts_last), summary.columns)
 
 
-def describe_accounts(accounts: DataFrame, tables: PatronTables) -> DataFrame:
-    """Cleaned accounts with subscriptions and places: all that is known without the tickets."""
-    cleaned = clean_base(with_subscriptions(accounts, tables))
-    return add_places(cleaned, place_lookup(tables.zipcodes))
-
-
-def fit_account_maps(tables: PatronTables) -> FrequencyMaps:
-    """The frequency maps of the labelled accounts. No category needs the tickets."""
-    described = describe_accounts(labelled_accounts(tables), tables)
-    return FrequencyMaps.fit(described, category_columns(described, ACCOUNT_ID))
-
-
 def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR) -> PatronTables:
     """The inputs without the subscriptions of the target season and later."""
     return replace(tables, subscriptions=history_before(tables.subscriptions, target_year))
@@ -69,33 +61,64 @@ class FeatureBuild:
         return null_report(self.stages, "stage").drop("position")
 
 
-def build_features(
-    tables: PatronTables,
-    accounts: DataFrame | None = None,
-    maps: FrequencyMaps | None = None,
-    target_year: int = TARGET_YEAR,
-) -> FeatureBuild:
-    """Build the features of ``accounts``, by default the labelled ones.
+@dataclass(frozen=True)
+class FeatureBuilder:
+    """Builds features from ``tables``. Several builds share one summary of the orders.
 
-    Categories are encoded with ``maps``, or with maps fitted on these accounts. Orders from the
-    target season on are ignored, but subscriptions are not, so early renewals reveal the label;
-    :func:`without_early_renewals` prevents that.
+    Orders from the target season on are ignored, but subscriptions are not, so early renewals
+    reveal the label; :func:`without_early_renewals` prevents that.
     """
-    base = with_subscriptions(labelled_accounts(tables) if accounts is None else accounts, tables)
-    cleaned = clean_base(base)
-    located = add_places(cleaned, place_lookup(tables.zipcodes))
-    purchases = summarize_purchases(tables.tickets, tables.concerts, target_year)
-    complete = add_purchases(located, purchases, tables.unique_ids)
-    if maps is None:
-        complete = materialize(complete, "unencoded-features")
-    features, maps = encode_table(complete, ACCOUNT_ID, maps)
-    stages = {
-        "account_base": base,
-        "clean_accounts": cleaned,
-        # The purchase summary only adds columns, so earlier stages can be read off its result.
-        "zip_enrichment": select_columns(complete, located.columns),
-        "with_tickets": complete.drop(*CONCERT_MEASURES.outputs),
-        "with_concerts": complete,
-        "model_ready_features": features,
-    }
-    return FeatureBuild(stages, maps)
+
+    tables: PatronTables
+    target_year: int = TARGET_YEAR
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The ticket and concert measures of every account with past orders."""
+        summary = summarize_purchases(self.tables.tickets, self.tables.concerts, self.target_year)
+        return materialize(summary, "purchases")
+
+    @cached_property
+    def places(self) -> DataFrame:
+        """The postal lookup."""
+        return materialize(place_lookup(self.tables.zipcodes), "places")
+
+    def fit_maps(self) -> FrequencyMaps:
+        """The frequency maps of the labelled accounts. No category needs the orders."""
+        base = with_subscriptions(labelled_accounts(self.tables), self.tables)
+        return _fit_maps(add_places(clean_base(base), self.places))
+
+    def build(
+        self, accounts: DataFrame | None = None, maps: FrequencyMaps | None = None
+    ) -> FeatureBuild:
+        """The features of ``accounts``, by default the labelled ones.
+
+        Categories are encoded with ``maps``, or with maps fitted on these accounts.
+        """
+        accounts = labelled_accounts(self.tables) if accounts is None else accounts
+        (stages, maps), purchases = run_together(
+            accounts.sparkSession, lambda: self._describe(accounts, maps), lambda: self.purchases
+        )
+        complete = add_purchases(stages["zip_enrichment"], purchases, self.tables.hot_ids)
+        stages["with_tickets"] = complete.drop(*CONCERT_MEASURES.outputs)
+        stages["with_concerts"] = complete
+        stages["model_ready_features"], _ = encode_table(complete, ACCOUNT_ID, maps)
+        return FeatureBuild(stages, maps)
+
+    def _describe(
+        self, accounts: DataFrame, maps: FrequencyMaps | None
+    ) -> tuple[dict[str, DataFrame], FrequencyMaps]:
+        """The stages that need no orders, and the maps to encode with."""
+        base = with_subscriptions(accounts, self.tables)
+        cleaned, places = run_together(
+            base.sparkSession,
+            lambda: materialize(clean_base(base), "clean-accounts"),
+            lambda: self.places,
+        )
+        located = add_places(cleaned, places)
+        stages = {"account_base": base, "clean_accounts": cleaned, "zip_enrichment": located}
+        return stages, maps or _fit_maps(located)
+
+
+def _fit_maps(located: DataFrame) -> FrequencyMaps:
+    return FrequencyMaps.fit(located, category_columns(located, ACCOUNT_ID))

@@ -12,19 +12,14 @@ from patronscope.patrons.accounts import (
     with_subscriptions,
 )
 from patronscope.patrons.concerts import summarize_concerts
-from patronscope.patrons.features import (
-    add_purchases,
-    build_features,
-    fit_account_maps,
-    without_early_renewals,
-)
+from patronscope.patrons.features import FeatureBuilder, add_purchases, without_early_renewals
 from patronscope.patrons.postal import add_places, place_lookup
 from patronscope.patrons.subscriptions import summarize_subscriptions
 from patronscope.patrons.tickets import summarize_tickets
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables, read_table
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, run_together
 
 
 def subscription_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +73,13 @@ def encoded_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numeric, gap-free training row per labelled account: id, label and 56 features."""
-    return build_features(PatronTables.read(spark, data_dir)).features
+    return FeatureBuilder(PatronTables.read(spark, data_dir)).build().features
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows without the early renewals, which give the label away."""
-    return build_features(without_early_renewals(PatronTables.read(spark, data_dir))).features
+    tables = without_early_renewals(PatronTables.read(spark, data_dir))
+    return FeatureBuilder(tables).build().features
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +89,24 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every category among the labelled accounts, saved and loaded again."""
-    return _saved_maps(spark, PatronTables.read(spark, data_dir)).table
+    return _saved_maps(spark, FeatureBuilder(PatronTables.read(spark, data_dir))).table
 
 
 def unlabelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the accounts without a label, with frequencies fitted on those."""
     tables = PatronTables.read(spark, data_dir)
-    return build_features(tables, unlabelled_accounts(tables)).features
+    return FeatureBuilder(tables).build(unlabelled_accounts(tables)).features
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the accounts without a label, encoded with the maps saved in training."""
-    tables = PatronTables.read(spark, data_dir)
-    return build_features(tables, unlabelled_accounts(tables), _saved_maps(spark, tables)).features
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
+    maps, _ = run_together(spark, lambda: _saved_maps(spark, builder), lambda: builder.purchases)
+    return builder.build(unlabelled_accounts(builder.tables), maps).features
 
 
-def _saved_maps(spark: SparkSession, tables: PatronTables) -> FrequencyMaps:
+def _saved_maps(spark: SparkSession, builder: FeatureBuilder) -> FrequencyMaps:
     store = Store.scratch(spark, "account-maps")
     with store.commit():
-        fit_account_maps(tables).save(store)
+        builder.fit_maps().save(store)
     return FrequencyMaps.load(store.reopened())

@@ -21,6 +21,7 @@ from patronscope.models.validation import (
 from patronscope.operators.aggregate import row_count, summarize
 from patronscope.operators.folds import assign_folds, split_folds
 from patronscope.patrons import experiments
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import account_base, model_ready_features
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
@@ -58,7 +59,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save boosted trees on all labelled accounts; the training loss after each tree."""
-    saved = _trained(spark, PatronTables.read(spark, data_dir), BoostedTrees())
+    saved = _trained(spark, FeatureBuilder(PatronTables.read(spark, data_dir)), BoostedTrees())
     return reports.learning_curve(spark, load_model(saved))
 
 
@@ -119,16 +120,16 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unlabelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a logistic regression, score the unlabelled accounts and write the scores."""
-    tables = PatronTables.read(spark, data_dir)
-    saved = _trained(spark, tables, LogisticRegression())
-    return write_scores(tables, saved, f"{scratch_folder(spark, 'scoring')}/scores")
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
+    saved = _trained(spark, builder, LogisticRegression())
+    return write_scores(builder, saved, f"{scratch_folder(spark, 'scoring')}/scores")
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per billing state, the twenty unlabelled accounts most likely to subscribe."""
-    tables = PatronTables.read(spark, data_dir)
-    saved = _trained(spark, tables, LogisticRegression())
-    return best_prospects(score_unlabelled(tables, saved), tables)
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
+    saved = _trained(spark, builder, LogisticRegression())
+    return best_prospects(score_unlabelled(builder, saved), builder.tables)
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
@@ -140,7 +141,7 @@ def _held_out(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame
     return held_out_predictions(matrix, {"only": learner}).drop(MODEL)
 
 
-def _trained(spark: SparkSession, tables: PatronTables, learner: Learner) -> Store:
+def _trained(spark: SparkSession, builder: FeatureBuilder, learner: Learner) -> Store:
     saved = Store.scratch(spark, "model")
-    train_model(tables, learner, saved)
+    train_model(builder, learner, saved)
     return saved.reopened()

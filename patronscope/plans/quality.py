@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.operators import profile
 from patronscope.patrons import audits
 from patronscope.patrons.accounts import labelled_accounts
-from patronscope.patrons.features import build_features
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import model_ready_features, subscription_summary
 from patronscope.sources.schemas import ACCOUNT_ID, LABEL
 from patronscope.sources.tables import PatronTables, read_table
@@ -28,7 +28,7 @@ def ticket_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and remaining gaps after each stage of the feature build."""
-    return build_features(PatronTables.read(spark, data_dir)).profile()
+    return FeatureBuilder(PatronTables.read(spark, data_dir)).build().profile()
 
 
 def account_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,7 @@ def labelled_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled account with its number of orders, null if it has none."""
     train, counts = read_table(spark, data_dir, "train"), order_counts(spark, data_dir)
-    return joins.summary_join(train, counts, ACCOUNT_ID, unique_keys=True)
+    return joins.summary_join(train, counts, ACCOUNT_ID)
 
 
 def account_states(spark: SparkSession, data_dir: str) -> DataFrame:

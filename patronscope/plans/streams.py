@@ -7,6 +7,7 @@ from patronscope.jobs.scoring import train_model
 from patronscope.models.logistic import LogisticRegression
 from patronscope.operators.encoding import category_columns
 from patronscope.operators.running_summary import SUMMARY_TABLE
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.sources.schemas import ACCOUNT_ID, FEEDS
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables, read_table, stream_table
@@ -77,9 +78,9 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving unlabelled accounts, scored by a logistic regression that was saved beforehand."""
-    tables = PatronTables.read(spark, data_dir)
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
     saved, store = Store.scratch(spark, "model"), Store.scratch(spark, "scores")
-    train_model(tables, LogisticRegression(), saved)
+    train_model(builder, LogisticRegression(), saved)
     accounts = stream_table(spark, data_dir, "accounts")
-    append_scores(accounts, tables, saved.reopened(), store).awaitTermination()
+    append_scores(accounts, builder, saved.reopened(), store).awaitTermination()
     return store.read(SCORES)

@@ -4,14 +4,16 @@ Files are decoded, split and typed by column expressions, so they are parsed whe
 and their bodies are never shuffled or passed to Python.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.csv_text import csv_fields, csv_records, decode_text
+from patronscope.functions.csv_text import decoded_sql, fields_sql, records_sql
 from patronscope.functions.expressions import text_literal
-from patronscope.functions.parsing import inferred_type, null_if_missing, parse_as, value_kind
+from patronscope.functions.parsing import inferred_type, parse_sql
 from patronscope.operators.joins import lookup_join
 from patronscope.operators.sizing import spread_if_small
 from patronscope.sources.records import (
@@ -33,6 +35,12 @@ from patronscope.sources.schemas import (
 # Files that agree in these columns are copies of one export.
 EXPORT_KEY = ("feed", "exported_at", "digest")
 
+_TOO_LONG = "size(fields) > size(header)"
+_REJECTION = (
+    f"CASE WHEN NOT header_ok THEN '{UNEXPECTED_HEADER}' "
+    f"WHEN {_TOO_LONG} THEN '{TOO_MANY_FIELDS}' END"
+)
+
 
 def files_of(files: DataFrame, feed: str) -> DataFrame:
     """The files of one feed."""
@@ -52,51 +60,43 @@ def first_copies(files: DataFrame) -> DataFrame:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record: its file's columns, ``header``, ``position``, ``record``, ``fields``.
 
-    ``header`` holds normalised names and ``fields`` has null for missing tokens. A file without
-    records keeps one row, whose ``record`` is null.
+    ``header`` holds normalised names, and ``header_ok`` tells whether they are those of the feed,
+    in any order. A file without records keeps one row, whose ``record`` is null.
     """
-    text = decode_text("body", DEFAULT_ENCODING)
-    for feed, encoding in ENCODINGS.items():
-        text = F.when(F.col("feed") == feed, decode_text("body", encoding)).otherwise(text)
+    decoded = " ".join(
+        f"WHEN {text_literal(feed)} THEN {decoded_sql('body', encoding)}"
+        for feed, encoding in ENCODINGS.items()
+    )
+    text = f"CASE feed {decoded} ELSE {decoded_sql('body', DEFAULT_ENCODING)} END"
+    names = f"translate(coalesce(get(lines, 0), ''), '{ascii_uppercase}.', '{ascii_lowercase}_')"
+    renamed = " ".join(f"WHEN '{header}' THEN '{name}'" for header, name in HEADER_RENAMES.items())
+    header = f"transform({fields_sql(names)}, name -> CASE name {renamed} ELSE name END)"
+    expected = " ".join(f"WHEN '{feed}' THEN array({_listed(FEEDS[feed])})" for feed in FEEDS)
     records = (
-        files.withColumn("lines", csv_records(text))
-        .withColumn("header", _normalized(csv_fields(F.expr("coalesce(get(lines, 0), '')"))))
-        .withColumn("header_ok", F.expr(_HEADER_OK))
-        .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)")
-        .drop("body", "lines")
+        files.selectExpr("* EXCEPT (body)", f"{records_sql(text)} AS lines")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", f"sort_array(header) <=> CASE feed {expected} END AS header_ok")
+        .selectExpr(
+            "* EXCEPT (lines)",
+            "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)",
+        )
     )
-    fields = F.transform(csv_fields("record"), null_if_missing)
-    return spread_if_small(records, files, "file_id", "position").withColumn("fields", fields)
-
-
-def _normalized(headers: Column) -> Column:
-    def rename(header: Column) -> Column:
-        name = F.translate(header, "ABCDEFGHIJKLMNOPQRSTUVWXYZ.", "abcdefghijklmnopqrstuvwxyz_")
-        renames = F.create_map(*(F.lit(text) for pair in HEADER_RENAMES.items() for text in pair))
-        return F.coalesce(F.try_element_at(renames, name), name)
-
-    return F.transform(headers, rename)
+    spread = spread_if_small(records, files, "file_id", "position")
+    return spread.selectExpr("*", f"{fields_sql('record')} AS fields")
 
 
-def _names_sql(names: Collection[str]) -> str:
-    return f"array({', '.join(map(text_literal, sorted(names)))})"
-
-
-# A header is as expected if it names the columns of its feed once each, in any order.
-_HEADER_OK = "sort_array(header) <=> CASE feed {} END".format(
-    " ".join(f"WHEN {text_literal(feed)} THEN {_names_sql(names)}" for feed, names in FEEDS.items())
-)
-_TOO_LONG = "size(fields) > size(header)"
-_REJECTION = (
-    f"CASE WHEN NOT header_ok THEN '{UNEXPECTED_HEADER}' "
-    f"WHEN {_TOO_LONG} THEN '{TOO_MANY_FIELDS}' END"
-)
+def _listed(names: Collection[str]) -> str:
+    return ", ".join(map(text_literal, sorted(names)))
 
 
 def _field_sql(name: str) -> str:
     return f"get(fields, CAST(array_position(header, {text_literal(name)}) AS INT) - 1)"
 
 
+def _is_missing_sql(text: str) -> str:
+    return f"{parse_sql(text, 'string')} IS NULL"
+
+
 def read_feed(files: DataFrame, feed: str, require_id: bool = False) -> DataFrame:
     """The records of one feed, typed by header name, with ``file_id`` and ``exported_at``.
 
@@ -106,22 +106,25 @@ def read_feed(files: DataFrame, feed: str, require_id: bool = False) -> DataFram
     """
     rejection = _REJECTION
     if require_id:
-        no_id = f"IF({_field_sql(ACCOUNT_ID)} IS NULL, '{MISSING_ID}', NULL)"
+        no_id = f"IF({_is_missing_sql(_field_sql(ACCOUNT_ID))}, '{MISSING_ID}', NULL)"
         rejection = f"coalesce({rejection}, {no_id})"
-    texts = (
+    return (
         split_records(files_of(files, feed))
         .where("record IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{rejection} AS {REJECTION}",
+            *(f"{_field_sql(name)} AS {name}" for name in FEEDS[feed]),
+        )
         .selectExpr(
             "file_id",
             "exported_at",
-            *(f"{_field_sql(name)} AS {name}" for name in FEEDS[feed]),
+            *(f"{parse_sql(name, kind)} AS {name}" for name, kind in FEEDS[feed].items()),
             f"struct(file_id, position) AS {SOURCE_ORDER}",
-            f"{rejection} AS {REJECTION}",
+            REJECTION,
             f"IF({REJECTION} IS NULL, NULL, record) AS {REJECTED_RECORD}",
         )
     )
-    typed = {name: parse_as(name, kind) for name, kind in FEEDS[feed].items() if kind != "string"}
-    return texts.withColumns(typed)
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -132,35 +135,31 @@ def quarantine(files: DataFrame) -> DataFrame:
 
 def count_defects(files: DataFrame) -> DataFrame:
     """One row per file: its export key, ``header_ok`` and counts of its records and defects."""
-    records = split_records(with_digest(files)).withColumn("unfit", _count_unfit_values())
     is_accepted = f"record IS NOT NULL AND NOT {_TOO_LONG}"
     counts = {
         "n_records": "count(record)",
         "n_rejected": f"count_if({_TOO_LONG})",
         "n_short": "count_if(record IS NOT NULL AND size(fields) < size(header))",
-        "n_unfit_values": f"sum(IF({is_accepted}, unfit, 0))",
-        "n_missing_ids": f"count_if({is_accepted} AND {_field_sql(ACCOUNT_ID)} IS NULL)",
+        "n_unfit_values": f"sum(IF({is_accepted}, {_unfit_values_sql()}, 0))",
+        "n_missing_ids": f"count_if({is_accepted} AND {_is_missing_sql(_field_sql(ACCOUNT_ID))})",
     }
-    per_file = records.groupBy("file_id", *EXPORT_KEY, "header_ok")
+    per_file = split_records(with_digest(files)).groupBy("file_id", *EXPORT_KEY, "header_ok")
     return per_file.agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
 
 
-def _count_unfit_values() -> Column:
+def _unfit_values_sql() -> str:
     """How many fields of a record are present but cannot be read as their column's type."""
-    names_by_type: dict[str, set[str]] = {}
+    names_by_type = defaultdict(set)
     for columns in FEEDS.values():
         for name, kind in columns.items():
-            names_by_type.setdefault(kind, set()).add(name)
-    del names_by_type["string"]
-
-    def is_unfit(field: Column, index: Column) -> Column:
-        name, unfit = F.get("header", index), F.lit(False)
-        for kind, names in names_by_type.items():
-            declared = F.array_contains(F.expr(_names_sql(names)), name)
-            unfit |= declared & parse_as(field, kind).isNull()
-        return field.isNotNull() & unfit
-
-    return F.size(F.filter("fields", is_unfit))
+            names_by_type[kind].add(name)
+    unreadable = " ".join(
+        f"WHEN get(header, index) IN ({_listed(names)}) THEN {parse_sql('text', kind)} IS NULL"
+        for kind, names in names_by_type.items()
+        if kind != "string"
+    )
+    is_unfit = f"CASE {unreadable} ELSE false END AND NOT {_is_missing_sql('text')}"
+    return f"size(filter(fields, (text, index) -> {is_unfit}))"
 
 
 def mark_resent(files: DataFrame) -> DataFrame:
@@ -189,7 +188,7 @@ def infer_feed_types(files: DataFrame) -> DataFrame:
         .selectExpr("*", "index + 1 AS position", "get(fields, index) AS value")
     )
     return cells.groupBy("feed", "position", "column_name").agg(
-        inferred_type(value_kind("value")).alias("inferred_type"),
-        F.expr("count(value) AS n_present"),
-        F.expr("count(fields) - count(value) AS n_missing"),
+        inferred_type("value").alias("inferred_type"),
+        F.expr(f"count({parse_sql('value', 'string')}) AS n_present"),
+        F.expr("count(fields) - n_present AS n_missing"),
     )

@@ -2,10 +2,12 @@
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.sources.schemas import DELIVERY_TABLES, FEEDS, table_schema
+from patronscope.operators.joins import find_hot_keys
+from patronscope.sources.schemas import ACCOUNT_ID, DELIVERY_TABLES, FEEDS, table_schema
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +56,11 @@ class PatronTables:
         """The stored tables, in which the account id is a key of ``train`` and ``accounts``."""
         return cls(**{name: read_table(spark, data_dir, name) for name in FEEDS}, unique_ids=True)
 
+    @cached_property
+    def hot_ids(self) -> DataFrame | None:
+        """The ids that repeat so often among labels and accounts that joins must salt them."""
+        return None if self.unique_ids else find_hot_keys(self.train, [ACCOUNT_ID], self.accounts)
+
     def by_name(self) -> dict[str, DataFrame]:
         """The six tables under their names."""
         return {name: getattr(self, name) for name in FEEDS}

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patronscope.jobs.scoring import SCORE_COLUMNS, Scorer
-from patronscope.operators.encoding import encode_table
+from patronscope.jobs.scoring import SCORE_COLUMNS
+from patronscope.models.saving import load_model
+from patronscope.operators.encoding import FrequencyMaps, encode_table
 from patronscope.operators.sizing import broadcast_if_small
 from patronscope.patrons.accounts import FREE_TEXT, clean_base
-from patronscope.patrons.concerts import summarize_purchases
-from patronscope.patrons.features import add_purchases
+from patronscope.patrons.features import FeatureBuilder, add_purchases
 from patronscope.patrons.postal import add_places, clean_zip_codes, place_lookup
 from patronscope.patrons.subscriptions import summarize_subscriptions
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
-from patronscope.sources.tables import PatronTables
 from patronscope.streaming.runner import stream_into, triggered
 from patronscope.workspace import materialize, run_together
 
@@ -46,20 +45,24 @@ def append_places(
 
 
 def append_scores(
-    accounts: DataFrame, tables: PatronTables, saved: Store, store: Store, every: str | None = None
+    accounts: DataFrame,
+    builder: FeatureBuilder,
+    saved: Store,
+    store: Store,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Score arriving accounts that are not in ``train`` and append them to the table ``scores``.
 
-    The model and maps are loaded from ``saved`` and the histories in ``tables`` are summarised
+    The model and maps are loaded from ``saved`` and the builder's histories are summarised
     once, before the stream starts. A batch picks its own rows out of those summaries, so they
     are scanned but not shuffled.
     """
-    model, maps, year = Scorer.load(saved)
+    model, maps, tables = load_model(saved), FrequencyMaps.load(saved), builder.tables
     places, subscriptions, purchases = run_together(
         store.spark,
-        lambda: materialize(place_lookup(tables.zipcodes), "places"),
+        lambda: builder.places,
         lambda: materialize(summarize_subscriptions(tables.subscriptions), "subscriptions"),
-        lambda: materialize(summarize_purchases(tables.tickets, tables.concerts, year), "orders"),
+        lambda: builder.purchases,
     )
 
     def score(batch: DataFrame) -> None:

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronscope.operators.aggregate import value_counts
+from patronscope.operators.aggregate import value_counts, with_shares
 from patronscope.operators.missing import UNKNOWN
 from patronscope.sources.store import Store
 from patronscope.streaming.runner import stream_into
@@ -29,6 +28,5 @@ def keep_frequency_maps(
 
 def read_frequency_maps(store: Store) -> DataFrame:
     """The current maps. Every new row changes all frequencies, so they are derived on reading."""
-    counts = store.read(_COUNTS_TABLE)
-    all_rows = counts.selectExpr(f"sum(n_rows) DIV {len(store.properties[_COLUMNS_PROPERTY])}")
-    return counts.withColumn("frequency", F.col("n_rows") / all_rows.scalar())
+    n_columns = len(store.properties[_COLUMNS_PROPERTY])
+    return with_shares(store.read(_COUNTS_TABLE), n_columns, "frequency")

@@ -4,11 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronscope.functions import flags, parsing
-from patronscope.functions.csv_text import csv_fields, csv_records, decode_text
+from patronscope.functions.csv_text import decoded_sql, fields_sql, records_sql
+from patronscope.functions.expressions import quote
+
+FUNCTIONS = {
+    "zip": parsing.clean_zip,
+    "year": parsing.season_start_year,
+    "number": parsing.to_number,
+    "integer": lambda name: parsing.parse_as(name, "bigint"),
+    "boolean": lambda name: parsing.parse_as(name, "boolean"),
+    "timestamp": lambda name: parsing.parse_as(name, "timestamp_ntz"),
+    "text": lambda name: parsing.parse_as(name, "string"),
+    "yes": flags.yes_flag,
+    "presence": flags.presence_flag,
+    "records": lambda name: F.expr(records_sql(quote(name))),
+    "fields": lambda name: F.expr(fields_sql(quote(name))),
+}
 
 # Deliberately malformed values, made up for the test, and what each function makes of them.
 CASES = {
-    parsing.clean_zip: {
+    "zip": {
         "941101234": "94110",
         "CA 94704": "94704",
         "94110.0": "94110",
@@ -17,7 +32,7 @@ CASES = {
         "K1A 0B1": None,
         None: None,
     },
-    parsing.season_start_year: {
+    "year": {
         "2013-2014": 2013,
         "2013/14": 2013,
         " 2014-2015": 201,
@@ -26,7 +41,7 @@ CASES = {
         "13": 13,
         **dict.fromkeys(["tbd", "FY14", "", "20.3", "201\t", "201\n", "2e03", "２０１３", None]),
     },
-    parsing.to_number: {
+    "number": {
         "4": 4.0,
         " 2.5 ": 2.5,
         ".5": 0.5,
@@ -34,28 +49,28 @@ CASES = {
         "+1e2": 100.0,
         **dict.fromkeys(["Adult", "4F", "2d", "NaN", "inf", "1e999", "1,5", "0x1p1", "", None]),
     },
-    parsing.to_integer: {
+    "integer": {
         " +007 ": 7,
         "-9223372036854775808": -(2**63),
         **dict.fromkeys(["9223372036854775808", "1.0", "1e1", "-", "1\n"]),
     },
-    parsing.to_boolean: {"TRUE": True, "false": False, "y": None, "1": None, " true": None},
-    parsing.to_timestamp: {
+    "boolean": {"TRUE": True, "false": False, "y": None, "1": None, " true": None},
+    "timestamp": {
         "2005-03-01": datetime(2005, 3, 1),
         "2011-03-13 02:30:00": datetime(2011, 3, 13, 2, 30),
         "07/01/1998": datetime(1998, 7, 1),
         **dict.fromkeys(["2009-02-30", "13/01/1998", "2005", "2005-03-01 24:00:00", "today"]),
     },
-    parsing.null_if_missing: {"NA": None, "": None, "#N/A N/A": None, " NA": " NA", "na": "na"},
-    flags.yes_flag: {"yes": 1, "YES": 1, "yEs": 1, " yes": 0, "y": 0, None: 0},
-    flags.presence_flag: {"": 1, "unknown": 1, None: 0},
-    csv_records: {
+    "text": {"NA": None, "": None, "#N/A N/A": None, " NA": " NA", "na": "na"},
+    "yes": {"yes": 1, "YES": 1, "yEs": 1, " yes": 0, "y": 0, None: 0},
+    "presence": {"": 1, "unknown": 1, None: 0},
+    "records": {
         'a,b\r\n\r\n1,"x\n\ny"\n \n2,3': ["a,b", '1,"x\n\ny"', " ", "2,3"],
-        '﻿"a\nb"\n5" seat\n7" seat\n': ['"a\nb"', '5" seat', '7" seat'],
+        '\ufeff"a\nb"\n5" seat\n7" seat\n': ['"a\nb"', '5" seat', '7" seat'],
         "lone\rreturn\n": ["lone\rreturn"],
         "": [],
     },
-    csv_fields: {
+    "fields": {
         "a,,b,": ["a", "", "b", ""],
         '"a,b","say ""hi""","",': ["a,b", 'say "hi"', "", ""],
         '"$1\\", "x"': ["$1\\", ' "x"'],
@@ -65,11 +80,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("ansi", [True, False])
-@pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
-def test_text_functions(spark, settings, function, ansi):
+@pytest.mark.parametrize("kind", CASES)
+def test_text_functions(spark, settings, kind, ansi):
     with settings({"spark.sql.ansi.enabled": ansi}):
-        texts = spark.createDataFrame([(text,) for text in CASES[function]], "`raw.text` string")
-        assert dict(texts.select("*", function("raw.text")).collect()) == CASES[function]
+        texts = spark.createDataFrame([(text,) for text in CASES[kind]], "`raw.text` string")
+        assert dict(texts.select("*", FUNCTIONS[kind]("raw.text")).collect()) == CASES[kind]
 
 
 def test_two_column_functions(spark):
@@ -113,11 +128,12 @@ def test_inferred_type_is_the_narrowest_that_fits_every_value(spark):
 
 def test_a_field_of_a_million_characters_is_read_whole(spark):
     text = F.concat(F.lit('head\n"'), F.repeat(F.lit('a,""\n'), 250_000), F.lit('",end\n'))
-    (fields,) = spark.range(1).select(csv_fields(csv_records(text)[1])).first()
+    file = spark.range(1).select(text.alias("text"))
+    (fields,) = file.selectExpr(fields_sql(f"{records_sql('text')}[1]")).first()
     assert fields == ['a,"\n' * 250_000, "end"]
 
 
 def test_decoding(spark):
     body = spark.createDataFrame([(b"caf\xe9",)], "body binary")
-    decoded = body.select(decode_text("body", "ISO-8859-1"), decode_text("body", "UTF-8"))
-    assert decoded.first() == ("café", "caf�")
+    decoded = body.selectExpr(decoded_sql("body", "ISO-8859-1"), decoded_sql("body", "UTF-8"))
+    assert decoded.first() == ("café", "caf\ufffd")

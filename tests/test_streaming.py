@@ -10,6 +10,7 @@ from patronscope.filesystem import publish_text
 from patronscope.jobs.scoring import score_unlabelled, train_model
 from patronscope.models.logistic import LogisticRegression
 from patronscope.operators.encoding import category_columns
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans import encoding_sql, features_sql, streams
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables, read_table, stream_table
@@ -125,10 +126,12 @@ def test_feed_quality_resumes(odd_dir, interrupted):
 
 
 def test_scoring_resumes_with_the_batch_scores(spark, odd_dir, interrupted):
-    tables, saved = PatronTables.read(spark, odd_dir), Store.scratch(spark, "model")
-    train_model(tables, LogisticRegression(), saved)
-    store = interrupted("accounts", lambda a, s: accounts.append_scores(a, tables, saved, s))
-    assert sorted(rows_of(store.read("scores"))) == sorted(rows_of(score_unlabelled(tables, saved)))
+    builder = FeatureBuilder(PatronTables.read(spark, odd_dir))
+    saved = Store.scratch(spark, "model")
+    train_model(builder, LogisticRegression(), saved)
+    store = interrupted("accounts", lambda a, s: accounts.append_scores(a, builder, saved, s))
+    at_once = score_unlabelled(builder, saved)
+    assert sorted(rows_of(store.read("scores"))) == sorted(rows_of(at_once))
 
 
 def test_places_are_appended_once_across_restarts(spark, odd_dir, tmp_path):
