@@ -10,10 +10,15 @@ _EVERYWHERE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
+    # One class loader for planning and tasks, so that generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split even small files over the cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Model fitting runs hundreds of short Python tasks, each of which stalls on a TCP socket.
