@@ -1,24 +1,45 @@
-"""Explore patron records, build features from them, and evaluate, train and apply models."""
+"""Load and explore patron records, build features from them, and evaluate and apply models."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
+from patronscope.jobs import loading
 from patronscope.jobs.evaluation import LEARNERS, evaluate_feature_file
 from patronscope.jobs.exploration import explore
 from patronscope.jobs.feature_build import build_feature_file
 from patronscope.jobs.feeds import Feeds, feeds_from_deliveries, feeds_from_paths, load_feeds
 from patronscope.jobs.reporting import log
 from patronscope.jobs.scoring import train_model, write_scores
+from patronscope.operators.encoding import category_columns
 from patronscope.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.seasons import TARGET_YEAR
+from patronscope.plans.catalog import named_queries
 from patronscope.session import open_session
-from patronscope.sources.schemas import FEEDS
+from patronscope.sources.schemas import ACCOUNT_ID, DELIVERY_TABLES, FEEDS
 from patronscope.sources.store import Store
-from patronscope.sources.tables import PatronTables, read_deliveries
+from patronscope.sources.tables import PatronTables, read_deliveries, read_table, stream_table
+from patronscope.streaming import accounts, deliveries, frequencies, summaries
+
+Options = argparse.Namespace
+
+# What can be kept current, and the table that is read as a stream for it.
+_STREAMS = {
+    "subscription-summary": "subscriptions",
+    "frequency-maps": "subscriptions",
+    "ticket-summary": "tickets",
+    "concert-summary": "tickets",
+    "places": "accounts",
+    "scores": "accounts",
+    "accounts": "export_files",
+    "feed-quality": "export_files",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    options.run(open_session(options.local), options)
+    options.run(options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,12 +71,16 @@ def _parser() -> argparse.ArgumentParser:
         help="feeds that never quote a line break, so that their files can be split",
     )
     feeds.add_argument("--deliveries", metavar="FOLDER", help="tables of delivered files instead")
-    tables = argparse.ArgumentParser(add_help=False, parents=[feeds])
-    tables.add_argument("--tables", metavar="FOLDER", help="the six Parquet tables instead")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[feeds])
+    inputs.add_argument("--tables", metavar="FOLDER", help="the six Parquet tables instead")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, metavar="FOLDER", help="the Parquet tables")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", required=True, metavar="FOLDER", help="where results are kept")
     season = argparse.ArgumentParser(add_help=False)
     season.add_argument("--target-year", type=int, default=TARGET_YEAR)
 
-    command("explore", _explore, tables).add_argument("--reports", required=True, metavar="FOLDER")
+    command("explore", _explore, inputs).add_argument("--reports", required=True, metavar="FOLDER")
 
     build = command("build-features", _build_features, feeds, season)
     build.add_argument("--output", required=True, metavar="FOLDER")
@@ -66,17 +91,33 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--folds", type=int, default=DEFAULT_FOLDS)
     evaluate.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    train = command("train", _train, tables, season)
+    train = command("train", _train, inputs, season)
     train.add_argument("--learner", choices=LEARNERS, default="logistic")
     train.add_argument("--model", required=True, metavar="FOLDER")
 
-    score = command("score", _score, tables, season)
+    score = command("score", _score, inputs, season)
     score.add_argument("--model", required=True, metavar="FOLDER")
     score.add_argument("--output", required=True, metavar="FOLDER")
+
+    command("validate", _validate, tables, store).add_argument("table", choices=DELIVERY_TABLES)
+
+    load = command("load", _load, tables, store, season)
+    load.add_argument("target", choices=("tickets", "accounts", "ticket-summary"))
+
+    stream = command("stream", _stream, tables, store, season)
+    stream.add_argument("target", choices=_STREAMS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+    stream.add_argument("--model", metavar="FOLDER", help="the saved model, for scores")
+
+    command("list", _list)
+
+    query = command("query", _query, tables)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
     return parser
 
 
-def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
+def _feeds(spark: SparkSession, options: Options) -> Feeds:
     if options.deliveries:
         return feeds_from_deliveries(read_deliveries(spark, options.deliveries))
     paths = {feed: getattr(options, feed) for feed in FEEDS}
@@ -86,7 +127,7 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     return feeds_from_paths(spark, paths, options.single_line)
 
 
-def _tables(spark: SparkSession, options: argparse.Namespace) -> PatronTables:
+def _inputs(spark: SparkSession, options: Options) -> PatronTables:
     if options.tables:
         return PatronTables.read(spark, options.tables)
     tables, rejected = load_feeds(_feeds(spark, options))
@@ -94,29 +135,104 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> PatronTables:
     return tables
 
 
-def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
+def _explore(options: Options) -> None:
     """Report shapes and gaps of the inputs and preview the account histories."""
-    explore(_tables(spark, options), Store(spark, options.reports))
+    spark = open_session(options.local)
+    explore(_inputs(spark, options), Store(spark, options.reports))
 
 
-def _build_features(spark: SparkSession, options: argparse.Namespace) -> None:
+def _build_features(options: Options) -> None:
     """Turn the six CSV feeds into the model-ready CSV table."""
+    spark = open_session(options.local)
     build_feature_file(_feeds(spark, options), options.output, options.target_year)
 
 
-def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+def _evaluate(options: Options) -> None:
     """Cross-validate classifiers on a saved feature file."""
+    spark = open_session(options.local)
     learners = {name: LEARNERS[name] for name in options.learners}
     evaluate_feature_file(spark, options.features, learners, options.folds, options.seed)
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+def _train(options: Options) -> None:
     """Fit a classifier on all labelled accounts and save it."""
-    builder = FeatureBuilder(_tables(spark, options), options.target_year)
+    spark = open_session(options.local)
+    builder = FeatureBuilder(_inputs(spark, options), options.target_year)
     train_model(builder, LEARNERS[options.learner], Store(spark, options.model))
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score(options: Options) -> None:
     """Score the unlabelled accounts with a saved model and write the scores as CSV."""
-    builder = FeatureBuilder(_tables(spark, options), options.target_year)
+    spark = open_session(options.local)
+    builder = FeatureBuilder(_inputs(spark, options), options.target_year)
     write_scores(builder, Store(spark, options.model), options.output)
+
+
+def _validate(options: Options) -> None:
+    """Count the defects of every delivered file and quarantine its rejected records."""
+    spark = open_session(options.local)
+    files = read_table(spark, options.tables, options.table)
+    loading.validate_files(files, Store(spark, options.store))
+
+
+def _load(options: Options) -> None:
+    """Add the delivered files that are new to a stored table. Safe to repeat."""
+    spark = open_session(options.local)
+    table, store = partial(read_table, spark, options.tables), Store(spark, options.store)
+    match options.target:
+        case "tickets":
+            loading.load_ticket_files(table("export_files"), store)
+        case "accounts":
+            loading.store_accounts(table("accounts"), store)
+            loading.merge_account_files(table("export_files"), store)
+        case "ticket-summary":
+            loading.store_ticket_summary(table("tickets"), store, options.target_year)
+            loading.merge_ticket_files(table("export_files"), store, options.target_year)
+
+
+def _stream(options: Options) -> None:
+    """Keep a stored table current as files are added to an input. Resumes after a stop."""
+    if options.target == "scores" and not options.model:
+        raise SystemExit("patronscope: missing --model")
+    spark = open_session(options.local)
+    rows = stream_table(spark, options.tables, _STREAMS[options.target])
+    table, store = partial(read_table, spark, options.tables), Store(spark, options.store)
+    every, year = options.every, options.target_year
+    match options.target:
+        case "subscription-summary":
+            running = summaries.keep_subscription_summary(rows, store, every)
+        case "frequency-maps":
+            columns = category_columns(rows, ACCOUNT_ID)
+            running = frequencies.keep_frequency_maps(rows, columns, store, every)
+        case "ticket-summary":
+            running = summaries.keep_ticket_summary(rows, store, every, year)
+        case "concert-summary":
+            running = summaries.keep_concert_summary(rows, table("concerts"), store, every, year)
+        case "places":
+            running = accounts.append_places(rows, table("zipcodes"), store.folder, every)
+        case "scores":
+            builder = FeatureBuilder(PatronTables.read(spark, options.tables), year)
+            saved = Store(spark, options.model)
+            running = accounts.append_scores(rows, builder, saved, store, every)
+        case "accounts":
+            running = deliveries.keep_accounts(rows, store, every)
+        case _:
+            running = deliveries.keep_feed_quality(rows, store, every)
+    running.awaitTermination()
+
+
+def _list(options: Options) -> None:
+    """List the named queries and what each returns."""
+    for topic, queries in groupby(named_queries().values(), inspect.getmodule):
+        print(topic.__doc__)
+        for query in queries:
+            print(f"  {query.__name__:31}{query.__doc__.splitlines()[0]}")
+
+
+def _query(options: Options) -> None:
+    """Run a named query, and write its result or show the first rows."""
+    result = named_queries()[options.name](open_session(options.local), options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()

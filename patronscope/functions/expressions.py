@@ -23,3 +23,10 @@ def text_literal(text: str) -> str:
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with exactly this name."""
     return F.expr(quote(column)) if isinstance(column, str) else column
+
+
+def round_to_bits(column: ColumnOrName, bits: int) -> Column:
+    """A double rounded to so many significant bits, which keeps its order (Dekker, 1971)."""
+    value = as_column(column)
+    scaled = value * float(2 ** (53 - bits) + 1)
+    return scaled - (scaled - value)

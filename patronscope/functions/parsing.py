@@ -54,7 +54,11 @@ def _cast_if_matches(pattern: str, type_name: str, text: str) -> str:
 
 def _number(text: str) -> str:
     number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({_matches(text, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)"
+    # Seats, levels and flags are mostly one digit, which needs no pattern.
+    return f"""
+        CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
+             THEN double(try_cast({text} AS INT))
+             WHEN {_matches(text, _NUMBER)} AND abs({number}) < double('inf') THEN {number} END"""
 
 
 def _timestamp(text: str) -> str:
@@ -125,7 +129,10 @@ def inferred_type(column: str) -> Column:
         f"WHEN {parse_sql(quote(column), name)} IS NOT NULL THEN {bit}"
         for name, bit in _TYPE_BITS.items()
     )
-    seen = F.expr(f"coalesce(bit_or(CASE {narrowest} END), {_TYPE_BITS['double']})")
+    # Most text starts with a letter and is too long for a boolean or a missing token.
+    is_word = f"{quote(column)} >= 'A' AND octet_length({quote(column)}) > 5"
+    kind = f"CASE WHEN {is_word} THEN {_TYPE_BITS['string']} {narrowest} END"
+    seen = F.expr(f"coalesce(bit_or({kind}), {_TYPE_BITS['double']})")
     return (
         F.when(seen == _TYPE_BITS["bigint"], "bigint")
         .when(seen <= _TYPE_BITS["bigint"] + _TYPE_BITS["double"], "double")

@@ -7,7 +7,7 @@ from patronscope.jobs.reporting import log, report
 from patronscope.operators.profile import null_report
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.seasons import TARGET_YEAR
-from patronscope.sources.csv_files import read_csv, write_csv
+from patronscope.sources.csv_files import write_csv
 from patronscope.sources.schemas import SOURCE_ORDER
 from patronscope.sources.store import Store
 from patronscope.workspace import run_together
@@ -33,7 +33,7 @@ def build_feature_file(
         report(store, "rejections", records.groupBy("feed", "reason").count())
 
     with store.commit():
-        run_together(
+        written, *_ = run_together(
             spark,
             lambda: write_csv(build.features, path),
             lambda: build.maps.save(store),
@@ -42,4 +42,4 @@ def build_feature_file(
             report_rejections,
         )
     log.info("wrote the model-ready features to %s", path)
-    return read_csv(spark, path, dict(build.features.dtypes))
+    return written

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.operators.aggregate import keep_first
-from patronscope.operators.joins import left_join
+from patronscope.operators.joins import left_join, matching_rows
 from patronscope.operators.running_summary import RunningSummary
-from patronscope.operators.sizing import broadcast_if_small
 from patronscope.patrons.seasons import TARGET_YEAR, YEAR, with_year
 from patronscope.patrons.tickets import TICKET_MEASURES, ticket_facts
 from patronscope.sources.deliveries import (
@@ -123,7 +122,8 @@ def upsert_accounts(files: DataFrame, store: Store) -> None:
     changes = keep_first(versions, [ACCOUNT_ID], [F.desc(name) for name in _VERSION])
     if ACCOUNTS in store:
         version = f"struct({', '.join(_VERSION)})"
-        stored = store.read(ACCOUNTS).selectExpr(ACCOUNT_ID, f"{version} AS old", "outcome AS was")
+        touched = matching_rows(store.read(ACCOUNTS), versions, [ACCOUNT_ID])
+        stored = touched.selectExpr(ACCOUNT_ID, f"{version} AS old", "outcome AS was")
         changes = (
             changes.join(stored, ACCOUNT_ID, "left")
             .where(f"old.exported_at IS NULL OR {version} > old")
@@ -141,7 +141,7 @@ def _note_new(store: Store, offered: DataFrame, identity: Sequence[str]) -> Data
 
 
 def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    return files.join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi")
+    return matching_rows(files, chosen, ["file_id"])
 
 
 def _set_rejected_aside(store: Store, records: DataFrame) -> DataFrame:

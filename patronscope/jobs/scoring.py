@@ -11,7 +11,7 @@ from patronscope.operators.encoding import FrequencyMaps
 from patronscope.patrons.accounts import unlabelled_accounts
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.postal import add_billing_state
-from patronscope.sources.csv_files import read_csv, write_csv
+from patronscope.sources.csv_files import write_csv
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables
@@ -38,9 +38,7 @@ def score_unlabelled(builder: FeatureBuilder, saved: Store) -> DataFrame:
 
 def write_scores(builder: FeatureBuilder, saved: Store, folder: str) -> DataFrame:
     """Write :func:`score_unlabelled` as CSV in place of earlier output and return it as written."""
-    scores = score_unlabelled(builder, saved)
-    write_csv(scores, folder)
-    return read_csv(saved.spark, folder, dict(scores.dtypes))
+    return write_csv(score_unlabelled(builder, saved), folder)
 
 
 def best_prospects(scores: DataFrame, tables: PatronTables, n: int = 20) -> DataFrame:

@@ -1,33 +1,39 @@
 """Repeated passes over a feature matrix, which is what every fit consists of.
 
-The rows are cached on the executors as NumPy blocks. A pass maps each block to a few fixed-size
-arrays of sums, and Spark adds those up in a tree. This is the one place that uses an RDD: a
-boosted fit takes hundreds of passes, and planning a query for each would double their cost.
+The rows are cached on the executors as NumPy blocks of bounded size. A pass maps each block to a
+few fixed-size arrays of sums, and Spark adds those up in a tree. This is the one place that uses
+an RDD: a boosted fit takes hundreds of passes, and planning a query for each would double their
+cost.
 """
 
+import gc
 import math
 import pickle
 import sys
 from collections.abc import Callable, Collection, Iterator
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.expressions import quote
-from patronscope.models.matrix import FEATURES, LABEL, FeatureMatrix
+from patronscope.models.matrix import LABEL, FeatureMatrix, doubles_sql
 from patronscope.operators.folds import FOLD
 from patronscope.workspace import shared_folder
 
-# A block has the arrays "features" (rows by features), "label", "fold" and "hash" (of the key).
+# Named arrays whose last axis runs over the block's rows.
 Block = dict[str, np.ndarray]
 Sums = list[np.ndarray]
 
-_FEWEST_ROWS_PER_TASK = 4_000
+_ARROW_BATCHES_PER_BLOCK = 5
+_FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_DEALT_TASK = 1_000_000
 _TREE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
+_MOST_OBJECTS_LEFT_TO_GC = 10_000
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -38,34 +44,41 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
-def in_folds(block: Block, folds: Collection[int] | None) -> np.ndarray:
-    """Which rows of the block belong to ``folds``; all of them for ``None``."""
+def in_folds(folds: Collection[int] | None, block: Block) -> Block:
+    """The rows of the block that belong to ``folds``; all of them for ``None``."""
     if folds is None:
-        return np.ones(len(block["label"]), bool)
-    return (block["fold"] == np.array(list(folds))[:, None]).any(axis=0)
+        return block
+    chosen = np.isin(block["fold"], list(folds))
+    return {name: values.compress(chosen, axis=-1) for name, values in block.items()}
 
 
 class Blocks:
-    """The cached blocks of a matrix, each passed through ``prepare`` once. A context manager.
+    """Cached blocks of rows, released when the ``with`` statement around them ends.
 
-    Blocks are derived deterministically from the matrix, so Spark rebuilds any that it loses.
+    Blocks are derived deterministically from their matrix, so Spark rebuilds any that it loses.
     """
 
-    def __init__(self, matrix: FeatureMatrix, prepare: Callable[[Block], Block]):
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self._spark, self._cached = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _TREE_FAN_IN))
+        self._updates, self._superseded = 0, []
+
+    @classmethod
+    def of(cls, matrix: FeatureMatrix, prepare: Callable[[Block], Block]) -> "Blocks":
+        """The matrix in blocks, each passed through ``prepare`` once.
+
+        That receives ``features`` (features by rows), ``label``, ``fold`` and the key's ``hash``.
+        """
         rows = matrix.rows
-        self._spark, self._updates, self._superseded = rows.sparkSession, 0, []
         examples = rows.selectExpr(
-            FEATURES,
-            f"CAST({LABEL} AS DOUBLE) AS label",
-            f"{FOLD if FOLD in rows.columns else 0} AS fold",
-            f"xxhash64({quote(matrix.key)}) AS hash",
-        )
-        self._cached = (
-            _spread(examples)
-            .mapInArrow(_pack_blocks, "block binary")
-            .rdd.map(lambda row: prepare(pickle.loads(row.block)))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            f"CAST({LABEL} AS DOUBLE)",
+            FOLD if FOLD in rows.columns else "0",
+            f"xxhash64({quote(matrix.key)})",
+            *doubles_sql(rows, matrix.names),
         )
+        numbered = examples.toDF(*(f"c{index}" for index in range(len(examples.columns))))
+        packed = _deal_out(numbered).mapInArrow(partial(_pack_blocks, prepare), "block binary")
+        return cls(rows.sparkSession, packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def __enter__(self) -> "Blocks":
         return self
@@ -74,10 +87,14 @@ class Blocks:
         self._superseded.append(self._cached)
         self._release()
 
-    def add_up(self, measure: Callable[[Block], Sums]) -> Sums:
-        """One pass: the element-wise sums of ``measure`` over all blocks."""
-        depth = math.ceil(math.log(max(self._cached.getNumPartitions(), 2), _TREE_FAN_IN))
-        sums = self._cached.map(measure).treeReduce(_add, depth)
+    def derive(self, change: Callable[[Block], Block]) -> "Blocks":
+        """Changed copies of these blocks, cached and updated on their own."""
+        return Blocks(self._spark, self._cached.map(change))
+
+    def add_up(self, measure: Callable[..., Sums], *arguments) -> Sums:
+        """One pass: the element-wise sums of ``measure(*arguments, block)`` over all blocks."""
+        measured = self._cached.mapPartitions(partial(_measure_all, _pickled(measure), arguments))
+        sums = measured.treeReduce(_add, self._depth) if self._depth > 1 else measured.reduce(_add)
         self._release()
         return sums
 
@@ -95,7 +112,7 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
-def _spread(examples: DataFrame) -> DataFrame:
+def _deal_out(examples: DataFrame) -> DataFrame:
     """Deal a small matrix out evenly to the tasks worth starting; a large one stays as it is."""
     n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
     if n_rows == 0:
@@ -105,17 +122,33 @@ def _spread(examples: DataFrame) -> DataFrame:
     return examples.repartition(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)))
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right)]
-
-
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        block = {n: batch[n].to_numpy(zero_copy_only=False) for n in ("label", "fold", "hash")}
-        values = batch[FEATURES].flatten().to_numpy(zero_copy_only=False)
-        block["features"] = values.reshape(batch.num_rows, -1)
-        if not np.isfinite(values).all():
+def _pack_blocks(
+    prepare: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for group in batched(batches, _ARROW_BATCHES_PER_BLOCK):
+        columns = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+        label, fold, key_hash, *features = columns
+        block = {"features": np.array(features), "label": label, "fold": fold, "hash": key_hash}
+        if not np.isfinite(block["features"]).all():
             raise ValueError("features must be present and finite")
-        if not np.isin(block["label"], (0, 1)).all():
+        if not np.isin(label, (0, 1)).all():
             raise ValueError("labels must be 0 or 1")
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+        yield pa.record_batch({"block": [pickle.dumps(prepare(block))]})
+
+
+@lru_cache
+def _pickled(function: Callable) -> bytes:
+    """Pickling code is slow, and every pass of a fit sends the same."""
+    return cloudpickle.dumps(function)
+
+
+def _measure_all(measure: bytes, arguments: tuple, blocks: Iterator[Block]) -> Iterator[Sums]:
+    # A worker collects garbage after every task, and walking its imported modules for that
+    # takes longer than a short pass.
+    if len(gc.get_objects()) > _MOST_OBJECTS_LEFT_TO_GC:
+        gc.freeze()
+    return map(partial(pickle.loads(measure), *arguments), blocks)
+
+
+def _add(left: Sums, right: Sums) -> Sums:
+    return [a + b for a, b in zip(left, right)]

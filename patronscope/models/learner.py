@@ -40,8 +40,8 @@ class Learner(ABC):
 
     @staticmethod
     @abstractmethod
-    def predict_folds(rows: DataFrame, models: Mapping[int, Any]) -> DataFrame:
-        """``rows`` with the probability and prediction of the model for each row's fold."""
+    def predict_folds(matrix: FeatureMatrix, models: Mapping[int, Any]) -> DataFrame:
+        """The rows, without features, as scored by the model that is given for their fold."""
 
 
 def with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
@@ -58,19 +58,22 @@ class SparkMLLearner(Learner):
 
     @staticmethod
     def fit_together(matrix: FeatureMatrix, fits: Sequence[Fit]) -> list:
-        rows = matrix.rows.withColumn(FEATURES, array_to_vector(FEATURES))
+        rows = _with_ml_vectors(matrix)
         return [
             learner.estimator.fit(rows if folds is None else rows.where(F.col(FOLD).isin(*folds)))
             for learner, folds in fits
         ]
 
     @staticmethod
-    def predict_folds(rows: DataFrame, models: Mapping[int, Any]) -> DataFrame:
-        vectors = rows.withColumn(FEATURES, array_to_vector(FEATURES))
+    def predict_folds(matrix: FeatureMatrix, models: Mapping[int, Any]) -> DataFrame:
+        rows = _with_ml_vectors(matrix)
         scored = reduce(
             DataFrame.unionByName,
-            (model.transform(vectors.where(f"{FOLD} = {fold}")) for fold, model in models.items()),
+            (model.transform(rows.where(F.col(FOLD) == fold)) for fold, model in models.items()),
         )
         scored = with_prediction(scored, vector_to_array(PROBABILITY)[1])
-        restored = scored.withColumn(FEATURES, vector_to_array(FEATURES))
-        return restored.select(*rows.columns, PROBABILITY, PREDICTION)
+        return scored.select(*rows.columns, PROBABILITY, PREDICTION).drop(FEATURES)
+
+
+def _with_ml_vectors(matrix: FeatureMatrix) -> DataFrame:
+    return matrix.vectors().withColumn(FEATURES, array_to_vector(FEATURES))

@@ -10,15 +10,15 @@ to a few thousand columns.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronscope.functions.expressions import quote, text_literal
 from patronscope.models.blocks import Block, Blocks, Sums, in_folds, ship_with_tasks
 from patronscope.models.learner import Fit, Learner, with_prediction
-from patronscope.models.matrix import FEATURES, FeatureMatrix, vector_sql
+from patronscope.models.matrix import FeatureMatrix, doubles_sql
 from patronscope.operators.folds import FOLD
 
 ship_with_tasks(__name__)
@@ -36,8 +36,20 @@ class LogisticModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a table with a column per feature."""
-        vector = vector_sql(df, self.feature_names)
-        return with_prediction(df, _probability(self._score_sql(vector)))
+        return with_prediction(df, _probability(self._score_sql(df)))
+
+    def reasons(self, df: DataFrame, key: str, typical: Sequence[float], n: int = 3) -> DataFrame:
+        """Per row, the ``n`` features that raise its score most above that of a ``typical`` row.
+
+        ``effect`` is the weight times the distance from the typical value, in log odds.
+        """
+        terms = zip(self.feature_names, self.weights, doubles_sql(df, self.feature_names), typical)
+        effects = ", ".join(
+            f"struct({weight!r}D * ({usual!r}D - {value}) AS loss, {text_literal(name)} AS feature)"
+            for name, weight, value, usual in terms
+        )
+        best = df.selectExpr(quote(key), f"posexplode(slice(sort_array(array({effects})), 1, {n}))")
+        return best.selectExpr(quote(key), "pos + 1 AS position", "col.feature", "-col.loss effect")
 
     def to_json(self) -> dict:
         """The model as plain values."""
@@ -48,10 +60,16 @@ class LogisticModel:
         """The model that :meth:`to_json` described."""
         return cls(**saved)
 
-    def _score_sql(self, vector: str) -> str:
-        weights = ", ".join(f"{weight!r}D" for weight in self.weights)
-        terms = f"zip_with({vector}, array({weights}), (x, w) -> x * w)"
-        return f"aggregate({terms}, {self.intercept!r}D, (sum, term) -> sum + term)"
+    def _score_sql(self, df: DataFrame) -> str:
+        pairs = zip(self.weights, doubles_sql(df, self.feature_names))
+        terms = [f"{weight!r}D * {value}" for weight, value in pairs if weight]
+        return _sum_sql([f"{self.intercept!r}D", *terms])
+
+
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A balanced sum. Spark resolves a plain chain of additions in quadratic time."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
 
 
 def _probability(score_sql: str) -> Column:
@@ -77,21 +95,23 @@ class LogisticRegression(Learner):
     @staticmethod
     def fit_together(matrix: FeatureMatrix, fits: Sequence[Fit]) -> list[LogisticModel]:
         searches = [_NewtonSearch(matrix.names, *fit) for fit in fits]
-        with Blocks(matrix, _append_constant) as blocks:
+        with Blocks.of(matrix, _append_constant) as blocks:
             while running := [search for search in searches if not search.done]:
                 trials = [(search.folds, search.columns, search.trial) for search in running]
-                for search, sums in zip(running, blocks.add_up(partial(_loss_terms, trials))):
+                for search, sums in zip(running, blocks.add_up(_loss_terms, trials)):
                     search.advance(sums)
         return [search.model() for search in searches]
 
     @staticmethod
-    def predict_folds(rows: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
-        scores = " ".join(f"WHEN {f} THEN {m._score_sql(FEATURES)}" for f, m in models.items())
-        return with_prediction(rows, _probability(f"CASE {FOLD} {scores} END"))
+    def predict_folds(matrix: FeatureMatrix, models: Mapping[int, LogisticModel]) -> DataFrame:
+        rows = matrix.rows
+        cases = (f"WHEN {fold} THEN {model._score_sql(rows)}" for fold, model in models.items())
+        probability = _probability(f"CASE {FOLD} {' '.join(cases)} END")
+        return with_prediction(rows, probability).drop(*matrix.names)
 
 
 def _append_constant(block: Block) -> Block:
-    features = np.column_stack([block["features"], np.ones(len(block["label"]))])
+    features = np.vstack([block["features"], np.ones(len(block["label"]))])
     return {"features": features, "label": block["label"], "fold": block["fold"]}
 
 
@@ -99,14 +119,14 @@ def _loss_terms(trials: Sequence[tuple], block: Block) -> Sums:
     """Per trial, in one array: the block's log loss, its gradient and its Hessian."""
     terms = []
     for folds, columns, weights in trials:
-        rows = in_folds(block, folds)
-        x, label = block["features"][rows].take(columns, axis=1), block["label"][rows]
-        score = x @ weights
+        rows = in_folds(folds, block)
+        x, label = rows["features"][columns], rows["label"]
+        score = weights @ x
         loss_if_one, loss_if_zero = np.logaddexp(0, -score), np.logaddexp(0, score)
         loss = np.where(label == 1, loss_if_one, loss_if_zero).sum()
-        gradient = (np.exp(-loss_if_one) - label) @ x
-        x *= np.exp(-(loss_if_one + loss_if_zero) / 2)[:, None]
-        terms.append(np.concatenate([[loss], gradient, (x.T @ x).ravel()]))
+        gradient = x @ (np.exp(-loss_if_one) - label)
+        x *= np.exp(-(loss_if_one + loss_if_zero) / 2)
+        terms.append(np.concatenate([[loss], gradient, (x @ x.T).ravel()]))
     return terms
 
 

@@ -1,4 +1,4 @@
-"""The model input: one ordered numeric vector per row."""
+"""The model input: a key, a label and numeric features in a fixed order."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,29 +15,49 @@ FEATURES = "features"
 LABEL = "label"
 
 
-def vector_sql(df: DataFrame, names: Sequence[str]) -> str:
-    """SQL for the named columns of ``df`` as one array of doubles."""
+def doubles_sql(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """SQL for each of the named columns of ``df`` as a double."""
+    _require_numeric(df, names)
+    return [f"CAST({quote(name)} AS DOUBLE)" for name in names]
+
+
+def _require_numeric(df: DataFrame, names: Sequence[str]) -> None:
     unusable = set(names) - set(choose_columns(df, types=NUMERIC + BOOLEAN))
     if unusable:
         raise ValueError(f"features are absent or not numeric: {', '.join(sorted(unusable))}")
-    return f"array({', '.join(f'CAST({quote(name)} AS DOUBLE)' for name in names)})"
 
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """``rows`` has ``key``, a 0/1 ``label`` and ``features`` in the order of ``names``."""
+    """``rows`` has the column ``key``, a 0/1 ``label`` and a numeric column for each name.
+
+    ``unique_keys`` vouches that no key repeats, which saves a shuffle when folds are cut.
+    """
 
     rows: DataFrame
     names: tuple[str, ...]
     key: str
+    unique_keys: bool = False
 
     @classmethod
-    def assemble(cls, df: DataFrame, key: str, keep: Sequence[str] = ()) -> "FeatureMatrix":
+    def assemble(
+        cls, df: DataFrame, key: str, keep: Sequence[str] = (), unique_keys: bool = False
+    ) -> "FeatureMatrix":
         """Use every column but the key, the label and ``keep`` as a feature, unscaled."""
-        carried = [key, LABEL, *keep]
-        names = choose_columns(df, exclude=carried)
-        rows = df.selectExpr(*map(quote, carried), f"{vector_sql(df, names)} AS {FEATURES}")
-        return cls(rows, tuple(names), key)
+        names = choose_columns(df, exclude=[key, LABEL, *keep])
+        _require_numeric(df, names)
+        return cls(df, tuple(names), key, unique_keys)
+
+    def vectors(self) -> DataFrame:
+        """The rows with their features as one array, ``features``, in the order of ``names``."""
+        others = map(quote, choose_columns(self.rows, exclude=self.names))
+        values = ", ".join(doubles_sql(self.rows, self.names))
+        return self.rows.selectExpr(*others, f"array({values}) AS {FEATURES}")
+
+    def means(self) -> list[float]:
+        """The mean of every feature."""
+        averages = (f"avg({value})" for value in doubles_sql(self.rows, self.names))
+        return list(self.rows.selectExpr(*averages).first())
 
     def materialized(self) -> "FeatureMatrix":
         """The same matrix, computed once for the many passes that follow."""
@@ -45,6 +65,6 @@ class FeatureMatrix:
 
     def with_folds(self, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> "FeatureMatrix":
         """Add ``fold``. Rows without a key are told apart by their features."""
-        key = quote(self.key)
-        identity = f"IF({key} IS NULL, CAST(xxhash64({FEATURES}) AS STRING), CAST({key} AS STRING))"
-        return replace(self, rows=assign_folds(self.rows, F.expr(identity), k, seed))
+        content = f"xxhash64({', '.join(map(quote, self.names))})"
+        identity = F.expr(f"coalesce(CAST({quote(self.key)} AS STRING), CAST({content} AS STRING))")
+        return replace(self, rows=assign_folds(self.rows, identity, k, seed, self.unique_keys))

@@ -61,28 +61,33 @@ def stack_tables(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame
     return reduce(DataFrame.unionByName, named)
 
 
-def stack_columns(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str = "string"
+def summarize_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    measures: Mapping[str, Column],
+    *,
+    by: Sequence[str] = (),
+    as_type: str = "string",
 ) -> DataFrame:
-    """One row per cell of ``columns``: the ``keep`` columns, ``column_name`` and ``value``."""
-    cells = ", ".join(
-        f"struct({text_literal(name)}, CAST({quote(name)} AS {as_type}))" for name in columns
+    """The same measures for each ``column_name`` among ``columns``, in one scan and one shuffle.
+
+    Measures and ``by`` see a column's cells, cast to ``as_type``, under the name ``value``.
+    """
+    others = (quote(name) for name in df.columns if name != "value")
+    cells = ", ".join(f"CAST({quote(name)} AS {as_type})" for name in columns)
+    names = ", ".join(map(text_literal, columns))
+    # Grouping by position is much faster than by name.
+    return (
+        df.selectExpr(*others, f"posexplode(array({cells})::ARRAY<{as_type}>) AS (_index, value)")
+        .groupBy("_index", *map(quote, by))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .selectExpr(f"array({names})[_index]::STRING AS column_name", "* EXCEPT (_index)")
     )
-    cell_type = f"STRUCT<column_name: STRING, value: {as_type}>"
-    return df.selectExpr(*map(quote, keep), f"inline(CAST(array({cells}) AS ARRAY<{cell_type}>))")
 
 
-def value_counts(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), null_as: str | None = None
-) -> DataFrame:
-    """``n_rows`` for every ``column_name`` and ``value``, for all columns in one shuffle.
-
-    Null is a value of its own unless ``null_as`` names the text to count it with.
-    """
-    cells = stack_columns(df, columns, keep=by)
-    if null_as is not None:
-        cells = cells.fillna(null_as, "value")
-    return cells.groupBy(*map(quote, by), "column_name", "value").agg(F.expr("count(1) AS n_rows"))
+def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` for every ``column_name`` and ``value``. Null is a value of its own."""
+    return summarize_columns(df, columns, {"n_rows": row_count()}, by=[*by, "value"])
 
 
 def with_shares(counts: DataFrame, n_columns: int, name: str) -> DataFrame:

@@ -47,7 +47,9 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     """Add or replace columns given as SQL, in one projection."""
     if not expressions:
         return df
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    columns = {name: quote(name) for name in df.columns}
+    columns |= {name: f"{sql} AS {quote(name)}" for name, sql in expressions.items()}
+    return df.selectExpr(*columns.values())
 
 
 def normalized_names(headers: Sequence[str], renames: Mapping[str, str] | None = None) -> list[str]:

@@ -19,6 +19,7 @@ from patronscope.operators.columns import (
     booleans_to_int,
     choose_columns,
     model_layout,
+    with_expressions,
 )
 from patronscope.operators.joins import salted_join, slice_count
 from patronscope.operators.missing import UNKNOWN, fill_zero
@@ -34,6 +35,12 @@ _JOINS_PER_METHOD = 9
 _MORE_THAN_ALL_PARTITIONS = 2**31 - 1
 
 
+def count_categories(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The value counts behind the maps, in which missing values count as ``unknown``."""
+    filled = {name: f"coalesce(CAST({quote(name)} AS STRING), '{UNKNOWN}')" for name in columns}
+    return value_counts(with_expressions(df, filled), columns, by)
+
+
 @dataclass(frozen=True)
 class FrequencyMaps:
     """The ``frequency`` of each ``column_name`` and ``value``, for the listed ``columns``.
@@ -49,7 +56,7 @@ class FrequencyMaps:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "FrequencyMaps":
         """Count the values of all ``columns`` in one pass and keep the maps in a scratch folder."""
-        table = with_shares(value_counts(df, columns, null_as=UNKNOWN), len(columns), "frequency")
+        table = with_shares(count_categories(df, columns), len(columns), "frequency")
         return cls(materialize(table, MAPS_TABLE), tuple(columns))
 
     @classmethod
@@ -60,7 +67,7 @@ class FrequencyMaps:
         rows_elsewhere = F.expr(f"CASE {quote(fold)} {others} END" if sizes else "0L")
         everywhere = F.sum("n_rows").over(Window.partitionBy("column_name", "value"))
         table = (
-            value_counts(df, columns, by=[fold], null_as=UNKNOWN)
+            count_categories(df, columns, by=[fold])
             .withColumn("n_rows", everywhere - F.col("n_rows"))
             .withColumn("frequency", safe_ratio("n_rows", rows_elsewhere))
         )

@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import ColumnOrName, as_column
@@ -16,29 +16,34 @@ _BUCKET_BITS = 12
 
 
 def assign_folds(
-    df: DataFrame, key: ColumnOrName, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: ColumnOrName,
+    k: int = DEFAULT_FOLDS,
+    seed: int = DEFAULT_SEED,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Add ``fold``, from 1 to ``k``. Of n keys each fold gets n div k, the first n mod k one more.
 
     Keys are shuffled by a seeded hash, so the folds depend on nothing but the keys and the seed,
     and rows that share a key share a fold. Only the hashes at which a new fold begins are looked
-    up; the table itself is not moved.
+    up. The table is not moved, and if ``unique_keys`` vouches that none repeats, nor are its keys.
     """
     if k < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {k}")
     place = F.xxhash64(F.lit(seed).cast("bigint"), as_column(key))
-    passed = [(place >= start).cast("int") for start in _fold_starts(df, place, k)]
+    hashes = df.select(place.alias("hash"))
+    starts = _fold_starts(hashes if unique_keys else hashes.distinct(), k)
+    passed = [(place >= start).cast("int") for start in starts]
     return df.withColumn(FOLD, sum(passed, F.lit(1)))
 
 
-def _fold_starts(df: DataFrame, place: Column, k: int) -> list[int]:
+def _fold_starts(hashes: DataFrame, k: int) -> list[int]:
     """The smallest hash of folds 2 to ``k``.
 
     Counting the hashes by their leading bits shows which bucket holds each of them, and only
     those buckets are sorted.
     """
-    hashes = df.select(F.shiftright(place, 64 - _BUCKET_BITS).alias("bucket"), place.alias("hash"))
-    hashes = hashes.distinct()
+    hashes = hashes.withColumn("bucket", F.shiftright("hash", 64 - _BUCKET_BITS))
     buckets = sorted(hashes.groupBy("bucket").count().collect())
     before = [0, *accumulate(size for _, size in buckets)]
     n = before[-1]

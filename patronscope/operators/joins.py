@@ -13,9 +13,9 @@ from pyspark.sql.types import AtomicType
 
 from patronscope.functions.expressions import quote
 from patronscope.operators.columns import choose_columns, prefix_columns
-from patronscope.operators.sizing import fits_broadcast, planner_broadcasts
+from patronscope.operators.sizing import broadcast_if_small, fits_broadcast, planner_broadcasts
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SMALLEST_SLICE = 1000
 
 
@@ -27,7 +27,7 @@ def left_join(
     null_safe: bool = False,
     how: str = "left",
 ) -> DataFrame:
-    """A plain left (or ``left_semi``, ``left_anti``) join that keeps the left column order.
+    """A plain left (or ``inner``, ``left_semi``, ``left_anti``) join in left column order.
 
     With ``null_safe``, a missing key matches a missing key.
     """
@@ -38,6 +38,12 @@ def left_join(
     return joined.drop(*aliases.values())
 
 
+def matching_rows(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``wanted``, without a shuffle if those are few."""
+    wanted_keys = broadcast_if_small(wanted.select(*map(quote, keys)).distinct())
+    return left_join(table, wanted_keys, keys, how="left_semi")
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a join's work is cut. A key that fills more than one is hot."""
     return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -114,7 +120,16 @@ def _add_salt(df: DataFrame, keys: Sequence[str], hot_keys: DataFrame, copy_when
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Left join of two large tables, either of which may repeat a key any number of times."""
+    """Left join to a large table. Either side may repeat a key any number of times.
+
+    Spark cannot broadcast the left side of a left join. Where that side is small, the result is
+    therefore put together from an inner join and the left rows that it misses.
+    """
+    if planner_broadcasts(left):
+        pairs = left_join(F.broadcast(left), right, keys, null_safe=null_safe, how="inner")
+        matched = pairs.select(*map(quote, keys)).distinct()
+        unmatched = left_join(left, matched, keys, null_safe=null_safe, how="left_anti")
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
     if not null_safe:
         right = right.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
     return salted_join(left, right, keys, find_hot_keys(left, keys, right), null_safe=null_safe)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote, text_literal
-from patronscope.operators.aggregate import stack_columns, stack_tables
+from patronscope.operators.aggregate import stack_tables, summarize_columns
+from patronscope.operators.columns import select_columns
 from patronscope.operators.missing import is_missing_sql
 
 
@@ -80,16 +81,40 @@ def join_fit(
 
 def describe_features(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Zeros, range, mean, population deviation and correlation with the label, per feature."""
-    cells = stack_columns(df, features, keep=[label], as_type="double").toDF("y", "feature", "x")
-    varies = "min(x) < max(x)"
-    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    measures = {
-        "n_zero": "count_if(x = 0)",
-        "min_value": "min(x)",
-        "max_value": "max(x)",
+    x, y = "value", f"CAST({quote(label)} AS DOUBLE)"
+    varies = f"min({x}) < max({x})"
+    correlation = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    statistics = {
+        "n_zero": f"count_if({x} = 0)",
+        "min_value": f"min({x})",
+        "max_value": f"max({x})",
         # Floating-point sums can carry the mean of equal values just outside their range.
-        "mean_value": "least(greatest(avg(x), min(x)), max(x))",
-        "std_dev": f"IF({varies}, stddev_pop(x), 0D)",
-        "label_correlation": f"IF({varies} AND min(y) < max(y), {correlation}, NULL)",
+        "mean_value": f"least(greatest(avg({x}), min({x})), max({x}))",
+        "std_dev": f"IF({varies}, stddev_pop({x}), 0D)",
+        "label_correlation": f"IF({varies} AND min({y}) < max({y}), {correlation}, NULL)",
     }
-    return cells.groupBy("feature").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
+    measures = {name: F.expr(sql) for name, sql in statistics.items()}
+    described = summarize_columns(df, features, measures, as_type="double")
+    return described.withColumnRenamed("column_name", "feature")
+
+
+def compare_features(before: DataFrame, after: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, its mean and its share of zeros in two tables, and how far the mean has moved.
+
+    ``shift`` is the change of the mean in standard deviations of ``before``, and is null for a
+    feature that is constant there.
+    """
+    tables = {"before": select_columns(before, features), "after": select_columns(after, features)}
+    of_before = "IF(_table = 'before', value, NULL)"
+    statistics = {
+        f"{name}_{table}": f"avg({value}) FILTER (WHERE _table = '{table}')"
+        for name, value in {"mean": "value", "zero_share": "int(value = 0)"}.items()
+        for table in tables
+    }
+    statistics["shift"] = f"""
+        try_divide({statistics["mean_after"]} - {statistics["mean_before"]},
+                   IF(min({of_before}) < max({of_before}), stddev_pop({of_before}), NULL))"""
+    measures = {name: F.expr(sql) for name, sql in statistics.items()}
+    both = stack_tables(tables, "_table")
+    compared = summarize_columns(both, features, measures, as_type="double")
+    return compared.withColumnRenamed("column_name", "feature")

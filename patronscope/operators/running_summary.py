@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from patronscope.functions.expressions import quote
-from patronscope.operators.joins import left_join
+from patronscope.operators.joins import matching_rows
 from patronscope.operators.measures import Measures
 from patronscope.sources.store import Store
 
@@ -47,8 +47,7 @@ class RunningSummary:
         keyed = packed.where(f"{quote(self.key)} IS NOT NULL")
         partials = store.append(_PARTIALS_TABLE, measures.condense(keyed, keys))
         if self.exists():
-            touched = partials.where("is_total").select(quote(self.key))
-            partials = left_join(store.read(_PARTIALS_TABLE), touched, keys, how="left_semi")
+            partials = matching_rows(store.read(_PARTIALS_TABLE), partials, keys)
         store.upsert(SUMMARY_TABLE, measures.totals(partials, self.key), keys)
         store.properties[_PACKING_PROPERTY] = {
             "vocabulary": measures.vocabulary,

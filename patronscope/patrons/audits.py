@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from patronscope.functions.parsing import clean_zip, season_start_year, to_number
 from patronscope.operators.aggregate import (
     row_count,
-    stack_columns,
     stack_tables,
     summarize,
+    summarize_columns,
     total,
     value_counts,
 )
@@ -91,15 +91,9 @@ def audit_leakage(tables: PatronTables, target_year: int = TARGET_YEAR) -> DataF
 
 def compare_label_rates(tables: PatronTables) -> DataFrame:
     """The subscription rate by relationship, billing state and last subscribed season."""
+    attributes = ["relationship", "billing_state", "last_season"]
     accounts = with_subscriptions(labelled_accounts(tables), tables)
-    accounts = add_billing_state(accounts, tables.zipcodes)
-    cells = stack_columns(accounts, ["relationship", "billing_state", "last_season"], keep=[LABEL])
-    return (
-        cells.fillna(UNKNOWN, "value")
-        .groupBy(F.col("column_name").alias("attribute"), "value")
-        .agg(
-            row_count().alias("n_accounts"),
-            F.sum(LABEL).alias("n_positive"),
-            F.avg(LABEL).alias("label_rate"),
-        )
-    )
+    accounts = add_billing_state(accounts, tables.zipcodes).fillna(UNKNOWN, attributes)
+    measures = {"n_accounts": row_count(), "n_positive": F.sum(LABEL), "label_rate": F.avg(LABEL)}
+    rates = summarize_columns(accounts, attributes, measures, by=["value"])
+    return rates.withColumnRenamed("column_name", "attribute")

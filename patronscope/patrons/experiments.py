@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.flags import presence_flag
-from patronscope.models.learner import PREDICTION
 from patronscope.models.logistic import LogisticRegression
 from patronscope.models.matrix import FeatureMatrix
 from patronscope.models.metrics import accuracy, confusion_counts
@@ -16,7 +15,7 @@ from patronscope.models.validation import (
     cross_validate,
     held_out_predictions,
 )
-from patronscope.operators.aggregate import row_count, stack_columns, summarize
+from patronscope.operators.aggregate import row_count, summarize, summarize_columns
 from patronscope.operators.folds import FOLD
 from patronscope.patrons.accounts import labelled_accounts
 from patronscope.patrons.backtest import OUTCOME, PAST_YEARS, histories_as_of
@@ -57,10 +56,9 @@ def score_simple_rules(tables: PatronTables, target_year: int = TARGET_YEAR) ->
         "donor": presence_flag("first_donated"),
     }
     predicted = labelled_accounts(tables).join(recent, ACCOUNT_ID, "left").withColumns(rules)
-    by_rule = stack_columns(predicted, list(rules), keep=[LABEL], as_type="int")
-    return summarize(
-        by_rule.toDF(LABEL, "rule", PREDICTION), "rule", **confusion_counts(), accuracy=accuracy()
-    )
+    measures = confusion_counts("value") | {"accuracy": accuracy("value")}
+    scores = summarize_columns(predicted, list(rules), measures, as_type="int")
+    return scores.withColumnRenamed("column_name", "rule")
 
 
 def search_penalty(

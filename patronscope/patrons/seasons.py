@@ -16,7 +16,9 @@ def with_year(rows: DataFrame) -> DataFrame:
 
 def history_before(rows: DataFrame, target_year: int = TARGET_YEAR) -> DataFrame:
     """The rows from before the target season or of an unknown one, with their year."""
-    return with_year(rows).where(f"coalesce({YEAR} < {target_year}, true)")
+    # A label that sorts before the year cannot start with a later one, so most need no parsing.
+    is_past = f"season < '{target_year:04d}' OR coalesce({YEAR} < {target_year}, true)"
+    return with_year(rows).where(is_past)
 
 
 def account_years(rows: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with their features as one vector."""
-    return FeatureMatrix.assemble(model_ready_features(spark, data_dir), ACCOUNT_ID).rows
+    return FeatureMatrix.assemble(model_ready_features(spark, data_dir), ACCOUNT_ID).vectors()
 
 
 def frequency_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,17 +31,21 @@ def marketing_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def variety(column: str) -> Column:
         return F.count_distinct(column)
 
-    return summarize(
-        read_table(spark, data_dir, "tickets"),
-        "marketing_source",
+    orders, source = read_table(spark, data_dir, "tickets"), "marketing_source"
+    numbers = summarize(
+        orders,
+        source,
         n_orders=row_count(),
         total_seats=total("no_seats"),
         avg_seats=F.avg("no_seats"),
         max_seats=F.max("no_seats"),
-        last_season=F.max("season"),
         n_buyers=variety("account_id"),
         n_locations=variety("location"),
     )
+    # The maximum of a text would make Spark sort all orders, once more for each distinct count.
+    seasons = orders.select(source, "season").distinct()
+    summary = numbers.join(summarize(seasons, source, last_season=F.max("season")), source)
+    return summary.select(*numbers.columns[:-2], "last_season", "n_buyers", "n_locations")
 
 
 def marketing_source_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from patronscope.jobs.loading import (
     validate_files,
 )
 from patronscope.operators.aggregate import stack_tables
-from patronscope.sources.csv_files import read_csv, write_csv
+from patronscope.sources.csv_files import write_csv
 from patronscope.sources.deliveries import infer_feed_types, read_feed
 from patronscope.sources.records import accepted
 from patronscope.sources.schemas import DELIVERY_TABLES, FEEDS
@@ -85,5 +85,4 @@ def exported_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exported(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'export')}/{table}"
-    write_csv(read_table(spark, data_dir, table), folder)
-    return read_csv(spark, folder, FEEDS[table])
+    return write_csv(read_table(spark, data_dir, table), folder)

@@ -10,7 +10,7 @@ from patronscope.models.boosting import BoostedTrees
 from patronscope.models.learner import PREDICTION, Learner
 from patronscope.models.logistic import LogisticRegression
 from patronscope.models.matrix import FeatureMatrix
-from patronscope.models.metrics import accuracy, sweep_thresholds
+from patronscope.models.metrics import accuracy, area_under_roc, calibration, sweep_thresholds
 from patronscope.models.saving import load_model
 from patronscope.models.validation import (
     MODEL,
@@ -19,8 +19,9 @@ from patronscope.models.validation import (
     held_out_predictions,
 )
 from patronscope.operators.aggregate import row_count, summarize
-from patronscope.operators.folds import assign_folds, split_folds
+from patronscope.operators.folds import FOLD, assign_folds, split_folds
 from patronscope.patrons import experiments
+from patronscope.patrons.accounts import unlabelled_accounts
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import account_base, model_ready_features
 from patronscope.sources.schemas import ACCOUNT_ID
@@ -31,7 +32,7 @@ from patronscope.workspace import materialize, scratch_folder
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled accounts in five shuffled, equally sized and repeatable folds."""
-    return assign_folds(read_table(spark, data_dir, "train"), ACCOUNT_ID)
+    return assign_folds(read_table(spark, data_dir, "train"), ACCOUNT_ID, unique_keys=True)
 
 
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,16 @@ def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(logistic_held_out_predictions(spark, data_dir))
 
 
+def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the logistic regression ranks each held-out fold: the area under the ROC curve."""
+    return area_under_roc(logistic_held_out_predictions(spark, data_dir), FOLD)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out probabilities can be taken at face value: the label rate in ten bands."""
+    return calibration(logistic_held_out_predictions(spark, data_dir))
+
+
 def logistic_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy of four penalty strengths, with the best one marked."""
     return experiments.search_penalty(_matrix(spark, data_dir).with_folds())
@@ -132,8 +143,18 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_prospects(score_unlabelled(builder, saved), builder.tables)
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unlabelled account, the three features that speak most for its subscribing."""
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
+    training = builder.build()
+    matrix = FeatureMatrix.assemble(training.features, ACCOUNT_ID).materialized()
+    scoring = builder.build(unlabelled_accounts(builder.tables), training.maps)
+    return LogisticRegression().fit(matrix).reasons(scoring.features, ACCOUNT_ID, matrix.means())
+
+
 def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    return FeatureMatrix.assemble(model_ready_features(spark, data_dir), ACCOUNT_ID).materialized()
+    features = model_ready_features(spark, data_dir)
+    return FeatureMatrix.assemble(features, ACCOUNT_ID, unique_keys=True).materialized()
 
 
 def _held_out(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:

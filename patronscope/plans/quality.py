@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators import profile
 from patronscope.patrons import audits
-from patronscope.patrons.accounts import labelled_accounts
+from patronscope.patrons.accounts import labelled_accounts, unlabelled_accounts
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import model_ready_features, subscription_summary
 from patronscope.sources.schemas import ACCOUNT_ID, LABEL
@@ -70,3 +70,14 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range, spread and correlation with the label."""
     features = model_ready_features(spark, data_dir)
     return profile.describe_features(features, features.drop(ACCOUNT_ID, LABEL).columns, LABEL)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the accounts to be scored differ from the training accounts, feature by feature.
+
+    More zeros in a frequency feature are categories that training never saw.
+    """
+    builder = FeatureBuilder(PatronTables.read(spark, data_dir))
+    training = builder.build()
+    scoring = builder.build(unlabelled_accounts(builder.tables), training.maps).features
+    return profile.compare_features(training.features, scoring, scoring.drop(ACCOUNT_ID).columns)

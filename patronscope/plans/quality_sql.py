@@ -145,3 +145,20 @@ FROM (SELECT label, unnest({features.FEATURE_COLUMNS}) AS feature, unnest(featur
       FROM ({features.FEATURE_MATRIX}))
 GROUP BY feature
 """
+
+_VECTOR = f"[{', '.join(features.FEATURE_COLUMNS)}]::DOUBLE[]"
+
+FEATURE_DRIFT = f"""
+WITH vectors AS (
+    SELECT true AS training, {_VECTOR} AS features FROM ({features.MODEL_READY_FEATURES})
+    UNION ALL SELECT false, {_VECTOR} FROM ({features.SCORING_FEATURES}))
+SELECT feature,
+       avg(x) FILTER (training) AS mean_before, avg(x) FILTER (NOT training) AS mean_after,
+       avg((x = 0)::INT) FILTER (training) AS zero_share_before,
+       avg((x = 0)::INT) FILTER (NOT training) AS zero_share_after,
+       CASE WHEN count(DISTINCT x) FILTER (training) > 1
+            THEN (mean_after - mean_before) / stddev_pop(x) FILTER (training) END AS shift
+FROM (SELECT training, unnest({features.FEATURE_COLUMNS}) AS feature, unnest(features) AS x
+      FROM vectors)
+GROUP BY feature
+"""

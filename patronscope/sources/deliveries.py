@@ -4,7 +4,6 @@ Files are decoded, split and typed by column expressions, so they are parsed whe
 and their bodies are never shuffled or passed to Python.
 """
 
-from collections import defaultdict
 from collections.abc import Collection
 from string import ascii_lowercase, ascii_uppercase
 
@@ -136,30 +135,25 @@ def quarantine(files: DataFrame) -> DataFrame:
 def count_defects(files: DataFrame) -> DataFrame:
     """One row per file: its export key, ``header_ok`` and counts of its records and defects."""
     is_accepted = f"record IS NOT NULL AND NOT {_TOO_LONG}"
+    unfit = " ".join(f"WHEN '{feed}' THEN {_unfit_values_sql(feed)}" for feed in FEEDS)
     counts = {
         "n_records": "count(record)",
         "n_rejected": f"count_if({_TOO_LONG})",
         "n_short": "count_if(record IS NOT NULL AND size(fields) < size(header))",
-        "n_unfit_values": f"sum(IF({is_accepted}, {_unfit_values_sql()}, 0))",
+        "n_unfit_values": f"sum(IF({is_accepted}, CASE feed {unfit} ELSE 0 END, 0))",
         "n_missing_ids": f"count_if({is_accepted} AND {_is_missing_sql(_field_sql(ACCOUNT_ID))})",
     }
     per_file = split_records(with_digest(files)).groupBy("file_id", *EXPORT_KEY, "header_ok")
     return per_file.agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
 
 
-def _unfit_values_sql() -> str:
+def _unfit_values_sql(feed: str) -> str:
     """How many fields of a record are present but cannot be read as their column's type."""
-    names_by_type = defaultdict(set)
-    for columns in FEEDS.values():
-        for name, kind in columns.items():
-            names_by_type[kind].add(name)
-    unreadable = " ".join(
-        f"WHEN get(header, index) IN ({_listed(names)}) THEN {parse_sql('text', kind)} IS NULL"
-        for kind, names in names_by_type.items()
-        if kind != "string"
+    typed = {_field_sql(name): kind for name, kind in FEEDS[feed].items() if kind != "string"}
+    return " + ".join(
+        f"IF({parse_sql(text, kind)} IS NULL AND NOT {_is_missing_sql(text)}, 1, 0)"
+        for text, kind in typed.items()
     )
-    is_unfit = f"CASE {unreadable} ELSE false END AND NOT {_is_missing_sql('text')}"
-    return f"size(filter(fields, (text, index) -> {is_unfit}))"
 
 
 def mark_resent(files: DataFrame) -> DataFrame:

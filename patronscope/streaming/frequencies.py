@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patronscope.operators.aggregate import value_counts, with_shares
-from patronscope.operators.missing import UNKNOWN
+from patronscope.operators.aggregate import with_shares
+from patronscope.operators.encoding import count_categories
 from patronscope.sources.store import Store
 from patronscope.streaming.runner import stream_into
 
@@ -23,7 +23,7 @@ def keep_frequency_maps(
         store.upsert(_COUNTS_TABLE, changed, ["column_name", "value"])
         store.properties[_COLUMNS_PROPERTY] = list(columns)
 
-    return stream_into(store, value_counts(rows, columns, null_as=UNKNOWN), upsert, every)
+    return stream_into(store, count_categories(rows, columns), upsert, every)
 
 
 def read_frequency_maps(store: Store) -> DataFrame:

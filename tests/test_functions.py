@@ -121,7 +121,7 @@ def test_inferred_type_is_the_narrowest_that_fits_every_value(spark):
     inferred = (
         spark.createDataFrame(cells, "name string, text string")
         .groupBy("name")
-        .agg(parsing.inferred_type(parsing.value_kind("text")))
+        .agg(parsing.inferred_type("text"))
     )
     assert dict(inferred.collect()) == {name: name.split(",")[0] for name in columns}
 

@@ -55,6 +55,7 @@ def known(spark, medium_dir):
         held_out=held_out,
         fold_scores=fold_scores,
         scores=scores,
+        scoring=scoring,
     )
 
 
@@ -93,6 +94,24 @@ def test_threshold_sweep(spark, medium_dir, known):
     assert_same_rows(rows_of(modelling.decision_threshold_sweep(spark, medium_dir)), expected)
 
 
+def test_held_out_auc(spark, medium_dir, known):
+    p, areas = known.held_out(), sorted(modelling.held_out_auc(spark, medium_dir).collect())
+    parts = [known.folds == fold for fold in range(1, 6)]
+    expected = [area_under_roc(known.labels[own], p[own]) for own in parts]
+    assert [row.auc for row in areas] == pytest.approx(expected, abs=1e-3)
+    assert [row.n_positive for row in areas] == [known.labels[own].sum() for own in parts]
+
+
+def test_calibration(spark, medium_dir, known):
+    p = known.held_out()
+    bands = modelling.probability_calibration(spark, medium_dir).collect()
+    assert sum(row.n_accounts for row in bands) == len(p)
+    for band, *measures in bands:
+        own = np.minimum(p * 10 // 1, 9) == band - 1
+        expected = [own.sum(), p[own].mean(), known.labels[own].mean()]
+        assert measures == pytest.approx(expected, abs=1e-6)
+
+
 def test_penalty_search(spark, medium_dir, known):
     results = sorted(modelling.logistic_penalty_search(spark, medium_dir).collect())
     assert [row[:2] for row in results] == [(1, 0.01), (2, 0.1), (3, 1), (4, 10)]
@@ -147,6 +166,16 @@ def test_top_prospects(spark, medium_dir, known):
         assert p == pytest.approx(candidates[state][position - 1], abs=1e-6)
 
 
+def test_score_reasons(spark, medium_dir, known):
+    effects = (known.scoring[NAMES].to_numpy(float) - known.features.mean(0)) * known.weights[:-1]
+    reasons = modelling.score_reasons(spark, medium_dir).toPandas()
+    reasons = reasons.sort_values(["account_id", "position"])
+    assert list(reasons.account_id) == list(known.scoring.account_id.repeat(3))
+    named = reasons.feature.map(NAMES.index).to_numpy().reshape(-1, 3)
+    for expected in (-np.sort(-effects)[:, :3], np.take_along_axis(effects, named, axis=1)):
+        assert reasons.effect.to_numpy() == pytest.approx(expected.ravel(), rel=1e-4)
+
+
 def test_boosted_training_loss_falls(spark, medium_dir, known):
     curve = {row.n_trees: row for row in modelling.boosted_trees_fit(spark, medium_dir).collect()}
     assert sorted(curve) == list(range(1, 301)) and curve[1].n_rows == len(known.labels)

@@ -13,6 +13,7 @@ from patronscope.models.learner import SparkMLLearner
 from patronscope.models.logistic import LogisticRegression
 from patronscope.models.matrix import FeatureMatrix
 from patronscope.models.saving import load_model, save_model
+from patronscope.models.trees import measure_block, route
 from patronscope.models.validation import cross_validate, held_out_predictions, leave_one_fold_out
 from patronscope.operators.columns import select_columns
 from patronscope.sources.store import Store
@@ -88,17 +89,39 @@ def test_overlapping_trees_learn_as_well_as_sequential_ones(spark, matrix):
     assert importances["x.3"] == 0 and importances["x.2"] < 0.1 < importances["x.1"]
 
 
+def test_histograms_of_several_trees_equal_plain_sums():
+    bins = FEATURES[:, [0, 2]].T.astype(int) % 12
+    draw, block = np.random.default_rng(1), {"bins": bins.astype(np.uint8), "label": LABELS}
+    block |= {"score": np.zeros(600), "hash": draw.integers(2**64, size=600, dtype=np.uint64)}
+    growing = [
+        {
+            "feature": draw.integers(2, size=width - 1),
+            "bin": draw.integers(12, size=width - 1, dtype=np.uint8),
+            "value": np.zeros(width),
+            "row_seed": np.uint64(2 * width + 1),
+        }
+        for width in (128, 32, 16, 8, 4, 2, 1)
+    ]
+    _, *histograms = measure_block([], growing, 0.5, [12, 12], block)
+    for tree, histogram in zip(growing, histograms, strict=True):
+        drawn = block["hash"] * tree["row_seed"] < 2**63
+        expected = np.zeros((len(tree["value"]), 24), complex)
+        for leaf, (first, second), label, used in zip(route(bins, tree), bins.T, LABELS, drawn):
+            expected[leaf, [first, 12 + second]] += used * (0.5 - label + 0.25j)
+        assert 250 < drawn.sum() < 350 and (histogram == expected).all()
+
+
 def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, monkeypatch):
     settings = replace(FEW_TREES, n_trees=40)
     undisturbed = settings.fit(matrix)
     add_up, passes = Blocks.add_up, []
 
-    def add_up_after_losses(blocks, measure):
+    def add_up_after_losses(blocks, measure, *arguments):
         passes.append(measure)
         if len(passes) % 13 == 0:
             manager = spark.sparkContext._jsc.sc().env().blockManager().master()
             manager.removeRdd(blocks._cached.id(), True)
-        return add_up(blocks, measure)
+        return add_up(blocks, measure, *arguments)
 
     monkeypatch.setattr(Blocks, "add_up", add_up_after_losses)
     monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 200)
