@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    fs, location = _locate(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = _locate(spark, path)

@@ -20,6 +20,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def hash_sql(name: str) -> str:
+    """SQL for a 64-bit hash of a column, which is null where the column is."""
+    return f"IF({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with exactly this name."""
     return F.expr(quote(column)) if isinstance(column, str) else column

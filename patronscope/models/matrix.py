@@ -49,10 +49,11 @@ class FeatureMatrix:
         return cls(df, tuple(names), key, unique_keys)
 
     def vectors(self) -> DataFrame:
-        """The rows with their features as one array, ``features``, in the order of ``names``."""
+        """The rows with their features as one array, whose metadata has the ``names`` in order."""
         others = map(quote, choose_columns(self.rows, exclude=self.names))
         values = ", ".join(doubles_sql(self.rows, self.names))
-        return self.rows.selectExpr(*others, f"array({values}) AS {FEATURES}")
+        rows = self.rows.selectExpr(*others, f"array({values}) AS {FEATURES}")
+        return rows.withMetadata(FEATURES, {"names": list(self.names)})
 
     def means(self) -> list[float]:
         """The mean of every feature."""

@@ -27,6 +27,7 @@ from patronscope.operators.sizing import broadcast_limit, row_bytes_sql
 from patronscope.sources.store import Store
 from patronscope.workspace import materialize
 
+SUFFIX = "_freq"
 MAPS_TABLE = "frequency_maps"
 _COLUMNS_PROPERTY = "encoded_columns"
 
@@ -105,7 +106,7 @@ class FrequencyMaps:
                 entries = self._entries([name]).toDF(key, code)
                 df = df.withColumn(key, F.expr(wanted))
                 df = salted_join(df, entries, [key], _common_keys(entries, key, code))
-            codes.append(f"coalesce({code}, 0D) AS {quote(name + '_freq')}")
+            codes.append(f"coalesce({code}, 0D) AS {quote(name + SUFFIX)}")
         return _end_generated_method(df.selectExpr(*map(quote, kept), *codes))
 
     @cached_property

@@ -125,7 +125,7 @@ def fan_out_join(
     Spark cannot broadcast the left side of a left join. Where that side is small, the result is
     therefore put together from an inner join and the left rows that it misses.
     """
-    if planner_broadcasts(left):
+    if fits_broadcast(left):
         pairs = left_join(F.broadcast(left), right, keys, null_safe=null_safe, how="inner")
         matched = pairs.select(*map(quote, keys)).distinct()
         unmatched = left_join(left, matched, keys, null_safe=null_safe, how="left_anti")

@@ -12,8 +12,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.expressions import quote
-from patronscope.operators.aggregate import summarize
+from patronscope.functions.expressions import hash_sql, quote
+from patronscope.operators.aggregate import row_count, summarize, summarize_columns
 from patronscope.operators.columns import with_expressions
 
 PACKING_LIMIT_SETTING = "spark.patronscope.maxPackedValues"
@@ -133,17 +133,7 @@ def _value_hashes(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[s
 
     Among a few thousand values, two share a 64-bit hash less than once in 10**12 vocabularies.
     """
-    names = [quote(name) for name in columns]
-    owner = " ".join(f"WHEN {name} IS NOT NULL THEN {index}" for index, name in enumerate(names))
-    # A group has a value in one column only, and xxhash64 skips the nulls in the others.
-    found = (
-        rows.groupingSets([[name] for name in names], *names)
-        .agg(F.expr("count(1) AS _rows"))
-        .selectExpr("_rows", f"CASE {owner} END AS _owner", f"xxhash64({', '.join(names)})")
-        .where("_owner IS NOT NULL")
-        .take(limit)
-    )
-    hashes = {name: [] for name in columns}
-    for _, index, value_hash in sorted(found, reverse=True):
-        hashes[columns[index]].append(value_hash)
-    return hashes
+    hashed = with_expressions(rows, {name: hash_sql(name) for name in columns})
+    counts = summarize_columns(hashed, columns, {"n": row_count()}, by=["value"], as_type="bigint")
+    found = sorted(counts.dropna().take(limit), key=lambda row: (-row.n, row.value))
+    return {name: [row.value for row in found if row.column_name == name] for name in columns}

@@ -41,9 +41,7 @@ class RunningSummary:
     def merge_packed(self, packed: DataFrame, measures: Measures) -> None:
         """Add rows that were packed by ``measures``, which must be learnt from :attr:`measures`."""
         store, keys = self.store, [self.key]
-        if store.is_fragmented(_PARTIALS_TABLE):
-            merged = self.measures.condense(store.read(_PARTIALS_TABLE), keys)
-            store.replace(_PARTIALS_TABLE, merged)
+        store.compact(_PARTIALS_TABLE, lambda stored: self.measures.condense(stored, keys))
         keyed = packed.where(f"{quote(self.key)} IS NOT NULL")
         partials = store.append(_PARTIALS_TABLE, measures.condense(keyed, keys))
         if self.exists():

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.expressions import quote, text_literal
+from patronscope.functions.expressions import hash_sql, quote, text_literal
 from patronscope.operators.aggregate import row_count, value_counts
 from patronscope.operators.encoding import FrequencyMaps
 from patronscope.operators.missing import UNKNOWN, fill_sentinel
@@ -18,8 +18,7 @@ _SKETCH_SIZE_LOG2 = 14
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a theta sketch of the present values, which depends on their set alone."""
     # Sketches skip empty text, so they are given hashes.
-    hashed = f"IF({quote(column)} IS NULL, NULL, xxhash64({quote(column)}))"
-    return F.theta_sketch_agg(F.expr(hashed), _SKETCH_SIZE_LOG2)
+    return F.theta_sketch_agg(F.expr(hash_sql(column)), _SKETCH_SIZE_LOG2)
 
 
 def estimate_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 
 from patronscope.functions.flags import presence_flag
 from patronscope.operators.columns import select_columns
-from patronscope.operators.encoding import FrequencyMaps, category_columns, encode_table
+from patronscope.operators.encoding import SUFFIX, FrequencyMaps, category_columns, encode_table
 from patronscope.operators.joins import summary_join
 from patronscope.operators.missing import fill_zero
 from patronscope.operators.profile import null_report
-from patronscope.patrons.accounts import clean_base, labelled_accounts, with_subscriptions
+from patronscope.patrons.accounts import clean_base, labelled_accounts
 from patronscope.patrons.concerts import CONCERT_MEASURES, summarize_purchases
 from patronscope.patrons.postal import add_places, place_lookup
 from patronscope.patrons.seasons import TARGET_YEAR, history_before
+from patronscope.patrons.subscriptions import summarize_subscriptions
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.tables import PatronTables
 from patronscope.workspace import materialize, run_together
@@ -30,13 +31,17 @@ def add_purchases(
 ) -> DataFrame:
     """Add a summary of tickets, concerts or both, with 0 for accounts that have no orders.
 
-    ``has_ticket_history`` follows the ticket measures if the summary has them.
+    ``has_ticket_history`` follows the ticket measures if the summary has them, and frequency
+    codes stay last.
     """
     joined = summary_join(accounts, summary, ACCOUNT_ID, hot_ids)
     if "total_ticket_orders" in summary.columns:
         joined = joined.withColumn("has_ticket_history", presence_flag("total_ticket_orders"))
-    concerts_last = sorted(joined.columns, key=lambda name: name in CONCERT_MEASURES.outputs)
-    return fill_zero(select_columns(joined, concerts_last), summary.columns)
+
+    def section(name: str) -> tuple[bool, bool]:
+        return name.endswith(SUFFIX), name in CONCERT_MEASURES.outputs
+
+    return fill_zero(select_columns(joined, sorted(joined.columns, key=section)), summary.columns)
 
 
 def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR) -> PatronTables:
@@ -45,20 +50,46 @@ def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR)
 
 
 @dataclass(frozen=True)
-class FeatureBuild:
-    """The table after each stage of a build, and the maps that encoded the last one."""
+class AccountStages:
+    """The accounts after each stage that needs no orders, and the maps that encoded them."""
 
-    stages: dict[str, DataFrame]
+    base: DataFrame
+    cleaned: DataFrame
+    located: DataFrame
+    encoded: DataFrame
     maps: FrequencyMaps
 
+
+@dataclass(frozen=True)
+class FeatureBuild:
+    """The two halves of a build, from which its result is put together."""
+
+    accounts: AccountStages
+    purchases: DataFrame
+    hot_ids: DataFrame | None
+
     @property
+    def maps(self) -> FrequencyMaps:
+        """The frequency maps that the categories were encoded with."""
+        return self.accounts.maps
+
+    @cached_property
     def features(self) -> DataFrame:
         """The model-ready table: account id, label if there is one, features."""
-        return self.stages["model_ready_features"]
+        return add_purchases(self.accounts.encoded, self.purchases, self.hot_ids)
 
     def profile(self) -> DataFrame:
         """The shape of every stage and the missing values in each of its columns."""
-        return null_report(self.stages, "stage").drop("position")
+        complete = add_purchases(self.accounts.located, self.purchases, self.hot_ids)
+        stages = {
+            "account_base": self.accounts.base,
+            "clean_accounts": self.accounts.cleaned,
+            "zip_enrichment": self.accounts.located,
+            "with_tickets": complete.drop(*CONCERT_MEASURES.outputs),
+            "with_concerts": complete,
+            "model_ready_features": self.features,
+        }
+        return null_report(stages, "stage").drop("position")
 
 
 @dataclass(frozen=True)
@@ -83,10 +114,15 @@ class FeatureBuilder:
         """The postal lookup."""
         return materialize(place_lookup(self.tables.zipcodes), "places")
 
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        """The subscription summary."""
+        return summarize_subscriptions(self.tables.subscriptions)
+
     def fit_maps(self) -> FrequencyMaps:
         """The frequency maps of the labelled accounts. No category needs the orders."""
-        base = with_subscriptions(labelled_accounts(self.tables), self.tables)
-        return _fit_maps(add_places(clean_base(base), self.places))
+        located = add_places(clean_base(self._base(labelled_accounts(self.tables))), self.places)
+        return FrequencyMaps.fit(located, category_columns(located, ACCOUNT_ID))
 
     def build(
         self, accounts: DataFrame | None = None, maps: FrequencyMaps | None = None
@@ -96,29 +132,20 @@ class FeatureBuilder:
         Categories are encoded with ``maps``, or with maps fitted on these accounts.
         """
         accounts = labelled_accounts(self.tables) if accounts is None else accounts
-        (stages, maps), purchases = run_together(
+        stages, purchases = run_together(
             accounts.sparkSession, lambda: self._describe(accounts, maps), lambda: self.purchases
         )
-        complete = add_purchases(stages["zip_enrichment"], purchases, self.tables.hot_ids)
-        stages["with_tickets"] = complete.drop(*CONCERT_MEASURES.outputs)
-        stages["with_concerts"] = complete
-        stages["model_ready_features"], _ = encode_table(complete, ACCOUNT_ID, maps)
-        return FeatureBuild(stages, maps)
-
-    def _describe(
-        self, accounts: DataFrame, maps: FrequencyMaps | None
-    ) -> tuple[dict[str, DataFrame], FrequencyMaps]:
-        """The stages that need no orders, and the maps to encode with."""
-        base = with_subscriptions(accounts, self.tables)
+        return FeatureBuild(stages, purchases, self.tables.hot_ids)
+
+    def _base(self, accounts: DataFrame) -> DataFrame:
+        return summary_join(accounts, self.subscriptions, ACCOUNT_ID, self.tables.hot_ids)
+
+    def _describe(self, accounts: DataFrame, maps: FrequencyMaps | None) -> AccountStages:
+        base = self._base(accounts)
         cleaned, places = run_together(
             base.sparkSession,
             lambda: materialize(clean_base(base), "clean-accounts"),
             lambda: self.places,
         )
         located = add_places(cleaned, places)
-        stages = {"account_base": base, "clean_accounts": cleaned, "zip_enrichment": located}
-        return stages, maps or _fit_maps(located)
-
-
-def _fit_maps(located: DataFrame) -> FrequencyMaps:
-    return FrequencyMaps.fit(located, category_columns(located, ACCOUNT_ID))
+        return AccountStages(base, cleaned, located, *encode_table(located, ACCOUNT_ID, maps))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators import profile
+from patronscope.operators.joins import left_join, matching_rows
 from patronscope.patrons import audits
-from patronscope.patrons.accounts import labelled_accounts, unlabelled_accounts
+from patronscope.patrons.accounts import unlabelled_accounts
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import model_ready_features, subscription_summary
 from patronscope.sources.schemas import ACCOUNT_ID, LABEL
@@ -33,7 +34,9 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five labelled accounts with the smallest ids, with their attributes."""
-    return profile.preview(labelled_accounts(PatronTables.read(spark, data_dir)), ACCOUNT_ID)
+    first = profile.preview(read_table(spark, data_dir, "train"), ACCOUNT_ID)
+    accounts = matching_rows(read_table(spark, data_dir, "accounts"), first, [ACCOUNT_ID])
+    return left_join(first, accounts, [ACCOUNT_ID])
 
 
 def subscriber_preview(spark: SparkSession, data_dir: str) -> DataFrame:

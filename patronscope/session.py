@@ -8,6 +8,7 @@ _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build generates more classes than the default cache of 100 holds.
@@ -21,8 +22,6 @@ _SINGLE_MACHINE = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Split even small files over the cores.
     "spark.sql.files.openCostInBytes": "256k",
-    # Model fitting runs hundreds of short Python tasks, each of which stalls on a TCP socket.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -4,7 +4,7 @@ Files are decoded, split and typed by column expressions, so they are parsed whe
 and their bodies are never shuffled or passed to Python.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,8 @@ from patronscope.sources.schemas import (
 # Files that agree in these columns are copies of one export.
 EXPORT_KEY = ("feed", "exported_at", "digest")
 
-_TOO_LONG = "size(fields) > size(header)"
+_ID_FIELD = "get(fields, id_place)"
+_TOO_LONG = "size(fields) > width"
 _REJECTION = (
     f"CASE WHEN NOT header_ok THEN '{UNEXPECTED_HEADER}' "
     f"WHEN {_TOO_LONG} THEN '{TOO_MANY_FIELDS}' END"
@@ -57,39 +58,48 @@ def first_copies(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record: its file's columns, ``header``, ``position``, ``record``, ``fields``.
+    """One row per record: its file's columns and header, ``position``, ``record``, ``fields``.
 
-    ``header`` holds normalised names, and ``header_ok`` tells whether they are those of the feed,
-    in any order. A file without records keeps one row, whose ``record`` is null.
+    A file without records keeps one row, whose ``record`` is null.
     """
     decoded = " ".join(
         f"WHEN {text_literal(feed)} THEN {decoded_sql('body', encoding)}"
         for feed, encoding in ENCODINGS.items()
     )
     text = f"CASE feed {decoded} ELSE {decoded_sql('body', DEFAULT_ENCODING)} END"
-    names = f"translate(coalesce(get(lines, 0), ''), '{ascii_uppercase}.', '{ascii_lowercase}_')"
-    renamed = " ".join(f"WHEN '{header}' THEN '{name}'" for header, name in HEADER_RENAMES.items())
-    header = f"transform({fields_sql(names)}, name -> CASE name {renamed} ELSE name END)"
-    expected = " ".join(f"WHEN '{feed}' THEN array({_listed(FEEDS[feed])})" for feed in FEEDS)
-    records = (
-        files.selectExpr("* EXCEPT (body)", f"{records_sql(text)} AS lines")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("*", f"sort_array(header) <=> CASE feed {expected} END AS header_ok")
-        .selectExpr(
-            "* EXCEPT (lines)",
-            "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)",
-        )
+    lines = files.selectExpr("* EXCEPT (body)", f"{records_sql(text)} AS lines")
+    records = _with_header(lines).selectExpr(
+        "* EXCEPT (lines)", "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)"
     )
     spread = spread_if_small(records, files, "file_id", "position")
     return spread.selectExpr("*", f"{fields_sql('record')} AS fields")
 
 
-def _listed(names: Collection[str]) -> str:
-    return ", ".join(map(text_literal, sorted(names)))
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add what the first of a file's ``lines`` says, so that no record has to work it out.
 
+    ``header`` holds the ``width`` normalised names, and ``header_ok`` tells whether they are
+    those of the feed, in any order. ``places`` has the index among them of each of the feed's
+    columns, and ``id_place`` that of the account id; -1 if it is absent.
+    """
+    names = f"translate(coalesce(get(lines, 0), ''), '{ascii_uppercase}.', '{ascii_lowercase}_')"
+    renamed = " ".join(f"WHEN '{header}' THEN '{name}'" for header, name in HEADER_RENAMES.items())
+    columns = " ".join(
+        f"WHEN '{feed}' THEN array({', '.join(map(text_literal, FEEDS[feed]))})" for feed in FEEDS
+    )
+    return files.selectExpr(
+        "*",
+        f"transform({fields_sql(names)}, name -> CASE name {renamed} ELSE name END) AS header",
+        "size(header) AS width",
+        f"transform(CASE feed {columns} END, name -> int(array_position(header, name)) - 1) places",
+        f"int(array_position(header, '{ACCOUNT_ID}')) - 1 AS id_place",
+        "coalesce(size(places) = width AND array_min(places) >= 0, false) AS header_ok",
+    )
 
-def _field_sql(name: str) -> str:
-    return f"get(fields, CAST(array_position(header, {text_literal(name)}) AS INT) - 1)"
+
+def _fields_of(feed: str) -> dict[str, str]:
+    """SQL for the text of each of the feed's columns in a record."""
+    return {name: f"get(fields, get(places, {index}))" for index, name in enumerate(FEEDS[feed])}
 
 
 def _is_missing_sql(text: str) -> str:
@@ -105,7 +115,7 @@ def read_feed(files: DataFrame, feed: str, require_id: bool = False) -> DataFram
     """
     rejection = _REJECTION
     if require_id:
-        no_id = f"IF({_is_missing_sql(_field_sql(ACCOUNT_ID))}, '{MISSING_ID}', NULL)"
+        no_id = f"IF({_is_missing_sql(_ID_FIELD)}, '{MISSING_ID}', NULL)"
         rejection = f"coalesce({rejection}, {no_id})"
     return (
         split_records(files_of(files, feed))
@@ -113,7 +123,7 @@ def read_feed(files: DataFrame, feed: str, require_id: bool = False) -> DataFram
         .selectExpr(
             "*",
             f"{rejection} AS {REJECTION}",
-            *(f"{_field_sql(name)} AS {name}" for name in FEEDS[feed]),
+            *(f"{text} AS {name}" for name, text in _fields_of(feed).items()),
         )
         .selectExpr(
             "file_id",
@@ -135,25 +145,25 @@ def quarantine(files: DataFrame) -> DataFrame:
 def count_defects(files: DataFrame) -> DataFrame:
     """One row per file: its export key, ``header_ok`` and counts of its records and defects."""
     is_accepted = f"record IS NOT NULL AND NOT {_TOO_LONG}"
-    unfit = " ".join(f"WHEN '{feed}' THEN {_unfit_values_sql(feed)}" for feed in FEEDS)
+    unfit = (f"count_if({condition})" for condition in _unfit_value_conditions())
     counts = {
         "n_records": "count(record)",
         "n_rejected": f"count_if({_TOO_LONG})",
-        "n_short": "count_if(record IS NOT NULL AND size(fields) < size(header))",
-        "n_unfit_values": f"sum(IF({is_accepted}, CASE feed {unfit} ELSE 0 END, 0))",
-        "n_missing_ids": f"count_if({is_accepted} AND {_is_missing_sql(_field_sql(ACCOUNT_ID))})",
+        "n_short": "count_if(record IS NOT NULL AND size(fields) < width)",
+        "n_unfit_values": " + ".join(unfit),
+        "n_missing_ids": f"count_if({is_accepted} AND {_is_missing_sql(_ID_FIELD)})",
     }
     per_file = split_records(with_digest(files)).groupBy("file_id", *EXPORT_KEY, "header_ok")
     return per_file.agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
 
 
-def _unfit_values_sql(feed: str) -> str:
-    """How many fields of a record are present but cannot be read as their column's type."""
-    typed = {_field_sql(name): kind for name, kind in FEEDS[feed].items() if kind != "string"}
-    return " + ".join(
-        f"IF({parse_sql(text, kind)} IS NULL AND NOT {_is_missing_sql(text)}, 1, 0)"
-        for text, kind in typed.items()
-    )
+def _unfit_value_conditions() -> Iterator[str]:
+    """For each typed column of each feed: that an accepted record has an unreadable value."""
+    for feed, types in FEEDS.items():
+        for name, text in _fields_of(feed).items():
+            if types[name] != "string":
+                unfit = f"{parse_sql(text, types[name])} IS NULL AND NOT {_is_missing_sql(text)}"
+                yield f"CASE WHEN feed = '{feed}' AND NOT {_TOO_LONG} THEN {unfit} END"
 
 
 def mark_resent(files: DataFrame) -> DataFrame:
@@ -169,7 +179,7 @@ def infer_feed_types(files: DataFrame) -> DataFrame:
     Fails if two headers of a file get the same name.
     """
     checked_header = """
-        IF(size(array_distinct(header)) = size(header), header, raise_error(concat(
+        IF(position > 0 OR size(array_distinct(header)) = width, header, raise_error(concat(
             'several headers of file ', file_id, ' get the same name: ', array_join(header, ','))))
     """
     cells = (

@@ -6,7 +6,7 @@ were, and nothing is ever overwritten or deleted. There is one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronscope.filesystem import list_names, publish_text, read_text
+from patronscope.filesystem import folder_bytes, list_names, publish_text, read_text
 from patronscope.operators.aggregate import keep_first
 from patronscope.operators.columns import select_columns
 from patronscope.operators.joins import left_join
@@ -27,8 +27,8 @@ _PART = "stored_part"
 class Store:
     """Named tables and a few JSON ``properties`` in ``folder``, written inside :meth:`commit`.
 
-    An upsert writes only the changed rows; once a table has more than ``max_parts`` of those,
-    it is rewritten as one.
+    An upsert writes only the changed rows, as a further part of the table. At ``max_parts``,
+    the small parts are merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_parts: int = 16):
@@ -91,13 +91,24 @@ class Store:
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows``, one per key, in place of any stored rows with their keys."""
-        if self.is_fragmented(table):
-            self.replace(table, self.read(table))
+        self.compact(table, lambda versions: keep_first(versions, keys, [F.desc(_PART)]))
         return self._write(table, rows, self._parts(table), keys=keys)
 
-    def is_fragmented(self, table: str) -> bool:
-        """Whether the table has reached ``max_parts`` and is worth rewriting."""
-        return len(self._parts(table)) >= self.max_parts
+    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """If the table has reached ``max_parts``, rewrite the newest as one, through ``merge``.
+
+        A part that outweighs all later ones stays as it is, so the work follows the size of
+        the changes and not that of the table.
+        """
+        parts = self._parts(table)
+        if len(parts) < self.max_parts:
+            return
+        sizes = [folder_bytes(self.spark, self._path(table, part)) for part in parts]
+        kept = 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = merge(self._scan(table, parts[kept:])).drop(_PART)
+        self._write(table, merged, parts[:kept], keys=self._manifest["tables"][table]["keys"])
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished subfolders, which may be removed once nobody reads them."""
@@ -111,6 +122,9 @@ class Store:
     def _parts(self, table: str) -> list[str]:
         return self._manifest["tables"][table]["parts"] if table in self else []
 
+    def _path(self, table: str, part: str) -> str:
+        return f"{self.folder}/{table}/{_PART}={part}"
+
     def _write(
         self,
         table: str,
@@ -123,7 +137,7 @@ class Store:
         if partition_by:
             # Gathers each value into few files, but splits one that has many rows.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{table}/{_PART}={part}")
+        rows.write.partitionBy(*partition_by).parquet(self._path(table, part))
         self._manifest["tables"][table] = {
             "schema": rows.schema.jsonValue(),
             "keys": list(keys),
@@ -133,7 +147,6 @@ class Store:
 
     def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"]).add(_PART, "string")
-        base = f"{self.folder}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{_PART}={part}" for part in parts))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
+        rows = reader.parquet(*(self._path(table, part) for part in parts))
         return select_columns(rows, schema.names)

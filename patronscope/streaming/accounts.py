@@ -10,7 +10,6 @@ from patronscope.operators.sizing import broadcast_if_small
 from patronscope.patrons.accounts import FREE_TEXT, clean_base
 from patronscope.patrons.features import FeatureBuilder, add_purchases
 from patronscope.patrons.postal import add_places, clean_zip_codes, place_lookup
-from patronscope.patrons.subscriptions import summarize_subscriptions
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.streaming.runner import stream_into, triggered
@@ -61,7 +60,7 @@ def append_scores(
     places, subscriptions, purchases = run_together(
         store.spark,
         lambda: builder.places,
-        lambda: materialize(summarize_subscriptions(tables.subscriptions), "subscriptions"),
+        lambda: materialize(builder.subscriptions, "subscriptions"),
         lambda: builder.purchases,
     )
 
@@ -73,8 +72,8 @@ def append_scores(
 
         unlabelled = batch.join(of_batch(tables.train), ACCOUNT_ID, "left_anti")
         cleaned = clean_base(unlabelled.join(of_batch(subscriptions), ACCOUNT_ID, "left"))
-        complete = add_purchases(add_places(cleaned, places), of_batch(purchases))
-        features, _ = encode_table(complete, ACCOUNT_ID, maps)
+        encoded, _ = encode_table(add_places(cleaned, places), ACCOUNT_ID, maps)
+        features = add_purchases(encoded, of_batch(purchases))
         store.append(SCORES, model.predict(features).select(*SCORE_COLUMNS))
 
     return stream_into(store, accounts, score, every)

@@ -72,3 +72,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_parts=3)
+    with store.commit():
+        large = store.upsert("t", spark.range(50_000).selectExpr("id", "0 AS version"), ["id"])
+    for version in range(1, 5):
+        with store.commit():
+            changes = spark.range(5 - version).selectExpr("id", f"{version} AS version")
+            store.upsert("t", changes, ["id"])
+    table = store.reopened().read("t")
+    assert set(large.inputFiles()) < set(table.inputFiles()) and store.unused_folders()
+    assert dict(table.where("version > 0").collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
+    assert table.count() == 50_000
