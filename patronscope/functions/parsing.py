@@ -40,8 +40,11 @@ _ZIP = r"\p{Nd}{5}"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
-_ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
+_ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 _US_DATE = r"\A(\d\d)/(\d\d)/(\d{4})\z"
+_LOOSE_ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+_LOOSE_US_DATE = r"\A(\d\d?)/(\d\d?)/(\d{4})\b"
+_ZERO_FRACTION = r"\.0+ *\z"
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -61,9 +64,9 @@ def _number(text: str) -> str:
              WHEN {_matches(text, _NUMBER)} AND abs({number}) < double('inf') THEN {number} END"""
 
 
-def _timestamp(text: str) -> str:
-    iso = f"regexp_replace({text}, {text_literal(_US_DATE)}, '$3-$1-$2')"
-    return _cast_if_matches(_ISO_TIMESTAMP, "timestamp_ntz", iso)
+def _timestamp(text: str, iso_pattern: str = _ISO_TIMESTAMP, us_pattern: str = _US_DATE) -> str:
+    iso = f"regexp_replace({text}, {text_literal(us_pattern)}, '$3-$1-$2')"
+    return _cast_if_matches(iso_pattern, "timestamp_ntz", iso)
 
 
 def _text(text: str) -> str:
@@ -85,13 +88,25 @@ def parse_sql(text: str, type_name: str) -> str:
 
     Numbers are finite and in ASCII, with optional sign and outer spaces; integers have no point
     or exponent. Booleans are ``true`` or ``false`` in any case. Timestamps have no zone and are
-    ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` or ``MM/dd/yyyy``.
+    ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy``.
     """
     if type_name not in _PARSERS:
         raise ValueError(f"cannot parse text as {type_name}; choose from {', '.join(_PARSERS)}")
     return _PARSERS[type_name](text)
 
 
+def parse_loosely_sql(text: str, type_name: str) -> str:
+    """:func:`parse_sql` that also reads what spreadsheets and data frames write.
+
+    That is ``7.0`` for an integer, and ``3/1/2005 9:30`` or ``2005-03-01T09:30:00.5`` for a time.
+    """
+    if type_name == "timestamp_ntz":
+        return _timestamp(text, _LOOSE_ISO_TIMESTAMP, _LOOSE_US_DATE)
+    if type_name in ("int", "bigint"):
+        text = f"regexp_replace({text}, {text_literal(_ZERO_FRACTION)}, '')"
+    return parse_sql(text, type_name)
+
+
 def parse_as(column: str, type_name: str) -> Column:
     """:func:`parse_sql` of a text column."""
     return F.expr(parse_sql(quote(column), type_name))

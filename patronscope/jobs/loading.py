@@ -4,7 +4,8 @@ Each job writes its rows, its quarantine and its list of handled files in one co
 again, on the same or further files and after any stop, therefore neither loses nor doubles a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +58,9 @@ def load_ticket_files(files: DataFrame, store: Store) -> DataFrame:
     files = files_of(files, "tickets")
     with store.commit():
         new = _note_new(store, files.select("file_id"), ["file_id"])
-        orders = _set_rejected_aside(store, read_feed(_only(files, new), "tickets"))
-        store.append(TICKETS, with_year(accepted(orders).drop("exported_at")), partition_by=[YEAR])
+        with _screened(store, read_feed(_only(files, new), "tickets")) as records:
+            orders = with_year(records.drop("exported_at", SOURCE_ORDER))
+            store.append(TICKETS, orders, partition_by=[YEAR])
     return store.read(TICKETS)
 
 
@@ -76,8 +78,8 @@ def merge_ticket_files(files: DataFrame, store: Store, target_year: int = TARGET
     summary = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID)
     with store.commit():
         new = _note_new(store, first_copies(with_digest(files)), EXPORT_KEY)
-        orders = _set_rejected_aside(store, read_feed(_only(files, new), "tickets"))
-        summary.merge(ticket_facts(accepted(orders), target_year))
+        with _screened(store, read_feed(_only(files, new), "tickets")) as orders:
+            summary.merge(ticket_facts(orders, target_year))
     return summary.read()
 
 
@@ -111,26 +113,30 @@ def upsert_accounts(files: DataFrame, store: Store) -> None:
     export. ``outcome`` tells whether a row is as first stored (``kept``), replaced such a row
     (``updated``) or came from the files alone (``inserted``).
     """
-    records = _set_rejected_aside(store, read_feed(files, "accounts", require_id=True))
-    versions = accepted(records, keep_order=True).selectExpr(
-        *FEEDS["accounts"],
-        "exported_at",
-        "file_id AS source_file_id",
-        f"{SOURCE_ORDER}.position AS source_position",
-        "'inserted' AS outcome",
-    )
-    changes = keep_first(versions, [ACCOUNT_ID], [F.desc(name) for name in _VERSION])
-    if ACCOUNTS in store:
-        version = f"struct({', '.join(_VERSION)})"
-        touched = matching_rows(store.read(ACCOUNTS), versions, [ACCOUNT_ID])
-        stored = touched.selectExpr(ACCOUNT_ID, f"{version} AS old", "outcome AS was")
-        changes = (
-            changes.join(stored, ACCOUNT_ID, "left")
-            .where(f"old.exported_at IS NULL OR {version} > old")
-            .withColumn("outcome", F.expr("IF(was IN ('kept', 'updated'), 'updated', 'inserted')"))
-            .drop("old", "was")
+    with _screened(store, read_feed(files, "accounts", require_id=True)) as records:
+        versions = records.selectExpr(
+            *FEEDS["accounts"],
+            "exported_at",
+            "file_id AS source_file_id",
+            f"{SOURCE_ORDER}.position AS source_position",
+            "'inserted' AS outcome",
         )
-    store.upsert(ACCOUNTS, changes, [ACCOUNT_ID])
+        changes = keep_first(versions, [ACCOUNT_ID], [F.desc(name) for name in _VERSION])
+        if ACCOUNTS in store:
+            changes = _newer(changes, matching_rows(store.read(ACCOUNTS), records, [ACCOUNT_ID]))
+        store.upsert(ACCOUNTS, changes, [ACCOUNT_ID])
+
+
+def _newer(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that add an account or are newer than its stored row, with their outcome."""
+    version = f"struct({', '.join(_VERSION)})"
+    before = stored.selectExpr(ACCOUNT_ID, f"{version} AS old", "outcome AS was")
+    return (
+        changes.join(before, ACCOUNT_ID, "left")
+        .where(f"old.exported_at IS NULL OR {version} > old")
+        .withColumn("outcome", F.expr("IF(was IN ('kept', 'updated'), 'updated', 'inserted')"))
+        .drop("old", "was")
+    )
 
 
 def _note_new(store: Store, offered: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -144,8 +150,12 @@ def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return matching_rows(files, chosen, ["file_id"])
 
 
-def _set_rejected_aside(store: Store, records: DataFrame) -> DataFrame:
-    """Parse the records once, quarantine the rejected ones and return them all."""
-    parsed = materialize(records, "records")
-    store.append(QUARANTINE, rejected(parsed))
-    return parsed
+@contextmanager
+def _screened(store: Store, records: DataFrame) -> Iterator[DataFrame]:
+    """Parse the records once, quarantine the rejected ones and give the block the others."""
+    records.persist()
+    try:
+        store.append(QUARANTINE, rejected(records))
+        yield accepted(records, keep_order=True)
+    finally:
+        records.unpersist()

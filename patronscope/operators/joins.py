@@ -13,7 +13,12 @@ from pyspark.sql.types import AtomicType
 
 from patronscope.functions.expressions import quote
 from patronscope.operators.columns import choose_columns, prefix_columns
-from patronscope.operators.sizing import broadcast_if_small, fits_broadcast, planner_broadcasts
+from patronscope.operators.sizing import (
+    broadcast_if_small,
+    fits_broadcast,
+    planner_broadcasts,
+    shuffle_partitions,
+)
 
 _SLICES_PER_PARTITION = 8
 _SMALLEST_SLICE = 1000
@@ -46,7 +51,7 @@ def matching_rows(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a join's work is cut. A key that fills more than one is hot."""
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def find_hot_keys(

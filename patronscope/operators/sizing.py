@@ -16,6 +16,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size estimate. It costs no job, but reflects compressed files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,12 +9,19 @@ from patronscope.functions.expressions import hash_sql, quote, text_literal
 from patronscope.operators.aggregate import row_count, value_counts
 from patronscope.operators.encoding import FrequencyMaps
 from patronscope.operators.missing import UNKNOWN, fill_sentinel
+from patronscope.operators.sizing import shuffle_partitions
 from patronscope.workspace import materialize
 
 # A sketch keeps the 2**14 smallest hashes: exact up to there, 0.8% standard error beyond.
 _SKETCH_SIZE_LOG2 = 14
 
 
+def _in_long_tasks(df: DataFrame) -> DataFrame:
+    """The rows in few tasks. Each task yields one sketch, and a single task merges them all."""
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a theta sketch of the present values, which depends on their set alone."""
     # Sketches skip empty text, so they are given hashes.
@@ -33,7 +40,7 @@ def estimate_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             for name in columns
         )
     )
-    return df.agg(estimates.alias("estimates")).select(F.inline_outer("estimates"))
+    return _in_long_tasks(df).agg(estimates.alias("estimates")).select(F.inline_outer("estimates"))
 
 
 def estimate_distinct_by_level(
@@ -46,7 +53,8 @@ def estimate_distinct_by_level(
     """
     keys = list(dict.fromkeys(key for grouping in levels.values() for key in grouping))
     names = [quote(key) for key in keys]
-    finest = df.groupBy(*names).agg(row_count().alias("_n"), distinct_sketch(column).alias("_seen"))
+    groups = _in_long_tasks(df).groupBy(*names)
+    finest = groups.agg(row_count().alias("_n"), distinct_sketch(column).alias("_seen"))
 
     def grouping_id(grouping: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
@@ -72,7 +80,8 @@ def estimate_percentiles(
         for name in columns
     )
     return (
-        df.selectExpr(f"array({measures}) AS measures")
+        _in_long_tasks(df)
+        .selectExpr(f"array({measures}) AS measures")
         .selectExpr("inline_outer(measures)")
         .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (index, percent)")
         .selectExpr("measure", "percent", "n_values", "get(estimates, index) AS estimate")
@@ -87,7 +96,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     are never shuffled and the result does not depend on the order of the rows.
     """
     hashes = df.selectExpr(*(f"xxhash64({quote(c)}) AS h{i}" for i, c in enumerate(columns)))
-    candidates = hashes.freqItems(hashes.columns, min_share / 2).first()
+    candidates = _in_long_tasks(hashes).freqItems(hashes.columns, min_share / 2).first()
     masked = df.selectExpr(
         *(
             f"IF(xxhash64({name}) IN ({','.join(map(str, found or [0]))}), {name}, NULL) AS {name}"

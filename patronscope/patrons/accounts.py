@@ -32,7 +32,8 @@ def labelled_accounts(tables: PatronTables) -> DataFrame:
 
 def unlabelled_accounts(tables: PatronTables) -> DataFrame:
     """The accounts that are not in ``train``."""
-    return tables.accounts.join(tables.train, ACCOUNT_ID, "left_anti")
+    labelled = tables.train if tables.unique_ids else tables.train.select(ACCOUNT_ID).distinct()
+    return tables.accounts.join(labelled, ACCOUNT_ID, "left_anti")
 
 
 def with_subscriptions(accounts: DataFrame, tables: PatronTables) -> DataFrame:

@@ -142,10 +142,11 @@ class FeatureBuilder:
 
     def _describe(self, accounts: DataFrame, maps: FrequencyMaps | None) -> AccountStages:
         base = self._base(accounts)
-        cleaned, places = run_together(
-            base.sparkSession,
-            lambda: materialize(clean_base(base), "clean-accounts"),
-            lambda: self.places,
-        )
+
+        def clean() -> DataFrame:
+            # Only fitting maps reads the cleaned accounts a second time.
+            return clean_base(base) if maps else materialize(clean_base(base), "clean-accounts")
+
+        cleaned, places = run_together(base.sparkSession, clean, lambda: self.places)
         located = add_places(cleaned, places)
         return AccountStages(base, cleaned, located, *encode_table(located, ACCOUNT_ID, maps))

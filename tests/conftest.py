@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         settings={
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
             # A zone with daylight saving shows any result that depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
