@@ -223,10 +223,11 @@ def _stream(options: Options) -> None:
 
 def _list(options: Options) -> None:
     """List the named queries and what each returns."""
+    lines = []
     for topic, queries in groupby(named_queries().values(), inspect.getmodule):
-        print(topic.__doc__)
-        for query in queries:
-            print(f"  {query.__name__:31}{query.__doc__.splitlines()[0]}")
+        lines.append(topic.__doc__)
+        lines += (f"  {query.__name__:31}{query.__doc__.splitlines()[0]}" for query in queries)
+    print("\n".join(lines))
 
 
 def _query(options: Options) -> None:

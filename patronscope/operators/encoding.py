@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote, text_literal
 from patronscope.functions.flags import safe_ratio
-from patronscope.operators.aggregate import value_counts, with_shares
+from patronscope.operators.aggregate import value_counts
 from patronscope.operators.columns import (
     TEXT,
     booleans_to_int,
@@ -57,8 +57,9 @@ class FrequencyMaps:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "FrequencyMaps":
         """Count the values of all ``columns`` in one pass and keep the maps in a scratch folder."""
-        table = with_shares(count_categories(df, columns), len(columns), "frequency")
-        return cls(materialize(table, MAPS_TABLE), tuple(columns))
+        counts = materialize(count_categories(df, columns), MAPS_TABLE)
+        (all_rows,) = counts.selectExpr(f"sum(n_rows) DIV {max(len(columns), 1)}").first()
+        return cls(counts.withColumn("frequency", F.col("n_rows") / all_rows), tuple(columns))
 
     @classmethod
     def fit_out_of_fold(cls, df: DataFrame, columns: Sequence[str], fold: str) -> "FrequencyMaps":

@@ -1,23 +1,24 @@
 """Per-key sums, extremes and exact distinct counts that can be computed in pieces and merged.
 
 Several ``count(DISTINCT ...)`` in one aggregate make Spark copy every row once per count and
-shuffle twice. Columns with few values overall, such as seasons and venues, are instead packed
-into bits, so that the whole summary is one fixed-width aggregate and one shuffle. Values that
-have no bit are counted Spark's own way. Neither gathers a key's values in one place.
+shuffle twice. Here the common values of columns such as seasons and venues get a bit each, so
+that the whole summary is one fixed-width aggregate and one shuffle. Only rows with a rarer value
+are also counted Spark's own way. Neither gathers a key's values in one place.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import hash_sql, quote
 from patronscope.operators.aggregate import row_count, summarize, summarize_columns
-from patronscope.operators.columns import with_expressions
+from patronscope.operators.columns import select_columns, with_expressions
+from patronscope.operators.joins import left_join
 
 PACKING_LIMIT_SETTING = "spark.patronscope.maxPackedValues"
-_DEFAULT_PACKING_LIMIT = 2048
+_DEFAULT_PACKING_LIMIT = 1024
 _WORD = 64
 
 
@@ -27,7 +28,8 @@ class Measures:
 
     ``outputs`` are SQL expressions in which each column's name stands for its sum, extreme or
     number of distinct values. :meth:`learn` maintains the other two fields: ``vocabulary`` lists
-    the hashes of the values that have a bit, and ``overflowed`` the columns with further values.
+    the hashes of the values that have a bit, and ``overflowed`` the columns that may have further
+    values.
     """
 
     outputs: Mapping[str, str]
@@ -55,7 +57,7 @@ class Measures:
         return measures.totals(measures.pack(rows), key)
 
     def learn(self, rows: DataFrame) -> "Measures":
-        """Give the new values in ``rows`` a bit each, in one pass over the distinct columns.
+        """Give the new values in ``rows`` a bit each, commonest first, in one narrow pass.
 
         Earlier bits keep their meaning. Once the values outnumber the packing limit, none is
         added any more, so that no value is ever counted both ways.
@@ -63,13 +65,14 @@ class Measures:
         if self.overflowed or not self.distinct:
             return self
         limit = int(rows.sparkSession.conf.get(PACKING_LIMIT_SETTING, str(_DEFAULT_PACKING_LIMIT)))
-        vocabulary = {
-            name: list(dict.fromkeys([*self.vocabulary.get(name, ()), *hashes]))
-            for name, hashes in _value_hashes(rows, self.distinct, limit + 1).items()
-        }
-        if sum(map(len, vocabulary.values())) > limit:
-            return replace(self, overflowed=self.distinct)
-        return replace(self, vocabulary=vocabulary)
+        known = [(name, value) for name, values in self.vocabulary.items() for value in values]
+        seen = list(dict.fromkeys([*known, *_commonest_hashes(rows, self.distinct, limit + 1)]))
+        packed = seen[: max(limit, len(known))]
+        return replace(
+            self,
+            vocabulary={name: [v for of, v in packed if of == name] for name in self.distinct},
+            overflowed=self.distinct if len(seen) > limit else (),
+        )
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Add the columns that :meth:`totals` and :meth:`condense` read for distinct counts."""
@@ -80,60 +83,71 @@ class Measures:
             position = f"array_position(array({known}), xxhash64({quote(name)}))"
             codes[code] = f"IF({quote(name)} IS NULL, 0, CAST({position} AS INT)) - 1"
             for index, word in enumerate(self._words(name)):
-                in_word = f"{quote(code)} BETWEEN {index * _WORD} AND {(index + 1) * _WORD - 1}"
-                packed[word] = f"IF({in_word}, shiftleft(1L, {quote(code)} - {index * _WORD}), 0L)"
-            for rest in self._rest(name):
-                packed[rest] = f"IF({quote(code)} < 0, {quote(name)}, NULL)"
+                in_word = f"shiftright({quote(code)}, 6) = {index}"
+                packed[word] = f"IF({in_word}, shiftleft(1L, {quote(code)} & {_WORD - 1}), 0L)"
+            if name in self._rare_columns:
+                packed[self._rare_columns[name]] = f"IF({quote(code)} < 0, {quote(name)}, NULL)"
         return with_expressions(with_expressions(rows, codes), packed).drop(*codes)
 
     def totals(self, packed: DataFrame, key: str) -> DataFrame:
         """The outputs for every present key, from packed or condensed rows."""
-        measures = self._plain_aggregates()
-        for name in self.distinct:
-            counts = [f"coalesce(bit_count(bit_or({quote(w)})), 0)" for w in self._words(name)]
-            counts += [f"count(DISTINCT {quote(rest)})" for rest in self._rest(name)]
-            measures[name] = " + ".join(["0L", *counts])
-        totals = summarize(packed, key, **{name: F.expr(sql) for name, sql in measures.items()})
+        totals = summarize(packed, key, **self._mergeable())
+        terms = {n: [f"bit_count({quote(word)})" for word in self._words(n)] for n in self.distinct}
+        if self._rare_columns:
+            counts = {rare: F.count_distinct(quote(rare)) for rare in self._rare_columns.values()}
+            of_rare_values = summarize(self._rare_values(packed, [key]), key, **counts)
+            totals = left_join(totals, of_rare_values, [key])
+            for name, rare in self._rare_columns.items():
+                terms[name].append(quote(rare))
+        numbers = {
+            name: " + ".join(["0L", *(f"coalesce({term}, 0)" for term in terms[name])])
+            for name in self.distinct
+        }
         outputs = (f"{sql} AS {quote(name)}" for name, sql in self.outputs.items())
-        return totals.selectExpr(quote(key), *outputs)
+        return with_expressions(totals, numbers).selectExpr(quote(key), *outputs)
 
     def condense(self, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Fewer rows with the same :meth:`totals`, also in union with any other rows.
 
-        Each key gets one row with everything that merges, marked ``is_total``, and one further
-        row for each of its values that has no bit.
+        Each key gets one row with everything that merges, marked ``is_total``, and further rows
+        that hold only its values without a bit.
         """
-        merged = self._plain_aggregates()
-        merged |= {w: f"bit_or({quote(w)})" for name in self.distinct for w in self._words(name)}
-        keys = [quote(key) for key in keys]
-        values = [quote(rest) for name in self.distinct for rest in self._rest(name)]
-        groups, is_total = packed.groupBy(*keys), "true"
-        if values:
-            groups = packed.groupingSets([keys, *([*keys, v] for v in values)], *keys, *values)
-            is_total = f"grouping_id() = {2 ** len(values) - 1}"
-        return groups.agg(
-            F.expr(f"{is_total} AS is_total"),
-            *(F.expr(f"IF({is_total}, {sql}, NULL) AS {quote(n)}") for n, sql in merged.items()),
-        )
-
-    def _plain_aggregates(self) -> dict[str, str]:
-        kinds = {"sum": self.sums, "max": self.maxima, "min": self.minima}
-        return {name: f"{kind}({quote(name)})" for kind, names in kinds.items() for name in names}
+        measures = (measure.alias(name) for name, measure in self._mergeable().items())
+        merged = packed.groupBy(*map(quote, keys)).agg(F.lit(True).alias("is_total"), *measures)
+        if not self._rare_columns:
+            return merged
+        rare = self._rare_values(packed, keys).distinct().withColumn("is_total", F.lit(False))
+        return merged.unionByName(rare, allowMissingColumns=True)
+
+    def _mergeable(self) -> dict[str, Column]:
+        words = [word for name in self.distinct for word in self._words(name)]
+        kinds = {"sum": self.sums, "max": self.maxima, "min": self.minima, "bit_or": words}
+        return {name: F.expr(f"{kind}({quote(name)})") for kind in kinds for name in kinds[kind]}
 
     def _words(self, name: str) -> list[str]:
         return [f"_{name}_bits{i}" for i in range(0, len(self.vocabulary.get(name, ())), _WORD)]
 
-    def _rest(self, name: str) -> list[str]:
-        complete = name in self.vocabulary and name not in self.overflowed
-        return [] if complete else [f"_{name}_rest"]
+    @property
+    def _rare_columns(self) -> dict[str, str]:
+        """For each column that may hold values without a bit, the column that carries those."""
+        return {
+            name: f"_{name}_rare"
+            for name in self.distinct
+            if name in self.overflowed or name not in self.vocabulary
+        }
+
+    def _rare_values(self, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        columns = list(self._rare_columns.values())
+        rare = packed.dropna("all", subset=[*map(quote, columns)])
+        return select_columns(rare, [*keys, *columns])
 
 
-def _value_hashes(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[int]]:
-    """At most ``limit`` hashes of distinct values, commonest first so that searches end early.
+def _commonest_hashes(rows: DataFrame, columns: Sequence[str], n: int) -> list[tuple[str, int]]:
+    """Column and hash of the ``n`` commonest values, in that order so that searches end early.
 
-    Among a few thousand values, two share a 64-bit hash less than once in 10**12 vocabularies.
+    Two values would be confused if they shared a hash, which one pair in 10**19 does.
     """
     hashed = with_expressions(rows, {name: hash_sql(name) for name in columns})
     counts = summarize_columns(hashed, columns, {"n": row_count()}, by=["value"], as_type="bigint")
-    found = sorted(counts.dropna().take(limit), key=lambda row: (-row.n, row.value))
-    return {name: [row.value for row in found if row.column_name == name] for name in columns}
+    commonest = counts.dropna().orderBy(F.desc("n"), "column_name", "value").take(n)
+    return [(row.column_name, row.value) for row in commonest]

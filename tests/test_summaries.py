@@ -58,7 +58,7 @@ def test_keep_first_takes_one_whole_row(spark):
     assert keep_first(rows, ["key"], ["n"]).collect() == [("a", 1, None)]
 
 
-@pytest.mark.parametrize("limit, shuffles", [(2048, 1), (10, 2)])
+@pytest.mark.parametrize("limit, shuffles", [(2048, 1), (100, 3), (10, 3), (0, 3)])
 def test_distinct_counts_are_exact_packed_or_not(spark, settings, limit, shuffles):
     rows = draw_rows(seed=0, n_colours=200)
     with settings({PACKING_LIMIT_SETTING: limit}):
@@ -67,6 +67,16 @@ def test_distinct_counts_are_exact_packed_or_not(spark, settings, limit, shuffle
     assert_same_rows(rows_of(summary), summarized_by_hand(rows))
 
 
+def test_only_the_rarest_values_go_without_a_bit(spark, settings):
+    colours = ["red"] * 50 + ["blue"] * 30 + ["rde", "bleu"]
+    rows = spark.createDataFrame([("a", 1, colour, 42) for colour in colours], SCHEMA)
+    with settings({PACKING_LIMIT_SETTING: 3}):
+        measures = MEASURES.learn(rows)
+    condensed = measures.condense(measures.pack(rows), ["key"])
+    assert sorted(row.is_total for row in condensed.collect()) == [False, False, True]
+    assert measures.totals(condensed, "key").collect() == [("a", 82, 4, 1)]
+
+
 def test_columns_without_values_count_zero(spark):
     rows = spark.createDataFrame([("a", None, None, None)], SCHEMA)
     assert MEASURES.summarize(rows, "key").collect() == [("a", 0, 0, 0)]
