@@ -10,26 +10,29 @@ import gc
 import math
 import pickle
 import sys
-from collections.abc import Callable, Collection, Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import lru_cache, partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from patronscope.functions.expressions import quote
 from patronscope.models.matrix import LABEL, FeatureMatrix, doubles_sql
 from patronscope.operators.folds import FOLD
 from patronscope.workspace import shared_folder
 
-# Named arrays whose last axis runs over the block's rows.
+# Named arrays whose last axis runs over the block's rows. A block serves all models of a pass,
+# unless it has the number of one under "model".
 Block = dict[str, np.ndarray]
+# What a pass is to measure, by model number.
+Requests = Mapping[int, tuple]
 Sums = list[np.ndarray]
 
 _ARROW_BATCHES_PER_BLOCK = 5
-_FEWEST_ROWS_PER_TASK = 25_000
+_FEWEST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_DEALT_TASK = 1_000_000
 _TREE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
@@ -53,22 +56,15 @@ def in_folds(folds: Collection[int] | None, block: Block) -> Block:
 
 
 class Blocks:
-    """Cached blocks of rows, released when the ``with`` statement around them ends.
+    """The cached blocks of a matrix, released when the ``with`` statement around them ends.
 
-    Blocks are derived deterministically from their matrix, so Spark rebuilds any that it loses.
+    Each is passed once through ``prepare``, which receives ``features`` (features by rows),
+    ``label``, ``fold`` and the key's ``hash``. ``copies`` says how much :meth:`update` will
+    multiply the tasks. Blocks follow deterministically from the matrix, so Spark rebuilds any
+    that it loses.
     """
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
-        self._spark, self._cached = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _TREE_FAN_IN))
-        self._updates, self._superseded = 0, []
-
-    @classmethod
-    def of(cls, matrix: FeatureMatrix, prepare: Callable[[Block], Block]) -> "Blocks":
-        """The matrix in blocks, each passed through ``prepare`` once.
-
-        That receives ``features`` (features by rows), ``label``, ``fold`` and the key's ``hash``.
-        """
+    def __init__(self, matrix: FeatureMatrix, prepare: Callable[[Block], Block], copies: int = 1):
         rows = matrix.rows
         examples = rows.selectExpr(
             f"CAST({LABEL} AS DOUBLE)",
@@ -77,8 +73,13 @@ class Blocks:
             *doubles_sql(rows, matrix.names),
         )
         numbered = examples.toDF(*(f"c{index}" for index in range(len(examples.columns))))
-        packed = _deal_out(numbered).mapInArrow(partial(_pack_blocks, prepare), "block binary")
-        return cls(rows.sparkSession, packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._cached = (
+            _deal_out(numbered, _FEWEST_ROWS_PER_TASK * copies)
+            .mapInArrow(partial(_pack_blocks, prepare), "block binary")
+            .rdd.map(lambda row: pickle.loads(row.block))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self._spark, self._updates, self._superseded = rows.sparkSession, 0, []
 
     def __enter__(self) -> "Blocks":
         return self
@@ -87,39 +88,40 @@ class Blocks:
         self._superseded.append(self._cached)
         self._release()
 
-    def derive(self, change: Callable[[Block], Block]) -> "Blocks":
-        """Changed copies of these blocks, cached and updated on their own."""
-        return Blocks(self._spark, self._cached.map(change))
-
-    def add_up(self, measure: Callable[..., Sums], *arguments) -> Sums:
-        """One pass: the element-wise sums of ``measure(*arguments, block)`` over all blocks."""
-        measured = self._cached.mapPartitions(partial(_measure_all, _pickled(measure), arguments))
-        sums = measured.treeReduce(_add, self._depth) if self._depth > 1 else measured.reduce(_add)
+    def add_up(self, measure: Callable[..., Sums], requests: Requests) -> dict[int, Sums]:
+        """One pass: per model, the sums of ``measure(*request, block)`` over its blocks."""
+        measured = self._cached.mapPartitions(partial(_measure_all, _pickled(measure), requests))
+        depth = math.ceil(math.log(self._cached.getNumPartitions(), _TREE_FAN_IN))
+        sums = measured.treeReduce(_add, depth) if depth > 1 else measured.reduce(_add)
         self._release()
         return sums
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block during the next pass. A checkpoint now and then bounds lineage."""
+    def update(self, *changes: Callable[[Block], Block]) -> None:
+        """During the next pass, replace every block by one copy for each of ``changes``.
+
+        A checkpoint now and then bounds the lineage.
+        """
         self._superseded.append(self._cached)
-        self._cached = self._cached.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        self._updates += 1
-        if self._updates % _UPDATES_PER_CHECKPOINT == 1:
+        changed = reduce(RDD.union, map(self._cached.map, changes))
+        self._cached = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self._spark)
             self._cached.checkpoint()
+        self._updates += 1
 
     def _release(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
 
 
-def _deal_out(examples: DataFrame) -> DataFrame:
+def _deal_out(examples: DataFrame, rows_per_task: int) -> DataFrame:
     """Deal a small matrix out evenly to the tasks worth starting; a large one stays as it is."""
     n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
     if n_rows == 0:
         raise ValueError("cannot fit a model without rows")
     if n_rows > cores * _MOST_ROWS_PER_DEALT_TASK:
         return examples
-    return examples.repartition(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)))
+    return examples.repartition(min(cores, math.ceil(n_rows / rows_per_task)))
 
 
 def _pack_blocks(
@@ -142,13 +144,19 @@ def _pickled(function: Callable) -> bytes:
     return cloudpickle.dumps(function)
 
 
-def _measure_all(measure: bytes, arguments: tuple, blocks: Iterator[Block]) -> Iterator[Sums]:
+def _measure_all(
+    pickled_measure: bytes, requests: Requests, blocks: Iterator[Block]
+) -> Iterator[dict[int, Sums]]:
     # A worker collects garbage after every task, and walking its imported modules for that
     # takes longer than a short pass.
     if len(gc.get_objects()) > _MOST_OBJECTS_LEFT_TO_GC:
         gc.freeze()
-    return map(partial(pickle.loads(measure), *arguments), blocks)
+    measure = pickle.loads(pickled_measure)
+    for block in blocks:
+        served = (model for model in requests if block.get("model", model) == model)
+        yield {model: measure(*requests[model], block) for model in served}
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right)]
+def _add(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:
+    both = {model: [*map(np.add, left[model], right[model])] for model in left.keys() & right}
+    return left | right | both

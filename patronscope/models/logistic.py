@@ -8,7 +8,7 @@ penalties share. A pass returns a features-by-features matrix per model, so it s
 to a few thousand columns.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,11 +95,10 @@ class LogisticRegression(Learner):
     @staticmethod
     def fit_together(matrix: FeatureMatrix, fits: Sequence[Fit]) -> list[LogisticModel]:
         searches = [_NewtonSearch(matrix.names, *fit) for fit in fits]
-        with Blocks.of(matrix, _append_constant) as blocks:
-            while running := [search for search in searches if not search.done]:
-                trials = [(search.folds, search.columns, search.trial) for search in running]
-                for search, sums in zip(running, blocks.add_up(_loss_terms, trials)):
-                    search.advance(sums)
+        with Blocks(matrix, _append_constant) as blocks:
+            while trials := {n: each.request() for n, each in enumerate(searches) if not each.done}:
+                for n, sums in blocks.add_up(_loss_terms, trials).items():
+                    searches[n].advance(sums)
         return [search.model() for search in searches]
 
     @staticmethod
@@ -115,19 +114,17 @@ def _append_constant(block: Block) -> Block:
     return {"features": features, "label": block["label"], "fold": block["fold"]}
 
 
-def _loss_terms(trials: Sequence[tuple], block: Block) -> Sums:
-    """Per trial, in one array: the block's log loss, its gradient and its Hessian."""
-    terms = []
-    for folds, columns, weights in trials:
-        rows = in_folds(folds, block)
-        x, label = rows["features"][columns], rows["label"]
-        score = weights @ x
-        loss_if_one, loss_if_zero = np.logaddexp(0, -score), np.logaddexp(0, score)
-        loss = np.where(label == 1, loss_if_one, loss_if_zero).sum()
-        gradient = x @ (np.exp(-loss_if_one) - label)
-        x *= np.exp(-(loss_if_one + loss_if_zero) / 2)
-        terms.append(np.concatenate([[loss], gradient, (x @ x.T).ravel()]))
-    return terms
+def _loss_terms(
+    folds: Collection[int] | None, columns: np.ndarray, weights: np.ndarray, block: Block
+) -> Sums:
+    """The log loss of the block's rows in ``folds``, its gradient and its Hessian."""
+    rows = in_folds(folds, block)
+    x, label = rows["features"][columns], rows["label"]
+    score = weights @ x
+    loss_if_one, loss_if_zero = np.logaddexp(0, -score), np.logaddexp(0, score)
+    gradient = x @ (np.exp(-loss_if_one) - label)
+    x *= np.exp(-(loss_if_one + loss_if_zero) / 2)
+    return [np.where(label == 1, loss_if_one, loss_if_zero).sum(), gradient, x @ x.T]
 
 
 class _NewtonSearch:
@@ -145,12 +142,15 @@ class _NewtonSearch:
     def trial(self) -> np.ndarray:
         return self.weights + self.step
 
-    def advance(self, sums: np.ndarray) -> None:
-        size, trial = len(self.columns), self.trial
-        (loss,), gradient, hessian = np.split(self.settings.c * sums, [1, 1 + size])
+    def request(self) -> tuple:
+        return self.folds, self.columns, self.trial
+
+    def advance(self, sums: Sums) -> None:
+        trial = self.trial
+        loss, gradient, hessian = (self.settings.c * terms for terms in sums)
         objective = loss + trial @ trial / 2
         if objective <= self.objective - _SUFFICIENT_DECREASE * self.expected_decrease:
-            gradient, hessian = gradient + trial, hessian.reshape(size, size) + np.eye(size)
+            gradient, hessian = gradient + trial, hessian + np.eye(len(trial))
             self.weights, self.objective = trial, objective
             self.step = -_solve(hessian, gradient)
             self.expected_decrease = -gradient @ self.step

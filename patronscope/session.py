@@ -23,6 +23,8 @@ _SINGLE_MACHINE = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Split even small files over the cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Model fitting runs hundreds of short Python tasks, and these sockets open faster than TCP.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

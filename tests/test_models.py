@@ -116,12 +116,12 @@ def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, mo
     undisturbed = settings.fit(matrix)
     add_up, passes = Blocks.add_up, []
 
-    def add_up_after_losses(blocks, measure, *arguments):
+    def add_up_after_losses(blocks, measure, requests):
         passes.append(measure)
         if len(passes) % 13 == 0:
             manager = spark.sparkContext._jsc.sc().env().blockManager().master()
             manager.removeRdd(blocks._cached.id(), True)
-        return add_up(blocks, measure, *arguments)
+        return add_up(blocks, measure, requests)
 
     monkeypatch.setattr(Blocks, "add_up", add_up_after_losses)
     monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 200)
