@@ -103,10 +103,16 @@ class LogisticRegression(Learner):
 
     @staticmethod
     def predict_folds(matrix: FeatureMatrix, models: Mapping[int, LogisticModel]) -> DataFrame:
-        rows = matrix.rows
-        cases = (f"WHEN {fold} THEN {model._score_sql(rows)}" for fold, model in models.items())
-        probability = _probability(f"CASE {FOLD} {' '.join(cases)} END")
-        return with_prediction(rows, probability).drop(*matrix.names)
+        # With a written-out sum for every fold, the generated method is too long to be compiled.
+        weights = " ".join(
+            f"WHEN {fold} THEN array({', '.join(f'{weight!r}D' for weight in model.weights)},"
+            f" {model.intercept!r}D)"
+            for fold, model in models.items()
+        )
+        values = ", ".join(doubles_sql(matrix.rows, matrix.names))
+        terms = f"zip_with(array({values}, 1D), CASE {FOLD} {weights} END, (x, w) -> x * w)"
+        probability = _probability(f"aggregate({terms}, 0D, (sum, term) -> sum + term)")
+        return with_prediction(matrix.rows, probability).drop(*matrix.names)
 
 
 def _append_constant(block: Block) -> Block:

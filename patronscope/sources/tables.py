@@ -31,8 +31,9 @@ def stream_table(
     # A stream's path must be a folder or a pattern; the pattern also matches a single file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     batch_bytes = batch_bytes_per_core * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(table_schema(name)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    # By default Spark skips files that were last changed a week before the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(table_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 @dataclass(frozen=True)

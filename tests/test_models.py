@@ -128,6 +128,17 @@ def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, mo
     assert settings.fit(matrix).to_json()["trees"] == undisturbed.to_json()["trees"]
 
 
+@pytest.mark.parametrize("name", LEARNERS)
+def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, name):
+    tiny = matrix_of(spark, FEATURES[:8], LABELS[:8]).with_folds(2)
+    learners = {name: replace(FEW_TREES, n_trees=2) if name == "boosted" else LEARNERS[name]}
+    in_one_task = probabilities_in(held_out_predictions(tiny, learners, leave_one_fold_out(2)))
+    monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 0.5)
+    monkeypatch.setattr("patronscope.models.blocks._TREE_FAN_IN", 4)
+    row_by_row = probabilities_in(held_out_predictions(tiny, learners, leave_one_fold_out(2)))
+    assert row_by_row == pytest.approx(in_one_task)
+
+
 def test_bins_separate_rare_values_and_are_not_wasted_on_common_ones(spark):
     rare_flag, mostly_zero = np.arange(2000) == 0, np.arange(-1800, 200).clip(0)
     features = np.column_stack([rare_flag, mostly_zero, np.full(2000, -7.3)])

@@ -1,5 +1,6 @@
 """Streams give their batch results, whatever the batching and wherever they are stopped."""
 
+import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -143,3 +144,16 @@ def test_places_are_appended_once_across_restarts(spark, odd_dir, tmp_path):
         arriving = stream_table(spark, str(tmp_path), "accounts")
         accounts.append_places(arriving, zipcodes, folder).awaitTermination()
     assert_matches_sql(spark.read.parquet(folder), odd_dir, features_sql.ACCOUNT_PLACES)
+
+
+def test_a_file_that_was_written_years_before_it_arrives_counts(spark, odd_dir, tmp_path):
+    rows = pq.read_table(f"{odd_dir}/subscriptions.parquet")
+    source, store = tmp_path / "subscriptions.parquet", Store(spark, str(tmp_path / "store"))
+    source.mkdir()
+    for written_at, part in ((1_700_000_000, rows[:100]), (1_000_000_000, rows[100:])):
+        path = source / f"{written_at}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (written_at, written_at))
+        arriving = stream_table(spark, str(tmp_path), "subscriptions")
+        summaries.keep_subscription_summary(arriving, store).awaitTermination()
+    assert_matches_sql(store.read("summary"), odd_dir, features_sql.SUBSCRIPTION_SUMMARY)
