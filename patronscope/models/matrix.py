@@ -31,13 +31,15 @@ def _require_numeric(df: DataFrame, names: Sequence[str]) -> None:
 class FeatureMatrix:
     """``rows`` has the column ``key``, a 0/1 ``label`` and a numeric column for each name.
 
-    ``unique_keys`` vouches that no key repeats, which saves a shuffle when folds are cut.
+    ``unique_keys`` vouches that no key repeats or is missing, which saves the folds a shuffle.
+    ``n_folds`` is set by :meth:`with_folds`.
     """
 
     rows: DataFrame
     names: tuple[str, ...]
     key: str
     unique_keys: bool = False
+    n_folds: int | None = None
 
     @classmethod
     def assemble(
@@ -66,6 +68,8 @@ class FeatureMatrix:
 
     def with_folds(self, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> "FeatureMatrix":
         """Add ``fold``. Rows without a key are told apart by their features."""
-        content = f"xxhash64({', '.join(map(quote, self.names))})"
-        identity = F.expr(f"coalesce(CAST({quote(self.key)} AS STRING), CAST({content} AS STRING))")
-        return replace(self, rows=assign_folds(self.rows, identity, k, seed, self.unique_keys))
+        identity = F.col(quote(self.key)).cast("string")
+        if not self.unique_keys:
+            identity = F.coalesce(identity, F.xxhash64(*map(quote, self.names)).cast("string"))
+        rows = assign_folds(self.rows, identity, k, seed, self.unique_keys)
+        return replace(self, rows=rows, n_folds=k)

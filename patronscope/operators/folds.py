@@ -30,11 +30,11 @@ def assign_folds(
     """
     if k < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {k}")
-    place = F.xxhash64(F.lit(seed).cast("bigint"), as_column(key))
-    hashes = df.select(place.alias("hash"))
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed).cast("bigint"), as_column(key)))
+    hashes = hashed.selectExpr("_hash AS hash")
     starts = _fold_starts(hashes if unique_keys else hashes.distinct(), k)
-    passed = [(place >= start).cast("int") for start in starts]
-    return df.withColumn(FOLD, sum(passed, F.lit(1)))
+    passed = " + ".join(f"IF(_hash >= {start}L, 1, 0)" for start in starts)
+    return hashed.withColumn(FOLD, F.expr(f"1 + {passed}")).drop("_hash")
 
 
 def _fold_starts(hashes: DataFrame, k: int) -> list[int]:

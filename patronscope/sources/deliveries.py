@@ -145,7 +145,8 @@ def quarantine(files: DataFrame) -> DataFrame:
 def count_defects(files: DataFrame) -> DataFrame:
     """One row per file: its export key, ``header_ok`` and counts of its records and defects."""
     is_accepted = f"record IS NOT NULL AND NOT {_TOO_LONG}"
-    unfit = (f"count_if({condition})" for condition in _unfit_value_conditions())
+    # As count_if, all conditions would share one generated method, too long to be compiled.
+    unfit = (f"sum(IF({condition}, 1, 0))" for condition in _unfit_value_conditions())
     counts = {
         "n_records": "count(record)",
         "n_rejected": f"count_if({_TOO_LONG})",

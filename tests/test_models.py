@@ -132,10 +132,10 @@ def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, mo
 def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, name):
     tiny = matrix_of(spark, FEATURES[:8], LABELS[:8]).with_folds(2)
     learners = {name: replace(FEW_TREES, n_trees=2) if name == "boosted" else LEARNERS[name]}
-    in_one_task = probabilities_in(held_out_predictions(tiny, learners, leave_one_fold_out(2)))
+    in_one_task = probabilities_in(held_out_predictions(tiny, learners))
     monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 0.5)
     monkeypatch.setattr("patronscope.models.blocks._TREE_FAN_IN", 4)
-    row_by_row = probabilities_in(held_out_predictions(tiny, learners, leave_one_fold_out(2)))
+    row_by_row = probabilities_in(held_out_predictions(tiny, learners))
     assert row_by_row == pytest.approx(in_one_task)
 
 
@@ -175,14 +175,22 @@ def test_any_spark_ml_classifier_can_be_cross_validated(matrix):
     learners = {"tree": SparkMLLearner(DecisionTreeClassifier(seed=1))}
     folded = matrix.with_folds(2)
     predictions = held_out_predictions(folded, learners, leave_one_fold_out(2)).collect()
-    scores = cross_validate(folded, learners, 2).collect()
+    scores = cross_validate(folded, learners).collect()
     for score in scores:
         right = [row.prediction == row.label for row in predictions if row.fold == score.fold]
         assert (score.n_train, score.n_validation, score.accuracy) == (300, 300, np.mean(right))
         assert 0.8 < score.mean_accuracy == np.mean([each.accuracy for each in scores])
 
 
-def test_unusable_input_fails_clearly(spark):
+def test_vectors_carry_their_feature_names(matrix):
+    vectors = matrix.vectors()
+    assert vectors.schema["features"].metadata == {"names": [f"x.{n}" for n in range(5)]}
+    assert vectors.where("id = 7").first() == (7, LABELS[7], FEATURES[7].tolist())
+
+
+def test_unusable_input_fails_clearly(spark, matrix):
+    with pytest.raises(ValueError, match="no folds"):
+        cross_validate(matrix, LEARNERS)
     with pytest.raises(ValueError, match="not numeric: name"):
         FeatureMatrix.assemble(spark.sql("SELECT 1 AS id, 1 AS label, 'x' AS name"), "id")
     with pytest.raises(Exception, match="present and finite"):
