@@ -16,24 +16,20 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, cloudpickle
 
 from patronscope.functions.expressions import quote
 from patronscope.models.matrix import LABEL, FeatureMatrix, doubles_sql
 from patronscope.operators.folds import FOLD
 from patronscope.workspace import shared_folder
 
-# Named arrays whose last axis runs over the block's rows. A block serves all models of a pass,
-# unless it has the number of one under "model".
+# Named arrays whose last axis runs over the block's rows. A block serves all models of a pass.
 Block = dict[str, np.ndarray]
 # What a pass is to measure, by model number.
 Requests = Mapping[int, tuple]
 Sums = list[np.ndarray]
 
 _ARROW_BATCHES_PER_BLOCK = 5
-_FEWEST_ROWS_PER_TASK = 16_000
-_MOST_ROWS_PER_DEALT_TASK = 1_000_000
 _TREE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
 _MOST_OBJECTS_LEFT_TO_GC = 10_000
@@ -59,22 +55,22 @@ class Blocks:
     """The cached blocks of a matrix, released when the ``with`` statement around them ends.
 
     Each is passed once through ``prepare``, which receives ``features`` (features by rows),
-    ``label``, ``fold`` and the key's ``hash``. ``copies`` says how much :meth:`update` will
-    multiply the tasks. Blocks follow deterministically from the matrix, so Spark rebuilds any
-    that it loses.
+    ``label``, ``fold`` and the key's ``hash``. The rows are dealt out evenly to one task per
+    core, so that a pass is a single wave. Blocks follow deterministically from the matrix, so
+    Spark rebuilds any that it loses.
     """
 
-    def __init__(self, matrix: FeatureMatrix, prepare: Callable[[Block], Block], copies: int = 1):
+    def __init__(self, matrix: FeatureMatrix, prepare: Callable[[Block], Block]):
         rows = matrix.rows
         examples = rows.selectExpr(
             f"CAST({LABEL} AS DOUBLE)",
             FOLD if FOLD in rows.columns else "0",
-            f"xxhash64({quote(matrix.key)})",
+            f"xxhash64(CAST({quote(matrix.key)} AS STRING))",
             *doubles_sql(rows, matrix.names),
         )
         numbered = examples.toDF(*(f"c{index}" for index in range(len(examples.columns))))
         self._cached = (
-            _deal_out(numbered, _FEWEST_ROWS_PER_TASK * copies)
+            numbered.repartition(rows.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(partial(_pack_blocks, prepare), "block binary")
             .rdd.map(lambda row: pickle.loads(row.block))
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,16 +90,17 @@ class Blocks:
         depth = math.ceil(math.log(self._cached.getNumPartitions(), _TREE_FAN_IN))
         sums = measured.treeReduce(_add, depth) if depth > 1 else measured.reduce(_add)
         self._release()
+        if not sums:
+            raise ValueError("cannot fit a model without rows")
         return sums
 
-    def update(self, *changes: Callable[[Block], Block]) -> None:
-        """During the next pass, replace every block by one copy for each of ``changes``.
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Apply ``change`` to every block during the next pass.
 
         A checkpoint now and then bounds the lineage.
         """
         self._superseded.append(self._cached)
-        changed = reduce(RDD.union, map(self._cached.map, changes))
-        self._cached = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = self._cached.map(change).persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self._spark)
             self._cached.checkpoint()
@@ -114,16 +111,6 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
-def _deal_out(examples: DataFrame, rows_per_task: int) -> DataFrame:
-    """Deal a small matrix out evenly to the tasks worth starting; a large one stays as it is."""
-    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    if n_rows == 0:
-        raise ValueError("cannot fit a model without rows")
-    if n_rows > cores * _MOST_ROWS_PER_DEALT_TASK:
-        return examples
-    return examples.repartition(min(cores, math.ceil(n_rows / rows_per_task)))
-
-
 def _pack_blocks(
     prepare: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -152,9 +139,8 @@ def _measure_all(
     if len(gc.get_objects()) > _MOST_OBJECTS_LEFT_TO_GC:
         gc.freeze()
     measure = pickle.loads(pickled_measure)
-    for block in blocks:
-        served = (model for model in requests if block.get("model", model) == model)
-        yield {model: measure(*requests[model], block) for model in served}
+    measured = ({model: measure(*requests[model], block) for model in requests} for block in blocks)
+    yield reduce(_add, measured, {})
 
 
 def _add(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:

@@ -19,8 +19,11 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, c: float = 1.0) -> np
     return weights
 
 
-def boost(features, labels, n_trees: int, rate: float, depth: int, penalty: float) -> np.ndarray:
-    """Training probabilities after boosting that tries every split of every node."""
+def boost(features, labels, n_trees: int, rate: float, depth: int, penalty: float, samples=None):
+    """Training probabilities after boosting that tries every split of every node.
+
+    ``samples`` has, for each tree, a mask of the rows and one of the columns that it may use.
+    """
 
     def worth(rows) -> float:
         return gradient[rows].sum() ** 2 / (curvature[rows].sum() + penalty)
@@ -28,11 +31,12 @@ def boost(features, labels, n_trees: int, rate: float, depth: int, penalty: floa
     def grow(rows, levels: int) -> None:
         sides = [
             (rows & (column <= value), rows & (column > value))
-            for column in features.T
+            for column in features.T[columns]
             for value in np.unique(column)
         ]
         sides = [pair for pair in sides if min(curvature[side].sum() for side in pair) >= 1]
-        best = max(sides, key=lambda pair: sum(map(worth, pair)), default=None)
+        # Rounding lets the first of equally good splits win, and not floating-point noise.
+        best = max(sides, key=lambda pair: round(sum(map(worth, pair)), 9), default=None)
         if levels and best and sum(map(worth, best)) - worth(rows) > 1e-6:
             for side in best:
                 grow(side, levels - 1)
@@ -40,9 +44,9 @@ def boost(features, labels, n_trees: int, rate: float, depth: int, penalty: floa
             score[rows] -= rate * gradient[rows].sum() / (curvature[rows].sum() + penalty)
 
     score = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
-    for _ in range(n_trees):
+    for drawn, columns in samples or [(1, slice(None))] * n_trees:
         p = 1 / (1 + np.exp(-score))
-        gradient, curvature = p - labels, p * (1 - p)
+        gradient, curvature = drawn * (p - labels), drawn * p * (1 - p)
         grow(np.ones(len(labels), bool), depth)
     return 1 / (1 + np.exp(-score))
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from patronscope.models.binning import bin_edges
 from patronscope.models.blocks import Blocks
 from patronscope.models.boosting import BoostedTrees
-from patronscope.models.learner import SparkMLLearner
+from patronscope.models.learner import Fit, SparkMLLearner
 from patronscope.models.logistic import LogisticRegression
 from patronscope.models.matrix import FeatureMatrix
 from patronscope.models.saving import load_model, save_model
@@ -48,6 +48,12 @@ def matrix(spark):
     return matrix_of(spark)
 
 
+@pytest.fixture
+def cores(spark, monkeypatch):
+    """Sets the number of tasks that the rows of a fit are dealt out to."""
+    return lambda n: monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n)
+
+
 @pytest.mark.parametrize("c", [0.01, 10])
 def test_logistic_weights_minimise_the_penalised_loss(spark, matrix, c):
     model, best = LogisticRegression(c).fit(matrix), plain_models.fit_logistic(FEATURES, LABELS, c)
@@ -71,48 +77,70 @@ def test_logistic_fit_survives_outliers_and_separable_labels(spark):
 
 
 def test_trees_equal_those_of_an_exhaustive_search(spark, matrix):
-    exact = replace(FEW_TREES, row_share=1, column_share=1, l2_penalty=2, overlap_trees=False)
+    exact = replace(FEW_TREES, row_share=1, column_share=1, l2_penalty=2)
     model, expected = exact.fit(matrix), plain_models.boost(FEATURES, LABELS, 8, 0.3, 3, 2)
     assert probabilities_in(model.predict(table_of(spark))) == pytest.approx(expected, abs=1e-4)
     last_scores = [plain_models.log_loss(LABELS, expected), ((expected > 0.5) == LABELS).mean()]
     assert len(model.history) == 8 and model.history[-1] == pytest.approx(last_scores, abs=1e-4)
 
 
-def test_overlapping_trees_learn_as_well_as_sequential_ones(spark, matrix):
-    model = BoostedTrees(n_trees=60, row_share=1, column_share=1).fit(matrix)
-    sequential = plain_models.log_loss(LABELS, plain_models.boost(FEATURES, LABELS, 60, 0.05, 4, 1))
-    overlapped = plain_models.log_loss(LABELS, probabilities_in(model.predict(table_of(spark))))
-    assert overlapped == pytest.approx(sequential, rel=0.02)
-    assert overlapped == pytest.approx(model.history[-1][0])
+def test_many_deep_trees_on_several_tasks_equal_the_sequential_fit(spark, matrix, cores):
+    cores(4)
+    model = BoostedTrees(n_trees=30, row_share=1, column_share=1).fit(matrix)
+    sequential = plain_models.boost(FEATURES, LABELS, 30, 0.05, 4, 1)
+    assert probabilities_in(model.predict(table_of(spark))) == pytest.approx(sequential, abs=1e-4)
+    last_loss = plain_models.log_loss(LABELS, sequential)
+    assert model.history[-1][0] == pytest.approx(last_loss, abs=1e-4)
     importances = model.importances()
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["x.3"] == 0 and importances["x.2"] < 0.1 < importances["x.1"]
 
 
-def test_histograms_of_several_trees_equal_plain_sums():
-    bins = FEATURES[:, [0, 2]].T.astype(int) % 12
-    draw, block = np.random.default_rng(1), {"bins": bins.astype(np.uint8), "label": LABELS}
-    block |= {"score": np.zeros(600), "hash": draw.integers(2**64, size=600, dtype=np.uint64)}
-    growing = [
-        {
-            "feature": draw.integers(2, size=width - 1),
-            "bin": draw.integers(12, size=width - 1, dtype=np.uint8),
-            "value": np.zeros(width),
-            "row_seed": np.uint64(2 * width + 1),
-        }
-        for width in (128, 32, 16, 8, 4, 2, 1)
-    ]
-    _, *histograms = measure_block([], growing, 0.5, [12, 12], block)
-    for tree, histogram in zip(growing, histograms, strict=True):
-        drawn = block["hash"] * tree["row_seed"] < 2**63
-        expected = np.zeros((len(tree["value"]), 24), complex)
-        for leaf, (first, second), label, used in zip(route(bins, tree), bins.T, LABELS, drawn):
-            expected[leaf, [first, 12 + second]] += used * (0.5 - label + 0.25j)
-        assert 250 < drawn.sum() < 350 and (histogram == expected).all()
-
-
-def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, monkeypatch):
+def test_folds_fitted_together_with_sampling_each_equal_the_sequential_fit(matrix, cores):
+    cores(3)
+    folded, settings = matrix.with_folds(2), BoostedTrees(n_trees=10)
+    rows = folded.rows.selectExpr("id", "fold", "xxhash64(CAST(id AS STRING))").collect()
+    _, folds, hashes = np.array(sorted(rows)).T
+    models = BoostedTrees.fit_together(folded, [Fit(settings, [1]), Fit(settings, [2])])
+    for own, model in zip((folds == 1, folds == 2), models):
+        draw, samples = np.random.default_rng(settings.seed), []
+        for _ in range(settings.n_trees):
+            columns, row_seed = draw.permutation(5) < 4, draw.integers(2**64, dtype=np.uint64) | 1
+            samples.append((hashes[own].astype(np.uint64) * row_seed < 0.8 * 2**64, columns))
+        expected = plain_models.boost(FEATURES[own], LABELS[own], 10, 0.05, 4, 1, samples)
+        predicted = probabilities_in(model.predict(matrix.rows))
+        assert predicted[own] == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("width, leaves", [(1, [0]), (8, [1, 2, 5, 6]), (128, range(0, 128, 2))])
+def test_histograms_equal_plain_sums(width, leaves):
+    bins, draw = (FEATURES[:, [0, 3, 2]].T % 12).astype(np.uint8), np.random.default_rng(1)
+    block = {
+        "bins": bins,
+        "label": LABELS,
+        "hash": draw.integers(2**64, size=600, dtype=np.uint64),
+        "trains": draw.random((1, 600)) < 0.8,
+        "score": np.zeros((1, 600)),
+    }
+    tree = {
+        "feature": draw.integers(3, size=width - 1),
+        "bin": draw.integers(12, size=width - 1, dtype=np.uint8),
+        "value": np.zeros(width),
+        "row_seed": np.uint64(2 * width + 1),
+        "columns": [0, 2],
+        "to_measure": list(leaves),
+    }
+    histogram, *_ = measure_block(0, [], tree, 0.5, [12, 2, 12], block)
+    drawn = (block["hash"] * tree["row_seed"] < 2**63) & block["trains"][0]
+    expected = np.zeros((width, 24), complex)
+    for leaf, (first, _, last), label, used in zip(route(bins, tree), bins.T, LABELS, drawn):
+        expected[leaf, [first, 12 + last]] += used * (0.5 - label + 0.25j)
+    assert 200 < drawn.sum() < 280 and (histogram == expected[list(leaves)]).all()
+
+
+def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, monkeypatch, cores):
     settings = replace(FEW_TREES, n_trees=40)
+    cores(1)
     undisturbed = settings.fit(matrix)
     add_up, passes = Blocks.add_up, []
 
@@ -124,16 +152,17 @@ def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, mo
         return add_up(blocks, measure, requests)
 
     monkeypatch.setattr(Blocks, "add_up", add_up_after_losses)
-    monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 200)
+    cores(3)
     assert settings.fit(matrix).to_json()["trees"] == undisturbed.to_json()["trees"]
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, name):
+def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, cores, name):
     tiny = matrix_of(spark, FEATURES[:8], LABELS[:8]).with_folds(2)
     learners = {name: replace(FEW_TREES, n_trees=2) if name == "boosted" else LEARNERS[name]}
+    cores(1)
     in_one_task = probabilities_in(held_out_predictions(tiny, learners))
-    monkeypatch.setattr("patronscope.models.blocks._FEWEST_ROWS_PER_TASK", 0.5)
+    cores(10)
     monkeypatch.setattr("patronscope.models.blocks._TREE_FAN_IN", 4)
     row_by_row = probabilities_in(held_out_predictions(tiny, learners))
     assert row_by_row == pytest.approx(in_one_task)
@@ -193,6 +222,8 @@ def test_unusable_input_fails_clearly(spark, matrix):
         cross_validate(matrix, LEARNERS)
     with pytest.raises(ValueError, match="not numeric: name"):
         FeatureMatrix.assemble(spark.sql("SELECT 1 AS id, 1 AS label, 'x' AS name"), "id")
+    with pytest.raises(ValueError, match="without rows"):
+        FEW_TREES.fit(replace(matrix, rows=matrix.rows.where("id < 0")))
     with pytest.raises(Exception, match="present and finite"):
         LogisticRegression().fit(matrix_of(spark, [[np.nan]], [1]))
     with pytest.raises(Exception, match="labels must be 0 or 1"):
