@@ -1,5 +1,8 @@
 """Small-file access on whatever file system Spark is configured for (HDFS, S3, local, ...)."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +13,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toString()
+
+
+def pattern_for(folder: str, names: Sequence[str]) -> str:
+    """A path pattern that matches exactly these entries of ``folder``."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    return f"{literal}/{{{','.join(names)}}}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, location = _locate(spark, path)
+    return fs.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries in ``folder``; none if it does not exist."""
     fs, location = _locate(spark, folder)
@@ -47,10 +68,39 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    fs, location = _locate(spark, path)
-    fs.mkdirs(location)
-    fs.deleteOnExit(location)
-    return path
+@contextmanager
+def replacing_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder beside ``folder``, which takes its place if the block succeeds.
+
+    Earlier content is never deleted. It stays in ``<folder>.replaced-<id>`` for its owner to
+    remove. Only the block's own draft is cleared away after a failure.
+    """
+    fs, location = _locate(spark, folder)
+    location, run = fs.makeQualified(location), uuid4().hex
+    draft, replaced = (location.suffix(f".{role}-{run}") for role in ("draft", "replaced"))
+    try:
+        yield draft.toString()
+        had_content = fs.exists(location)
+        if had_content and not fs.rename(location, replaced):
+            raise OSError(f"cannot set {folder} aside")
+        if not fs.rename(draft, location):
+            if had_content:
+                fs.rename(replaced, location)
+            raise OSError(f"cannot publish {folder}")
+    finally:
+        fs.delete(draft, True)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._fs, self._location = _locate(spark, self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

@@ -1,11 +1,11 @@
 """Parquet tables kept as ``<data_dir>/<name>.parquet``, each a single file or a folder."""
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.filesystem import pattern_for
 from patronscope.operators.joins import find_hot_keys
 from patronscope.sources.schemas import ACCOUNT_ID, DELIVERY_TABLES, FEEDS, table_schema
 
@@ -29,11 +29,11 @@ def stream_table(
     A backlog is taken in batches of bounded size, so a stop loses little work.
     """
     # A stream's path must be a folder or a pattern; the pattern also matches a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
+    path = pattern_for(data_dir, [f"{name}.parquet"])
     batch_bytes = batch_bytes_per_core * spark.sparkContext.defaultParallelism
     # By default Spark skips files that were last changed a week before the newest it has seen.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(table_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.schema(table_schema(name)).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.filesystem import make_temporary_folder
+from patronscope.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -22,30 +26,58 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = make_temporary_folder(spark, tempfile.gettempdir(), "patronscope")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "patronscope").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared folder, removed when the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty folder in the shared one. It lasts as long as its scope or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _scope.get([]).append(folder)
+    return folder.path
+
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made inside the block at its end. No result may read them."""
+    made = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.release()
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and return it as a Parquet table in a scratch folder.
 
     This cuts the lineage, and unlike a cache it survives lost executors, lets later steps read
     only the columns they need and tells the planner how large the table is.
     """
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, scratch_folder(df.sparkSession, purpose), partition_by)
+
+
+def materialize_steps(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and release the tables it needed on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _write(steps(), folder)
+
+
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target
+        running = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
         return [step.result() for step in running]
