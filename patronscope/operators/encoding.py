@@ -15,6 +15,9 @@ from patronscope.functions.expressions import quote, text_literal
 from patronscope.functions.flags import safe_ratio
 from patronscope.operators.aggregate import value_counts
 from patronscope.operators.columns import (
+    BOOLEAN,
+    NUMERIC,
+    TEMPORAL,
     TEXT,
     booleans_to_int,
     choose_columns,
@@ -22,7 +25,7 @@ from patronscope.operators.columns import (
     with_expressions,
 )
 from patronscope.operators.joins import salted_join, slice_count
-from patronscope.operators.missing import UNKNOWN, fill_zero
+from patronscope.operators.missing import UNKNOWN, fill_sentinel, fill_zero
 from patronscope.operators.sizing import broadcast_limit, row_bytes_sql
 from patronscope.sources.store import Store
 from patronscope.workspace import materialize
@@ -156,6 +159,20 @@ def category_columns(df: DataFrame, key: str, label: str = "label") -> list[str]
     return choose_columns(df, types=TEXT, exclude=(key, label))
 
 
+def fit_table_maps(df: DataFrame, key: str, label: str = "label") -> FrequencyMaps:
+    """The maps that :func:`encode_table` fits."""
+    df = _with_categories(df, key)
+    return FrequencyMaps.fit(df, category_columns(df, key, label))
+
+
+def _with_categories(df: DataFrame, key: str) -> DataFrame:
+    encodable = choose_columns(df, types=NUMERIC + BOOLEAN + TEXT + TEMPORAL)
+    refused = choose_columns(df, exclude=[key, *encodable])
+    if refused:
+        raise ValueError(f"no number can stand for the type of: {', '.join(refused)}")
+    return fill_sentinel(df, choose_columns(df, types=TEMPORAL, exclude=[key]))
+
+
 def encode_table(
     df: DataFrame,
     key: str,
@@ -165,11 +182,13 @@ def encode_table(
 ) -> tuple[DataFrame, FrequencyMaps]:
     """Make any table numeric and gap-free from its column types alone.
 
-    Text is frequency-encoded, booleans become 0/1 and missing numbers 0; the key is untouched.
+    Text is frequency-encoded, and so are dates and times, with "never" as a category of its own.
+    Booleans become 0/1 and missing numbers 0; the key is untouched. Any other type is refused.
     Without ``maps`` they are fitted on ``df``, which is then read twice. Returns the table, laid
     out as key, label, features, and the maps that were used.
     """
-    maps = maps or FrequencyMaps.fit(df, category_columns(df, key, label))
+    df = _with_categories(df, key)
+    maps = maps or fit_table_maps(df, key, label)
     numbers = booleans_to_int(df, exclude=[key])
     numbers = fill_zero(numbers, choose_columns(numbers, exclude=[key]))
     return model_layout(maps.encode(numbers), key, label, training), maps

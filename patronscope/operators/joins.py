@@ -20,10 +20,30 @@ from patronscope.operators.sizing import (
     shuffle_partitions,
 )
 
+# What the two versions of a column are called when both sides of a join have it.
+SUFFIXES = ("_x", "_y")
+
 _SLICES_PER_PARTITION = 8
 _SMALLEST_SLICE = 1000
 
 
+def suffix_shared_columns(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with :data:`SUFFIXES` on the names, other than ``keys``, that they share."""
+    left_names, right_names = ({name.lower() for name in side.columns} for side in (left, right))
+    shared = left_names & right_names - {key.lower() for key in keys}
+    if not shared:
+        return left, right
+    taken = {name + suffix for name in shared for suffix in SUFFIXES} & (left_names ^ right_names)
+    if taken:
+        raise ValueError(f"cannot suffix shared columns: {', '.join(sorted(taken))} exists already")
+    return tuple(
+        side.toDF(*(name + suffix if name.lower() in shared else name for name in side.columns))
+        for side, suffix in zip((left, right), SUFFIXES)
+    )
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -34,8 +54,11 @@ def left_join(
 ) -> DataFrame:
     """A plain left (or ``inner``, ``left_semi``, ``left_anti``) join in left column order.
 
-    With ``null_safe``, a missing key matches a missing key.
+    With ``null_safe``, a missing key matches a missing key. Here and in every join of this
+    module, a column that both sides have appears twice, with :data:`SUFFIXES`.
     """
+    if how in ("left", "inner"):
+        left, right = suffix_shared_columns(left, right, keys)
     aliases = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{quote(key)} {equals} {quote(aliases[key])}" for key in keys)
@@ -130,6 +153,7 @@ def fan_out_join(
     Spark cannot broadcast the left side of a left join. Where that side is small, the result is
     therefore put together from an inner join and the left rows that it misses.
     """
+    left, right = suffix_shared_columns(left, right, keys)
     if fits_broadcast(left):
         pairs = left_join(F.broadcast(left), right, keys, null_safe=null_safe, how="inner")
         matched = pairs.select(*map(quote, keys)).distinct()
@@ -182,3 +206,27 @@ def summary_join(
     if hot_keys is not None:
         hot_keys = hot_keys.withColumn("_split_left", F.lit(True))
     return salted_join(spine, summary, [key], hot_keys)
+
+
+def unmatched_rows(
+    rows: DataFrame, others: DataFrame, key: str, hot_keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key is missing or not among ``others``. Both may repeat ``hot_keys`` a lot."""
+    known = others.select(quote(key)).distinct().withColumn("_known", F.lit(True))
+    return summary_join(rows, known, key, hot_keys).where("_known IS NULL").drop("_known")
+
+
+def compare_versions(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each record beside the one stored row with its key, and ``is_stored`` if there is one.
+
+    ``n_changed`` counts the shared columns in which the two differ, null being equal only to
+    null. It is null without a stored row.
+    """
+    shared = choose_columns(records, names=stored.columns, exclude=[key])
+    pairs = (" <=> ".join(quote(name + suffix) for suffix in SUFFIXES) for name in shared)
+    changes = " + ".join(["0", *(f"IF({pair}, 0, 1)" for pair in pairs)])
+    return lookup_join(records, stored.withColumn("_stored", F.lit(True)), [key]).selectExpr(
+        "* EXCEPT (_stored)",
+        "IF(_stored, 1, 0) AS is_stored",
+        f"IF(_stored, {changes}, NULL) AS n_changed",
+    )

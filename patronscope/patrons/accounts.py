@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.flags import flag, presence_flag, safe_ratio, threshold_flag
-from patronscope.operators.joins import left_join, spine_join, summary_join
+from patronscope.operators.joins import left_join, spine_join, summary_join, unmatched_rows
 from patronscope.operators.missing import fill_sentinel, fill_zero
 from patronscope.patrons.postal import clean_zip_codes
 from patronscope.patrons.seasons import TARGET_YEAR
@@ -32,8 +32,9 @@ def labelled_accounts(tables: PatronTables) -> DataFrame:
 
 def unlabelled_accounts(tables: PatronTables) -> DataFrame:
     """The accounts that are not in ``train``."""
-    labelled = tables.train if tables.unique_ids else tables.train.select(ACCOUNT_ID).distinct()
-    return tables.accounts.join(labelled, ACCOUNT_ID, "left_anti")
+    if tables.unique_ids:
+        return tables.accounts.join(tables.train, ACCOUNT_ID, "left_anti")
+    return unmatched_rows(tables.accounts, tables.train, ACCOUNT_ID, tables.hot_ids)
 
 
 def with_subscriptions(accounts: DataFrame, tables: PatronTables) -> DataFrame:

@@ -8,6 +8,7 @@ from patronscope.plans.encoding import fold_frequency_encoding
 from patronscope.plans.features_sql import ACCOUNT_BASE
 from patronscope.plans.fragments_sql import PRIMARY_ZIP
 from patronscope.sources.store import Store
+from patronscope.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
@@ -69,3 +70,18 @@ def test_each_fold_is_encoded_from_the_others(spark, data_dir):
 
 def test_folds_are_encoded_alike_without_broadcasts(spark, odd_dir, as_if_huge):
     check_out_of_fold_codes(spark, odd_dir)
+
+
+def test_a_table_with_timestamps_becomes_numeric_and_gap_free(spark, odd_dir):
+    accounts = read_table(spark, odd_dir, "accounts")
+    encoded, _ = encode_table(accounts, "account_id")
+    assert {kind for _, kind in encoded.dtypes[1:]} == {"double", "bigint"}
+    assert encoded.dropna().count() == 120
+    dates = dict(accounts.select("account_id", "first_donated").collect())
+    shares = {key: [*dates.values()].count(date) / 120 for key, date in dates.items()}
+    assert dict(encoded.select("account_id", "first_donated_freq").collect()) == shares
+
+
+def test_columns_that_no_number_can_stand_for_are_named(spark):
+    with pytest.raises(ValueError, match="type of: tags, photo"):
+        encode_table(spark.sql("SELECT 1 AS id, array(1) AS tags, X'00' AS photo"), "id")
