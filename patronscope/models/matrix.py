@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote
 from patronscope.operators.columns import BOOLEAN, NUMERIC, choose_columns
-from patronscope.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, assign_folds
+from patronscope.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, assign_folds, with_row_keys
 from patronscope.workspace import materialize
 
 FEATURES = "features"
@@ -66,10 +66,20 @@ class FeatureMatrix:
         """The same matrix, computed once for the many passes that follow."""
         return replace(self, rows=materialize(self.rows, "feature-matrix"))
 
-    def with_folds(self, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> "FeatureMatrix":
-        """Add ``fold``. Rows without a key are told apart by their features."""
-        identity = F.col(quote(self.key)).cast("string")
-        if not self.unique_keys:
+    def with_folds(
+        self, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED, group_by_key: bool = False
+    ) -> "FeatureMatrix":
+        """Add ``fold``, sharing the rows out equally even where keys or whole rows repeat.
+
+        With ``group_by_key`` the keys are shared out instead, so that no model is tested on an
+        account that it has seen. Rows without a key are then told apart by their features.
+        """
+        rows, key = self.rows, self.key
+        if not (self.unique_keys or group_by_key):
+            rows, key = with_row_keys(rows, key)
+        unique = self.unique_keys or not group_by_key
+        identity = F.col(quote(key)).cast("string")
+        if not unique:
             identity = F.coalesce(identity, F.xxhash64(*map(quote, self.names)).cast("string"))
-        rows = assign_folds(self.rows, identity, k, seed, self.unique_keys)
-        return replace(self, rows=rows, n_folds=k)
+        rows = assign_folds(rows, identity, k, seed, unique)
+        return replace(self, rows=rows, key=key, unique_keys=unique, n_folds=k)

@@ -6,13 +6,46 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronscope.functions.expressions import ColumnOrName, as_column
+from patronscope.functions.expressions import ColumnOrName, as_column, quote
+from patronscope.operators.joins import lookup_join
+from patronscope.workspace import materialize
 
 FOLD = "fold"
+ROW_KEY = "row_key"
 DEFAULT_FOLDS = 5
 DEFAULT_SEED = 42
 
 _BUCKET_BITS = 12
+_COPIES_PER_RUN = 10_000
+
+
+def with_row_keys(df: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """The table and the name of a column that tells all its rows apart, whatever their order.
+
+    That is ``key`` itself if no value of it repeats. Otherwise it is the added ``row_key``, in
+    which a repeated key is followed by a hash of its row and the number of that row's copy.
+    """
+    counts = df.groupBy(quote(key)).agg(F.count("*").alias("_uses"))
+    repeated = materialize(counts.where("_uses > 1"), "repeated-keys")
+    if repeated.isEmpty():
+        return df, key
+    columns, text = [*map(quote, df.columns)], f"CAST({quote(key)} AS STRING)"
+    marked = lookup_join(df, repeated, [key], null_safe=True)
+    single = marked.where("_uses IS NULL").selectExpr(*columns, f"{text} AS {ROW_KEY}")
+    # Equal rows are counted and then written out again, a run of them per task at most.
+    runs = (
+        marked.where("_uses > 1")
+        .groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_content", F.xxhash64(F.to_json(F.struct(*columns))))
+        .withColumn("_first", F.expr(f"explode(sequence(0, _copies - 1, {_COPIES_PER_RUN}))"))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_content", "_first")
+    )
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN}, _copies) - 1)) AS _copy"
+    numbered = runs.selectExpr("*", numbers).selectExpr(
+        *columns, f"concat_ws(':', {text}, _content, _copy)"
+    )
+    return materialize(single.unionAll(numbered), "keyed-rows"), ROW_KEY
 
 
 def assign_folds(
