@@ -1,25 +1,34 @@
-"""Estimates from mergeable summaries of fixed size: one scan, and next to nothing shuffled."""
+"""Estimates from mergeable summaries of fixed size: one scan, and next to nothing shuffled.
 
+Every split of the input is sketched by its own task. Where the whole table has one sketch, those
+are merged in two levels, so that no task receives them all.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import hash_sql, quote, text_literal
-from patronscope.operators.aggregate import row_count, value_counts
+from patronscope.operators.aggregate import row_count, total, value_counts
 from patronscope.operators.encoding import FrequencyMaps
 from patronscope.operators.missing import UNKNOWN, fill_sentinel
-from patronscope.operators.sizing import shuffle_partitions
 from patronscope.workspace import materialize
 
 # A sketch keeps the 2**14 smallest hashes: exact up to there, 0.8% standard error beyond.
 _SKETCH_SIZE_LOG2 = 14
+# The rank error of a KLL sketch of size k is practically never above this divided by k.
+_KLL_ERROR_FACTOR = 5
+# The counts of a sketch of frequent items are off by at most this share of the rows per counter.
+_COUNTER_ERROR_FACTOR = 4
+_MERGE_GROUPS = 512
 
 
-def _in_long_tasks(df: DataFrame) -> DataFrame:
-    """The rows in few tasks. Each task yields one sketch, and a single task merges them all."""
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _sketch_in_groups(df: DataFrame, sketches: Mapping[str, Column]) -> DataFrame:
+    """The named aggregates for each of a bounded number of groups of tasks."""
+    groups = df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return groups.agg(*(sketch.alias(name) for name, sketch in sketches.items()))
 
 
 def distinct_sketch(column: str) -> Column:
@@ -30,17 +39,19 @@ def distinct_sketch(column: str) -> Column:
 
 def estimate_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact number of present values and the estimated number of distinct ones."""
-    estimates = F.array(
-        *(
+    sketches, estimates = {}, []
+    for index, name in enumerate(columns):
+        sketches |= {f"n{index}": F.count(quote(name)), f"seen{index}": distinct_sketch(name)}
+        united = F.theta_union_agg(f"seen{index}", _SKETCH_SIZE_LOG2)
+        estimates.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(quote(name)).alias("n_present"),
-                F.theta_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+                total(f"n{index}").alias("n_present"),
+                F.theta_sketch_estimate(united).alias("approx_distinct"),
             )
-            for name in columns
         )
-    )
-    return _in_long_tasks(df).agg(estimates.alias("estimates")).select(F.inline_outer("estimates"))
+    merged = _sketch_in_groups(df, sketches).agg(F.array(estimates).alias("estimates"))
+    return merged.select(F.inline_outer("estimates"))
 
 
 def estimate_distinct_by_level(
@@ -53,8 +64,7 @@ def estimate_distinct_by_level(
     """
     keys = list(dict.fromkeys(key for grouping in levels.values() for key in grouping))
     names = [quote(key) for key in keys]
-    groups = _in_long_tasks(df).groupBy(*names)
-    finest = groups.agg(row_count().alias("_n"), distinct_sketch(column).alias("_seen"))
+    finest = df.groupBy(*names).agg(row_count().alias("_n"), distinct_sketch(column).alias("_seen"))
 
     def grouping_id(grouping: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
@@ -72,31 +82,47 @@ def estimate_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
     """Per ``measure`` and ``percent``: the number of values and one that has about that rank."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    size = math.ceil(_KLL_ERROR_FACTOR / rank_error)
+    sketches = {
+        f"sketch{index}": F.kll_sketch_agg_double(F.expr(f"CAST({quote(name)} AS DOUBLE)"), size)
+        for index, name in enumerate(columns)
+    }
     measures = ", ".join(
-        f"""struct({text_literal(name)} AS measure, count({quote(name)}) AS n_values,
-                   approx_percentile(CAST({quote(name)} AS DOUBLE), array({shares}),
-                                     {int(1 / rank_error)}) AS estimates)"""
-        for name in columns
+        f"struct({text_literal(name)} AS measure, kll_merge_agg_double({sketch}, {size}) AS sketch)"
+        for name, sketch in zip(columns, sketches)
     )
+    # Spark takes only constant ranks.
+    ranks = (f"WHEN {p} THEN kll_sketch_get_quantile_double(sketch, {p / 100}D)" for p in percents)
     return (
-        _in_long_tasks(df)
+        _sketch_in_groups(df, sketches)
         .selectExpr(f"array({measures}) AS measures")
         .selectExpr("inline_outer(measures)")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (index, percent)")
-        .selectExpr("measure", "percent", "n_values", "get(estimates, index) AS estimate")
+        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
+        .selectExpr(
+            "measure",
+            "percent",
+            "kll_sketch_get_n_double(sketch) AS n_values",
+            f"IF(n_values > 0, CASE percent {' '.join(ranks)} END, NULL) AS estimate",
+        )
     )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values holding at least ``min_share`` of the rows, with ``n_rows`` and ``n_total``.
 
-    A first pass finds a superset of them with 2 / ``min_share`` counters per column (Karp,
-    Shenker and Papadimitriou, 2003). A second counts only those, so that the many rare values
-    are never shuffled and the result does not depend on the order of the rows.
+    A first pass finds a superset of them with a few counters per ``min_share`` (Misra and Gries,
+    1982). A second counts only those, so that the many rare values are never shuffled and the
+    result does not depend on the order of the rows.
     """
-    hashes = df.selectExpr(*(f"xxhash64({quote(c)}) AS h{i}" for i, c in enumerate(columns)))
-    candidates = _in_long_tasks(hashes).freqItems(hashes.columns, min_share / 2).first()
+    n_candidates = math.ceil(2 / min_share)
+    counters = 2 * _COUNTER_ERROR_FACTOR * n_candidates
+    sketches = {
+        f"sketch{index}": F.expr(f"approx_top_k_accumulate(xxhash64({quote(name)}), {counters})")
+        for index, name in enumerate(columns)
+    }
+    merged = (f"approx_top_k_combine({sketch}, {counters})" for sketch in sketches)
+    commonest = (f"approx_top_k_estimate({sketch}, {n_candidates}).item" for sketch in merged)
+    candidates = _sketch_in_groups(df, sketches).selectExpr(*commonest).first()
     masked = df.selectExpr(
         *(
             f"IF(xxhash64({name}) IN ({','.join(map(str, found or [0]))}), {name}, NULL) AS {name}"

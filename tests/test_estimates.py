@@ -12,7 +12,7 @@ from patronscope.operators.sketches import (
 )
 from patronscope.plans import estimates
 from patronscope.plans.fragments_sql import encoded, year
-from tests.comparing import connect
+from tests.comparing import connect, physical_plan
 
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
@@ -89,3 +89,15 @@ def test_bounded_codes_are_close_to_the_exact_ones(spark, medium_dir, odd_dir):
 def test_bounded_maps_do_not_grow_with_the_values(spark):
     values = spark.range(100_000).selectExpr("IF(id % 50 = 0, 'common', CAST(id AS STRING)) AS x")
     assert fit_bounded_maps(values, ["x"], 0.01).table.collect() == [("x", "common", 2000, 0.02)]
+
+
+def test_a_thousand_splits_are_sketched_apart_and_keep_the_error_limits(spark):
+    n = 1_000_000
+    rows = spark.range(0, n, 1, 1000).selectExpr("id", "IF(id % 500 = 0, -1, id) AS x")
+    distinct = estimate_cardinalities(rows, ["id"])
+    ranked = estimate_percentiles(rows, ["id"], [1, 50])
+    assert all("Coalesce" not in physical_plan(each) for each in (distinct, ranked))
+    assert distinct.collect() == [("id", n, pytest.approx(n, rel=0.03))]
+    for _, percent, n_values, estimate in ranked.collect():
+        assert (n_values, estimate) == (n, pytest.approx(n * percent / 100, abs=0.001 * n))
+    assert fit_bounded_maps(rows, ["x"], 0.002).table.collect() == [("x", "-1", 2000, 0.002)]
