@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import hash_sql, quote
-from patronscope.operators.aggregate import row_count, summarize, summarize_columns
+from patronscope.operators.aggregate import row_count, summarize, summarize_columns, top_per_group
 from patronscope.operators.columns import select_columns, with_expressions
 from patronscope.operators.joins import left_join
 
@@ -59,20 +59,32 @@ class Measures:
     def learn(self, rows: DataFrame) -> "Measures":
         """Give the new values in ``rows`` a bit each, commonest first, in one narrow pass.
 
-        Earlier bits keep their meaning. Once the values outnumber the packing limit, none is
-        added any more, so that no value is ever counted both ways.
+        Earlier bits keep their meaning. Once a column's values outnumber the packing limit, none
+        is added to that column any more, so that no value is ever counted both ways.
         """
-        if self.overflowed or not self.distinct:
+        growing = [name for name in self.distinct if name not in self.overflowed]
+        if not growing:
             return self
         limit = int(rows.sparkSession.conf.get(PACKING_LIMIT_SETTING, str(_DEFAULT_PACKING_LIMIT)))
-        known = [(name, value) for name, values in self.vocabulary.items() for value in values]
-        seen = list(dict.fromkeys([*known, *_commonest_hashes(rows, self.distinct, limit + 1)]))
-        packed = seen[: max(limit, len(known))]
-        return replace(
-            self,
-            vocabulary={name: [v for of, v in packed if of == name] for name in self.distinct},
-            overflowed=self.distinct if len(seen) > limit else (),
-        )
+        vocabulary, overflowed = dict(self.vocabulary), list(self.overflowed)
+        for name, commonest in _commonest_hashes(rows, growing, limit + 1).items():
+            known = vocabulary.get(name, ())
+            seen = list(dict.fromkeys([*known, *commonest]))
+            vocabulary[name] = seen[: max(limit, len(known))]
+            if len(seen) > limit:
+                overflowed.append(name)
+        return replace(self, vocabulary=vocabulary, overflowed=overflowed)
+
+    def summarize_stream(self, rows: DataFrame, key: str) -> DataFrame:
+        """:meth:`summarize` as a single aggregate, whose state Spark can keep per key.
+
+        A stream has no vocabulary in advance, so a key's state holds eight bytes for each of its
+        distinct values. That suits columns such as seasons and venues, however many rows it has.
+        """
+        sets = {name: f"bigint(size(collect_set({hash_sql(name)})))" for name in self.distinct}
+        counts = {name: F.expr(sql) for name, sql in sets.items()}
+        plain = replace(self, vocabulary={})._mergeable()
+        return self._finish(summarize(rows, key, **plain, **counts), key)
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Add the columns that :meth:`totals` and :meth:`condense` read for distinct counts."""
@@ -103,8 +115,7 @@ class Measures:
             name: " + ".join(["0L", *(f"coalesce({term}, 0)" for term in terms[name])])
             for name in self.distinct
         }
-        outputs = (f"{sql} AS {quote(name)}" for name, sql in self.outputs.items())
-        return with_expressions(totals, numbers).selectExpr(quote(key), *outputs)
+        return self._finish(with_expressions(totals, numbers), key)
 
     def condense(self, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Fewer rows with the same :meth:`totals`, also in union with any other rows.
@@ -119,6 +130,10 @@ class Measures:
         rare = self._rare_values(packed, keys).distinct().withColumn("is_total", F.lit(False))
         return merged.unionByName(rare, allowMissingColumns=True)
 
+    def _finish(self, totals: DataFrame, key: str) -> DataFrame:
+        outputs = (f"{sql} AS {quote(name)}" for name, sql in self.outputs.items())
+        return totals.selectExpr(quote(key), *outputs)
+
     def _mergeable(self) -> dict[str, Column]:
         words = [word for name in self.distinct for word in self._words(name)]
         kinds = {"sum": self.sums, "max": self.maxima, "min": self.minima, "bit_or": words}
@@ -142,12 +157,13 @@ class Measures:
         return select_columns(rare, [*keys, *columns])
 
 
-def _commonest_hashes(rows: DataFrame, columns: Sequence[str], n: int) -> list[tuple[str, int]]:
-    """Column and hash of the ``n`` commonest values, in that order so that searches end early.
+def _commonest_hashes(rows: DataFrame, columns: Sequence[str], n: int) -> dict[str, list[int]]:
+    """The hashes of each column's ``n`` commonest values, in that order so that searches end early.
 
     Two values would be confused if they shared a hash, which one pair in 10**19 does.
     """
     hashed = with_expressions(rows, {name: hash_sql(name) for name in columns})
     counts = summarize_columns(hashed, columns, {"n": row_count()}, by=["value"], as_type="bigint")
-    commonest = counts.dropna().orderBy(F.desc("n"), "column_name", "value").take(n)
-    return [(row.column_name, row.value) for row in commonest]
+    ranked = top_per_group(counts.dropna(), ["column_name"], [F.desc("n"), "value"], n, "rank")
+    commonest = sorted(ranked.select("rank", "column_name", "value").collect())
+    return {name: [value for _, of, value in commonest if of == name] for name in columns}

@@ -67,11 +67,18 @@ def test_distinct_counts_are_exact_packed_or_not(spark, settings, limit, shuffle
     assert_same_rows(rows_of(summary), summarized_by_hand(rows))
 
 
+def test_the_aggregate_for_streams_gives_the_same_summary(spark):
+    rows = draw_rows(seed=0, n_colours=200)
+    summary = MEASURES.summarize_stream(spark.createDataFrame(rows, SCHEMA), "key")
+    assert_same_rows(rows_of(summary), summarized_by_hand(rows))
+
+
 def test_only_the_rarest_values_go_without_a_bit(spark, settings):
     colours = ["red"] * 50 + ["blue"] * 30 + ["rde", "bleu"]
     rows = spark.createDataFrame([("a", 1, colour, 42) for colour in colours], SCHEMA)
-    with settings({PACKING_LIMIT_SETTING: 3}):
+    with settings({PACKING_LIMIT_SETTING: 2}):
         measures = MEASURES.learn(rows)
+    assert measures.overflowed == ["colour"]
     condensed = measures.condense(measures.pack(rows), ["key"])
     assert sorted(row.is_total for row in condensed.collect()) == [False, False, True]
     assert measures.totals(condensed, "key").collect() == [("a", 82, 4, 1)]
