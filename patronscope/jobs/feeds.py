@@ -1,20 +1,20 @@
 """The six CSV feeds as job inputs, from files or from delivered file bodies."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators.aggregate import stack_tables
 from patronscope.sources.csv_files import scan_csv
-from patronscope.sources.deliveries import read_feed
+from patronscope.sources.deliveries import read_feeds
 from patronscope.sources.records import accepted, rejected
 from patronscope.sources.schemas import DEFAULT_ENCODING, ENCODINGS, FEEDS, HEADER_RENAMES
 from patronscope.sources.tables import PatronTables
 from patronscope.workspace import materialize, run_together
 
-# The records of each feed, in the shape that patronscope.sources.records describes.
-Feeds = Mapping[str, DataFrame]
+# Parses the feeds into scratch tables, in the shape that patronscope.sources.records describes.
+Feeds = Callable[[], Mapping[str, DataFrame]]
 
 
 def feeds_from_paths(
@@ -22,31 +22,34 @@ def feeds_from_paths(
 ) -> Feeds:
     """The feeds from one CSV file or folder each. Columns beyond the known ones are inferred.
 
-    Name in ``single_line`` the feeds that never quote a line break; their files can be split.
+    Name in ``single_line`` the feeds that never quote a line break, to save checking that.
     """
-    return {
-        feed: scan_csv(
+
+    def parse(feed: str) -> DataFrame:
+        records = scan_csv(
             spark,
             paths[feed],
-            types,
+            FEEDS[feed],
             encoding=ENCODINGS.get(feed, DEFAULT_ENCODING),
-            multi_line=feed not in single_line,
+            multi_line=False if feed in single_line else None,
             renames=HEADER_RENAMES,
         )
-        for feed, types in FEEDS.items()
-    }
+        return materialize(records, f"{feed}-records")
+
+    return lambda: dict(zip(FEEDS, run_together(spark, *(partial(parse, feed) for feed in FEEDS))))
 
 
 def feeds_from_deliveries(files: DataFrame) -> Feeds:
-    """The feeds from a table of delivered files."""
-    return {feed: read_feed(files, feed).drop("file_id", "exported_at") for feed in FEEDS}
+    """The feeds from a table of delivered files, which is read once for all of them."""
+    return lambda: {
+        feed: records.drop("file_id", "exported_at")
+        for feed, records in read_feeds(files, list(FEEDS)).items()
+    }
 
 
 def load_feeds(feeds: Feeds) -> tuple[PatronTables, DataFrame]:
     """Parse every feed once. Returns the accepted records as tables, and the rejected ones."""
-    spark = feeds["train"].sparkSession
-    steps = (partial(materialize, feeds[feed], f"{feed}-records") for feed in FEEDS)
-    parsed = dict(zip(FEEDS, run_together(spark, *steps)))
+    parsed = feeds()
     tables = {feed: accepted(parsed[feed], keep_order=feed == "zipcodes") for feed in FEEDS}
     rejections = stack_tables({feed: rejected(parsed[feed]) for feed in FEEDS}, "feed")
     return PatronTables(**tables), rejections

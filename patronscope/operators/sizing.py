@@ -8,7 +8,6 @@ from patronscope.functions.expressions import quote
 BROADCAST_LIMIT_SETTING = "spark.patronscope.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _BYTES_PER_FIELD = 12
-_SMALLEST_FILE_SPLIT = 4 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -43,7 +42,13 @@ def row_bytes_sql(schema: T.StructType) -> str:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure the table, in one pass over it, against :func:`broadcast_limit`."""
+    """Measure the table against :func:`broadcast_limit`.
+
+    That takes a pass over it, unless it is stored as it is and its files alone are too large.
+    """
+    is_stored = df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    if is_stored and estimated_bytes(df) >= broadcast_limit(df.sparkSession):
+        return False
     (size,) = df.selectExpr(f"sum({row_bytes_sql(df.schema)})").first()
     return (size or 0) < broadcast_limit(df.sparkSession)
 
@@ -51,14 +56,3 @@ def fits_broadcast(df: DataFrame) -> bool:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """The table, marked for broadcast if it is measured to fit and Spark would not do it anyway."""
     return df.hint("broadcast") if not planner_broadcasts(df) and fits_broadcast(df) else df
-
-
-def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` out to all cores by ``keys`` if their ``source`` is read by only a few tasks.
-
-    A source with a file split for every core is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.isStreaming or estimated_bytes(source) >= cores * _SMALLEST_FILE_SPLIT:
-        return rows
-    return rows.repartition(cores, *keys)

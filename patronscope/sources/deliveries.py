@@ -4,7 +4,8 @@ Files are decoded, split and typed by column expressions, so they are parsed whe
 and their bodies are never shuffled or passed to Python.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,6 @@ from patronscope.functions.csv_text import decoded_sql, fields_sql, records_sql
 from patronscope.functions.expressions import text_literal
 from patronscope.functions.parsing import inferred_type, parse_sql
 from patronscope.operators.joins import lookup_join
-from patronscope.operators.sizing import spread_if_small
 from patronscope.sources.records import (
     MISSING_ID,
     REJECTED_RECORD,
@@ -30,6 +30,7 @@ from patronscope.sources.schemas import (
     HEADER_RENAMES,
     SOURCE_ORDER,
 )
+from patronscope.workspace import materialize
 
 # Files that agree in these columns are copies of one export.
 EXPORT_KEY = ("feed", "exported_at", "digest")
@@ -71,8 +72,7 @@ def split_records(files: DataFrame) -> DataFrame:
     records = _with_header(lines).selectExpr(
         "* EXCEPT (lines)", "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)"
     )
-    spread = spread_if_small(records, files, "file_id", "position")
-    return spread.selectExpr("*", f"{fields_sql('record')} AS fields")
+    return records.selectExpr("*", f"{fields_sql('record')} AS fields")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -113,29 +113,55 @@ def read_feed(files: DataFrame, feed: str, require_id: bool = False) -> DataFram
     with ``require_id``, if it has no account id. A short record ends in nulls, and a value that
     does not fit its type is null. See :mod:`patronscope.sources.records` for the result.
     """
+    return _of_feed(_typed_records(files, [feed], require_id), feed)
+
+
+def read_feeds(
+    files: DataFrame, feeds: Sequence[str], require_id: bool = False
+) -> dict[str, DataFrame]:
+    """:func:`read_feed` of several feeds, parsed into a scratch table in a single pass."""
+    typed = materialize(_typed_records(files, feeds, require_id), "records", partition_by=["feed"])
+    return {feed: _of_feed(files_of(typed, feed), feed) for feed in feeds}
+
+
+def _typed_records(files: DataFrame, feeds: Sequence[str], require_id: bool) -> DataFrame:
+    """Feeds share the column ``<type>_<n>`` where their n-th columns have the same type."""
     rejection = _REJECTION
     if require_id:
         no_id = f"IF({_is_missing_sql(_ID_FIELD)}, '{MISSING_ID}', NULL)"
         rejection = f"coalesce({rejection}, {no_id})"
+    texts, users = {}, defaultdict(list)
+    for feed in feeds:
+        for index, (name, text) in enumerate(_fields_of(feed).items()):
+            texts[index] = f"{text} AS text_{index}"
+            users[FEEDS[feed][name], index].append(text_literal(feed))
+    values = (
+        f"IF(feed IN ({', '.join(own)}), {parse_sql(f'text_{n}', kind)}, NULL) AS {kind}_{n}"
+        for (kind, n), own in users.items()
+    )
     return (
-        split_records(files_of(files, feed))
+        split_records(files.where(F.col("feed").isin(*feeds)))
         .where("record IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{rejection} AS {REJECTION}",
-            *(f"{text} AS {name}" for name, text in _fields_of(feed).items()),
-        )
+        .selectExpr("*", f"{rejection} AS {REJECTION}", *texts.values())
         .selectExpr(
             "file_id",
             "exported_at",
-            *(f"{parse_sql(name, kind)} AS {name}" for name, kind in FEEDS[feed].items()),
+            *values,
             f"struct(file_id, position) AS {SOURCE_ORDER}",
             REJECTION,
             f"IF({REJECTION} IS NULL, NULL, record) AS {REJECTED_RECORD}",
+            "feed",
         )
     )
 
 
+def _of_feed(typed: DataFrame, feed: str) -> DataFrame:
+    named = (f"{kind}_{index} AS {name}" for index, (name, kind) in enumerate(FEEDS[feed].items()))
+    return typed.selectExpr(
+        "file_id", "exported_at", *named, SOURCE_ORDER, REJECTION, REJECTED_RECORD
+    )
+
+
 def quarantine(files: DataFrame) -> DataFrame:
     """The rejected records of files of any feed, each with its ``reason``."""
     records = split_records(files).withColumn("reason", F.expr(_REJECTION))
