@@ -33,8 +33,8 @@ class Similarity:
 
     n_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
+    recall: float = 0.999999
+    max_hashes: int = 288
     seed: int = 0
 
     def __post_init__(self):
@@ -55,8 +55,8 @@ class Similarity:
         """A :data:`SIGNATURE` per text. Texts of the same words have the same fingerprint."""
         grams, offsets = self._grams(texts)
         each = np.split(grams, offsets[1:-1])
-        fingerprints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in each]
-        columns = [pa.array(fingerprints, pa.binary()), np.diff(offsets), self._bands(grams, offsets)]
+        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in each]
+        columns = [pa.array(digests, pa.binary()), np.diff(offsets), self._bands(grams, offsets)]
         return pa.StructArray.from_arrays(columns, ["fingerprint", "n_grams", "bands"])
 
     def banded_sets(self, texts: pa.Array) -> pa.Array:
@@ -71,9 +71,8 @@ class Similarity:
 
     def links(self, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
         """For two lists of banded sets, which pairs share a band and reach the threshold."""
-        left_bands, right_bands = (
-            side.field("bands").flatten().to_numpy().reshape(len(side), -1) for side in (left, right)
-        )
+        left_bands = left.field("bands").flatten().to_numpy().reshape(len(left), -1)
+        right_bands = right.field("bands").flatten().to_numpy().reshape(len(right), -1)
         suggested = np.zeros((len(left), len(right)), bool)
         for ours, theirs in zip(left_bands.T, right_bands.T):
             suggested |= ours[:, None] == theirs
@@ -140,5 +139,6 @@ def _intersection_sizes(left: pa.Array, right: pa.Array, wanted: np.ndarray) ->
     last_holder = np.full(len(n_holders), -1, np.int32)
     for row in np.flatnonzero(wanted.any(axis=1)) if len(rare_grams) else ():
         last_holder[gram[offsets[row] : offsets[row + 1]]] = row
-        sizes[row] += np.bincount(rare_holders[last_holder[rare_grams] == row], minlength=len(right))
+        sharers = rare_holders[last_holder[rare_grams] == row]
+        sizes[row] += np.bincount(sharers, minlength=len(right))
     return sizes
