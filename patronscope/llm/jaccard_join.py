@@ -9,6 +9,10 @@
 
 A pair lies in exactly one tile however many bands it shares, and pairs never become rows. A huge
 bucket makes many tiles instead of a large one, so nothing is capped.
+
+A group that fills several blocks is first compared with one pivot. Jaccard distance obeys the
+triangle inequality, so the core of nodes close to that pivot are all linked with each other and
+need no tiles among themselves. A huge group of close copies therefore costs linear time.
 """
 
 import numpy as np
@@ -21,7 +25,7 @@ from patronscope.llm.components import connected_components
 from patronscope.llm.frames import DOCUMENT, WHOLE_TEXT, join_groups, unwrap, wrap
 from patronscope.llm.minhash import BANDED_SET, SIGNATURE, Similarity
 from patronscope.operators.sizing import broadcast_if_small
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, materialize_steps
 
 # A node counts as at least so many n-grams, which bounds the nodes of a block too.
 _LEAST_NODE_GRAMS = 512
@@ -43,7 +47,12 @@ def jaccard_self_join(
     document, with the text whose hash is smallest. Each row without an id is kept, with no link
     and a null class. Other columns are not read, and an empty table gives an empty result.
     """
-    classes = _classify(docs, similarity, block_grams).select("doc_id", "class_id", "n_links")
+
+    def classify() -> DataFrame:
+        classes = _classify(docs, similarity, block_grams, (1 + similarity.threshold) / 2)
+        return classes.select("doc_id", "class_id", "n_links")
+
+    classes = materialize_steps(docs.sparkSession, classify, "near-copy-classes")
     nameless = docs.where("doc_id IS NULL").selectExpr("NULL", "NULL", "0L")
     return classes.unionAll(nameless).withColumn("kept", F.expr("doc_id <=> class_id"))
 
@@ -52,8 +61,13 @@ def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_grams: int = 1 << 19
 ) -> DataFrame:
     """One row for each that :func:`jaccard_self_join` keeps, with all its columns unchanged."""
-    classes = _classify(docs, similarity, block_grams).where("doc_id <> class_id OR n_rows > 1")
-    affected = materialize(classes.drop("n_links"), "near-copies")
+
+    def classify() -> DataFrame:
+        # Links are not counted here, so a link to the pivot is all that a core needs.
+        classes = _classify(docs, similarity, block_grams, similarity.threshold).drop("n_links")
+        return classes.where("doc_id <> class_id OR n_rows > 1")
+
+    affected = materialize_steps(docs.sparkSession, classify, "near-copies")
     rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), version=F.expr(_VERSION))
     kept = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = affected.where("doc_id = class_id").select("doc_id", "version")
@@ -63,14 +77,18 @@ def drop_near_copies(
     return unwrap(kept.select(DOCUMENT))
 
 
-def _classify(docs: DataFrame, similarity: Similarity, block_grams: int) -> DataFrame:
+def _classify(
+    docs: DataFrame, similarity: Similarity, block_grams: int, core_similarity: float
+) -> DataFrame:
     texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text", f"{_VERSION} AS version")
     texts = texts.where("doc_id IS NOT NULL")
     signed = _signatures(texts, similarity)
     nodes = _distinct_texts(signed)
     seats = _shared_buckets(nodes)
-    blocks = _blocks(nodes, seats, block_grams)
-    found = _compare_tiles(texts, blocks, _visits(seats, blocks), similarity)
+    sets = _banded_sets(texts, nodes, seats, similarity)
+    blocks = _blocks(sets, block_grams, core_similarity)
+    in_cores = blocks.where("in_core").selectExpr("node", "pivot", "core_copies - n_copies")
+    found = _compare_tiles(sets, _visits(seats, blocks), similarity).unionAll(in_cores)
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = (
@@ -123,44 +141,71 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(seated.select("node", "bucket", "leader"), "bucket-members")
 
 
-def _blocks(nodes: DataFrame, seats: DataFrame, block_grams: int) -> DataFrame:
-    """Each seated node's ``block``: its smallest leader as ``home``, and a ``part`` of that."""
+def _banded_sets(
+    texts: DataFrame, nodes: DataFrame, seats: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The n-gram set of each seated node, and its smallest leader as its ``home``."""
     homed = seats.groupBy("node").agg(F.min("leader").alias("home"))
     homed = materialize(homed.join(nodes.drop("fingerprint", "bands"), "node"), "homes")
-    load = F.sum(F.least(F.greatest("n_grams", F.lit(_LEAST_NODE_GRAMS)), F.lit(block_grams)))
-    homes = homed.groupBy("home").agg(
-        F.ceil(load / block_grams).alias("n_parts"), F.count("*").alias("size")
+    sets = (
+        texts.withColumnRenamed("doc_id", "node")
+        .join(broadcast_if_small(homed), ["node", "version"])
+        .dropDuplicates(["node", "version"])
+        .withColumn("banded_set", map_texts(lambda: similarity.banded_sets, BANDED_SET))
+    )
+    return materialize(sets.drop("text", "version"), "gram-sets")
+
+
+def _blocks(sets: DataFrame, block_grams: int, core_similarity: float) -> DataFrame:
+    """Each node's ``block``: its home and a part of that. A home's core takes the first parts."""
+    load = F.least(F.greatest("n_grams", F.lit(_LEAST_NODE_GRAMS)), F.lit(block_grams))
+    homes = sets.groupBy("home").agg(
+        F.min("node").alias("node"), F.count("*").alias("size"), F.sum(load).alias("load")
+    )
+    crowded = materialize(homes.where(F.col("load") > block_grams), "crowded-homes")
+    pivots = sets.join(broadcast_if_small(crowded), ["home", "node"]).selectExpr(
+        "home", "size", "node AS pivot", "banded_set.grams AS pivot_grams"
     )
-    crowded = materialize(homes.where("n_parts > 1"), "crowded-homes")
+    beside_pivots = join_groups(sets, materialize(pivots, "pivots"), ["home"], "size")
+    shared = F.size(F.array_intersect("banded_set.grams", "pivot_grams"))
+    closeness = shared / (F.size("banded_set.grams") + F.size("pivot_grams") - shared)
+    in_core = F.col("pivot").isNotNull() & (closeness >= core_similarity)
+    marked = beside_pivots.select(
+        "node", "home", "n_copies", "pivot", load.alias("load"), in_core.alias("in_core")
+    )
+    marked = materialize(marked, "cores")
+
+    layouts = marked.where("pivot IS NOT NULL").groupBy("home")
+    layouts = layouts.agg(
+        F.expr("count(1) AS size"),
+        F.expr("sum(IF(in_core, n_copies, 0)) AS core_copies"),
+        F.expr(f"ceil(sum(IF(in_core, load, 0)) / {block_grams}) AS core_parts"),
+        F.expr(f"ceil(sum(IF(in_core, 0, load)) / {block_grams}) AS rim_parts"),
+    )
+    part = "IF(in_core, 0, core_parts) + pmod(xxhash64(node), IF(in_core, core_parts, rim_parts))"
     return (
-        join_groups(homed, crowded, ["home"], "size")
-        .withColumn("n_parts", F.coalesce("n_parts", F.lit(1)))
-        .withColumn("block", F.expr("struct(home, pmod(xxhash64(node), n_parts) AS part)"))
-        .select("node", "version", "n_copies", "n_parts", "block")
+        join_groups(marked, materialize(layouts, "home-layouts"), ["home"], "size")
+        .fillna({"core_parts": 0, "rim_parts": 1})
+        .withColumn("block", F.expr(f"struct(home, {part} AS part)"))
     )
 
 
 def _visits(seats: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``other`` blocks that each node must meet: all of its home, and those in its buckets."""
-    parts = blocks.select("node", "block", F.expr("explode(sequence(0, n_parts - 1)) AS part"))
-    at_home = parts.select("node", F.struct("block.home", "part").alias("other"))
+    """The ``other`` blocks that each node must meet: those of its home and those in its buckets."""
+    parts = "sequence(IF(in_core, core_parts, 0), core_parts + rim_parts - 1)"
+    at_home = (
+        blocks.where("rim_parts > 0")
+        .withColumn("part", F.explode(F.expr(parts)))
+        .select("node", "block", F.struct("home", "part").alias("other"))
+    )
     placed = materialize(seats.join(blocks, "node").select("node", "bucket", "block"), "seats")
-    present = placed.groupBy("bucket", F.col("block").alias("other")).count().drop("count")
+    present = placed.select("bucket", F.col("block").alias("other")).distinct()
     abroad = placed.join(present, "bucket").where("block.home <> other.home")
-    return at_home.unionAll(abroad.select("node", "other").distinct())
+    return at_home.unionAll(abroad.select("node", "block", "other").distinct())
 
 
-def _compare_tiles(
-    texts: DataFrame, blocks: DataFrame, visits: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _compare_tiles(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile in which a node has links: ``n_links`` and the smallest node it reaches."""
-    wanted = broadcast_if_small(blocks.drop("n_parts"))
-    sets = (
-        texts.withColumnRenamed("doc_id", "node")
-        .join(wanted, ["node", "version"])
-        .dropDuplicates(["node"])
-        .withColumn("banded_set", map_texts(lambda: similarity.banded_sets, BANDED_SET))
-    )
     members = sets.join(visits, "node").selectExpr(
         "least(block, other) AS left_block",
         "greatest(block, other) AS right_block",
