@@ -123,14 +123,15 @@ class ByteBpe:
             and (right := ranks.get(token[cut:], rank)) < rank
         ]
         merges = np.array(merges, np.int32).reshape(-1, 3)
-        ids = pa.array(ranks.values(), pa.int32())
+        ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(list(ranks))
         tables = {
             "merges": pa.table([*merges.T], ["left_token", "right_token", "rank"]),
             "spellings": pa.table({"token": ids, "hex": [token.hex() for token in ranks]}),
             "byte_tokens": np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            "joinable": _joinable_bytes(tokens),
             "classes": pattern_classes(),
         }
-        if _Database(tables).contract(pa.array(list(ranks))).flatten() != ids:
+        if _Database(tables).contract(tokens).flatten() != ids:
             raise ValueError("some tokens do not result from merging tokens of lower rank")
         return cls(tables)
 
@@ -184,6 +185,15 @@ class ByteBpe:
         return map_texts(start, result_type, _SLICE_BYTES)
 
 
+def _joinable_bytes(tokens: pa.Array) -> np.ndarray:
+    """For any two bytes, whether some token has them next to each other."""
+    data, offsets = to_bytes(tokens)
+    within_token = np.diff(owners(offsets)) == 0
+    joinable = np.zeros((256, 256), bool)
+    joinable[data[:-1][within_token], data[1:][within_token]] = True
+    return joinable
+
+
 class _Database:
     """An in-process DuckDB that holds the vocabulary, on the one core that a task has."""
 
@@ -191,15 +201,19 @@ class _Database:
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         for name in ("merges", "spellings"):
             self._connection.from_arrow(tables[name]).create(name)
-        self._byte_tokens = tables["byte_tokens"]
+        self._byte_tokens, self._joinable = tables["byte_tokens"], tables["joinable"]
 
     def contract(self, words: pa.Array) -> pa.Array:
         """The list of tokens of each of these non-empty byte strings."""
         data, offsets = to_bytes(words)
-        word, token = owners(offsets), self._byte_tokens[data]
-        next_token = np.roll(token, -1)
-        next_token[offsets[1:] - 1] = -1
-        is_long = np.diff(offsets) > _LONG_WORD_BYTES
+        # Nothing ever merges across two bytes that no token joins, so words are cut there.
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        word, token = owners(cuts), self._byte_tokens[data]
+        next_token = np.where(is_cut[1:], -1, np.roll(token, -1))
+        is_long = np.diff(cuts) > _LONG_WORD_BYTES
         seeds = {
             "word": word,
             "position": np.arange(len(data), dtype=np.int32),
