@@ -108,8 +108,8 @@ class LanguageModel:
         text, buckets, counts = self.hasher.count(in_words, texts)
         firsts = np.searchsorted(text, np.arange(len(texts), dtype=text.dtype))
         counts = counts.astype(float)
-        evidence = [np.add.reduceat(row[buckets] * counts, firsts) for row in self.log_probabilities]
-        joint = np.transpose(evidence) + self.log_priors
+        terms = (language[buckets] * counts for language in self.log_probabilities)
+        joint = np.transpose([np.add.reduceat(each, firsts) for each in terms]) + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self.languages).take(joint.argmax(axis=1))
         lettered = pc.match_substring_regex(texts, r"\pL")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patronscope.llm.frames import WHOLE_TEXT, join_groups, unwrap, wrap
 from patronscope.operators.joins import slice_count
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, materialize_steps
 
 UNKNOWN = "unknown"
 LEAF = ["domain", "lang", "source"]
@@ -68,16 +68,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The leaf is read ``full_epochs`` times, and once more up to the draw ``last_draw``, which is
     null if nothing more is needed.
     """
-    sizes = _describe(docs, recipe).select(*LEAF, "key", "n_tokens")
-    sizes = materialize(sizes, "token-counts")
-    leaves = sizes.groupBy(LEAF).agg(
-        F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply")
-    )
-    leaves = _share_budget(materialize(leaves, "mixture-leaves"), recipe)
-    leaves = leaves.withColumn("full_epochs", F.expr("CAST(budget DIV greatest(supply, 1) AS INT)"))
-    leaves = materialize(leaves, "mixture-budgets")
-    plan = leaves.join(_last_draws(sizes, leaves, recipe.seed), LEAF, "left")
-    return materialize(plan, "mixture-plan")
+    return materialize_steps(docs.sparkSession, lambda: _plan(docs, recipe), "mixture-plan")
 
 
 def mix_sources(
@@ -101,6 +92,17 @@ def mix_sources(
     return unwrap(chosen.where("n_epochs > 0").withColumn("epoch", F.explode(epochs)), *add)
 
 
+def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    sizes = materialize(_describe(docs, recipe).select(*LEAF, "key", "n_tokens"), "token-counts")
+    leaves = sizes.groupBy(LEAF).agg(
+        F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply")
+    )
+    leaves = _share_budget(materialize(leaves, "mixture-leaves"), recipe)
+    leaves = leaves.withColumn("full_epochs", F.expr("CAST(budget DIV greatest(supply, 1) AS INT)"))
+    leaves = materialize(leaves, "mixture-budgets")
+    return leaves.join(_last_draws(sizes, leaves, recipe.seed), LEAF, "left")
+
+
 def _describe(docs: DataFrame, recipe: Recipe) -> DataFrame:
     lang, source = (F.coalesce(F.col(n).cast("string"), F.lit(UNKNOWN)) for n in LEAF[1:])
     return wrap(
@@ -152,7 +154,8 @@ def _fill_siblings(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
     by_scarcity = siblings.orderBy(F.col("capacity") / F.col("weight"), name)
     exhausted = F.sum("capacity").over(by_scarcity) - F.col("capacity")
     by_plenty = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc(name))
-    rates = nodes.withColumn("rate", (F.col("budget") - exhausted) / F.sum("weight").over(by_plenty))
+    remaining_weight = F.sum("weight").over(by_plenty)
+    rates = nodes.withColumn("rate", (F.col("budget") - exhausted) / remaining_weight)
     share = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
     return rates.select(*parent, name, share.alias("budget"))
 

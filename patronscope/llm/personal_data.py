@@ -113,7 +113,8 @@ def _features(generator: _Generator) -> list[str]:
         "length(regexp_extract(match.value, '[0-9]+', 0))",
         "length(regexp_extract(reverse(match.value), '[0-9]+', 0))",
         _PASSES_LUHN if generator.kind == "card" else "false",
-        r"match.before RLIKE r'(?:\w|[0-9][ .,:/-])\z' OR match.after RLIKE r'^(?:\w|[.,:/-][0-9])'",
+        r"match.before RLIKE r'(?:\w|[0-9][ .,:/-])\z'"
+        r" OR match.after RLIKE r'^(?:\w|[.,:/-][0-9])'",
         "match.after RLIKE '^ [0-9]'",
         _follows(_CUES[generator.kind]),
         _follows(_IMPERSONAL_CUES),

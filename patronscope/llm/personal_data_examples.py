@@ -114,7 +114,8 @@ def _sentence(chance: random.Random) -> dict:
     elif setting == "lookalike":
         form, is_personal = chance.choice(_IMPERSONAL), False
     elif setting == "thing" and kind not in ("email", "ip", "iban"):
-        cue, unit = chance.choice([(chance.choice(_THING_CUES), ""), ("", chance.choice(_THING_UNITS))])
+        marker = chance.choice(_THING_CUES + _THING_UNITS)
+        cue, unit = (marker, "") if marker in _THING_CUES else ("", marker)
         is_personal = False
 
     value = "".join(chance.choice(_PLACEHOLDERS.get(mark, mark)) for mark in form)

@@ -16,7 +16,7 @@ from patronscope.llm.batches import map_texts, nest
 from patronscope.llm.forest import Boosting, Forest
 from patronscope.llm.frames import hash_sample
 from patronscope.llm.statistics import FEATURES, character_classes, features
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class QualityModel:
         return docs.withColumn("score", score)
 
 
+@scratch_scope()
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -34,7 +34,7 @@ from patronscope.llm.statistics import COUNTS, basic_counts
 from patronscope.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from patronscope.operators.joins import left_join
 from patronscope.operators.sizing import broadcast_if_small
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, materialize_steps
 
 _SLICE_BYTES = 2 << 20
 _LONGEST_RUN = 256
@@ -134,7 +134,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def drop_low_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns, whatever their names."""
     keys = ["doc_id", "version"]
-    rejected = materialize(_judge(docs, rules).where("NOT kept").select(keys), "rejected")
+    rejected = materialize_steps(
+        docs.sparkSession, lambda: _judge(docs, rules).where("NOT kept").select(keys), "rejected"
+    )
     rows = wrap(docs, doc_id=F.col("doc_id"), version=F.expr(_VERSION))
     return unwrap(
         left_join(rows, broadcast_if_small(rejected), keys, null_safe=True, how="left_anti")

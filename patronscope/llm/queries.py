@@ -31,7 +31,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, from trees that never saw the labels of the held-out fifth."""
+    """Every document's quality score, from trees that never saw the held-out fifth's labels."""
     docs, held_out = read_documents(spark, data_dir), _id_remainder(5) == 0
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
     scored = fit_quality_model(docs, labels).score(docs)
@@ -100,7 +100,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_remainder(divisor: int) -> Column:
-    """Splits documents for training and testing. It is -1 for a null id, which is never held out."""
+    """Splits documents for training and testing. A null id gives -1 and is never held out."""
     return F.expr(f"coalesce(crc32(CAST(doc_id AS STRING)) % {divisor}, -1)")
 
 
