@@ -5,6 +5,8 @@ kept. All but the last return the columns that they were given, whatever their n
 empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from patronscope.llm.jaccard_join import drop_near_copies
 from patronscope.llm.mixing import mix_sources
 from patronscope.llm.quality_rules import drop_low_quality
 from patronscope.llm.queries import read_documents
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each result to the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
