@@ -10,12 +10,13 @@ from itertools import groupby
 from pyspark.sql import SparkSession
 
 from patronscope.jobs import loading
-from patronscope.jobs.evaluation import LEARNERS, evaluate_feature_file
+from patronscope.jobs.evaluation import LEARNERS, build_and_evaluate, evaluate_feature_file
 from patronscope.jobs.exploration import explore
 from patronscope.jobs.feature_build import build_feature_file
+from patronscope.jobs.feature_refresh import refresh_features, store_features
 from patronscope.jobs.feeds import Feeds, feeds_from_deliveries, feeds_from_paths, load_feeds
 from patronscope.jobs.reporting import log
-from patronscope.jobs.scoring import train_model, write_scores
+from patronscope.jobs.scoring import builder_for, train_model, write_scores
 from patronscope.operators.encoding import category_columns
 from patronscope.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED
 from patronscope.patrons.features import FeatureBuilder
@@ -68,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="+",
         choices=FEEDS,
         default=(),
-        help="feeds that never quote a line break, so that their files can be split",
+        help="feeds that never quote a line break, to save the pass that checks this",
     )
     feeds.add_argument("--deliveries", metavar="FOLDER", help="tables of delivered files instead")
     inputs = argparse.ArgumentParser(add_help=False, parents=[feeds])
@@ -79,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--store", required=True, metavar="FOLDER", help="where results are kept")
     season = argparse.ArgumentParser(add_help=False)
     season.add_argument("--target-year", type=int, default=TARGET_YEAR)
+    kept_season = argparse.ArgumentParser(add_help=False)
+    kept_season.add_argument(
+        "--target-year", type=int, help=f"by default the stored one, or else {TARGET_YEAR}"
+    )
 
     command("explore", _explore, inputs).add_argument("--reports", required=True, metavar="FOLDER")
 
@@ -90,21 +95,28 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--learners", nargs="+", choices=LEARNERS, default=list(LEARNERS))
     evaluate.add_argument("--folds", type=int, default=DEFAULT_FOLDS)
     evaluate.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    evaluate.add_argument(
+        "--group-by-id", action="store_true", help="keep the rows of an account in one fold"
+    )
+
+    whole = command("build-and-evaluate", _build_and_evaluate, feeds, season)
+    whole.add_argument("--output", required=True, metavar="FOLDER")
+    whole.add_argument("--learners", nargs="+", choices=LEARNERS, default=list(LEARNERS))
 
     train = command("train", _train, inputs, season)
     train.add_argument("--learner", choices=LEARNERS, default="logistic")
     train.add_argument("--model", required=True, metavar="FOLDER")
 
-    score = command("score", _score, inputs, season)
+    score = command("score", _score, inputs, kept_season)
     score.add_argument("--model", required=True, metavar="FOLDER")
     score.add_argument("--output", required=True, metavar="FOLDER")
 
     command("validate", _validate, tables, store).add_argument("table", choices=DELIVERY_TABLES)
 
-    load = command("load", _load, tables, store, season)
-    load.add_argument("target", choices=("tickets", "accounts", "ticket-summary"))
+    load = command("load", _load, tables, store, kept_season)
+    load.add_argument("target", choices=("tickets", "accounts", "ticket-summary", "features"))
 
-    stream = command("stream", _stream, tables, store, season)
+    stream = command("stream", _stream, tables, store, kept_season)
     stream.add_argument("target", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     stream.add_argument("--model", metavar="FOLDER", help="the saved model, for scores")
@@ -151,7 +163,16 @@ def _evaluate(options: Options) -> None:
     """Cross-validate classifiers on a saved feature file."""
     spark = open_session(options.local)
     learners = {name: LEARNERS[name] for name in options.learners}
-    evaluate_feature_file(spark, options.features, learners, options.folds, options.seed)
+    evaluate_feature_file(
+        spark, options.features, learners, options.folds, options.seed, options.group_by_id
+    )
+
+
+def _build_and_evaluate(options: Options) -> None:
+    """Build the feature file from the six CSV feeds and cross-validate classifiers on it."""
+    spark = open_session(options.local)
+    learners = {name: LEARNERS[name] for name in options.learners}
+    build_and_evaluate(_feeds(spark, options), options.output, options.target_year, learners)
 
 
 def _train(options: Options) -> None:
@@ -164,8 +185,9 @@ def _train(options: Options) -> None:
 def _score(options: Options) -> None:
     """Score the unlabelled accounts with a saved model and write the scores as CSV."""
     spark = open_session(options.local)
-    builder = FeatureBuilder(_inputs(spark, options), options.target_year)
-    write_scores(builder, Store(spark, options.model), options.output)
+    saved = Store(spark, options.model)
+    builder = builder_for(_inputs(spark, options), saved, options.target_year)
+    write_scores(builder, saved, options.output)
 
 
 def _validate(options: Options) -> None:
@@ -188,6 +210,9 @@ def _load(options: Options) -> None:
         case "ticket-summary":
             loading.store_ticket_summary(table("tickets"), store, options.target_year)
             loading.merge_ticket_files(table("export_files"), store, options.target_year)
+        case "features":
+            store_features(PatronTables.read(spark, options.tables), store, options.target_year)
+            refresh_features(table("export_files"), store, options.target_year)
 
 
 def _stream(options: Options) -> None:
@@ -211,8 +236,8 @@ def _stream(options: Options) -> None:
         case "places":
             running = accounts.append_places(rows, table("zipcodes"), store.folder, every)
         case "scores":
-            builder = FeatureBuilder(PatronTables.read(spark, options.tables), year)
             saved = Store(spark, options.model)
+            builder = builder_for(PatronTables.read(spark, options.tables), saved, year)
             running = accounts.append_scores(rows, builder, saved, store, every)
         case "accounts":
             running = deliveries.keep_accounts(rows, store, every)

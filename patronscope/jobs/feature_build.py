@@ -10,9 +10,10 @@ from patronscope.patrons.seasons import TARGET_YEAR
 from patronscope.sources.csv_files import write_csv
 from patronscope.sources.schemas import SOURCE_ORDER
 from patronscope.sources.store import Store
-from patronscope.workspace import run_together
+from patronscope.workspace import materialize, run_together, scratch_scope
 
 
+@scratch_scope()
 def build_feature_file(
     feeds: Feeds, output_folder: str, target_year: int = TARGET_YEAR
 ) -> DataFrame:
@@ -20,11 +21,13 @@ def build_feature_file(
 
     The store ``<output_folder>/build`` receives the fitted ``frequency_maps``, the
     ``rejected_records`` and three reports: ``rejections`` per feed, ``input_gaps`` and
-    ``stage_profile``. A rerun replaces earlier or unfinished output.
+    ``stage_profile``. A rerun replaces earlier or unfinished output. The table is put together
+    once for both the file and the profile, and all scratch tables are released at the end.
     """
     tables, rejected = load_feeds(feeds)
     spark = tables.train.sparkSession
     build = FeatureBuilder(tables, target_year).build()
+    trail = build.with_gap_trail().then(materialize, "features")
     inputs = {name: table.drop(SOURCE_ORDER) for name, table in tables.by_name().items()}
     path, store = f"{output_folder}/features", Store(spark, f"{output_folder}/build")
 
@@ -35,10 +38,10 @@ def build_feature_file(
     with store.commit():
         written, *_ = run_together(
             spark,
-            lambda: write_csv(build.features, path),
+            lambda: write_csv(trail.table(), path),
             lambda: build.maps.save(store),
             lambda: report(store, "input_gaps", null_report(inputs)),
-            lambda: report(store, "stage_profile", build.profile()),
+            lambda: report(store, "stage_profile", trail.report()),
             report_rejections,
         )
     log.info("wrote the model-ready features to %s", path)

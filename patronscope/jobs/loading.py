@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patronscope.operators.aggregate import keep_first
 from patronscope.operators.joins import left_join, matching_rows
 from patronscope.operators.running_summary import RunningSummary
-from patronscope.patrons.seasons import TARGET_YEAR, YEAR, with_year
+from patronscope.patrons.seasons import YEAR, settle_target_year, with_year
 from patronscope.patrons.tickets import TICKET_MEASURES, ticket_facts
 from patronscope.sources.deliveries import (
     EXPORT_KEY,
@@ -35,9 +35,10 @@ TICKETS = "tickets"
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
 FILE_REPORT = "file_report"
+_FIRST_IDS = "first_account_ids"
 
 # Of two records of an account, the one that is greater in these columns is newer.
-_VERSION = ("exported_at", "source_file_id", "source_position")
+RECORD_VERSION = ("exported_at", "source_file_id", "source_position")
 
 
 def validate_files(files: DataFrame, store: Store) -> DataFrame:
@@ -57,27 +58,32 @@ def load_ticket_files(files: DataFrame, store: Store) -> DataFrame:
     """Add the ticket files that are not loaded yet to a table divided by season year."""
     files = files_of(files, "tickets")
     with store.commit():
-        new = _note_new(store, files.select("file_id"), ["file_id"])
+        new = note_new(store, files.select("file_id"), ["file_id"])
         with _screened(store, read_feed(_only(files, new), "tickets")) as records:
             orders = with_year(records.drop("exported_at", SOURCE_ORDER))
             store.append(TICKETS, orders, partition_by=[YEAR])
     return store.read(TICKETS)
 
 
-def store_ticket_summary(tickets: DataFrame, store: Store, target_year: int = TARGET_YEAR) -> None:
+def store_ticket_summary(tickets: DataFrame, store: Store, target_year: int | None = None) -> None:
     """Start a stored ticket summary from a table of orders, unless it has been started."""
+    target_year = settle_target_year(store, target_year)
     summary = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID)
     if not summary.exists():
         with store.commit():
             summary.merge(ticket_facts(tickets, target_year))
 
 
-def merge_ticket_files(files: DataFrame, store: Store, target_year: int = TARGET_YEAR) -> DataFrame:
-    """Merge ticket files into the stored summary and return it. A re-sent file counts once."""
+def merge_ticket_files(files: DataFrame, store: Store, target_year: int | None = None) -> DataFrame:
+    """Merge ticket files into the stored summary and return it. A re-sent file counts once.
+
+    The target year is the one that the summary was started with; asking for another is an error.
+    """
+    target_year = settle_target_year(store, target_year)
     files = files_of(files, "tickets")
     summary = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID)
     with store.commit():
-        new = _note_new(store, first_copies(with_digest(files)), EXPORT_KEY)
+        new = note_new(store, first_copies(with_digest(files)), EXPORT_KEY)
         with _screened(store, read_feed(_only(files, new), "tickets")) as orders:
             summary.merge(ticket_facts(orders, target_year))
     return summary.read()
@@ -87,63 +93,72 @@ def store_accounts(accounts: DataFrame, store: Store) -> None:
     """Start the stored account table, unless it has been started. Any export is newer than this."""
     if ACCOUNTS not in store:
         with store.commit():
-            rows = accounts.selectExpr(
-                *FEEDS["accounts"],
-                "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at",
-                "CAST(NULL AS BIGINT) AS source_file_id",
-                "CAST(NULL AS INT) AS source_position",
-                "'kept' AS outcome",
-            )
-            store.upsert(ACCOUNTS, rows, [ACCOUNT_ID])
+            stored = start_records(accounts, ACCOUNTS, store)
+            store.replace(_FIRST_IDS, stored.select(ACCOUNT_ID), bucket_by=[ACCOUNT_ID])
 
 
 def merge_account_files(files: DataFrame, store: Store) -> DataFrame:
-    """Commit :func:`upsert_accounts` for the files not merged yet; return the table as stored."""
+    """Commit :func:`upsert_accounts` for the files not merged yet; return :func:`read_accounts`."""
     files = files_of(files, "accounts")
     with store.commit():
-        new = _note_new(store, files.select("file_id"), ["file_id"])
+        new = note_new(store, files.select("file_id"), ["file_id"])
         upsert_accounts(_only(files, new), store)
-    return store.read(ACCOUNTS)
+    return read_accounts(store)
+
+
+def read_accounts(store: Store) -> DataFrame:
+    """The stored accounts with the ``outcome`` of all merges so far.
+
+    A row is as first stored (``kept``), has replaced such a row (``updated``) or came from the
+    files alone (``inserted``).
+    """
+    accounts = store.read(ACCOUNTS)
+    if _FIRST_IDS not in store:
+        return accounts.withColumn("outcome", F.lit("inserted"))
+    first = store.read(_FIRST_IDS).withColumn("outcome", F.lit("updated"))
+    outcome = "IF(source_file_id IS NULL, 'kept', coalesce(outcome, 'inserted'))"
+    return left_join(accounts, first, [ACCOUNT_ID]).withColumn("outcome", F.expr(outcome))
 
 
 def upsert_accounts(files: DataFrame, store: Store) -> None:
-    """Within an open commit, let each account's newest exported record replace or add its row.
+    """Within an open commit, let each account's newest exported record replace or add its row."""
+    with _screened(store, read_feed(files, ACCOUNTS, require_id=True)) as records:
+        upsert_records(records, ACCOUNTS, store)
+
+
+def start_records(rows: DataFrame, feed: str, store: Store) -> DataFrame:
+    """Within an open commit, store one row per account that any exported record will replace."""
+    unversioned = rows.selectExpr(
+        *FEEDS[feed],
+        "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at",
+        "CAST(NULL AS BIGINT) AS source_file_id",
+        "CAST(NULL AS INT) AS source_position",
+    )
+    return store.upsert(feed, unversioned, [ACCOUNT_ID], newest_by=RECORD_VERSION)
+
 
-    Rows remember the record they came from, so a late or repeated file never overrides a newer
-    export. ``outcome`` tells whether a row is as first stored (``kept``), replaced such a row
-    (``updated``) or came from the files alone (``inserted``).
+def upsert_records(records: DataFrame, feed: str, store: Store) -> None:
+    """Within an open commit, store each account's newest record in the table named like the feed.
+
+    Rows remember the record they came from and the newest one counts, so a late or repeated file
+    never overrides a newer export, although no stored row is read.
     """
-    with _screened(store, read_feed(files, "accounts", require_id=True)) as records:
-        versions = records.selectExpr(
-            *FEEDS["accounts"],
-            "exported_at",
-            "file_id AS source_file_id",
-            f"{SOURCE_ORDER}.position AS source_position",
-            "'inserted' AS outcome",
-        )
-        changes = keep_first(versions, [ACCOUNT_ID], [F.desc(name) for name in _VERSION])
-        if ACCOUNTS in store:
-            changes = _newer(changes, matching_rows(store.read(ACCOUNTS), records, [ACCOUNT_ID]))
-        store.upsert(ACCOUNTS, changes, [ACCOUNT_ID])
-
-
-def _newer(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changes that add an account or are newer than its stored row, with their outcome."""
-    version = f"struct({', '.join(_VERSION)})"
-    before = stored.selectExpr(ACCOUNT_ID, f"{version} AS old", "outcome AS was")
-    return (
-        changes.join(before, ACCOUNT_ID, "left")
-        .where(f"old.exported_at IS NULL OR {version} > old")
-        .withColumn("outcome", F.expr("IF(was IN ('kept', 'updated'), 'updated', 'inserted')"))
-        .drop("old", "was")
+    versions = records.selectExpr(
+        *FEEDS[feed],
+        "exported_at",
+        "file_id AS source_file_id",
+        f"{SOURCE_ORDER}.position AS source_position",
     )
+    newest = keep_first(versions, [ACCOUNT_ID], [F.desc(name) for name in RECORD_VERSION])
+    store.upsert(feed, newest, [ACCOUNT_ID], newest_by=RECORD_VERSION)
 
 
-def _note_new(store: Store, offered: DataFrame, identity: Sequence[str]) -> DataFrame:
+def note_new(store: Store, offered: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add the offered files that are not on the store's list to it, and return those."""
     if LOADED_FILES in store:
-        offered = left_join(offered, store.read(LOADED_FILES), identity, how="left_anti")
-    return store.append(LOADED_FILES, offered)
+        loaded = store.matching(LOADED_FILES, offered)
+        offered = left_join(offered, loaded, identity, how="left_anti")
+    return store.append(LOADED_FILES, offered, bucket_by=identity)
 
 
 def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from patronscope.operators.encoding import FrequencyMaps
 from patronscope.patrons.accounts import unlabelled_accounts
 from patronscope.patrons.features import FeatureBuilder
 from patronscope.patrons.postal import add_billing_state
+from patronscope.patrons.seasons import TARGET_YEAR_PROPERTY, settle_target_year
 from patronscope.sources.csv_files import write_csv
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
@@ -20,18 +21,27 @@ SCORE_COLUMNS = (ACCOUNT_ID, PROBABILITY, PREDICTION)
 
 
 def train_model(builder: FeatureBuilder, learner: Learner, saved: Store) -> Model:
-    """Fit on all labelled accounts; save model, feature order and frequency maps in one commit."""
+    """Fit on all labelled accounts; save the model, its maps and its target year in one commit."""
     build = builder.build()
     model = learner.fit(FeatureMatrix.assemble(build.features, ACCOUNT_ID).materialized())
     with saved.commit():
         build.maps.save(saved)
         save_model(saved, model)
+        saved.properties[TARGET_YEAR_PROPERTY] = builder.target_year
     return model
 
 
+def builder_for(
+    tables: PatronTables, saved: Store, target_year: int | None = None
+) -> FeatureBuilder:
+    """A builder that cuts histories where the saved model's were cut. Another year is an error."""
+    return FeatureBuilder(tables, settle_target_year(saved, target_year))
+
+
 def score_unlabelled(builder: FeatureBuilder, saved: Store) -> DataFrame:
     """The saved model's probability and prediction for every account that is not in ``train``."""
     model = load_model(saved)
+    settle_target_year(saved, builder.target_year)
     build = builder.build(unlabelled_accounts(builder.tables), FrequencyMaps.load(saved))
     return model.predict(build.features).select(*SCORE_COLUMNS)
 

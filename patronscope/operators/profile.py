@@ -1,15 +1,20 @@
 """Descriptions of tables: shapes, gaps, previews, repeats and the fit of join keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote, text_literal
 from patronscope.operators.aggregate import stack_tables, summarize_columns
-from patronscope.operators.columns import select_columns
+from patronscope.operators.columns import choose_columns, select_columns, with_expressions
 from patronscope.operators.missing import is_missing_sql
 
+_MARK_PREFIX = "_gaps_"
+_COLUMNS_PER_MARK = 62
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_columns`` and the comma-separated ``column_names``."""
@@ -36,6 +41,65 @@ def null_report(tables: Mapping[str, DataFrame], name_column: str = "table_name"
     return stack_tables({name: null_counts(df) for name, df in tables.items()}, name_column)
 
 
+@dataclass(frozen=True)
+class GapTrail:
+    """Rows that carry, as bits, which of their values were missing at earlier ``stages``.
+
+    As long as steps keep every row exactly once, a single aggregate at the end then profiles all
+    stages, and none has to be computed again.
+    """
+
+    rows: DataFrame
+    stages: tuple[tuple[str, Sequence[str]], ...] = ()
+
+    def then(self, step: Callable[..., DataFrame], *arguments) -> "GapTrail":
+        """The trail after a step, which must pass on the numeric columns that it does not know."""
+        return replace(self, rows=step(self.rows, *arguments))
+
+    def mark(self, stage: str, exclude: Collection[str] = ()) -> "GapTrail":
+        """Note the gaps of the present columns, other than ``exclude``, as those of ``stage``."""
+        columns, marks = choose_columns(self.rows, exclude=[*self._marks, *exclude]), {}
+        for number, group in enumerate(batched(columns, _COLUMNS_PER_MARK)):
+            missing = (is_missing_sql(self.rows.schema[name]) for name in group)
+            bits = " + ".join(f"IF({gap}, {1 << bit}L, 0L)" for bit, gap in enumerate(missing))
+            marks[f"{_MARK_PREFIX}{len(self.stages)}_{number}"] = bits
+        return GapTrail(with_expressions(self.rows, marks), (*self.stages, (stage, columns)))
+
+    def table(self) -> DataFrame:
+        """The rows without their marks."""
+        return self.rows.drop(*self._marks)
+
+    def report(self) -> DataFrame:
+        """One row per stage and column of it, with the stage's shape and ``n_missing``."""
+        entries = (
+            f"""struct({text_literal(stage)} AS stage, {text_literal(name)} AS column_name,
+                       {len(columns)} AS n_columns,
+                       '{_MARK_PREFIX}{index}_{place // _COLUMNS_PER_MARK}' AS mark,
+                       {place % _COLUMNS_PER_MARK} AS bit)"""
+            for index, (stage, columns) in enumerate(self.stages)
+            for place, name in enumerate(columns)
+        )
+        # A pattern without rows keeps the report whole for an empty table.
+        no_rows = self.rows.sparkSession.range(1).selectExpr(*["0L"] * (len(self._marks) + 1))
+        marks = ", ".join(f"'{mark}', {mark}" for mark in self._marks)
+        return (
+            self.rows.groupBy(self._marks)
+            .count()
+            .unionAll(no_rows)
+            .selectExpr("count", f"map({marks}) AS marks", f"inline(array({', '.join(entries)}))")
+            .groupBy("stage", "column_name", "n_columns")
+            .agg(
+                F.expr("sum(count) AS n_rows"),
+                F.expr("sum(count * bit_get(marks[mark], bit)) AS n_missing"),
+            )
+            .select("stage", "column_name", "n_rows", "n_columns", "n_missing")
+        )
+
+    @property
+    def _marks(self) -> list[str]:
+        return choose_columns(self.rows, prefix=_MARK_PREFIX)
+
+
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest keys, numbered by ``position``."""
     first = df.orderBy(quote(key)).limit(n)

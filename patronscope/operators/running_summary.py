@@ -5,33 +5,33 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from patronscope.functions.expressions import quote
-from patronscope.operators.joins import matching_rows
 from patronscope.operators.measures import Measures
 from patronscope.sources.store import Store
 
 SUMMARY_TABLE = "summary"
-_PARTIALS_TABLE = "partial_totals"
-_PACKING_PROPERTY = "packing"
 
 
 class RunningSummary:
-    """Keeps ``measures`` per ``key`` in a store.
+    """Keeps ``measures`` per ``key`` in a store's ``table``.
 
     Means and distinct counts cannot be updated from their values alone, so the store also holds
-    the condensed rows behind them. A merge rewrites only the keys that the new rows touch.
+    the condensed rows behind them, bucketed by key. A merge shuffles only the new rows, and
+    rewrites only the keys that they touch.
     """
 
-    def __init__(self, store: Store, measures: Measures, key: str):
-        self.store, self.key, self._declared = store, key, measures
+    def __init__(self, store: Store, measures: Measures, key: str, table: str = SUMMARY_TABLE):
+        self.store, self.key, self.table, self._declared = store, key, table, measures
+        prefix = table.removesuffix(SUMMARY_TABLE)
+        self._partials, self._packing = f"{prefix}partial_totals", f"{prefix}packing"
 
     @property
     def measures(self) -> Measures:
         """The measures with the vocabulary that the stored rows were packed with."""
-        return replace(self._declared, **self.store.properties.get(_PACKING_PROPERTY, {}))
+        return replace(self._declared, **self.store.properties.get(self._packing, {}))
 
     def exists(self) -> bool:
         """Whether any rows have been merged yet."""
-        return SUMMARY_TABLE in self.store
+        return self._partials in self.store
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows`` as part of the commit that is open on the store."""
@@ -40,18 +40,23 @@ class RunningSummary:
 
     def merge_packed(self, packed: DataFrame, measures: Measures) -> None:
         """Add rows that were packed by ``measures``, which must be learnt from :attr:`measures`."""
-        store, keys = self.store, [self.key]
-        store.compact(_PARTIALS_TABLE, lambda stored: self.measures.condense(stored, keys))
-        keyed = packed.where(f"{quote(self.key)} IS NOT NULL")
-        partials = store.append(_PARTIALS_TABLE, measures.condense(keyed, keys))
-        if self.exists():
-            partials = matching_rows(store.read(_PARTIALS_TABLE), partials, keys)
-        store.upsert(SUMMARY_TABLE, measures.totals(partials, self.key), keys)
-        store.properties[_PACKING_PROPERTY] = {
+        store, keys, is_started = self.store, [self.key], self.exists()
+        if self.table in store and not is_started:
+            raise ValueError(f"{store.folder} holds a summary that a stream keeps")
+        partials = store.append(
+            self._partials,
+            measures.condense(packed.where(f"{quote(self.key)} IS NOT NULL"), keys),
+            bucket_by=keys,
+            condense=lambda stored: self.measures.condense(stored, keys),
+        )
+        if is_started:
+            partials = store.matching(self._partials, partials)
+        store.upsert(self.table, measures.totals(partials, self.key), keys)
+        store.properties[self._packing] = {
             "vocabulary": measures.vocabulary,
             "overflowed": measures.overflowed,
         }
 
     def read(self) -> DataFrame:
         """The stored summary: one row per key."""
-        return self.store.read(SUMMARY_TABLE)
+        return self.store.read(self.table)

@@ -70,6 +70,17 @@ def join_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_expressions(joined, {"pairs": "IF(is_total IS NULL, 1, pairs)"})
 
 
+def order_concert_facts(
+    tickets: DataFrame, concerts: DataFrame, target_year: int = TARGET_YEAR
+) -> DataFrame:
+    """The columns that ``CONCERT_MEASURES`` reads, per past order and different concert of it."""
+    sums = (F.sum(name).alias(name) for name in CONCERT_MEASURES.sums)
+    different = concert_facts(concerts).groupBy(*CONCERT_KEY, *CONCERT_MEASURES.distinct).agg(*sums)
+    orders = history_before(tickets, target_year).select(ACCOUNT_ID, *CONCERT_KEY)
+    joined = lookup_join(orders, different, CONCERT_KEY, null_safe=True)
+    return with_expressions(joined, {"pairs": "coalesce(pairs, 1)"})
+
+
 def summarize_concerts(
     tickets: DataFrame, concerts: DataFrame, target_year: int = TARGET_YEAR
 ) -> DataFrame:

@@ -2,46 +2,51 @@
 
 A build has two independent halves that run side by side: the orders are reduced to one row per
 account, and the accounts are cleaned and their categories counted. Only those two narrow tables
-are stored, and the wide one is put together from them as it is read.
+are stored. They are joined as they are, and places and codes widen the rows as they are read.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from patronscope.functions.flags import presence_flag
-from patronscope.operators.columns import select_columns
-from patronscope.operators.encoding import SUFFIX, FrequencyMaps, category_columns, encode_table
+from patronscope.operators.columns import choose_columns, select_columns
+from patronscope.operators.encoding import FrequencyMaps, encode_table, fit_table_maps
 from patronscope.operators.joins import summary_join
 from patronscope.operators.missing import fill_zero
-from patronscope.operators.profile import null_report
+from patronscope.operators.profile import GapTrail
 from patronscope.patrons.accounts import clean_base, labelled_accounts
 from patronscope.patrons.concerts import CONCERT_MEASURES, summarize_purchases
 from patronscope.patrons.postal import add_places, place_lookup
 from patronscope.patrons.seasons import TARGET_YEAR, history_before
 from patronscope.patrons.subscriptions import summarize_subscriptions
+from patronscope.patrons.tickets import TICKET_MEASURES
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.tables import PatronTables
 from patronscope.workspace import materialize, run_together
 
+_PURCHASE_FEATURES = (*TICKET_MEASURES.outputs, "has_ticket_history", *CONCERT_MEASURES.outputs)
+
 
 def add_purchases(
     accounts: DataFrame, summary: DataFrame, hot_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Add a summary of tickets, concerts or both, with 0 for accounts that have no orders.
+    """Add a summary of tickets, concerts or both, with 0 for accounts that have no orders."""
+    return fill_purchases(summary_join(accounts, summary, ACCOUNT_ID, hot_ids))
 
-    ``has_ticket_history`` follows the ticket measures if the summary has them, and frequency
-    codes stay last.
-    """
-    joined = summary_join(accounts, summary, ACCOUNT_ID, hot_ids)
-    if "total_ticket_orders" in summary.columns:
+
+def fill_purchases(joined: DataFrame) -> DataFrame:
+    """Fill the gaps in the ticket and concert measures, flag the former, and put all these last."""
+    if "total_ticket_orders" in joined.columns:
         joined = joined.withColumn("has_ticket_history", presence_flag("total_ticket_orders"))
+    return fill_zero(_purchases_last(joined), _PURCHASE_FEATURES)
 
-    def section(name: str) -> tuple[bool, bool]:
-        return name.endswith(SUFFIX), name in CONCERT_MEASURES.outputs
 
-    return fill_zero(select_columns(joined, sorted(joined.columns, key=section)), summary.columns)
+def _purchases_last(df: DataFrame) -> DataFrame:
+    last = [name for name in _PURCHASE_FEATURES if name in df.columns]
+    return select_columns(df, choose_columns(df, exclude=last) + last)
 
 
 def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR) -> PatronTables:
@@ -49,47 +54,63 @@ def without_early_renewals(tables: PatronTables, target_year: int = TARGET_YEAR)
     return replace(tables, subscriptions=history_before(tables.subscriptions, target_year))
 
 
-@dataclass(frozen=True)
-class AccountStages:
-    """The accounts after each stage that needs no orders, and the maps that encoded them."""
-
-    base: DataFrame
-    cleaned: DataFrame
-    located: DataFrame
-    encoded: DataFrame
-    maps: FrequencyMaps
-
-
 @dataclass(frozen=True)
 class FeatureBuild:
-    """The two halves of a build, from which its result is put together."""
+    """The two halves of a build and its lookups, from which its result is put together."""
 
-    accounts: AccountStages
+    cleaned: GapTrail
     purchases: DataFrame
+    places: DataFrame
+    maps: FrequencyMaps
     hot_ids: DataFrame | None
 
-    @property
-    def maps(self) -> FrequencyMaps:
-        """The frequency maps that the categories were encoded with."""
-        return self.accounts.maps
-
     @cached_property
     def features(self) -> DataFrame:
         """The model-ready table: account id, label if there is one, features."""
-        return add_purchases(self.accounts.encoded, self.purchases, self.hot_ids)
-
-    def profile(self) -> DataFrame:
-        """The shape of every stage and the missing values in each of its columns."""
-        complete = add_purchases(self.accounts.located, self.purchases, self.hot_ids)
-        stages = {
-            "account_base": self.accounts.base,
-            "clean_accounts": self.accounts.cleaned,
-            "zip_enrichment": self.accounts.located,
-            "with_tickets": complete.drop(*CONCERT_MEASURES.outputs),
-            "with_concerts": complete,
-            "model_ready_features": self.features,
-        }
-        return null_report(stages, "stage").drop("position")
+        return self._encode(self._complete(self.cleaned.table()))
+
+    def with_gap_trail(self) -> GapTrail:
+        """The same table with the gaps that its rows had after each of the six stages."""
+        return (
+            self.cleaned.then(self._complete)
+            .mark("zip_enrichment", exclude=_PURCHASE_FEATURES)
+            .mark("with_tickets", exclude=CONCERT_MEASURES.outputs)
+            .mark("with_concerts")
+            .then(self._encode)
+            .mark("model_ready_features")
+        )
+
+    def _complete(self, cleaned: DataFrame) -> DataFrame:
+        bought = summary_join(cleaned, self.purchases, ACCOUNT_ID, self.hot_ids)
+        return fill_purchases(add_places(bought, self.places))
+
+    def _encode(self, complete: DataFrame) -> DataFrame:
+        return encode_table(complete, ACCOUNT_ID, self.maps)[0]
+
+
+def build_features(
+    base: DataFrame,
+    places: Callable[[], DataFrame],
+    purchases: Callable[[], DataFrame],
+    maps: FrequencyMaps | None = None,
+    hot_ids: DataFrame | None = None,
+) -> FeatureBuild:
+    """The features of accounts that have their attributes and subscription summary.
+
+    The postal lookup and the summary of the orders are asked for while the accounts are cleaned.
+    Categories are encoded with ``maps``, or with maps fitted on these accounts.
+    """
+    spark = base.sparkSession
+    cleaned = GapTrail(base).mark("account_base").then(clean_base).mark("clean_accounts")
+    if maps:
+        return FeatureBuild(cleaned, *run_together(spark, purchases, places), maps, hot_ids)
+
+    def describe() -> tuple[GapTrail, DataFrame, FrequencyMaps]:
+        stored, lookup = run_together(spark, lambda: cleaned.then(materialize, "accounts"), places)
+        return stored, lookup, fit_table_maps(add_places(stored.table(), lookup), ACCOUNT_ID)
+
+    (stored, lookup, fitted), summary = run_together(spark, describe, purchases)
+    return FeatureBuild(stored, summary, lookup, fitted, hot_ids)
 
 
 @dataclass(frozen=True)
@@ -122,31 +143,16 @@ class FeatureBuilder:
     def fit_maps(self) -> FrequencyMaps:
         """The frequency maps of the labelled accounts. No category needs the orders."""
         located = add_places(clean_base(self._base(labelled_accounts(self.tables))), self.places)
-        return FrequencyMaps.fit(located, category_columns(located, ACCOUNT_ID))
+        return fit_table_maps(located, ACCOUNT_ID)
 
     def build(
         self, accounts: DataFrame | None = None, maps: FrequencyMaps | None = None
     ) -> FeatureBuild:
-        """The features of ``accounts``, by default the labelled ones.
-
-        Categories are encoded with ``maps``, or with maps fitted on these accounts.
-        """
-        accounts = labelled_accounts(self.tables) if accounts is None else accounts
-        stages, purchases = run_together(
-            accounts.sparkSession, lambda: self._describe(accounts, maps), lambda: self.purchases
+        """:func:`build_features` of ``accounts``, by default the labelled ones."""
+        base = self._base(labelled_accounts(self.tables) if accounts is None else accounts)
+        return build_features(
+            base, lambda: self.places, lambda: self.purchases, maps, self.tables.hot_ids
         )
-        return FeatureBuild(stages, purchases, self.tables.hot_ids)
 
     def _base(self, accounts: DataFrame) -> DataFrame:
         return summary_join(accounts, self.subscriptions, ACCOUNT_ID, self.tables.hot_ids)
-
-    def _describe(self, accounts: DataFrame, maps: FrequencyMaps | None) -> AccountStages:
-        base = self._base(accounts)
-
-        def clean() -> DataFrame:
-            # Only fitting maps reads the cleaned accounts a second time.
-            return clean_base(base) if maps else materialize(clean_base(base), "clean-accounts")
-
-        cleaned, places = run_together(base.sparkSession, clean, lambda: self.places)
-        located = add_places(cleaned, places)
-        return AccountStages(base, cleaned, located, *encode_table(located, ACCOUNT_ID, maps))

@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame
 
 from patronscope.functions.parsing import season_start_year
+from patronscope.sources.store import Store
 
 # The season whose subscriptions are predicted starts in this year.
 TARGET_YEAR = 2014
 YEAR = "season_start_year"
+TARGET_YEAR_PROPERTY = "target_year"
+
+
+def settle_target_year(store: Store, asked: int | None = None) -> int:
+    """The target year of what a store holds, which a new store commits with its first rows.
+
+    Histories cut at different years must not be mixed, so asking for another one is an error.
+    """
+    year = store.properties.setdefault(TARGET_YEAR_PROPERTY, asked or TARGET_YEAR)
+    if asked not in (None, year):
+        raise ValueError(f"{store.folder} was built for the target year {year}, not {asked}")
+    return year
 
 
 def with_year(rows: DataFrame) -> DataFrame:

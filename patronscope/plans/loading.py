@@ -13,10 +13,11 @@ from patronscope.jobs.loading import (
     validate_files,
 )
 from patronscope.operators.aggregate import stack_tables
+from patronscope.operators.joins import compare_versions
 from patronscope.sources.csv_files import write_csv
 from patronscope.sources.deliveries import infer_feed_types, read_feed
 from patronscope.sources.records import accepted
-from patronscope.sources.schemas import DELIVERY_TABLES, FEEDS
+from patronscope.sources.schemas import ACCOUNT_ID, DELIVERY_TABLES, FEEDS
 from patronscope.sources.store import Store
 from patronscope.sources.tables import read_deliveries, read_table
 from patronscope.workspace import run_together, scratch_folder
@@ -58,6 +59,12 @@ def ticket_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ticket_files(files, Store.scratch(spark, "tickets"))
 
 
+def account_change_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported account record beside the stored one, to see what a merge would change."""
+    stored = read_table(spark, data_dir, "accounts")
+    return compare_versions(account_csv_scan(spark, data_dir), stored, ACCOUNT_ID)
+
+
 def account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accounts after each one's newest exported record has replaced or added it."""
     store = Store.scratch(spark, "accounts")

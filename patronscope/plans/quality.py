@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators import profile
+from patronscope.operators.correlation import correlate
 from patronscope.operators.joins import left_join, matching_rows
 from patronscope.patrons import audits
 from patronscope.patrons.accounts import unlabelled_accounts
@@ -10,6 +11,7 @@ from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans.features import model_ready_features, subscription_summary
 from patronscope.sources.schemas import ACCOUNT_ID, LABEL
 from patronscope.sources.tables import PatronTables, read_table
+from patronscope.workspace import materialize
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def ticket_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and remaining gaps after each stage of the feature build."""
-    return FeatureBuilder(PatronTables.read(spark, data_dir)).build().profile()
+    return FeatureBuilder(PatronTables.read(spark, data_dir)).build().with_gap_trail().report()
 
 
 def account_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,12 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_features(features, features.drop(ACCOUNT_ID, LABEL).columns, LABEL)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of features, to find those that say the same thing twice."""
+    features = model_ready_features(spark, data_dir).drop(ACCOUNT_ID, LABEL)
+    return correlate(materialize(features, "features"), features.columns)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the accounts to be scored differ from the training accounts, feature by feature.
 

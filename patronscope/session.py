@@ -16,6 +16,14 @@ _EVERYWHERE = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+CLUSTER_DEFAULTS = {
+    # Streams keep their state per account on disk, and save only what a batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SINGLE_MACHINE = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
@@ -37,5 +45,7 @@ def open_session(
         chosen |= _SINGLE_MACHINE
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    elif SparkSession.getActiveSession() is None:
+        chosen |= CLUSTER_DEFAULTS
     chosen |= settings or {}
     return SparkSession.builder.appName("patronscope").config(map=chosen).getOrCreate()

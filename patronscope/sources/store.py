@@ -6,37 +6,58 @@ were, and nothing is ever overwritten or deleted. There is one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronscope.filesystem import folder_bytes, list_names, publish_text, read_text
+from patronscope.filesystem import exists, folder_bytes, list_names, publish_text, read_text
+from patronscope.functions.expressions import quote
 from patronscope.operators.aggregate import keep_first
 from patronscope.operators.columns import select_columns
 from patronscope.operators.joins import left_join
+from patronscope.operators.sizing import shuffle_partitions
+from patronscope.sources.buckets import read_buckets, write_buckets
 from patronscope.workspace import scratch_folder
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _PART = "stored_part"
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in the manifest. Of rows with equal ``keys`` only the newest counts."""
+
+    schema: dict | None = None
+    parts: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    n_buckets: int | None = None
+
+
 class Store:
     """Named tables and a few JSON ``properties`` in ``folder``, written inside :meth:`commit`.
 
-    An upsert writes only the changed rows, as a further part of the table. At ``max_parts``,
-    the small parts are merged.
+    An append or upsert writes only its own rows, as a further part of the table, and at
+    ``max_parts`` the small parts are merged. A table keeps the layout of its first write. One
+    with keys is bucketed by them, so that its stored rows never have to be shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_parts: int = 16):
         self.spark, self.folder, self.max_parts = spark, folder, max_parts
         self._manifest = {"version": 0, "tables": {}, "properties": {}}
-        published = [n for n in list_names(spark, f"{folder}/manifests") if n.endswith(".json")]
-        if published:
-            self._manifest = json.loads(read_text(spark, f"{folder}/manifests/{published[-1]}"))
+        if version := self._latest_version():
+            self._manifest = json.loads(read_text(spark, self._manifest_path(version)))
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -62,7 +83,7 @@ class Store:
         self._manifest["version"] += 1
         try:
             yield
-            path = f"{self.folder}/manifests/{self._manifest['version']:012d}.json"
+            path = self._manifest_path(self._manifest["version"])
             publish_text(self.spark, path, json.dumps(self._manifest))
         except BaseException:
             self._manifest = before
@@ -72,43 +93,51 @@ class Store:
         """The current rows of a table."""
         if table not in self:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r}")
-        entry = self._manifest["tables"][table]
-        (oldest, *newer), keys = entry["parts"], entry["keys"]
-        if not (keys and newer):
-            return self._scan(table, entry["parts"]).drop(_PART)
-        changes = keep_first(self._scan(table, newer), keys, [F.desc(_PART)])
-        base = self._scan(table, [oldest])
-        kept = left_join(base, changes, keys, null_safe=True, how="left_anti")
-        return kept.unionByName(changes).drop(_PART)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        entry = self._entry(table)
+        rows = self._scan(table, entry.parts)
+        return (_newest(entry, rows) if entry.keys and len(entry.parts) > 1 else rows).drop(_PART)
+
+    def matching(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a bucketed table whose keys occur in ``wanted``, which alone is shuffled."""
+        entry = self._entry(table)
+        keys = [*map(quote, entry.bucket_by)]
+        sought = wanted.select(keys).distinct().repartition(entry.n_buckets, *keys)
+        return left_join(
+            self.read(table), sought.hint("shuffle_hash"), entry.bucket_by, how="left_semi"
+        )
+
+    def replace(self, table: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Like every write, returns the rows as written."""
-        return self._write(table, rows, [])
+        return self._add_part(table, rows, _Table(bucket_by=bucket_by))
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, in one subfolder per value of ``partition_by``."""
-        return self._write(table, rows, self._parts(table), partition_by=partition_by)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        condense: Merge = lambda rows: rows,
+    ) -> DataFrame:
+        """Add ``rows``, in a subfolder per value of ``partition_by`` or else in buckets.
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``rows``, one per key, in place of any stored rows with their keys."""
-        self.compact(table, lambda versions: keep_first(versions, keys, [F.desc(_PART)]))
-        return self._write(table, rows, self._parts(table), keys=keys)
+        When parts are merged, their rows pass through ``condense``.
+        """
+        self._compact(table, condense)
+        layout = _Table(partition_by=partition_by, bucket_by=bucket_by)
+        return self._add_part(table, rows, self._entry(table) if table in self else layout)
 
-    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """If the table has reached ``max_parts``, rewrite the newest as one, through ``merge``.
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``rows``, one per key, in place of any stored rows with their keys.
 
-        A part that outweighs all later ones stays as it is, so the work follows the size of
-        the changes and not that of the table.
+        With ``newest_by``, the row that is greater in those columns counts whenever it was
+        written, so a late change needs no look at what is stored.
         """
-        parts = self._parts(table)
-        if len(parts) < self.max_parts:
-            return
-        sizes = [folder_bytes(self.spark, self._path(table, part)) for part in parts]
-        kept = 0
-        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        merged = merge(self._scan(table, parts[kept:])).drop(_PART)
-        self._write(table, merged, parts[:kept], keys=self._manifest["tables"][table]["keys"])
+        layout = _Table(keys=keys, newest_by=newest_by, bucket_by=keys)
+        self._compact(table, partial(_newest, layout))
+        entry = self._entry(table) if table in self else layout
+        return self._add_part(table, rows, replace(entry, keys=keys, newest_by=newest_by))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished subfolders, which may be removed once nobody reads them."""
@@ -116,37 +145,72 @@ class Store:
             f"{self.folder}/{table}/{name}"
             for table in self._manifest["tables"]
             for name in list_names(self.spark, f"{self.folder}/{table}")
-            if name.removeprefix(f"{_PART}=") not in self._parts(table)
+            if name.removeprefix(f"{_PART}=") not in self._entry(table).parts
         ]
 
-    def _parts(self, table: str) -> list[str]:
-        return self._manifest["tables"][table]["parts"] if table in self else []
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/manifests/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
+    def _entry(self, table: str) -> _Table:
+        return _Table(**self._manifest["tables"][table])
 
     def _path(self, table: str, part: str) -> str:
         return f"{self.folder}/{table}/{_PART}={part}"
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        earlier: list[str],
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        part = f"{self._manifest['version']:012d}-{len(earlier):06d}-{uuid4().hex[:12]}"
-        if partition_by:
+    def _compact(self, table: str, merge: Merge) -> None:
+        """If the table has reached ``max_parts``, rewrite the newest as one, through ``merge``.
+
+        A part that outweighs all later ones stays as it is, so the work follows the size of
+        the changes and not that of the table.
+        """
+        parts = self._entry(table).parts if table in self else ()
+        if len(parts) < self.max_parts:
+            return
+        sizes = [folder_bytes(self.spark, self._path(table, part)) for part in parts]
+        kept = 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = merge(self._scan(table, parts[kept:])).drop(_PART)
+        self._add_part(table, merged, replace(self._entry(table), parts=parts[:kept]))
+
+    def _add_part(self, table: str, rows: DataFrame, entry: _Table) -> DataFrame:
+        part = f"{self._manifest['version']:012d}-{len(entry.parts):06d}-{uuid4().hex[:12]}"
+        path = self._path(table, part)
+        if entry.bucket_by:
+            entry = replace(entry, n_buckets=entry.n_buckets or shuffle_partitions(self.spark))
+            write_buckets(rows, path, entry.bucket_by, entry.n_buckets)
+        elif entry.partition_by:
             # Gathers each value into few files, but splits one that has many rows.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self._path(table, part))
-        self._manifest["tables"][table] = {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(keys),
-            "parts": [*earlier, part],
-        }
+            gathered = rows.hint("rebalance", *entry.partition_by)
+            gathered.write.partitionBy(*entry.partition_by).parquet(path)
+        else:
+            rows.write.parquet(path)
+        entry = replace(entry, schema=rows.schema.jsonValue(), parts=[*entry.parts, part])
+        self._manifest["tables"][table] = vars(entry)
         return self._scan(table, [part]).drop(_PART)
 
     def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"]).add(_PART, "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        rows = reader.parquet(*(self._path(table, part) for part in parts))
+        entry, folder = self._entry(table), f"{self.folder}/{table}"
+        schema, names = StructType.fromJson(entry.schema), [f"{_PART}={part}" for part in parts]
+        if entry.bucket_by:
+            rows = read_buckets(self.spark, folder, names, schema, entry.bucket_by, entry.n_buckets)
+            within_table = F.substring_index("_metadata.file_path", f"/{_PART}=", -1)
+            return rows.withColumn(_PART, F.substring_index(within_table, "/", 1))
+        reader = self.spark.read.schema(schema.add(_PART, "string")).option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/{name}" for name in names))
         return select_columns(rows, schema.names)
+
+
+def _newest(entry: _Table, versions: DataFrame) -> DataFrame:
+    return keep_first(versions, entry.keys, [F.desc(name) for name in (*entry.newest_by, _PART)])

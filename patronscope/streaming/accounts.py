@@ -1,21 +1,24 @@
 """Enriching and scoring accounts as they arrive, with the transformations of the batch jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronscope.jobs.scoring import SCORE_COLUMNS
 from patronscope.models.saving import load_model
 from patronscope.operators.encoding import FrequencyMaps, encode_table
-from patronscope.operators.sizing import broadcast_if_small
+from patronscope.operators.joins import left_join
 from patronscope.patrons.accounts import FREE_TEXT, clean_base
-from patronscope.patrons.features import FeatureBuilder, add_purchases
+from patronscope.patrons.features import FeatureBuilder, fill_purchases
 from patronscope.patrons.postal import add_places, clean_zip_codes, place_lookup
+from patronscope.patrons.seasons import settle_target_year
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.streaming.runner import stream_into, triggered
-from patronscope.workspace import materialize, run_together
+from patronscope.workspace import materialize
 
 SCORES = "scores"
+_HISTORIES = "histories"
 
 _PLACE_COLUMNS = (
     ACCOUNT_ID,
@@ -52,28 +55,24 @@ def append_scores(
 ) -> StreamingQuery:
     """Score arriving accounts that are not in ``train`` and append them to the table ``scores``.
 
-    The model and maps are loaded from ``saved`` and the builder's histories are summarised
-    once, before the stream starts. A batch picks its own rows out of those summaries, so they
-    are scanned but not shuffled.
+    The model and maps are loaded from ``saved``, whose target year must be the builder's. Before
+    the stream starts, all that is known about each account is put into one table, bucketed by
+    account. A batch is shuffled to those buckets; the table itself never moves.
     """
-    model, maps, tables = load_model(saved), FrequencyMaps.load(saved), builder.tables
-    places, subscriptions, purchases = run_together(
-        store.spark,
-        lambda: builder.places,
-        lambda: materialize(builder.subscriptions, "subscriptions"),
-        lambda: builder.purchases,
-    )
+    model, maps, places = load_model(saved), FrequencyMaps.load(saved), builder.places
+    settle_target_year(saved, builder.target_year)
+    labelled = builder.tables.train.select(ACCOUNT_ID, F.lit(True).alias("is_labelled")).distinct()
+    histories = labelled.join(builder.subscriptions, ACCOUNT_ID, "full")
+    histories = histories.join(builder.purchases, ACCOUNT_ID, "full")
+    known = Store.scratch(store.spark, _HISTORIES)
+    with known.commit():
+        known.replace(_HISTORIES, histories, bucket_by=[ACCOUNT_ID])
 
     def score(batch: DataFrame) -> None:
-        arrived = broadcast_if_small(batch.select(ACCOUNT_ID))
-
-        def of_batch(table: DataFrame) -> DataFrame:
-            return table.join(arrived, ACCOUNT_ID, "left_semi")
-
-        unlabelled = batch.join(of_batch(tables.train), ACCOUNT_ID, "left_anti")
-        cleaned = clean_base(unlabelled.join(of_batch(subscriptions), ACCOUNT_ID, "left"))
-        encoded, _ = encode_table(add_places(cleaned, places), ACCOUNT_ID, maps)
-        features = add_purchases(encoded, of_batch(purchases))
+        joined = left_join(batch, known.matching(_HISTORIES, batch), [ACCOUNT_ID])
+        unlabelled = joined.where("is_labelled IS NULL").drop("is_labelled")
+        bought = fill_purchases(clean_base(unlabelled))
+        features, _ = encode_table(add_places(bought, places), ACCOUNT_ID, maps)
         store.append(SCORES, model.predict(features).select(*SCORE_COLUMNS))
 
     return stream_into(store, accounts, score, every)

@@ -24,16 +24,17 @@ def keep_accounts(files: DataFrame, store: Store, every: str | None = None) -> S
 def keep_feed_quality(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep volume and defects per feed and export day in the table ``feed_quality``.
 
-    One row of counts is stored per file, and the days that a batch touches are recomputed from
-    those. A late file thus corrects its day, and a re-sent one adds only to ``n_resent``.
+    One row of counts is stored per file, divided by day, and only the days that a batch touches
+    are read again. A late file thus corrects its day, and a re-sent one adds only to ``n_resent``.
     """
 
     def update_days(batch: DataFrame) -> None:
         counts = count_defects(batch).withColumn("export_date", F.col("exported_at").cast("date"))
-        touched = store.append(_FILES_TABLE, counts).select(*_DAY).distinct()
+        added = store.append(_FILES_TABLE, counts, partition_by=["export_date"])
+        touched = [day for (day,) in added.select("export_date").distinct().collect()]
         exports = (
             store.read(_FILES_TABLE)
-            .join(touched, _DAY, "left_semi")
+            .where(F.col("export_date").isin(touched))
             .groupBy(*EXPORT_KEY, "export_date", *_RECORD_COUNTS)
             .agg(F.expr("count(1) AS copies"))
         )

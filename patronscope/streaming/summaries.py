@@ -1,21 +1,18 @@
 """Per-account summaries that stay current as rows arrive, in the store's table ``summary``.
 
-Streaming aggregates cannot count distinct values exactly, so the state is a running summary in
-the store. There is no watermark: a row counts however late it comes.
+The totals live in Spark's state store. A batch is reduced within each task, updates the accounts
+that it touches and writes only those. There is no watermark: a row counts however late it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patronscope.operators.running_summary import RunningSummary
-from patronscope.patrons.concerts import (
-    CONCERT_KEY,
-    CONCERT_MEASURES,
-    concert_catalog,
-    concert_facts,
-    join_catalog,
-)
-from patronscope.patrons.seasons import TARGET_YEAR, history_before
+from patronscope.operators.measures import Measures
+from patronscope.operators.running_summary import SUMMARY_TABLE, RunningSummary
+from patronscope.patrons.concerts import CONCERT_MEASURES, order_concert_facts
+from patronscope.patrons.seasons import settle_target_year
 from patronscope.patrons.subscriptions import SUBSCRIPTION_MEASURES, subscription_facts
 from patronscope.patrons.tickets import TICKET_MEASURES, ticket_facts
 from patronscope.sources.schemas import ACCOUNT_ID
@@ -27,20 +24,15 @@ def keep_subscription_summary(
     subscriptions: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep seats, number of seasons and last season per account."""
-    summary = RunningSummary(store, SUBSCRIPTION_MEASURES, ACCOUNT_ID)
-    return stream_into(store, subscription_facts(subscriptions), summary.merge, every)
+    return _keep(SUBSCRIPTION_MEASURES, subscription_facts(subscriptions), store, every)
 
 
 def keep_ticket_summary(
-    tickets: DataFrame, store: Store, every: str | None = None, target_year: int = TARGET_YEAR
+    tickets: DataFrame, store: Store, every: str | None = None, target_year: int | None = None
 ) -> StreamingQuery:
-    """Keep the purchase-history measures per account."""
-    summary = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID)
-
-    def merge(batch: DataFrame) -> None:
-        summary.merge(ticket_facts(batch, target_year))
-
-    return stream_into(store, tickets.drop("marketing_source"), merge, every)
+    """Keep the purchase-history measures per account. A restart keeps the target year."""
+    facts = ticket_facts(tickets, settle_target_year(store, target_year))
+    return _keep(TICKET_MEASURES, facts, store, every)
 
 
 def keep_concert_summary(
@@ -48,15 +40,15 @@ def keep_concert_summary(
     concerts: DataFrame,
     store: Store,
     every: str | None = None,
-    target_year: int = TARGET_YEAR,
+    target_year: int | None = None,
 ) -> StreamingQuery:
     """Match arriving orders to the static concerts and keep the concert measures per account."""
-    summary = RunningSummary(store, CONCERT_MEASURES, ACCOUNT_ID)
-    measures = summary.measures.learn(concert_facts(concerts))
-    catalog = concert_catalog(concerts, measures)
+    facts = order_concert_facts(tickets, concerts, settle_target_year(store, target_year))
+    return _keep(CONCERT_MEASURES, facts, store, every)
 
-    def merge(batch: DataFrame) -> None:
-        summary.merge_packed(join_catalog(batch, catalog), measures)
 
-    orders = history_before(tickets, target_year).select(ACCOUNT_ID, *CONCERT_KEY)
-    return stream_into(store, orders, merge, every)
+def _keep(measures: Measures, facts: DataFrame, store: Store, every: str | None) -> StreamingQuery:
+    if RunningSummary(store, measures, ACCOUNT_ID).exists():
+        raise ValueError(f"{store.folder} holds a summary that loads keep; a stream needs its own")
+    upsert = partial(store.upsert, SUMMARY_TABLE, keys=[ACCOUNT_ID])
+    return stream_into(store, measures.summarize_stream(facts, ACCOUNT_ID), upsert, every)

@@ -2,6 +2,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronscope.session import open_session
 from tests.odd_tables import write_odd_tables
@@ -72,3 +73,20 @@ def as_if_huge(settings):
     }
     with settings(limits):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "csv", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

@@ -64,6 +64,14 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def write_tables(folder: Path, **tables) -> str:
+    """Write all eight tables, the named ones with the given tuples and the others empty."""
+    for name, columns in TABLES.items():
+        rows = [dict(zip(columns, row)) for row in tables.get(name, ())]
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def write_odd_tables(folder: Path) -> None:
     """Write all eight tables."""
     draw = random.Random(7)

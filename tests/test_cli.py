@@ -3,10 +3,14 @@
 import pytest
 
 from patronscope.cli import main
+from patronscope.jobs.scoring import score_unlabelled
+from patronscope.patrons.features import FeatureBuilder
 from patronscope.plans import features_sql
 from patronscope.plans.catalog import named_queries
+from patronscope.sources.csv_files import read_csv
 from patronscope.sources.store import Store
-from tests.comparing import assert_matches_sql
+from patronscope.sources.tables import PatronTables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.plain_csv import read_files
 
 
@@ -40,6 +44,7 @@ def test_loading_twice_stores_each_order_once(spark, odd_dir, tmp_path):
         ("validate lookup_files", "file_report"),
         ("load accounts", "accounts"),
         ("load ticket-summary", "summary"),
+        ("load features", "features"),
         ("stream subscription-summary", "summary"),
         ("stream frequency-maps", "value_counts"),
         ("stream ticket-summary", "summary"),
@@ -66,3 +71,27 @@ def test_streamed_scores_need_a_saved_model(spark, odd_dir, tmp_path):
     main(["train", "--tables", odd_dir, *model])
     main([*command, *model])
     assert Store(spark, store).read("scores").count() == 50
+
+
+def test_scoring_uses_the_year_of_the_model_and_refuses_another(spark, odd_dir, tmp_path):
+    common, output = ["--tables", odd_dir, "--model", str(tmp_path / "model")], tmp_path / "scores"
+    main(["train", *common, "--target-year", "2012"])
+    main(["score", *common, "--output", str(output)])
+    builder = FeatureBuilder(PatronTables.read(spark, odd_dir), 2012)
+    expected = score_unlabelled(builder, Store(spark, str(tmp_path / "model")))
+    assert_same_rows(rows_of(read_csv(spark, str(output))), rows_of(expected))
+    with pytest.raises(ValueError, match="target year 2012, not 2014"):
+        main(["score", *common, "--output", str(output), "--target-year", "2014"])
+
+
+@pytest.mark.parametrize("command", ["load", "stream"])
+def test_a_summary_keeps_its_year_and_its_kind_of_job(spark, odd_dir, tmp_path, command):
+    arguments = ["ticket-summary", "--tables", odd_dir, "--store", str(tmp_path)]
+    main([command, *arguments, "--target-year", "2012"])
+    main([command, *arguments])
+    summary = Store(spark, str(tmp_path)).read("summary")
+    assert summary.selectExpr("max(last_ticket_season)").collect() == [(2011,)]
+    with pytest.raises(ValueError, match="target year 2012, not 2014"):
+        main([command, *arguments, "--target-year", "2014"])
+    with pytest.raises(ValueError, match="holds a summary that"):
+        main(["stream" if command == "load" else "load", *arguments])

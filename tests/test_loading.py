@@ -1,5 +1,7 @@
 """Delivered files, compared with what Python's ``csv`` module reads from them."""
 
+import os
+import re
 from datetime import datetime
 
 import pytest
@@ -10,11 +12,12 @@ from patronscope.plans import loading as queries
 from patronscope.plans.jobs import feature_build_job
 from patronscope.sources.deliveries import infer_feed_types, read_feed
 from patronscope.sources.records import accepted
-from patronscope.sources.schemas import DELIVERY_TABLES, FEEDS, TABLES, table_schema
+from patronscope.sources.schemas import DELIVERY_TABLES, FEEDS, table_schema
 from patronscope.sources.store import Store
 from patronscope.sources.tables import read_table
+from patronscope.workspace import shared_folder
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.odd_tables import write_table
+from tests.odd_tables import write_tables
 from tests.plain_csv import newest_accounts, parse, read_files
 
 
@@ -33,13 +36,6 @@ def delivered(spark, *bodies: bytes):
     return spark.createDataFrame(rows, table_schema("export_files"))
 
 
-def write_tables(folder, **tables) -> str:
-    for name, columns in TABLES.items():
-        rows = [dict(zip(columns, row)) for row in tables.get(name, ())]
-        write_table(folder / f"{name}.parquet", name, rows)
-    return str(folder)
-
-
 def test_account_files(spark, data_dir):
     files = read_files(data_dir, "export_files", feed="accounts")
     expected = [(file.file_id, *row) for file in files for row in file.rows]
@@ -134,6 +130,37 @@ def test_features_of_feeds_with_repeated_and_missing_ids(spark, data_dir, tmp_pa
     assert_same_rows(rows_of(feature_build_job(spark, data_dir)), expected)
 
 
+def test_the_feature_job_parses_and_joins_once_and_frees_its_scratch(spark, odd_dir, written_plans):
+    before = set(os.listdir(shared_folder(spark)))
+    assert not feature_build_job(spark, odd_dir).isEmpty()
+    (output,) = set(os.listdir(shared_folder(spark))) - before
+    assert output.startswith("feature-build")
+
+    steps = "\n".join(written_plans).splitlines()
+    assert sum("FileScan" in step and "body#" in step for step in steps) == len(DELIVERY_TABLES)
+    scan = re.compile(r"FileScan parquet \[account_id#\d+,total_ticket_orders")
+    (purchases,) = [n for n, step in enumerate(steps) if scan.search(step)]
+    joins = [step for step in steps[:purchases] if "Join" in step]
+    # Plans list the last step first, so the join that is listed last is made first.
+    assert "[account_id#" in joins[-1] and "[shipping_zip_clean#" in joins[-2]
+    reports = Store(spark, f"{shared_folder(spark)}/{output}/build")
+    assert reports.read("stage_profile").count() == 240
+
+
+def test_account_change_review(spark, data_dir):
+    stored = {key: row for key, *row in rows_of(read_table(spark, data_dir, "accounts"))}
+    expected = []
+    for file in read_files(data_dir, "export_files", feed="accounts"):
+        for key, *new in file.rows:
+            old = stored.get(key)
+            counts = (1, sum(a != b for a, b in zip(new, old))) if old else (0, None)
+            expected.append((file.file_id, key, *new, *(old or [None] * 9), *counts))
+    review = queries.account_change_review(spark, data_dir)
+    _, *shared = FEEDS["accounts"]
+    assert review.columns[2:-2] == [name + suffix for suffix in ("_x", "_y") for name in shared]
+    assert_same_rows(rows_of(review), expected)
+
+
 def test_tickets_load_once_in_any_batches(spark, odd_dir, exports, store):
     for batch in (exports.where("file_id % 2 = 0"), exports, exports):
         stored = loading.load_ticket_files(batch, store.reopened())

@@ -2,15 +2,20 @@
 
 import logging
 from collections import Counter, defaultdict
+from functools import partial
+from itertools import combinations
+from logging.handlers import BufferingHandler
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from patronscope.jobs.reporting import log
 from patronscope.patrons.experiments import FEATURE_GROUPS
-from patronscope.plans import features_sql, histories_sql, modelling, steps_sql
-from patronscope.plans.jobs import model_evaluation_job
+from patronscope.plans import features_sql, histories_sql, modelling, quality, steps_sql
+from patronscope.plans.jobs import delivery_evaluation_job, feature_build_job, model_evaluation_job
 from patronscope.plans.streams import stream_scoring
+from patronscope.workspace import run_together
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.plain_models import area_under_roc, fit_logistic, log_loss, probabilities
 
@@ -176,24 +181,54 @@ def test_score_reasons(spark, medium_dir, known):
         assert reasons.effect.to_numpy() == pytest.approx(expected.ravel(), rel=1e-4)
 
 
-def test_boosted_training_loss_falls(spark, medium_dir, known):
-    curve = {row.n_trees: row for row in modelling.boosted_trees_fit(spark, medium_dir).collect()}
+def test_feature_correlations(spark, medium_dir, known):
+    columns = dict(zip(NAMES, known.features.T))
+    expected = [
+        (a, b, float(np.corrcoef(x, y)[0, 1]) if np.ptp(x) and np.ptp(y) else None)
+        for (a, x), (b, y) in combinations(sorted(columns.items()), 2)
+    ]
+    assert_same_rows(rows_of(quality.feature_correlations(spark, medium_dir)), expected)
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    """What the queries with 300 trees return and log. They mostly wait, so they run together."""
+    queries = (
+        modelling.boosted_trees_fit,
+        modelling.boosted_feature_importance,
+        modelling.boosted_held_out_predictions,
+        modelling.model_comparison,
+        model_evaluation_job,
+        delivery_evaluation_job,
+    )
+    handler = BufferingHandler(capacity=1000)
+    log.addHandler(handler)
+    log.setLevel(logging.INFO)
+    try:
+        tables = run_together(spark, *(partial(query, spark, medium_dir) for query in queries))
+    finally:
+        log.setLevel(logging.NOTSET)
+        log.removeHandler(handler)
+    return dict(zip(queries, tables)) | {"log": [each.getMessage() for each in handler.buffer]}
+
+
+def test_boosted_training_loss_falls(results, known):
+    curve = {row.n_trees: row for row in results[modelling.boosted_trees_fit].collect()}
     assert sorted(curve) == list(range(1, 301)) and curve[1].n_rows == len(known.labels)
     assert curve[300].log_loss < curve[30].log_loss < curve[1].log_loss
     assert curve[300].log_loss < 0.7 * log_loss(known.labels, known.labels.mean())
 
 
-def test_subscription_history_is_among_the_most_important_features(spark, medium_dir):
-    ranked = modelling.boosted_feature_importance(spark, medium_dir).orderBy("position").collect()
+def test_subscription_history_is_among_the_most_important_features(results):
+    ranked = results[modelling.boosted_feature_importance].orderBy("position").collect()
     assert sorted(row.feature for row in ranked) == sorted(NAMES)
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert {row.feature for row in ranked[:3]} & set(FEATURE_GROUPS["subscriptions"])
 
 
 @pytest.fixture(scope="module")
-def boosted(spark, medium_dir):
-    scored = by_account(modelling.boosted_held_out_predictions(spark, medium_dir))
-    return scored.probability.to_numpy()
+def boosted(results):
+    return by_account(results[modelling.boosted_held_out_predictions]).probability.to_numpy()
 
 
 def test_boosted_held_out_predictions(known, boosted):
@@ -201,20 +236,31 @@ def test_boosted_held_out_predictions(known, boosted):
     assert area_under_roc(known.labels, boosted) > 0.85
 
 
-def test_evaluation_job(spark, medium_dir, known, boosted, caplog):
-    caplog.set_level(logging.INFO, "patronscope")
+def test_evaluation_job(results, known, boosted):
     n, expected = len(known.labels), []
     for model, p in (("logistic", known.held_out()), ("boosted_trees", boosted)):
         accuracies = known.fold_scores(p)[:, 0].tolist()
         for fold, size in sorted(Counter(known.folds.tolist()).items()):
             scores = accuracies[fold - 1], sum(accuracies) / 5
             expected.append((model, fold, n - size, size, *scores))
-    assert_same_rows(rows_of(model_evaluation_job(spark, medium_dir)), expected)
-    assert f"logistic, mean of 5 folds: accuracy {expected[0][-1]:.4f}" in caplog.messages
+    assert_same_rows(rows_of(results[model_evaluation_job]), expected)
+    assert f"logistic, mean of 5 folds: accuracy {expected[0][-1]:.4f}" in results["log"]
 
 
-def test_model_comparison(spark, medium_dir, known, boosted):
-    results = {row.model: row for row in modelling.model_comparison(spark, medium_dir).collect()}
+def test_model_comparison(results, known, boosted):
+    compared = {row.model: row for row in results[modelling.model_comparison].collect()}
     for model, p in (("logistic", known.held_out()), ("boosted_trees", boosted)):
-        means = results[model].mean_accuracy, results[model].mean_log_loss
+        means = compared[model].mean_accuracy, compared[model].mean_log_loss
         assert means == pytest.approx(known.fold_scores(p).mean(axis=0), rel=1e-4)
+
+
+def test_every_delivered_row_is_predicted_in_equal_folds(spark, medium_dir, results):
+    scored = results[delivery_evaluation_job]
+    assert scored.dtypes[:3] == [("account_id", "string"), ("label", "int"), ("fold", "int")]
+    built = Counter(feature_build_job(spark, medium_dir).select("account_id", "label").collect())
+    assert Counter(scored.select("account_id", "label").collect()) == built
+    assert max(built.values()) > 1
+    scored, (size, extra) = scored.toPandas(), divmod(built.total(), 5)
+    assert Counter(scored.fold) == {fold: size + (fold <= extra) for fold in range(1, 6)}
+    for p in (scored.logistic_probability, scored.boosted_probability):
+        assert p.between(0, 1).all() and area_under_roc(scored.label.values, p.values) > 0.8

@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from patronscope.sources.store import Store
-from patronscope.workspace import materialize, shared_folder
+from patronscope.workspace import materialize, run_together, scratch_scope, shared_folder
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path), max_parts=3)
+    return Store(spark, str(tmp_path / "my store"), max_parts=3)
 
 
 @pytest.fixture
@@ -86,3 +86,29 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
     assert set(large.inputFiles()) < set(table.inputFiles()) and store.unused_folders()
     assert dict(table.where("version > 0").collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
     assert table.count() == 50_000
+
+
+def test_parts_stay_bounded_over_forty_batches(spark, tmp_path):
+    for batch in range(40):
+        store = Store(spark, str(tmp_path), max_parts=6)
+        with store.commit():
+            store.append("log", spark.range(batch, batch + 1, 1, 1))
+        assert len({os.path.dirname(path) for path in store.read("log").inputFiles()}) <= 6
+    assert sorted(store.reopened().read("log").collect()) == [(n,) for n in range(40)]
+
+
+def test_the_greatest_version_counts_whenever_it_was_written(store, rows):
+    for batch in ([("a", 5), ("b", None)], [("a", 3), ("b", 1)], [("a", 4)], [("a", 2), ("c", 0)]):
+        with store.commit():
+            store.upsert("t", rows(*batch), ["key"], newest_by=["n"])
+    assert sorted(store.reopened().read("t").collect()) == [("a", 5), ("b", 1), ("c", 0)]
+
+
+def test_a_scope_releases_only_the_tables_made_inside_it(spark):
+    kept = materialize(spark.range(3), "kept")
+    before = set(os.listdir(shared_folder(spark)))
+    with pytest.raises(KeyError), scratch_scope():
+        run_together(spark, lambda: materialize(kept, "passing"))
+        assert set(os.listdir(shared_folder(spark))) > before
+        raise KeyError
+    assert set(os.listdir(shared_folder(spark))) == before and kept.count() == 3
