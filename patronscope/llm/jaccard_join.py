@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patronscope.llm.batches import map_texts
 from patronscope.llm.components import connected_components
-from patronscope.llm.frames import DOCUMENT, WHOLE_TEXT, join_groups, unwrap, wrap
+from patronscope.llm.frames import WHOLE_TEXT, join_groups, unwrap, wrap
 from patronscope.llm.minhash import BANDED_SET, SIGNATURE, Similarity
 from patronscope.operators.sizing import broadcast_if_small
 from patronscope.workspace import materialize, materialize_steps
@@ -74,7 +74,7 @@ def drop_near_copies(
     if not repeated.isEmpty():
         chosen = rows.join(broadcast_if_small(repeated), ["doc_id", "version"], "left_semi")
         kept = kept.unionByName(chosen.dropDuplicates(["doc_id"]))
-    return unwrap(kept.select(DOCUMENT))
+    return unwrap(kept)
 
 
 def _classify(
@@ -138,14 +138,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     buckets = seats.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1"), "buckets")
     seated = join_groups(seats, shared, ["bucket"], "size").where("leader IS NOT NULL")
-    return materialize(seated.select("node", "bucket", "leader"), "bucket-members")
+    return materialize(seated, "bucket-members")
 
 
 def _banded_sets(
     texts: DataFrame, nodes: DataFrame, seats: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The n-gram set of each seated node, and its smallest leader as its ``home``."""
-    homed = seats.groupBy("node").agg(F.min("leader").alias("home"))
+    """Each seated node's n-gram set, its smallest leader as ``home``, and its buckets' size."""
+    homed = seats.groupBy("node").agg(F.min("leader").alias("home"), F.sum("size").alias("company"))
     homed = materialize(homed.join(nodes.drop("fingerprint", "bands"), "node"), "homes")
     sets = (
         texts.withColumnRenamed("doc_id", "node")
@@ -159,8 +159,10 @@ def _banded_sets(
 def _blocks(sets: DataFrame, block_grams: int, core_similarity: float) -> DataFrame:
     """Each node's ``block``: its home and a part of that. A home's core takes the first parts."""
     load = F.least(F.greatest("n_grams", F.lit(_LEAST_NODE_GRAMS)), F.lit(block_grams))
+    # The node in the fullest buckets is the most typical one, and makes the best pivot.
+    typical = F.expr("max(struct(company, node)).node")
     homes = sets.groupBy("home").agg(
-        F.min("node").alias("node"), F.count("*").alias("size"), F.sum(load).alias("load")
+        typical.alias("node"), F.count("*").alias("size"), F.sum(load).alias("load")
     )
     crowded = materialize(homes.where(F.col("load") > block_grams), "crowded-homes")
     pivots = sets.join(broadcast_if_small(crowded), ["home", "node"]).selectExpr(
@@ -200,7 +202,10 @@ def _visits(seats: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     placed = materialize(seats.join(blocks, "node").select("node", "bucket", "block"), "seats")
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    abroad = placed.join(present, "bucket").where("block.home <> other.home")
+    # Homes meet the blocks first, so that a node is never paired with all blocks of its own home.
+    homes = placed.select("bucket", "block.home").distinct()
+    foreign = homes.join(present, "bucket").where("home <> other.home")
+    abroad = placed.select("*", "block.home").join(foreign, ["bucket", "home"])
     return at_home.unionAll(abroad.select("node", "block", "other").distinct())
 
 
