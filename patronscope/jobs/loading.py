@@ -156,7 +156,7 @@ def upsert_records(records: DataFrame, feed: str, store: Store) -> None:
 def note_new(store: Store, offered: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add the offered files that are not on the store's list to it, and return those."""
     if LOADED_FILES in store:
-        loaded = store.matching(LOADED_FILES, offered)
+        loaded = store.matching(LOADED_FILES, offered, identity)
         offered = left_join(offered, loaded, identity, how="left_anti")
     return store.append(LOADED_FILES, offered, bucket_by=identity)
 

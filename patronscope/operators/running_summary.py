@@ -50,7 +50,7 @@ class RunningSummary:
             condense=lambda stored: self.measures.condense(stored, keys),
         )
         if is_started:
-            partials = store.matching(self._partials, partials)
+            partials = store.matching(self._partials, partials, keys)
         store.upsert(self.table, measures.totals(partials, self.key), keys)
         store.properties[self._packing] = {
             "vocabulary": measures.vocabulary,

@@ -6,6 +6,7 @@ for the moment it takes to write it or to plan its scan, which leaves its files
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,33 +14,43 @@ from pyspark.sql.types import StructType
 
 from patronscope.filesystem import pattern_for, qualified
 from patronscope.functions.expressions import quote, text_literal
-
-
-def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Write one file per bucket to a new folder."""
-    dealt = rows.repartition(n_buckets, *map(quote, keys))
-    path = qualified(rows.sparkSession, path)
-    with _catalog_name(rows.sparkSession) as name:
-        dealt.write.bucketBy(n_buckets, *keys).saveAsTable(name, "parquet", path=path)
-
-
-def read_buckets(
-    spark: SparkSession,
-    folder: str,
-    subfolders: Sequence[str],
-    schema: StructType,
-    keys: Sequence[str],
-    n_buckets: int,
-) -> DataFrame:
-    """Subfolders that :func:`write_buckets` wrote alike, as one table. Absent columns are null."""
-    pattern = pattern_for(qualified(spark, folder), subfolders)
-    with _catalog_name(spark) as name:
-        spark.sql(
-            f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
-                CLUSTERED BY ({", ".join(map(quote, keys))}) INTO {n_buckets} BUCKETS
-                LOCATION {text_literal(pattern)}"""
-        )
-        return spark.table(name)
+from patronscope.operators.columns import select_columns
+from patronscope.operators.joins import left_join
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A division of rows into ``count`` buckets by the hash of ``keys``."""
+
+    keys: Sequence[str]
+    count: int
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write one file per bucket to a new folder."""
+        writer = self._deal(rows).write.bucketBy(self.count, *self.keys)
+        with _catalog_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
+
+    def read(
+        self, spark: SparkSession, folder: str, subfolders: Sequence[str], schema: StructType
+    ) -> DataFrame:
+        """Subfolders that :meth:`write` wrote, as one table. Columns that one lacks are null."""
+        pattern = pattern_for(qualified(spark, folder), subfolders)
+        with _catalog_name(spark) as name:
+            spark.sql(
+                f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
+                    CLUSTERED BY ({", ".join(map(quote, self.keys))}) INTO {self.count} BUCKETS
+                    LOCATION {text_literal(pattern)}"""
+            )
+            return spark.table(name)
+
+    def matching(self, table: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows of a bucketed table whose keys occur in ``wanted``, which alone is shuffled."""
+        sought = self._deal(select_columns(wanted, self.keys).distinct())
+        return left_join(table, sought.hint("shuffle_hash"), self.keys, how="left_semi")
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.count, *map(quote, self.keys))
 
 
 @contextmanager

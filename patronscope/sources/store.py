@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronscope.filesystem import exists, folder_bytes, list_names, publish_text, read_text
-from patronscope.functions.expressions import quote
 from patronscope.operators.aggregate import keep_first
 from patronscope.operators.columns import select_columns
-from patronscope.operators.joins import left_join
 from patronscope.operators.sizing import shuffle_partitions
-from patronscope.sources.buckets import read_buckets, write_buckets
+from patronscope.sources.buckets import Buckets
 from patronscope.workspace import scratch_folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -44,6 +42,10 @@ class _Table:
     bucket_by: Sequence[str] = ()
     n_buckets: int | None = None
 
+    @property
+    def buckets(self) -> Buckets:
+        return Buckets(self.bucket_by, self.n_buckets)
+
 
 class Store:
     """Named tables and a few JSON ``properties`` in ``folder``, written inside :meth:`commit`.
@@ -97,14 +99,10 @@ class Store:
         rows = self._scan(table, entry.parts)
         return (_newest(entry, rows) if entry.keys and len(entry.parts) > 1 else rows).drop(_PART)
 
-    def matching(self, table: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a bucketed table whose keys occur in ``wanted``, which alone is shuffled."""
-        entry = self._entry(table)
-        keys = [*map(quote, entry.bucket_by)]
-        sought = wanted.select(keys).distinct().repartition(entry.n_buckets, *keys)
-        return left_join(
-            self.read(table), sought.hint("shuffle_hash"), entry.bucket_by, how="left_semi"
-        )
+    def matching(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. A table bucketed by them is not shuffled."""
+        buckets = Buckets(keys, self._entry(table).n_buckets or shuffle_partitions(self.spark))
+        return buckets.matching(self.read(table), wanted)
 
     def replace(self, table: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Like every write, returns the rows as written."""
@@ -189,7 +187,7 @@ class Store:
         path = self._path(table, part)
         if entry.bucket_by:
             entry = replace(entry, n_buckets=entry.n_buckets or shuffle_partitions(self.spark))
-            write_buckets(rows, path, entry.bucket_by, entry.n_buckets)
+            entry.buckets.write(rows, path)
         elif entry.partition_by:
             # Gathers each value into few files, but splits one that has many rows.
             gathered = rows.hint("rebalance", *entry.partition_by)
@@ -204,7 +202,7 @@ class Store:
         entry, folder = self._entry(table), f"{self.folder}/{table}"
         schema, names = StructType.fromJson(entry.schema), [f"{_PART}={part}" for part in parts]
         if entry.bucket_by:
-            rows = read_buckets(self.spark, folder, names, schema, entry.bucket_by, entry.n_buckets)
+            rows = entry.buckets.read(self.spark, folder, names, schema)
             within_table = F.substring_index("_metadata.file_path", f"/{_PART}=", -1)
             return rows.withColumn(_PART, F.substring_index(within_table, "/", 1))
         reader = self.spark.read.schema(schema.add(_PART, "string")).option("basePath", folder)

@@ -8,14 +8,16 @@ from patronscope.jobs.scoring import SCORE_COLUMNS
 from patronscope.models.saving import load_model
 from patronscope.operators.encoding import FrequencyMaps, encode_table
 from patronscope.operators.joins import left_join
+from patronscope.operators.sizing import shuffle_partitions
 from patronscope.patrons.accounts import FREE_TEXT, clean_base
 from patronscope.patrons.features import FeatureBuilder, fill_purchases
 from patronscope.patrons.postal import add_places, clean_zip_codes, place_lookup
 from patronscope.patrons.seasons import settle_target_year
+from patronscope.sources.buckets import Buckets
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.streaming.runner import stream_into, triggered
-from patronscope.workspace import materialize
+from patronscope.workspace import materialize, scratch_folder
 
 SCORES = "scores"
 _HISTORIES = "histories"
@@ -64,12 +66,13 @@ def append_scores(
     labelled = builder.tables.train.select(ACCOUNT_ID, F.lit(True).alias("is_labelled")).distinct()
     histories = labelled.join(builder.subscriptions, ACCOUNT_ID, "full")
     histories = histories.join(builder.purchases, ACCOUNT_ID, "full")
-    known = Store.scratch(store.spark, _HISTORIES)
-    with known.commit():
-        known.replace(_HISTORIES, histories, bucket_by=[ACCOUNT_ID])
+    buckets = Buckets([ACCOUNT_ID], shuffle_partitions(store.spark))
+    folder = scratch_folder(store.spark, _HISTORIES)
+    buckets.write(histories, f"{folder}/{_HISTORIES}")
+    histories = buckets.read(store.spark, folder, [_HISTORIES], histories.schema)
 
     def score(batch: DataFrame) -> None:
-        joined = left_join(batch, known.matching(_HISTORIES, batch), [ACCOUNT_ID])
+        joined = left_join(batch, buckets.matching(histories, batch), [ACCOUNT_ID])
         unlabelled = joined.where("is_labelled IS NULL").drop("is_labelled")
         bought = fill_purchases(clean_base(unlabelled))
         features, _ = encode_table(add_places(bought, places), ACCOUNT_ID, maps)
