@@ -10,12 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import text_literal
 from patronscope.llm.forest import Boosting, Forest
 from patronscope.llm.frames import WHOLE_TEXT, hash_sample
+from patronscope.llm.personal_data_examples import example_sentences
 from patronscope.llm.spans import in_order, let, matches, without_nested
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthdate")
@@ -195,6 +196,11 @@ def fit_personal_data_model(
     return PersonalDataModel(forest, thresholds)
 
 
+def default_personal_data_model(spark: SparkSession) -> PersonalDataModel:
+    """The model to use where there is no labelled text, fitted on the library's own examples."""
+    return fit_personal_data_model(example_sentences(spark))
+
+
 def calibrate(scores: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
     """The threshold that accepts the most true candidates at ``min_precision``, or else 1.
 

@@ -9,8 +9,7 @@ from patronscope.llm.exact_dedup import mark_exact_copies
 from patronscope.llm.jaccard_join import jaccard_self_join
 from patronscope.llm.language import fit_language_model
 from patronscope.llm.mixing import mix_sources
-from patronscope.llm.personal_data import fit_personal_data_model
-from patronscope.llm.personal_data_examples import example_sentences
+from patronscope.llm.personal_data import default_personal_data_model
 from patronscope.llm.quality_classifier import fit_quality_model
 from patronscope.llm.quality_rules import judge_quality
 from patronscope.llm.sharding import assign_shards, even_layout, shard_of
@@ -78,7 +77,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the certain spans, and all spans."""
-    found = fit_personal_data_model(example_sentences(spark)).find(read_documents(spark, data_dir))
+    found = default_personal_data_model(spark).find(read_documents(spark, data_dir))
     return _span_report(found, ("email", "ip", "card", "phone"))
 
 

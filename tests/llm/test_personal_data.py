@@ -7,7 +7,11 @@ import re
 import numpy as np
 import pytest
 
-from patronscope.llm.personal_data import calibrate, fit_personal_data_model
+from patronscope.llm.personal_data import (
+    calibrate,
+    default_personal_data_model,
+    fit_personal_data_model,
+)
 from patronscope.llm.personal_data_examples import example_sentences
 from patronscope.llm.queries import personal_data_report
 from patronscope.llm.spans import redact
@@ -41,7 +45,7 @@ def certain_by_hand(text: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_personal_data_model(example_sentences(spark))
+    return default_personal_data_model(spark)
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
