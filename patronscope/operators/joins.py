@@ -169,17 +169,26 @@ def lookup_join(
 ) -> DataFrame:
     """Left join to a table with few rows per key: broadcast if it is small, salted if not.
 
-    The keys of a stream cannot be counted in advance; its batch size bounds a task's work.
+    The keys of a stream cannot be counted in advance. Its missing keys are always spread, and for
+    the others its batch size bounds a task's work.
     """
     hot_keys = None
     if not planner_broadcasts(lookup):
         if fits_broadcast(lookup):
             lookup = F.broadcast(lookup)
-        elif not facts.isStreaming:
+        elif facts.isStreaming:
+            hot_keys = _missing_key(lookup, keys)
+        else:
             hot_keys = find_hot_keys(facts, keys)
     return salted_join(facts, lookup, keys, hot_keys, null_safe=null_safe)
 
 
+def _missing_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    nulls = (F.lit(None).cast(table.schema[key].dataType).alias(key) for key in keys)
+    salts = F.lit(slice_count(table.sparkSession)).alias("_salts")
+    return table.sparkSession.range(1).select(*nulls, salts, F.lit(True).alias("_split_left"))
+
+
 def role_lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, roles: Mapping[str, str]
 ) -> DataFrame:

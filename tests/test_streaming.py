@@ -146,6 +146,11 @@ def test_places_are_appended_once_across_restarts(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(folder), odd_dir, features_sql.ACCOUNT_PLACES)
 
 
+def test_a_stream_meets_a_lookup_too_large_to_broadcast(spark, odd_dir, as_if_huge):
+    for query in (streams.stream_zip_enrichment, streams.stream_concert_summary):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
 def test_a_file_that_was_written_years_before_it_arrives_counts(spark, odd_dir, tmp_path):
     rows = pq.read_table(f"{odd_dir}/subscriptions.parquet")
     source, store = tmp_path / "subscriptions.parquet", Store(spark, str(tmp_path / "store"))
