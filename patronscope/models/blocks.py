@@ -55,9 +55,8 @@ class Blocks:
     """The cached blocks of a matrix, released when the ``with`` statement around them ends.
 
     Each is passed once through ``prepare``, which receives ``features`` (features by rows),
-    ``label``, ``fold`` and the key's ``hash``. The rows are dealt out evenly to one task per
-    core, so that a pass is a single wave. Blocks follow deterministically from the matrix, so
-    Spark rebuilds any that it loses.
+    ``label``, ``fold`` and the key's ``hash``. The rows stay in the partitions that they are read
+    in. Blocks follow deterministically from the matrix, so Spark rebuilds any that it loses.
     """
 
     def __init__(self, matrix: FeatureMatrix, prepare: Callable[[Block], Block]):
@@ -70,8 +69,7 @@ class Blocks:
         )
         numbered = examples.toDF(*(f"c{index}" for index in range(len(examples.columns))))
         self._cached = (
-            numbered.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-            .mapInArrow(partial(_pack_blocks, prepare), "block binary")
+            numbered.mapInArrow(partial(_pack_blocks, prepare), "block binary")
             .rdd.map(lambda row: pickle.loads(row.block))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -87,8 +85,8 @@ class Blocks:
     def add_up(self, measure: Callable[..., Sums], requests: Requests) -> dict[int, Sums]:
         """One pass: per model, the sums of ``measure(*request, block)`` over its blocks."""
         measured = self._cached.mapPartitions(partial(_measure_all, _pickled(measure), requests))
-        depth = math.ceil(math.log(self._cached.getNumPartitions(), _TREE_FAN_IN))
-        sums = measured.treeReduce(_add, depth) if depth > 1 else measured.reduce(_add)
+        depth = math.ceil(math.log(self._cached.getNumPartitions() or 1, _TREE_FAN_IN))
+        sums = measured.treeReduce(_add, depth) if depth > 1 else measured.fold({}, _add)
         self._release()
         if not sums:
             raise ValueError("cannot fit a model without rows")

@@ -39,6 +39,10 @@ def matrix_of(spark, features=FEATURES, labels=LABELS) -> FeatureMatrix:
     return FeatureMatrix.assemble(table_of(spark, features, labels), "id").materialized()
 
 
+def in_tasks(matrix: FeatureMatrix, n: int) -> FeatureMatrix:
+    return replace(matrix, rows=matrix.rows.repartition(n))
+
+
 def probabilities_in(scored) -> np.ndarray:
     return np.array([p for _, p in sorted(scored.select("id", "probability").collect())])
 
@@ -48,12 +52,6 @@ def matrix(spark):
     return matrix_of(spark)
 
 
-@pytest.fixture
-def cores(spark, monkeypatch):
-    """Sets the number of tasks that the rows of a fit are dealt out to."""
-    return lambda n: monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n)
-
-
 @pytest.mark.parametrize("c", [0.01, 10])
 def test_logistic_weights_minimise_the_penalised_loss(spark, matrix, c):
     model, best = LogisticRegression(c).fit(matrix), plain_models.fit_logistic(FEATURES, LABELS, c)
@@ -84,9 +82,8 @@ def test_trees_equal_those_of_an_exhaustive_search(spark, matrix):
     assert len(model.history) == 8 and model.history[-1] == pytest.approx(last_scores, abs=1e-4)
 
 
-def test_many_deep_trees_on_several_tasks_equal_the_sequential_fit(spark, matrix, cores):
-    cores(4)
-    model = BoostedTrees(n_trees=30, row_share=1, column_share=1).fit(matrix)
+def test_many_deep_trees_on_several_tasks_equal_the_sequential_fit(spark, matrix):
+    model = BoostedTrees(n_trees=30, row_share=1, column_share=1).fit(in_tasks(matrix, 4))
     sequential = plain_models.boost(FEATURES, LABELS, 30, 0.05, 4, 1)
     assert probabilities_in(model.predict(table_of(spark))) == pytest.approx(sequential, abs=1e-4)
     last_loss = plain_models.log_loss(LABELS, sequential)
@@ -96,9 +93,8 @@ def test_many_deep_trees_on_several_tasks_equal_the_sequential_fit(spark, matrix
     assert importances["x.3"] == 0 and importances["x.2"] < 0.1 < importances["x.1"]
 
 
-def test_folds_fitted_together_with_sampling_each_equal_the_sequential_fit(matrix, cores):
-    cores(3)
-    folded, settings = matrix.with_folds(2), BoostedTrees(n_trees=10)
+def test_folds_fitted_together_with_sampling_each_equal_the_sequential_fit(matrix):
+    folded, settings = in_tasks(matrix.with_folds(2), 3), BoostedTrees(n_trees=10)
     rows = folded.rows.selectExpr("id", "fold", "xxhash64(CAST(id AS STRING))").collect()
     _, folds, hashes = np.array(sorted(rows)).T
     models = BoostedTrees.fit_together(folded, [Fit(settings, [1]), Fit(settings, [2])])
@@ -138,10 +134,9 @@ def test_histograms_equal_plain_sums(width, leaves):
     assert 200 < drawn.sum() < 280 and (histogram == expected[list(leaves)]).all()
 
 
-def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, monkeypatch, cores):
+def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, monkeypatch):
     settings = replace(FEW_TREES, n_trees=40)
-    cores(1)
-    undisturbed = settings.fit(matrix)
+    undisturbed = settings.fit(in_tasks(matrix, 1))
     add_up, passes = Blocks.add_up, []
 
     def add_up_after_losses(blocks, measure, requests):
@@ -152,19 +147,16 @@ def test_trees_do_not_depend_on_partitioning_or_on_lost_caches(spark, matrix, mo
         return add_up(blocks, measure, requests)
 
     monkeypatch.setattr(Blocks, "add_up", add_up_after_losses)
-    cores(3)
-    assert settings.fit(matrix).to_json()["trees"] == undisturbed.to_json()["trees"]
+    assert settings.fit(in_tasks(matrix, 3)).to_json()["trees"] == undisturbed.to_json()["trees"]
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, cores, name):
+def test_tasks_without_training_rows_change_nothing(spark, monkeypatch, name):
     tiny = matrix_of(spark, FEATURES[:8], LABELS[:8]).with_folds(2)
     learners = {name: replace(FEW_TREES, n_trees=2) if name == "boosted" else LEARNERS[name]}
-    cores(1)
-    in_one_task = probabilities_in(held_out_predictions(tiny, learners))
-    cores(10)
+    in_one_task = probabilities_in(held_out_predictions(in_tasks(tiny, 1), learners))
     monkeypatch.setattr("patronscope.models.blocks._TREE_FAN_IN", 4)
-    row_by_row = probabilities_in(held_out_predictions(tiny, learners))
+    row_by_row = probabilities_in(held_out_predictions(in_tasks(tiny, 10), learners))
     assert row_by_row == pytest.approx(in_one_task)
 
 
