@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.llm.frames import WHOLE_TEXT
@@ -18,8 +18,20 @@ from patronscope.llm.frames import WHOLE_TEXT
 N_CODE_POINTS = 0x110000
 SLICE_ROW_BITS = 12
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 _SLICE_BYTES = 1 << 20
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 12 << 20
+
+
+def limit_batch_bytes() -> None:
+    """Have Spark hand texts to Python 8 MB at a time, unless the session has its own limit.
+
+    Several copies of a batch exist at once, all of them outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def map_texts(
@@ -38,7 +50,12 @@ def map_texts(
         for batch in batches:
             process = process or start()
             yield from map(process, text_slices(batch, slice_bytes))
+        # The worker outlives its task, and its allocators would hold on to what they have freed.
+        del process
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
+    limit_batch_bytes()
     return F.arrow_udf(evaluate, result_type)(F.expr(WHOLE_TEXT))
 
 

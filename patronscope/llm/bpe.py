@@ -20,6 +20,7 @@ from patronscope.llm.batches import (
     WordMemo,
     flatten,
     from_bytes,
+    limit_batch_bytes,
     map_texts,
     nest,
     owners,
@@ -30,8 +31,8 @@ from patronscope.llm.frames import with_fields
 from patronscope.llm.pieces import pattern_classes, split_pieces
 from patronscope.llm.vocabulary import parse_ranks, read_vocabulary
 
-_SLICE_BYTES = 2 << 20
-_SLICE_TOKENS = 1 << 19
+_SLICE_BYTES = 512 << 10
+_SLICE_TOKENS = 1 << 18
 _LONG_WORD_BYTES = 64
 
 # Every row knows the token after it. The right row of the chosen pair becomes the merged token,
@@ -153,6 +154,7 @@ class ByteBpe:
                 for lists in slices(batch, lengths, _SLICE_TOKENS):
                     yield database.concatenate(*flatten(lists))
 
+        limit_batch_bytes()
         return encoded.withColumn("decoded", decoded(F.col("token_ids").cast("array<long>")))
 
     def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronscope.llm.batches import nest
+from patronscope.llm.batches import limit_batch_bytes, nest
 from patronscope.llm.frames import DOCUMENT
 from patronscope.workspace import materialize
 
@@ -79,6 +79,7 @@ def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normaliser, *carried: C
     """
     if keep not in _ID_ORDER:
         raise ValueError(f"keep must be one of {', '.join(_ID_ORDER)}")
+    limit_batch_bytes()
     by_id = _ID_ORDER[keep]
     content = normalise(F.expr("coalesce(CAST(text AS STRING), '')")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), content.alias("content"), *carried)

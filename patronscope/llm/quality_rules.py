@@ -36,7 +36,6 @@ from patronscope.operators.joins import left_join
 from patronscope.operators.sizing import broadcast_if_small
 from patronscope.workspace import materialize, materialize_steps
 
-_SLICE_BYTES = 2 << 20
 _LONGEST_RUN = 256
 _FULL_ENTROPY_TOKENS = 256
 # The texts that a text is compared with.
@@ -173,7 +172,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     files = [(path.endswith(".model"), read_vocabulary(path)) for path in rules.vocabularies]
     shared = docs.sparkSession.sparkContext.broadcast(files)
     result_type = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-    measures = map_texts(lambda: _Meter(shared.value), result_type, _SLICE_BYTES)
+    measures = map_texts(lambda: _Meter(shared.value), result_type)
     texts = docs.selectExpr(
         "doc_id", "text", "coalesce(CAST(lang AS STRING), '') AS lang", f"{_VERSION} AS version"
     )
