@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import hash_sql, quote, text_literal
-from patronscope.operators.aggregate import row_count, total, value_counts
+from patronscope.operators.aggregate import row_count, top_per_group, total, value_counts
 from patronscope.operators.encoding import FrequencyMaps
 from patronscope.operators.missing import UNKNOWN, fill_sentinel
 from patronscope.workspace import materialize
@@ -114,15 +114,21 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     1982). A second counts only those, so that the many rare values are never shuffled and the
     result does not depend on the order of the rows.
     """
-    n_candidates = math.ceil(2 / min_share)
+    # Dropping a group's rarer values and miscounting its others cost under half of the share.
+    n_candidates = math.ceil(4 / min_share)
     counters = 2 * _COUNTER_ERROR_FACTOR * n_candidates
-    sketches = {
-        f"sketch{index}": F.expr(f"approx_top_k_accumulate(xxhash64({quote(name)}), {counters})")
-        for index, name in enumerate(columns)
-    }
-    merged = (f"approx_top_k_combine({sketch}, {counters})" for sketch in sketches)
-    commonest = (f"approx_top_k_estimate({sketch}, {n_candidates}).item" for sketch in merged)
-    candidates = _sketch_in_groups(df, sketches).selectExpr(*commonest).first()
+    tops = (f"approx_top_k(xxhash64({quote(c)}), {n_candidates}, {counters})" for c in columns)
+    estimates = (
+        _sketch_in_groups(df, {"tops": F.array(*map(F.expr, tops))})
+        .selectExpr("posexplode(tops) AS (place, top)")
+        .selectExpr("place", "inline(top)")
+        .groupBy("place", "item")
+        .agg(F.sum("count").alias("count"))
+    )
+    likeliest = top_per_group(estimates, ["place"], [F.desc("count")], n_candidates, "rank")
+    candidates = [[] for _ in columns]
+    for row in likeliest.collect():
+        candidates[row.place].append(row.item)
     masked = df.selectExpr(
         *(
             f"IF(xxhash64({name}) IN ({','.join(map(str, found or [0]))}), {name}, NULL) AS {name}"

@@ -101,3 +101,9 @@ def test_a_thousand_splits_are_sketched_apart_and_keep_the_error_limits(spark):
     for _, percent, n_values, estimate in ranked.collect():
         assert (n_values, estimate) == (n, pytest.approx(n * percent / 100, abs=0.001 * n))
     assert fit_bounded_maps(rows, ["x"], 0.002).table.collect() == [("x", "-1", 2000, 0.002)]
+
+
+def test_an_empty_table_has_no_distinct_or_frequent_values(spark):
+    nothing = spark.range(3).where("id < 0").selectExpr("string(id) AS x")
+    assert estimate_cardinalities(nothing, ["x"]).collect() == [("x", 0, 0)]
+    assert fit_bounded_maps(nothing, ["x"], 0.01).table.collect() == []
