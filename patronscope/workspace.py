@@ -77,7 +77,7 @@ def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Data
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
+    targets = (inheritable_thread_target(spark)(step) for step in steps)
     with ThreadPoolExecutor(len(steps)) as pool:
-        inherit = inheritable_thread_target
-        running = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]
