@@ -51,13 +51,29 @@ class NgramHasher:
 
     def count(self, in_words: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The sparse counts of a slice: text, bucket and count, ordered by text."""
-        codes, offsets = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
-        spelled = in_words[codes]
-        stays = spelled | np.roll(spelled, 1)
-        stays[offsets[:-1]] = True
-        codes = np.where(spelled, codes, np.uint32(ord(" ")))[stays]
-        text = (owners(offsets).view(np.uint32) << self.bits)[stays]
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+        if len(padded) == 1:
+            return self._count_in_windows(in_words, padded[0].as_py())
+        cells = self._cells(*_collapse_gaps(in_words, *code_points(padded)))
+        cells, counts = np.unique(cells, return_counts=True)
+        return cells >> self.bits, (cells & ((1 << self.bits) - 1)).astype(np.intp), counts
 
+    def _count_in_windows(self, in_words: np.ndarray, text: str) -> tuple[np.ndarray, ...]:
+        """:meth:`count` for one text of any length. Windows overlap, and overlaps count once."""
+        totals, overlap = np.zeros(1 << self.bits, np.int64), np.empty(0, np.uint32)
+        for start in range(0, len(text), _SLICE_BYTES):
+            window = np.frombuffer(text[start : start + _SLICE_BYTES].encode("utf-32-le"), "<u4")
+            codes = np.concatenate([overlap, window])
+            codes, owner = _collapse_gaps(in_words, codes, np.array([0, len(codes)]))
+            np.add.at(totals, self._cells(codes, owner), 1)
+            np.subtract.at(totals, self._cells(overlap, owner[: len(overlap)]), 1)
+            overlap = codes[-self.max_order :]
+        buckets = np.flatnonzero(totals)
+        return np.zeros(len(buckets), np.uint32), buckets, totals[buckets]
+
+    def _cells(self, codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Every n-gram as one number, with its text in the high bits and its bucket in the low."""
+        text = owner << self.bits
         cells, hashes = [], np.zeros(len(codes), np.uint32)
         for last in range(self.max_order):
             n_grams = max(len(codes) - last, 0)
@@ -65,8 +81,18 @@ class NgramHasher:
             hashes ^= hashes >> 15
             within_text = text[:n_grams] == text[last:]
             cells.append((text[:n_grams] | hashes >> (32 - self.bits))[within_text])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return cells >> self.bits, (cells & ((1 << self.bits) - 1)).astype(np.intp), counts
+        return np.concatenate(cells)
+
+
+def _collapse_gaps(
+    in_words: np.ndarray, codes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The code points with one space for each gap between words, and the text that each is of."""
+    spelled = in_words[codes]
+    stays = spelled | np.roll(spelled, 1)
+    stays[offsets[:-1]] = True
+    spaced = np.where(spelled, codes, np.uint32(ord(" ")))
+    return spaced[stays], owners(offsets).view(np.uint32)[stays]
 
 
 def _word_characters() -> np.ndarray:

@@ -3,9 +3,11 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from patronscope.llm import language
 from patronscope.llm.language import NgramHasher, fit_language_model
 from patronscope.llm.queries import predicted_languages, read_documents
 from tests.comparing import physical_plan
@@ -100,3 +102,15 @@ def test_held_out_languages_are_never_learned(spark, small_dir, tmp_path):
     assert by_id(predicted_languages(spark, str(tmp_path))) == by_id(
         predicted_languages(spark, small_dir)
     )
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 64])
+def test_a_text_counted_in_windows_has_the_same_n_grams(monkeypatch, window):
+    monkeypatch.setattr(language, "_SLICE_BYTES", window)
+    hasher, in_words = NgramHasher(), language._word_characters()
+    for text in ("", "a", "Él  vio, 1234567 — 语言 und Straße!", "... aaaaaaaa b c d ..." * 5):
+        owner, *in_one_piece = hasher.count(in_words, pa.array([text, "another"]))
+        _, *in_windows = hasher.count(in_words, pa.array([text]))
+        assert [each.tolist() for each in in_windows] == [
+            each[owner == 0].tolist() for each in in_one_piece
+        ]
