@@ -28,7 +28,7 @@ from patronscope.llm.batches import (
     to_bytes,
 )
 from patronscope.llm.frames import with_fields
-from patronscope.llm.pieces import pattern_classes, split_pieces
+from patronscope.llm.pieces import pattern_classes, split_pieces, stretches
 from patronscope.llm.vocabulary import parse_ranks, read_vocabulary
 
 _SLICE_BYTES = 512 << 10
@@ -177,8 +177,7 @@ class ByteBpe:
         shared = docs.sparkSession.sparkContext.broadcast(self.tables)
 
         def process(database: _Database, contract: WordMemo, texts: pa.Array) -> pa.Array:
-            pieces = split_pieces(shared.value["classes"], texts)
-            return use(database, *pieces.spell_out(contract(pieces.distinct)))
+            return use(database, *_encode(shared.value["classes"], contract, texts))
 
         def start() -> Callable[[pa.Array], pa.Array]:
             database = _Database(shared.value)
@@ -187,6 +186,20 @@ class ByteBpe:
         return map_texts(start, result_type, _SLICE_BYTES)
 
 
+def _encode(classes: np.ndarray, contract: WordMemo, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The tokens of a slice and their offsets. A text that fills it alone is read in stretches."""
+
+    def spell_out(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces = split_pieces(classes, some)
+        return pieces.spell_out(contract(pieces.distinct))
+
+    if len(texts) > 1:
+        return spell_out(texts)
+    parts = stretches(texts[0].as_py(), _SLICE_BYTES)
+    tokens = np.concatenate([spell_out(pa.array([part]))[0] for part in parts])
+    return tokens, np.array([0, len(tokens)])
+
+
 def _joinable_bytes(tokens: pa.Array) -> np.ndarray:
     """For any two bytes, whether some token has them next to each other."""
     data, offsets = to_bytes(tokens)
@@ -237,10 +250,11 @@ class _Database:
         """The bytes of each run of tokens; null where one of them is unknown."""
         position = np.arange(len(tokens), dtype=np.int32)
         ids = pa.table({"text": owners(offsets), "position": position, "token": tokens})
-        self._connection.register("ids", ids)
-        lengths = np.diff(offsets)
-        decoded = [None if length else b"" for length in lengths]
-        for text, n_known, content in self._connection.execute(CONCATENATE_TOKENS).fetchall():
-            if n_known == lengths[text]:
-                decoded[text] = content
-        return pa.array(decoded, pa.binary())
+        n_unknown = np.diff(offsets)
+        parts = [[] for _ in n_unknown]
+        for start in range(0, len(ids), _SLICE_TOKENS):
+            self._connection.register("ids", ids.slice(start, _SLICE_TOKENS))
+            for text, n_known, content in self._connection.execute(CONCATENATE_TOKENS).fetchall():
+                n_unknown[text] -= n_known
+                parts[text].append(content)
+        return pa.array([b"".join(own) for own in parts], pa.binary(), mask=n_unknown > 0)

@@ -5,6 +5,9 @@ whether one starts at a character depends only on its neighbours. Array operatio
 starts many times faster than a regular expression finds the matches.
 """
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import tiktoken
@@ -15,6 +18,8 @@ _LETTER, _NUMBER, _WHITE = 1, 2, 3
 # What may follow an apostrophe as one piece with it.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SURROGATES = slice(0xD800, 0xE000)
+# A piece always ends here, and the pattern reads neither side differently without the other.
+_WORD_END = re.compile(r"\S(?=[ \t\r\n])")
 
 
 def pattern_classes() -> np.ndarray:
@@ -36,6 +41,15 @@ def pattern_classes() -> np.ndarray:
     return classes
 
 
+def stretches(text: str, n_chars: int) -> Iterator[str]:
+    """The text in parts that have its pieces, each cut at the first word end after ``n_chars``."""
+    start = 0
+    while word_end := _WORD_END.search(text, start + n_chars):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
 def split_pieces(classes: np.ndarray, texts: pa.Array) -> Words:
     """The pieces of each text, as bytes. ``classes`` is from :func:`pattern_classes`."""
     codes, offsets = code_points(texts)

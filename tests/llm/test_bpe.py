@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 
 from patronscope.llm.batches import nest
 from patronscope.llm.bpe import ByteBpe
-from patronscope.llm.pieces import pattern_classes, split_pieces
+from patronscope.llm.pieces import pattern_classes, split_pieces, stretches
 from patronscope.llm.queries import token_digests
 from patronscope.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary, tokenizer_path
 from tests.comparing import physical_plan
-from tests.llm.documents import by_id, numbered
+from tests.llm.documents import by_id, numbered, prose
 
 CLASSES = pattern_classes()
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -41,6 +41,19 @@ def test_pieces_are_the_matches_of_the_split_pattern(texts):
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+@settings(max_examples=1000)
+@given(st.text(AWKWARD, max_size=40), st.integers(0, 6))
+def test_stretches_have_the_pieces_of_the_whole_text(text, n_chars):
+    found = (regex.findall(SPLIT_PATTERN, part) for part in stretches(text, n_chars))
+    assert sum(found, []) == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_a_text_of_many_slices_is_encoded_as_a_whole(spark, bpe):
+    text = prose(0, 200_000) + "".join(random.Random(0).choices(AWKWARD, k=600_000))
+    (row,) = bpe.round_trip(numbered(spark, [text])).select("token_ids", "decoded").collect()
+    assert row == (library_encoder("byte_bpe_50k.tiktoken").encode_ordinary(text), text.encode())
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_the_tiktoken_library(spark, name):
     draw = random.Random(0)
