@@ -10,6 +10,10 @@
 A pair lies in exactly one tile however many bands it shares, and pairs never become rows. A huge
 bucket makes many tiles instead of a large one, so nothing is capped.
 
+A passage that many texts share crowds buckets with texts that are not alike. Such buckets are
+regrouped by their nodes' rarest n-grams, which parts those texts and provably keeps every
+similar pair together (the prefix filter of Chaudhuri et al., 2006).
+
 A group that fills several blocks is first compared with one pivot. Jaccard distance obeys the
 triangle inequality, so the core of nodes close to that pivot are all linked with each other and
 need no tiles among themselves. A huge group of close copies therefore costs linear time.
@@ -17,18 +21,21 @@ need no tiles among themselves. A huge group of close copies therefore costs lin
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronscope.llm.batches import map_texts
 from patronscope.llm.components import connected_components
 from patronscope.llm.frames import WHOLE_TEXT, join_groups, unwrap, wrap
 from patronscope.llm.minhash import BANDED_SET, SIGNATURE, Similarity
+from patronscope.llm.rare_grams import rare_gram_buckets
 from patronscope.operators.sizing import broadcast_if_small
 from patronscope.workspace import materialize, materialize_steps
 
 # A node counts as at least so many n-grams, which bounds the nodes of a block too.
 _LEAST_NODE_GRAMS = 512
+# A bucket is crowded if its nodes would fill more than this share of a block.
+_CROWDED_SHARE = 0.25
 # Tells apart the texts of rows that share an id.
 _VERSION = f"xxhash64({WHOLE_TEXT})"
 
@@ -84,9 +91,10 @@ def _classify(
     texts = texts.where("doc_id IS NOT NULL")
     signed = _signatures(texts, similarity)
     nodes = _distinct_texts(signed)
-    seats = _shared_buckets(nodes)
+    seats = _shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
     sets = _banded_sets(texts, nodes, seats, similarity)
-    blocks = _blocks(sets, block_grams, core_similarity)
+    seats = _part_crowds(seats, sets, similarity.threshold, block_grams)
+    blocks = _blocks(sets, seats, block_grams, core_similarity)
     in_cores = blocks.where("in_core").selectExpr("node", "pivot", "core_copies - n_copies")
     found = _compare_tiles(sets, _visits(seats, blocks), similarity).unionAll(in_cores)
 
@@ -132,9 +140,8 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return materialize(nodes, "distinct-texts")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(seats: DataFrame) -> DataFrame:
     """Each node's buckets that hold another node too, with their smallest node as ``leader``."""
-    seats = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = seats.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1"), "buckets")
     seated = join_groups(seats, shared, ["bucket"], "size").where("leader IS NOT NULL")
@@ -144,36 +151,61 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _banded_sets(
     texts: DataFrame, nodes: DataFrame, seats: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Each seated node's n-gram set, its smallest leader as ``home``, and its buckets' size."""
-    homed = seats.groupBy("node").agg(F.min("leader").alias("home"), F.sum("size").alias("company"))
-    homed = materialize(homed.join(nodes.drop("fingerprint", "bands"), "node"), "homes")
+    """Each seated node's n-gram set, and the sizes of its buckets added up as ``company``."""
+    seated = seats.groupBy("node").agg(F.sum("size").alias("company"))
+    seated = materialize(seated.join(nodes.drop("fingerprint", "bands"), "node"), "seated-texts")
     sets = (
         texts.withColumnRenamed("doc_id", "node")
-        .join(broadcast_if_small(homed), ["node", "version"])
+        .join(broadcast_if_small(seated), ["node", "version"])
         .dropDuplicates(["node", "version"])
         .withColumn("banded_set", map_texts(lambda: similarity.banded_sets, BANDED_SET))
     )
     return materialize(sets.drop("text", "version"), "gram-sets")
 
 
-def _blocks(sets: DataFrame, block_grams: int, core_similarity: float) -> DataFrame:
-    """Each node's ``block``: its home and a part of that. A home's core takes the first parts."""
+def _part_crowds(
+    seats: DataFrame, sets: DataFrame, threshold: float, block_grams: int
+) -> DataFrame:
+    """The seats, with buckets of rare n-grams in place of those that are crowded."""
+    is_crowded = F.col("size") * _LEAST_NODE_GRAMS > _CROWDED_SHARE * block_grams
+    crowd = seats.where(is_crowded).groupBy("node").agg(F.min("leader").alias("band_leader"))
+    if crowd.isEmpty():
+        return seats
+    members = sets.join(broadcast_if_small(crowd), "node").select("node", "banded_set.grams")
+    regrouped = _shared_buckets(rare_gram_buckets(members, threshold)).join(crowd, "node")
+    # A crowd that stays together keeps its leader, so that it still has one home and one pivot.
+    leader = F.least("leader", F.when(is_crowded, F.col("band_leader")))
+    regrouped = regrouped.withColumn("leader", leader).drop("band_leader")
+    return seats.where(~is_crowded).unionByName(regrouped)
+
+
+def _blocks(
+    sets: DataFrame, seats: DataFrame, block_grams: int, core_similarity: float
+) -> DataFrame:
+    """Each seated node's ``block``: its smallest leader as ``home``, and a part of that.
+
+    A home's core takes the first parts.
+    """
     load = F.least(F.greatest("n_grams", F.lit(_LEAST_NODE_GRAMS)), F.lit(block_grams))
+    loads = sets.select("node", "company", load.alias("load"))
+    homed = seats.groupBy("node").agg(F.min("leader").alias("home"))
+    homed = materialize(homed.join(loads, "node"), "homes")
     # The node in the fullest buckets is the most typical one, and makes the best pivot.
     typical = F.expr("max(struct(company, node)).node")
-    homes = sets.groupBy("home").agg(
-        typical.alias("node"), F.count("*").alias("size"), F.sum(load).alias("load")
+    homes = homed.groupBy("home").agg(
+        typical.alias("node"), F.count("*").alias("size"), F.sum("load").alias("load")
     )
     crowded = materialize(homes.where(F.col("load") > block_grams), "crowded-homes")
-    pivots = sets.join(broadcast_if_small(crowded), ["home", "node"]).selectExpr(
+    pivots = sets.join(broadcast_if_small(crowded), "node").selectExpr(
         "home", "size", "node AS pivot", "banded_set.grams AS pivot_grams"
     )
-    beside_pivots = join_groups(sets, materialize(pivots, "pivots"), ["home"], "size")
+    at_home = sets.join(broadcast_if_small(homed.drop("company")), "node")
+    beside_pivots = join_groups(at_home, materialize(pivots, "pivots"), ["home"], "size")
     shared = F.size(F.array_intersect("banded_set.grams", "pivot_grams"))
     closeness = shared / (F.size("banded_set.grams") + F.size("pivot_grams") - shared)
     in_core = F.col("pivot").isNotNull() & (closeness >= core_similarity)
     marked = beside_pivots.select(
-        "node", "home", "n_copies", "pivot", load.alias("load"), in_core.alias("in_core")
+        "node", "home", "n_copies", "pivot", "load", in_core.alias("in_core")
     )
     marked = materialize(marked, "cores")
 

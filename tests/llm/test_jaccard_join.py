@@ -11,6 +11,7 @@ from patronscope.llm.components import connected_components
 from patronscope.llm.jaccard_join import drop_near_copies, jaccard_self_join
 from patronscope.llm.minhash import Similarity
 from patronscope.llm.queries import near_copy_classes
+from patronscope.llm.rare_grams import rare_gram_buckets
 from tests.llm.documents import by_id, numbered, prose
 
 
@@ -108,6 +109,39 @@ def test_a_huge_group_of_close_copies_needs_no_tile(spark, monkeypatch):
     assert found.collect() == [(0, 4999, 5000)]
 
 
+def test_a_much_shared_passage_brings_only_true_partners_together(spark, monkeypatch):
+    compare = Similarity.links
+
+    def compare_few(similarity, left, right):
+        if len(left) > 2:
+            raise AssertionError("texts were compared for their common passage")
+        return compare(similarity, left, right)
+
+    monkeypatch.setattr(Similarity, "links", compare_few)
+    endings = (" ".join(f"own{n}-{place}" for place in range(30)) for n in range(3000))
+    texts = [f"{prose(0, 100)} {ending}" for ending in endings]
+    docs = numbered(spark, [*texts, *(f"{text} again" for text in texts[:500])])
+    found = jaccard_self_join(docs, block_grams=4096).where("n_links > 0")
+    expected = [(n, n % 3000, 1, n < 3000) for n in [*range(500), *range(3000, 3500)]]
+    assert sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_rare_grams_never_part_a_similar_pair(spark, threshold):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(12), draw.randrange(11))) for _ in range(300)]
+    table = spark.createDataFrame([*enumerate(map(list, sets))], "node long, grams array<long>")
+    buckets = [set() for _ in sets]
+    for node, bucket in rare_gram_buckets(table, threshold).collect():
+        buckets[node].add(bucket)
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if sets[a] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    ]
+    assert similar and all(buckets[a] & buckets[b] for a, b in similar)
+
+
 def test_a_similarity_equal_to_the_threshold_is_a_link(spark):
     # Four of five n-grams, and three of four or five.
     texts = ["a b c d e f g h i", "a b c d e f g h", "a b c d e f g"]
