@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronscope.llm.batches import limit_batch_bytes, nest
-from patronscope.llm.frames import DOCUMENT
+from patronscope.llm.frames import DOCUMENT, unwrap, wrap
+from patronscope.operators.sizing import fits_broadcast
 from patronscope.workspace import materialize
 
 Keep = Literal["smallest", "largest"]
 Normaliser = Callable[[Column], Column]
 
 _SPLITTER_BYTES = 64
+_TEXT = "coalesce(CAST(text AS STRING), '')"
 _ID_ORDER = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
 
 
@@ -65,10 +67,32 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with all their columns, whatever their names.
 
-    The rows travel through the sort, so nothing has to be joined back.
+    The rows travel through the sort, so nothing has to be joined back. A text whose hash no other
+    shares cannot have a copy, and is spared the sort while the others are few enough to list.
     """
-    runs = _sorted_runs(docs, keep, normalise, F.struct("*").alias(DOCUMENT))
-    return runs.where("leads").select(f"{DOCUMENT}.*")
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        runs = _sorted_runs(rows, keep, normalise, F.struct("*").alias(DOCUMENT))
+        return runs.where("leads").select(f"{DOCUMENT}.*")
+
+    tied = _tied_spellings(docs, normalise)
+    if not fits_broadcast(tied):
+        return leaders(docs)
+    rows = wrap(docs, spelling=F.xxhash64(F.expr(_TEXT)))
+    alone = rows.join(F.broadcast(tied), "spelling", "left_anti")
+    contested = materialize(rows.join(F.broadcast(tied), "spelling", "left_semi"), "tied-texts")
+    return unwrap(alone).unionAll(leaders(unwrap(contested)))
+
+
+def _tied_spellings(docs: DataFrame, normalise: Normaliser) -> DataFrame:
+    """The hash, as written, of every text whose normalised hash occurs in several rows."""
+    limit_batch_bytes()
+    text = F.expr(_TEXT)
+    hashes = docs.select(F.xxhash64(normalise(text)), F.xxhash64(text)).toDF("hash", "spelling")
+    spellings = materialize(hashes.groupBy("hash", "spelling").count(), "spellings")
+    repeated = spellings.groupBy("hash").agg(F.sum("count").alias("n_rows")).where("n_rows > 1")
+    tied = spellings.join(repeated, "hash", "left_semi").select("spelling")
+    return materialize(tied, "tied-spellings")
 
 
 def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normaliser, *carried: Column) -> DataFrame:
@@ -81,7 +105,7 @@ def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normaliser, *carried: C
         raise ValueError(f"keep must be one of {', '.join(_ID_ORDER)}")
     limit_batch_bytes()
     by_id = _ID_ORDER[keep]
-    content = normalise(F.expr("coalesce(CAST(text AS STRING), '')")).cast("binary")
+    content = normalise(F.expr(_TEXT)).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), content.alias("content"), *carried)
     rows = rows.withColumn("digest", F.unhex(F.sha2("content", 256)))
     head = F.substring("content", 1, _SPLITTER_BYTES)

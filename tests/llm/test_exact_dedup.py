@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from patronscope.llm import exact_dedup
 from patronscope.llm.exact_dedup import _sorted_runs, drop_exact_copies, mark_exact_copies
 from patronscope.llm.queries import exact_copies
 from patronscope.llm.queries_sql import EXACT_COPIES
@@ -83,3 +84,18 @@ def test_the_corpus(spark, medium_dir):
     expected, marked = documents.query("documents", EXACT_COPIES), exact_copies(spark, medium_dir)
     assert marked.columns == expected.columns
     assert sorted(marked.collect()) == sorted(expected.fetchall())
+
+
+@pytest.mark.parametrize("broadcast_bytes, n_sorted", [(1 << 20, 6), (0, 504)])
+def test_only_possible_copies_are_sorted(spark, settings, monkeypatch, broadcast_bytes, n_sorted):
+    sizes = []
+
+    def count_and_sort(docs, *others):
+        sizes.append(docs.count())
+        return _sorted_runs(docs, *others)
+
+    monkeypatch.setattr(exact_dedup, "_sorted_runs", count_and_sort)
+    texts = [*(f"text {n}" for n in range(500)), None, "", "TEXT 7", "text 9"]
+    with settings({"spark.patronscope.maxBroadcastBytes": broadcast_bytes}):
+        kept = drop_exact_copies(numbered(spark, texts)).select("doc_id", "text").collect()
+    assert sorted(kept) == [*enumerate(texts[:501])] and sizes == [n_sorted]
