@@ -9,6 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from patronscope.models.binning import bin_edges
 from patronscope.models.blocks import Blocks
 from patronscope.models.boosting import BoostedTrees
+from patronscope.models.bundles import add_to_histogram, bundle_block, with_bins
 from patronscope.models.learner import Fit, SparkMLLearner
 from patronscope.models.logistic import LogisticRegression
 from patronscope.models.matrix import FeatureMatrix
@@ -220,3 +221,34 @@ def test_unusable_input_fails_clearly(spark, matrix):
         LogisticRegression().fit(matrix_of(spark, [[np.nan]], [1]))
     with pytest.raises(Exception, match="labels must be 0 or 1"):
         LogisticRegression().fit(matrix_of(spark, [[1]], [2]))
+
+
+def test_related_features_are_summed_as_one_and_lose_nothing():
+    draw = np.random.default_rng(2)
+    place, noise = draw.integers(500, size=30_000), draw.integers(256, size=(2, 30_000))
+    bins = np.vstack([draw.integers(256, size=(10, 500))[:, place], noise]).astype(np.uint8)
+    block = bundle_block({"bins": bins, "label": place % 2})
+    assert sorted(len(features) for features, _, _ in block["bundles"]) == [1, 1, 10]
+    assert (with_bins(block)["bins"] == bins).all()
+
+    rows, first_cells = np.arange(0, 30_000, 3), {2: 0, 7: 256, 11: 512}
+    leaves, values = rows % 2, draw.integers(-3, 4, len(rows)) + 1j
+    histogram, expected = np.zeros((2, 2, 768), complex)
+    add_to_histogram(histogram, first_cells, block["bundles"], rows, leaves, values)
+    for feature, first in first_cells.items():
+        np.add.at(expected[:, first:], (leaves, bins[feature, rows]), values)
+    assert (histogram == expected).all()
+
+
+def test_boosting_takes_one_task_per_core_for_many_partitions(spark, matrix, monkeypatch):
+    cores, add_up, n_tasks = spark.sparkContext.defaultParallelism, Blocks.add_up, set()
+    settings = replace(FEW_TREES, n_trees=2)
+    expected = settings.fit(in_tasks(matrix, 1)).to_json()["trees"]
+
+    def count_tasks(blocks, measure, requests):
+        n_tasks.add(blocks._cached.getNumPartitions())
+        return add_up(blocks, measure, requests)
+
+    monkeypatch.setattr(Blocks, "add_up", count_tasks)
+    assert settings.fit(in_tasks(matrix, 3 * cores + 1)).to_json()["trees"] == expected
+    assert n_tasks == {cores}
