@@ -1,9 +1,11 @@
 """The learners on small made-up matrices."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from patronscope.models.binning import bin_edges
@@ -252,3 +254,25 @@ def test_boosting_takes_one_task_per_core_for_many_partitions(spark, matrix, mon
     monkeypatch.setattr(Blocks, "add_up", count_tasks)
     assert settings.fit(in_tasks(matrix, 3 * cores + 1)).to_json()["trees"] == expected
     assert n_tasks == {cores}
+
+
+def test_histograms_stay_on_the_executors(spark, monkeypatch):
+    fine = matrix_of(spark, np.random.default_rng(0).random((600, 20))).with_folds(2)
+    collect, sizes, settings = RDD.collect, [], BoostedTrees(n_trees=2)
+
+    def collect_and_weigh(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", collect_and_weigh)
+    BoostedTrees.fit_together(in_tasks(fine, 3), [Fit(settings, [1]), Fit(settings, [2])])
+    assert 0 < max(sizes) < 5000
+
+
+def test_trees_of_different_depths_and_numbers_can_share_their_passes(matrix):
+    shapes = [(4, 2), (2, 4), (1, 1)]
+    learners = [BoostedTrees(n_trees=n_trees, max_depth=depth) for n_trees, depth in shapes]
+    together = BoostedTrees.fit_together(in_tasks(matrix, 2), [*map(Fit, learners)])
+    for learner, model in zip(learners, together):
+        assert model.to_json()["trees"] == learner.fit(in_tasks(matrix, 1)).to_json()["trees"]
