@@ -159,20 +159,28 @@ def _pack_blocks(
     pack: Callable[[Block], Block],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for pieces in _fill_blocks(map(prepare, _to_arrays(batches))):
+    for pieces in _fill_blocks(map(prepare, map(_to_arrays, _within_a_block(batches)))):
         block = {name: np.concatenate([piece[name] for piece in pieces], -1) for name in pieces[0]}
         yield pa.record_batch({"block": [pickle.dumps(pack(block))]})
 
 
-def _to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _within_a_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        label, fold, key_hash, *features = (column.to_numpy(False) for column in batch.columns)
-        block = {"features": np.array(features), "label": label, "fold": fold, "hash": key_hash}
-        if not np.isfinite(block["features"]).all():
-            raise ValueError("features must be present and finite")
-        if not np.isin(label, (0, 1)).all():
-            raise ValueError("labels must be 0 or 1")
-        yield block
+        n_rows = max(1, _BLOCK_BYTES // (np.dtype(float).itemsize * batch.num_columns))
+        yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
+
+
+def _to_arrays(batch: pa.RecordBatch) -> Block:
+    """Copies, since a view of one column would keep the whole batch in memory."""
+    columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+    label, fold, key_hash, *features = columns
+    views = {"features": features, "label": label, "fold": fold, "hash": key_hash}
+    block = {name: np.array(values) for name, values in views.items()}
+    if not np.isfinite(block["features"]).all():
+        raise ValueError("features must be present and finite")
+    if not np.isin(label, (0, 1)).all():
+        raise ValueError("labels must be 0 or 1")
+    return block
 
 
 def _fill_blocks(pieces: Iterator[Block]) -> Iterator[list[Block]]:

@@ -276,3 +276,13 @@ def test_trees_of_different_depths_and_numbers_can_share_their_passes(matrix):
     together = BoostedTrees.fit_together(in_tasks(matrix, 2), [*map(Fit, learners)])
     for learner, model in zip(learners, together):
         assert model.to_json()["trees"] == learner.fit(in_tasks(matrix, 1)).to_json()["trees"]
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 100_000])
+def test_blocks_stay_small_however_large_a_partition_or_batch_is(spark, settings, batch_rows):
+    features = (f"id + {n}D AS x{n}" for n in range(56))
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id", "id % 2 AS label", *features)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        with Blocks(FeatureMatrix.assemble(rows, "id"), dict) as blocks:
+            sizes = blocks._cached.map(lambda block: block["features"].nbytes).collect()
+    assert sum(sizes) == 60_000 * 56 * 8 and max(sizes) <= 8 << 20
