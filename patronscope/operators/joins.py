@@ -9,22 +9,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegerType, LongType, StringType
 
 from patronscope.functions.expressions import quote
 from patronscope.operators.columns import choose_columns, prefix_columns
 from patronscope.operators.sizing import (
     broadcast_if_small,
+    broadcast_limit,
     fits_broadcast,
     planner_broadcasts,
     shuffle_partitions,
 )
+from patronscope.workspace import materialize
 
 # What the two versions of a column are called when both sides of a join have it.
 SUFFIXES = ("_x", "_y")
 
 _SLICES_PER_PARTITION = 8
 _SMALLEST_SLICE = 1000
+_BYTES_PER_FILTER_WORD = 32
+# Equal values of one of these types have equal hashes.
+_HASHED_TYPES = (StringType(), IntegerType(), LongType())
 
 
 def suffix_shared_columns(
@@ -145,13 +150,32 @@ def _add_salt(df: DataFrame, keys: Sequence[str], hot_keys: DataFrame, copy_when
     )
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``others``, and few of the rest, without shuffling the rows.
+
+    This is a Bloom filter of a fixed size that can be broadcast: each key sets two bits of a word.
+    """
+    n_words = broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+    names = [*map(quote, keys)]
+    ours, theirs = ([key.dataType for key in side.select(names).schema] for side in (rows, others))
+    if not n_words or ours != theirs or any(kind not in _HASHED_TYPES for kind in ours):
+        return rows
+    hashed = f"xxhash64({', '.join(names)})"
+    word = F.expr(f"pmod({hashed} >> 12, {n_words})")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63))")
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    are_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(materialize(words, "key-filter")), are_set, "left_semi")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """Left join to a large table. Either side may repeat a key any number of times.
 
     Spark cannot broadcast the left side of a left join. Where that side is small, the result is
-    therefore put together from an inner join and the left rows that it misses.
+    therefore put together from an inner join and the left rows that it misses. Where it is large,
+    only its :func:`possible_partners` are counted and shuffled.
     """
     left, right = suffix_shared_columns(left, right, keys)
     if fits_broadcast(left):
@@ -161,6 +185,7 @@ def fan_out_join(
         return pairs.unionByName(unmatched, allowMissingColumns=True)
     if not null_safe:
         right = right.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
+    right = possible_partners(right, left, keys)
     return salted_join(left, right, keys, find_hot_keys(left, keys, right), null_safe=null_safe)
 
 
