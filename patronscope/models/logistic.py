@@ -10,13 +10,14 @@ to a few thousand columns.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.expressions import quote, text_literal
-from patronscope.models.blocks import Block, Blocks, Measure, Sums, in_folds, ship_with_tasks
+from patronscope.models.blocks import Block, Blocks, Measure, Sums, ship_with_tasks
 from patronscope.models.learner import Fit, Learner, with_prediction
 from patronscope.models.matrix import FeatureMatrix, doubles_sql
 from patronscope.operators.folds import FOLD
@@ -95,7 +96,7 @@ class LogisticRegression(Learner):
     @staticmethod
     def fit_together(matrix: FeatureMatrix, fits: Sequence[Fit]) -> list[LogisticModel]:
         searches = [_NewtonSearch(matrix.names, *fit) for fit in fits]
-        with Blocks(matrix, _append_constant) as blocks:
+        with Blocks(matrix, _append_constant, _sort_by_fold) as blocks:
             while trials := {n: each.request() for n, each in enumerate(searches) if not each.done}:
                 for n, sums in blocks.add_up(Measure(_loss_terms), trials).items():
                     searches[n].advance(sums)
@@ -103,14 +104,15 @@ class LogisticRegression(Learner):
 
     @staticmethod
     def predict_folds(matrix: FeatureMatrix, models: Mapping[int, LogisticModel]) -> DataFrame:
+        is_used = np.any([model.weights for model in models.values()], axis=0)
+        used = {fold: [*compress(m.weights, is_used), m.intercept] for fold, m in models.items()}
         # With a written-out sum for every fold, the generated method is too long to be compiled.
         weights = " ".join(
-            f"WHEN {fold} THEN array({', '.join(f'{weight!r}D' for weight in model.weights)},"
-            f" {model.intercept!r}D)"
-            for fold, model in models.items()
+            f"WHEN {fold} THEN array({', '.join(f'{weight!r}D' for weight in own)})"
+            for fold, own in used.items()
         )
-        values = ", ".join(doubles_sql(matrix.rows, matrix.names))
-        terms = f"zip_with(array({values}, 1D), CASE {FOLD} {weights} END, (x, w) -> x * w)"
+        values = ", ".join([*compress(doubles_sql(matrix.rows, matrix.names), is_used), "1D"])
+        terms = f"zip_with(array({values}), CASE {FOLD} {weights} END, (x, w) -> x * w)"
         probability = _probability(f"aggregate({terms}, 0D, (sum, term) -> sum + term)")
         return with_prediction(matrix.rows, probability).drop(*matrix.names)
 
@@ -120,17 +122,30 @@ def _append_constant(block: Block) -> Block:
     return {"features": features, "label": block["label"], "fold": block["fold"]}
 
 
+def _sort_by_fold(block: Block) -> Block:
+    order = np.argsort(block["fold"], kind="stable")
+    return {name: values.take(order, axis=-1) for name, values in block.items()}
+
+
 def _loss_terms(
     folds: Collection[int] | None, columns: np.ndarray, weights: np.ndarray, block: Block
 ) -> Sums:
-    """The log loss of the block's rows in ``folds``, its gradient and its Hessian."""
-    rows = in_folds(folds, block)
-    x, label = rows["features"][columns], rows["label"]
-    score = weights @ x
-    loss_if_one, loss_if_zero = np.logaddexp(0, -score), np.logaddexp(0, score)
-    gradient = x @ (np.exp(-loss_if_one) - label)
-    x *= np.exp(-(loss_if_one + loss_if_zero) / 2)
-    return [np.where(label == 1, loss_if_one, loss_if_zero).sum(), gradient, x @ x.T]
+    """The log loss of the block's rows in ``folds``, its gradient and its Hessian.
+
+    The block is sorted by fold, so those rows are a few runs, of which only ``columns`` are read.
+    """
+    chosen = np.isin(block["fold"], list(folds or ()), invert=folds is None)
+    runs = np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2)
+    loss, gradient, hessian = 0.0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    for first, end in runs:
+        x, label = block["features"][columns, first:end], block["label"][first:end]
+        score = weights @ x
+        lesser_odds = np.exp(-np.abs(score))
+        loss += (np.maximum(score * (1 - 2 * label), 0) + np.log1p(lesser_odds)).sum()
+        gradient += x @ (np.where(score > 0, 1, lesser_odds) / (1 + lesser_odds) - label)
+        x *= np.sqrt(lesser_odds) / (1 + lesser_odds)
+        hessian += x @ x.T
+    return [loss, gradient, hessian]
 
 
 class _NewtonSearch:

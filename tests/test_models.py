@@ -21,6 +21,7 @@ from patronscope.models.validation import cross_validate, held_out_predictions,
 from patronscope.operators.columns import select_columns
 from patronscope.sources.store import Store
 from tests import plain_models
+from tests.comparing import physical_plan
 
 FEW_TREES = BoostedTrees(n_trees=8, learning_rate=0.3, max_depth=3)
 LEARNERS = {"logistic": LogisticRegression(), "boosted": FEW_TREES}
@@ -286,3 +287,15 @@ def test_blocks_stay_small_however_large_a_partition_or_batch_is(spark, settings
         with Blocks(FeatureMatrix.assemble(rows, "id"), dict) as blocks:
             sizes = blocks._cached.map(lambda block: block["features"].nbytes).collect()
     assert sum(sizes) == 60_000 * 56 * 8 and max(sizes) <= 8 << 20
+
+
+def test_held_out_scores_of_some_features_read_only_those(matrix):
+    learners = {"some": LogisticRegression(features=["x.0", "x.2"])}
+    scored = held_out_predictions(matrix.with_folds(3), learners)
+    assert "x.1" not in physical_plan(scored)
+    folds = np.array([fold for _, fold in sorted(scored.select("id", "fold").collect())])
+    used, predicted = FEATURES[:, [0, 2]], probabilities_in(scored)
+    for own in (folds == 1, folds == 2, folds == 3):
+        best = plain_models.fit_logistic(used[~own], LABELS[~own])
+        expected = plain_models.probabilities(used[own], best)
+        assert predicted[own] == pytest.approx(expected, abs=1e-6)
