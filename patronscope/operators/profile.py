@@ -11,9 +11,11 @@ from patronscope.functions.expressions import quote, text_literal
 from patronscope.operators.aggregate import stack_tables, summarize_columns
 from patronscope.operators.columns import choose_columns, select_columns, with_expressions
 from patronscope.operators.missing import is_missing_sql
+from patronscope.operators.sizing import shuffle_partitions
 
 _MARK_PREFIX = "_gaps_"
 _COLUMNS_PER_MARK = 62
+_ROW_SLICES = 1 << 14
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -108,9 +110,34 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return numbered.selectExpr("pos + 1 AS position", "col.*")
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row: how many rows there are, how many differ, how many repeat and how often at most."""
-    copies = df.groupBy(*map(quote, df.columns)).agg(F.expr("count(1) AS _copies"))
+def _count_copies(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """The number of ``_copies`` of each different row.
+
+    Where few rows repeat, counting before the shuffle would hold a whole split of the input in
+    memory and save nothing. Rows are therefore dealt out by their hash first. Only the slices
+    that a much repeated row has filled are counted where they are read.
+    """
+    # Text with a collation can be equal without hashing alike.
+    hashed = (quote(name) for name, kind in df.dtypes if "collate" not in kind)
+    rows = df.withColumn("_slice", F.pmod(F.xxhash64(F.lit(0), *hashed), F.lit(_ROW_SLICES)))
+    sizes = dict(rows.groupBy("_slice").count().collect())
+    hot = [number for number, size in sizes.items() if size > rows_per_task]
+    n_tasks = max(shuffle_partitions(df.sparkSession), sum(sizes.values()) // rows_per_task + 1)
+
+    def count(part: DataFrame) -> DataFrame:
+        return part.groupBy(*map(quote, rows.columns)).agg(F.expr("count(1) AS _copies"))
+
+    is_hot = F.col("_slice").isin(hot)
+    copies = count(rows.where(~is_hot).repartition(n_tasks, "_slice"))
+    return copies.unionAll(count(rows.where(is_hot))) if hot else copies
+
+
+def repeated_rows(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """One row: how many rows there are, how many differ, how many repeat and how often at most.
+
+    Whole rows are compared, about ``rows_per_task`` of them in one task.
+    """
+    copies = _count_copies(df, rows_per_task)
     return copies.selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",
         "count(1) AS n_distinct",

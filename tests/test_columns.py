@@ -92,3 +92,13 @@ def test_an_empty_table_is_profiled_with_zeros(table):
 def test_preview_orders_by_code_point(table):
     first = profile.preview(table.select("visits", "id").repartition(3), "id", n=2)
     assert first.collect() == [(1, 3, "B"), (2, 0, "a")]
+
+
+def test_repeats_are_counted_in_tasks_of_bounded_size(spark):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(
+        "IF(id < 30000, id % 29000, NULL) AS `a.b`", "IF(id % 3 = 0, -0D, 0D) AS zero"
+    )
+    report = profile.repeated_rows(rows, rows_per_task=1000)
+    assert report.collect() == [(40_000, 29_001, 1001, 10_000)]
+    tasks = profile._count_copies(rows, 1000).selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) <= 1000
