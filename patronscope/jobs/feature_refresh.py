@@ -21,34 +21,24 @@ from patronscope.jobs.loading import (
 from patronscope.operators.aggregate import stack_tables
 from patronscope.operators.joins import left_join, matching_rows
 from patronscope.operators.running_summary import RunningSummary
-from patronscope.patrons.concerts import (
-    CONCERT_MEASURES,
-    concert_catalog,
-    concert_facts,
-    join_catalog,
-)
+from patronscope.patrons.concerts import CONCERT_MEASURES, PURCHASE_MEASURES, pack_purchases
 from patronscope.patrons.features import build_features
 from patronscope.patrons.postal import place_lookup
-from patronscope.patrons.seasons import history_before, settle_target_year
+from patronscope.patrons.seasons import settle_target_year
 from patronscope.patrons.subscriptions import SUBSCRIPTION_MEASURES, subscription_facts
-from patronscope.patrons.tickets import TICKET_MEASURES, ticket_facts
-from patronscope.sources.deliveries import EXPORT_KEY, read_feeds, with_digest
+from patronscope.patrons.tickets import TICKET_MEASURES
+from patronscope.sources.deliveries import EXPORT_KEY, read_feed, with_digest
 from patronscope.sources.records import accepted, rejected
 from patronscope.sources.schemas import ACCOUNT_ID
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables
-from patronscope.workspace import run_together, scratch_scope
+from patronscope.workspace import materialize, run_together, scratch_scope
 
 FEATURES = "features"
 
 # Feeds whose newest record replaces an account's row, and feeds whose records add up.
 _REPLACING = ("train", "accounts")
 _ADDING = ("subscriptions", "tickets")
-_SUMMARIES = {
-    "subscription_summary": SUBSCRIPTION_MEASURES,
-    "ticket_summary": TICKET_MEASURES,
-    "concert_summary": CONCERT_MEASURES,
-}
 
 
 def store_features(tables: PatronTables, store: Store, target_year: int | None = None) -> None:
@@ -64,7 +54,8 @@ def store_features(tables: PatronTables, store: Store, target_year: int | None =
             store.spark,
             lambda: store.replace("places", place_lookup(tables.zipcodes)),
             *(partial(start_records, getattr(tables, feed), feed, store) for feed in _REPLACING),
-            lambda: _add_histories(tables.subscriptions, tables.tickets, store, target_year),
+            lambda: _add_subscriptions(tables.subscriptions, store),
+            lambda: _add_orders(tables.tickets, store, target_year),
         )
         _rebuild(store)
 
@@ -85,55 +76,68 @@ def refresh_features(files: DataFrame, store: Store, target_year: int | None = N
         offered = exports.agg(F.min("file_id").alias("file_id"))
         new = note_new(store, offered, [*EXPORT_KEY, "resend"])
         if not new.isEmpty():
+            _combine_purchases(store)
             _merge(matching_rows(files, new, ["file_id"]), store, target_year)
             _rebuild(store)
     return store.read(FEATURES)
 
 
 def _merge(files: DataFrame, store: Store, target_year: int) -> None:
-    records = read_feeds(files, [*_REPLACING, *_ADDING], require_id=True)
-    rejections = stack_tables({feed: rejected(records[feed]) for feed in records}, "feed")
-    usable = {feed: accepted(records[feed], keep_order=True) for feed in records}
-    run_together(
-        store.spark,
-        lambda: store.append(QUARANTINE, rejections),
-        *(partial(upsert_records, usable[feed], feed, store) for feed in _REPLACING),
-        lambda: _add_histories(usable["subscriptions"], usable["tickets"], store, target_year),
-    )
+    def merge_feed(feed: str) -> DataFrame:
+        records = materialize(read_feed(files, feed, require_id=True), "records")
+        usable = accepted(records, keep_order=True)
+        if feed in _REPLACING:
+            upsert_records(usable, feed, store)
+        elif feed == "subscriptions":
+            _add_subscriptions(usable, store)
+        else:
+            _add_orders(usable, store, target_year)
+        return rejected(records)
 
+    feeds = [*_ADDING, *_REPLACING]
+    rejections = run_together(store.spark, *(partial(merge_feed, feed) for feed in feeds))
+    store.append(QUARANTINE, stack_tables(dict(zip(feeds, rejections)), "feed"))
 
-def _add_histories(
-    subscriptions: DataFrame, tickets: DataFrame, store: Store, target_year: int
-) -> None:
-    of_subscriptions, of_tickets, of_concerts = (
-        RunningSummary(store, measures, ACCOUNT_ID, name) for name, measures in _SUMMARIES.items()
-    )
 
-    def add_concerts() -> None:
-        concerts, orders = store.read("concerts"), history_before(tickets, target_year)
-        measures = of_concerts.measures.learn(concert_facts(concerts))
-        catalog = concert_catalog(concerts, measures)
-        of_concerts.merge_packed(join_catalog(orders, catalog), measures)
-
-    run_together(
-        store.spark,
-        lambda: of_subscriptions.merge(subscription_facts(subscriptions)),
-        lambda: of_tickets.merge(ticket_facts(tickets, target_year)),
-        add_concerts,
-    )
+def _subscriptions(store: Store) -> RunningSummary:
+    table = "subscription_summary"
+    return RunningSummary(store, SUBSCRIPTION_MEASURES, ACCOUNT_ID, table, sum_on_read=True)
 
 
-def _rebuild(store: Store) -> None:
-    def joined(first: str, *others: str) -> DataFrame:
-        rows = store.read(first).drop(*RECORD_VERSION)
-        for table in others:
-            rows = left_join(rows, store.read(table).drop(*RECORD_VERSION), [ACCOUNT_ID])
-        return rows
+def _purchases(store: Store) -> RunningSummary:
+    table = "purchase_summary"
+    return RunningSummary(store, PURCHASE_MEASURES, ACCOUNT_ID, table, sum_on_read=True)
+
+
+def _add_subscriptions(subscriptions: DataFrame, store: Store) -> None:
+    _subscriptions(store).merge(subscription_facts(subscriptions))
 
+
+def _add_orders(tickets: DataFrame, store: Store, target_year: int) -> None:
+    summary, concerts = _purchases(store), store.read("concerts")
+    summary.merge_packed(*pack_purchases(tickets, concerts, summary.measures, target_year))
+
+
+def _combine_purchases(store: Store) -> None:
+    """Take over the history of a store that has kept its ticket and concert summaries apart."""
+    if _purchases(store).exists():
+        return
+    tickets = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID, "ticket_summary")
+    concerts = RunningSummary(store, CONCERT_MEASURES, ACCOUNT_ID, "concert_summary")
+    both = tickets.condensed().unionByName(concerts.condensed(), allowMissingColumns=True)
+    _purchases(store).merge_packed(both, tickets.measures + concerts.measures)
+    tickets.forget()
+    concerts.forget()
+
+
+def _rebuild(store: Store) -> None:
+    labels, accounts = (store.read(feed).drop(*RECORD_VERSION) for feed in _REPLACING)
+    labelled = left_join(labels, accounts, [ACCOUNT_ID])
+    # The summaries compress so well that Spark would broadcast millions of their rows.
     build = build_features(
-        joined("train", "accounts", "subscription_summary"),
+        left_join(labelled, _subscriptions(store).read().hint("merge"), [ACCOUNT_ID]),
         places=lambda: store.read("places"),
-        purchases=lambda: joined("ticket_summary", "concert_summary"),
+        purchases=lambda: _purchases(store).read().hint("merge"),
     )
     store.replace(FEATURES, build.features)
     build.maps.save(store)

@@ -75,6 +75,12 @@ class Measures:
                 overflowed.append(name)
         return replace(self, vocabulary=vocabulary, overflowed=overflowed)
 
+    def knowing(self, other: "Measures") -> "Measures":
+        """These measures with what ``other`` has learnt about their columns."""
+        vocabulary = {name: own for name, own in other.vocabulary.items() if name in self.distinct}
+        overflowed = [name for name in other.overflowed if name in self.distinct]
+        return replace(self, vocabulary=vocabulary, overflowed=overflowed)
+
     def summarize_stream(self, rows: DataFrame, key: str) -> DataFrame:
         """:meth:`summarize` as a single aggregate, whose state Spark can keep per key.
 

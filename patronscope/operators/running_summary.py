@@ -17,10 +17,21 @@ class RunningSummary:
     Means and distinct counts cannot be updated from their values alone, so the store also holds
     the condensed rows behind them, bucketed by key. A merge shuffles only the new rows, and
     rewrites only the keys that they touch.
+
+    ``sum_on_read`` suits a summary that is read whole once after each merge: a merge then reads
+    no stored row, and :meth:`read` adds the condensed rows up within their buckets.
     """
 
-    def __init__(self, store: Store, measures: Measures, key: str, table: str = SUMMARY_TABLE):
+    def __init__(
+        self,
+        store: Store,
+        measures: Measures,
+        key: str,
+        table: str = SUMMARY_TABLE,
+        sum_on_read: bool = False,
+    ):
         self.store, self.key, self.table, self._declared = store, key, table, measures
+        self.sum_on_read = sum_on_read
         prefix = table.removesuffix(SUMMARY_TABLE)
         self._partials, self._packing = f"{prefix}partial_totals", f"{prefix}packing"
 
@@ -49,14 +60,30 @@ class RunningSummary:
             bucket_by=keys,
             condense=lambda stored: self.measures.condense(stored, keys),
         )
-        if is_started:
-            partials = store.matching(self._partials, partials, keys)
-        store.upsert(self.table, measures.totals(partials, self.key), keys)
+        if self.sum_on_read:
+            store.forget(self.table)
+        else:
+            if self.table in store:
+                partials = store.matching(self._partials, partials, keys)
+            elif is_started:
+                partials = self.condensed()
+            store.upsert(self.table, measures.totals(partials, self.key), keys)
         store.properties[self._packing] = {
             "vocabulary": measures.vocabulary,
             "overflowed": measures.overflowed,
         }
 
+    def condensed(self) -> DataFrame:
+        """The stored rows behind the summary, packed by :attr:`measures`."""
+        return self.store.read(self._partials)
+
     def read(self) -> DataFrame:
         """The stored summary: one row per key."""
+        if self.sum_on_read:
+            return self.measures.totals(self.condensed(), self.key)
         return self.store.read(self.table)
+
+    def forget(self) -> None:
+        """Take the summary off the store's list, as part of the commit that is open on it."""
+        self.store.forget(self.table, self._partials)
+        self.store.properties.pop(self._packing, None)

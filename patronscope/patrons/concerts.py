@@ -36,6 +36,8 @@ CONCERT_MEASURES = Measures(
     },
 )
 
+PURCHASE_MEASURES = TICKET_MEASURES + CONCERT_MEASURES
+
 _OFFER_MEASURES = Measures(
     sums=["venue_seasons", "matched", "sets"],
     distinct=["concert_name", "what"],
@@ -94,16 +96,27 @@ def summarize_purchases(
     tickets: DataFrame, concerts: DataFrame, target_year: int = TARGET_YEAR
 ) -> DataFrame:
     """The ticket and the concert measures together, for one shuffle of the orders, not two."""
+    packed, measures = pack_purchases(tickets, concerts, PURCHASE_MEASURES, target_year)
+    return measures.totals(packed, ACCOUNT_ID)
+
+
+def pack_purchases(
+    tickets: DataFrame, concerts: DataFrame, known: Measures, target_year: int = TARGET_YEAR
+) -> tuple[DataFrame, Measures]:
+    """The past orders with their concerts, packed, and the measures that packed them.
+
+    ``known`` is ``PURCHASE_MEASURES`` with what it has learnt from earlier orders.
+    """
     orders = ticket_facts(tickets, target_year)
     of_tickets, of_concerts = run_together(
         tickets.sparkSession,
-        lambda: TICKET_MEASURES.learn(tickets),
-        lambda: CONCERT_MEASURES.learn(concert_facts(concerts)),
+        lambda: TICKET_MEASURES.knowing(known).learn(tickets),
+        lambda: CONCERT_MEASURES.knowing(known).learn(concert_facts(concerts)),
     )
     joined = of_tickets.pack(join_catalog(orders, concert_catalog(concerts, of_concerts)))
     # An order also meets its concerts' unpacked values, one row each, but must add up only once.
     once = {name: f"IF(is_total IS FALSE, NULL, {name})" for name in of_tickets.sums}
-    return (of_tickets + of_concerts).totals(with_expressions(joined, once), ACCOUNT_ID)
+    return with_expressions(joined, once), of_tickets + of_concerts
 
 
 def describe_orders(

@@ -137,13 +137,20 @@ class Store:
         entry = self._entry(table) if table in self else layout
         return self._add_part(table, rows, replace(entry, keys=keys, newest_by=newest_by))
 
+    def forget(self, *tables: str) -> None:
+        """Take any of ``tables`` off the list. Their files stay, among :meth:`unused_folders`."""
+        for table in tables:
+            if self._manifest["tables"].pop(table, None):
+                self._manifest.setdefault("forgotten", []).append(table)
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished subfolders, which may be removed once nobody reads them."""
+        forgotten = self._manifest.get("forgotten", ())
         return [
             f"{self.folder}/{table}/{name}"
-            for table in self._manifest["tables"]
+            for table in dict.fromkeys([*self._manifest["tables"], *forgotten])
             for name in list_names(self.spark, f"{self.folder}/{table}")
-            if name.removeprefix(f"{_PART}=") not in self._entry(table).parts
+            if table not in self or name.removeprefix(f"{_PART}=") not in self._entry(table).parts
         ]
 
     def _manifest_path(self, version: int) -> str:

@@ -10,11 +10,15 @@ from patronscope.jobs.feature_refresh import FEATURES, refresh_features, store_f
 from patronscope.jobs.scoring import train_model
 from patronscope.models.logistic import LogisticRegression
 from patronscope.operators.encoding import FrequencyMaps
+from patronscope.operators.measures import PACKING_LIMIT_SETTING, Measures
+from patronscope.operators.running_summary import RunningSummary
+from patronscope.patrons.concerts import CONCERT_MEASURES, PURCHASE_MEASURES, order_concert_facts
 from patronscope.patrons.features import FeatureBuilder
+from patronscope.patrons.tickets import TICKET_MEASURES, ticket_facts
 from patronscope.plans import features_sql
 from patronscope.plans.jobs import feature_refresh_job
 from patronscope.session import CLUSTER_DEFAULTS
-from patronscope.sources.schemas import FEEDS
+from patronscope.sources.schemas import ACCOUNT_ID, FEEDS
 from patronscope.sources.store import Store
 from patronscope.sources.tables import PatronTables, read_table, stream_table
 from patronscope.streaming import accounts, summaries
@@ -92,6 +96,41 @@ def test_refreshes_stop_repeat_and_come_in_any_order(spark, odd_dir, store, tmp_
         refresh_features(files, store.reopened(), 2013)
 
 
+def test_storing_features_sums_the_orders_once(spark, odd_dir, store, settings, written_plans):
+    with settings({"spark.sql.maxMetadataStringLength": 1000}):
+        store_features(PatronTables.read(spark, odd_dir), store)
+    assert sum("tickets.parquet" in plan for plan in written_plans) == 1
+
+
+def test_a_refresh_takes_over_separate_ticket_and_concert_summaries(
+    spark, odd_dir, store, tmp_path, settings
+):
+    tables = PatronTables.read(spark, odd_dir)
+    with settings({PACKING_LIMIT_SETTING: 2}):
+        store_features(tables, store)
+        with store.commit():
+            RunningSummary(store, PURCHASE_MEASURES, ACCOUNT_ID, "purchase_summary").forget()
+            of_tickets = RunningSummary(store, TICKET_MEASURES, ACCOUNT_ID, "ticket_summary")
+            of_tickets.merge(ticket_facts(tables.tickets))
+            of_concerts = RunningSummary(store, CONCERT_MEASURES, ACCOUNT_ID, "concert_summary")
+            of_concerts.merge(order_concert_facts(tables.tickets, tables.concerts))
+        refreshed = refresh_features(read_table(spark, odd_dir, "export_files"), store.reopened())
+    expected = updated_tables(spark, odd_dir, tmp_path)
+    assert_matches_sql(refreshed, expected, features_sql.MODEL_READY_FEATURES)
+    assert "ticket_summary" not in store.reopened()
+    assert any("/ticket_summary/" in folder for folder in store.reopened().unused_folders())
+
+
+def test_a_summary_that_is_summed_on_read_merges_without_stored_rows(spark, store, written_plans):
+    measures = Measures({"seats": "seats", "venues": "venue"}, sums=["seats"], distinct=["venue"])
+    summary = RunningSummary(store, measures, "id", sum_on_read=True)
+    for batch in ([(1, 2, "a"), (2, 1, None), (None, 9, "a")], [(1, 3, "a"), (1, None, "b")]):
+        with store.commit():
+            summary.merge(spark.createDataFrame(batch, "id int, seats int, venue string"))
+    assert len(written_plans) == 2 and not stored_scans(written_plans)
+    assert sorted(summary.read().collect()) == [(1, 5, 2), (2, 1, 0)]
+
+
 def test_merging_files_shuffles_no_stored_row(
     spark, odd_dir, tmp_path, as_if_huge, settings, written_plans
 ):
